@@ -1,0 +1,117 @@
+"""Following a price until it has moved by a given fraction: alert anchors and trend swings.
+
+Each event depends on the one before, so a symbol's events must be found in sequence. Nearly all
+rows can be ruled out beforehand, though, slice by slice and side by side. Within a stretch whose
+prices lie closer together than the threshold, only a new high or low of that stretch can be an
+event, whatever came before. The sequential pass sees those rows alone and holds none of them.
+"""
+
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.operators.series import SLICE, STARTS, Series, scan_in_order
+
+# Calm stretches stay this far inside the threshold, so that floating-point error cannot matter.
+_CALM_SHARE = 0.99
+
+
+def anchor_changes(series: Series, price: str, threshold: float) -> DataFrame:
+    """Each series' first row, and every row whose positive price lies ``threshold`` or more from the last such row's.
+
+    ``anchor_price`` is that earlier price, null for the first row.
+    """
+    rows = _possible_events(series, price, threshold)
+    schema = rows.withColumn("anchor_price", F.lit(None).cast("double")).schema
+    scan = partial(_follow_anchors, price=price, threshold=threshold)
+    return scan_in_order(rows, series.key, series.order, scan, schema)
+
+
+def confirmed_extremes(series: Series, price: str, threshold: float) -> DataFrame:
+    """The alternating peaks and troughs of positive decimal prices that were followed by a reversal of ``threshold``.
+
+    The series is ordered by one column. ``confirmed_at`` is its value at the reversal, and
+    ``kind`` is 'peak' or 'trough'. Prices are compared exactly.
+    """
+    (time,) = series.order
+    rows = _possible_events(series, price, threshold).select(*series.key, time, price)
+    schema = rows.withColumns({"kind": F.lit(""), "confirmed_at": F.col(time)}).schema
+    scan = partial(_follow_swings, time=time, price=price, threshold=Fraction(str(threshold)))
+    return scan_in_order(rows, series.key, series.order, scan, schema)
+
+
+def _possible_events(series: Series, price: str, threshold: float) -> DataFrame:
+    if not 0 < threshold < 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
+    if not series.hot:
+        return series.rows.drop(SLICE)
+    hot_rows = series.rows.where(series.hot.match())
+    scan = partial(_new_extremes, price=price, calm_ratio=1 + _CALM_SHARE * threshold)
+    thinned = scan_in_order(hot_rows, series.partition, series.order, scan, hot_rows.schema)
+    return thinned.unionByName(series.rows.where(~series.hot.match())).drop(SLICE)
+
+
+def _values(batch: pa.RecordBatch, name: str) -> list:
+    return batch[name].to_numpy(zero_copy_only=False).tolist()
+
+
+def _take(batch: pa.RecordBatch, places: list[int]) -> pa.RecordBatch:
+    return batch.drop_columns(STARTS).take(pa.array(places, pa.int64()))
+
+
+def _new_extremes(batches: Iterator[pa.RecordBatch], price: str, calm_ratio: float) -> Iterator[pa.RecordBatch]:
+    low = high = None
+    for batch in batches:
+        places = []
+        for place, (starts, value) in enumerate(zip(_values(batch, STARTS), _values(batch, price))):
+            if starts or not low <= value <= high:
+                places.append(place)
+                if starts or float(max(high, value)) > float(min(low, value)) * calm_ratio:
+                    low = high = value
+                else:
+                    low, high = min(low, value), max(high, value)
+        yield _take(batch, places)
+
+
+def _follow_anchors(batches: Iterator[pa.RecordBatch], price: str, threshold: float) -> Iterator[pa.RecordBatch]:
+    anchor = None
+    for batch in batches:
+        places, anchors = [], []
+        for place, (starts, value) in enumerate(zip(_values(batch, STARTS), _values(batch, price))):
+            if starts or abs(value - anchor) >= threshold * anchor:
+                places.append(place)
+                anchors.append(None if starts else anchor)
+                anchor = value
+        yield _take(batch, places).append_column("anchor_price", pa.array(anchors, pa.float64()))
+
+
+def _follow_swings(
+    batches: Iterator[pa.RecordBatch], time: str, price: str, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    # The highest and lowest (time, price) being followed, or None, and the prices that would confirm them.
+    high = low = fall_to = rise_to = None
+    for batch in batches:
+        places, extremes, kinds = [], [], []
+        points = zip(_values(batch, time), _values(batch, price))
+        for place, (starts, point) in enumerate(zip(_values(batch, STARTS), points)):
+            value = point[1]
+            peaked = not starts and high is not None and value <= fall_to
+            bottomed = not starts and low is not None and value >= rise_to
+            if peaked or bottomed:
+                places.append(place)
+                extremes.append(high if peaked else low)
+                kinds.append("peak" if peaked else "trough")
+                high = low = None
+            if starts or bottomed or (high is not None and value > high[1]):
+                high, fall_to = point, Fraction(value) * (1 - threshold)
+            if starts or peaked or (low is not None and value < low[1]):
+                low, rise_to = point, Fraction(value) * (1 + threshold)
+        reversals = _take(batch, places)
+        found = {name: reversals[name] for name in reversals.column_names}
+        found[time] = pa.array([extreme[0] for extreme in extremes], batch[time].type)
+        found[price] = pa.array([extreme[1] for extreme in extremes], batch[price].type)
+        yield pa.record_batch(found | {"kind": pa.array(kinds, pa.string()), "confirmed_at": reversals[time]})
