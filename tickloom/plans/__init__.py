@@ -3,3 +3,22 @@
 Queries that store something do so in a fresh scratch folder and answer from what they stored.
 A ``*_SQL`` constant beside a query states the same result in plain DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.plans import dashboard, estimates, indicators, live, markets, models, quality, stores, topics
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in (topics, stores, dashboard, quality, markets, indicators, live, estimates, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
