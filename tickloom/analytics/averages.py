@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, floor_time, seconds
+from tickloom.functions.times import MINUTE, epoch_micros
+from tickloom.operators.bars import BAR_SUMS, bar_sums, mean_price
 from tickloom.operators.recurrence import gap_to_average, solve
 from tickloom.operators.series import Running
+from tickloom.operators.skew import HotKeys
 from tickloom.operators.trades import trade_date, trade_series
 
 _TRADE = ["write_id", "symbol", "event_time"]
@@ -25,34 +27,43 @@ def moving_average_by_count(trades: DataFrame, length: int = 20) -> DataFrame:
 def moving_average_by_time(trades: DataFrame, span_seconds: int = 5 * MINUTE) -> DataFrame:
     """The count, mean price and volume of a symbol's trades in the ``span_seconds`` up to each trade, ends included.
 
+    A task gets two spans of a symbol at a time. A hot symbol's trades are first totalled per
+    instant, of which a span holds only so many however busy the symbol is.
+    """
+    hot = HotKeys.of(trades, ["symbol"])
+    price = F.col("price")
+    alone = dict(zip(BAR_SUMS, [F.lit(1), price, price.isNotNull().cast("int"), F.col("volume")]))
+    spans = _trailing_sums(trades.where(~hot.match()).withColumns(alone).select(*_TRADE, *BAR_SUMS), span_seconds)
+    if hot:
+        busy, instant = trades.where(hot.match()), ["symbol", "event_time"]
+        instants = _trailing_sums(busy.groupBy(*instant).agg(*bar_sums()), span_seconds)
+        spans = spans.unionByName(busy.select(*_TRADE).join(instants, instant))
+    volume = F.col("total_volume").alias("moving_volume")
+    return spans.select(*_TRADE, "trades", mean_price().alias("moving_avg"), volume)
+
+
+def _trailing_sums(rows: DataFrame, span_seconds: int) -> DataFrame:
+    """Replace each row's ``BAR_SUMS`` by those of its span.
+
     A sliding frame would add up every span afresh, which is quadratic for a busy symbol. Instead,
     time is cut into blocks of one span: every span is the end of one block plus the start of the
     next, and both are running sums. Nothing is subtracted, so a NaN or a huge price affects only
-    the spans that hold it. Trades are first totalled per instant, which bounds a block's rows by
-    its milliseconds however busy the symbol is.
+    the spans that hold it.
     """
-    instants = trades.groupBy("symbol", "event_time").agg(
-        F.count("*").alias("trades"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_count"),
-        F.sum("volume").alias("moving_volume"),
-    )
-    # Each instant appears twice: where it enters the span, and one span later, where it is about to leave.
-    enters = F.col("enters")
-    moment = F.when(enters, F.col("event_time")).otherwise(F.col("event_time") + seconds(span_seconds))
-    events = instants.withColumn("enters", F.explode(F.lit([True, False]))).withColumn("moment", moment)
-    events = events.withColumn("block", floor_time("moment", span_seconds))
-    block = Window.partitionBy("symbol", "block").rowsBetween(Window.unboundedPreceding, 0)
+    # Each row appears twice at the same offset: in its own block, and as an echo in the next.
+    is_echo = F.col("is_echo")
+    time, span = epoch_micros(F.col("event_time")), F.lit(span_seconds * 1_000_000)
+    placed = rows.withColumns({"offset": F.pmod(time, span), "block": time - F.pmod(time, span)})
+    doubled = placed.withColumn("is_echo", F.explode(F.lit([False, True])))
+    doubled = doubled.withColumn("block", F.col("block") + F.when(is_echo, span).otherwise(0))
+    block = Window.partitionBy("block", "symbol")
 
     def in_span(name: str) -> Column:
-        this_block = F.sum(F.when(enters, F.col(name))).over(block.orderBy("moment"))
-        last_block = F.sum(F.when(~enters, F.col(name))).over(block.orderBy(F.desc("moment"), enters))
-        return F.coalesce(this_block + last_block, this_block, last_block).alias(name)
-
-    spans = events.select("symbol", "event_time", enters, *map(in_span, instants.columns[2:])).where(enters)
-    mean = F.try_divide("price_sum", "price_count").alias("moving_avg")
-    spans = spans.select("symbol", "event_time", "trades", mean, "moving_volume")
-    return trades.join(spans, ["symbol", "event_time"]).select(*_TRADE, *spans.columns[2:])
+        this_block = F.sum(F.when(~is_echo, F.col(name))).over(block.orderBy("offset"))
+        last_block = F.sum(F.when(is_echo, F.col(name))).over(block.orderBy(F.desc("offset")))
+        return F.coalesce(this_block + last_block, this_block, last_block)
+
+    return doubled.withColumns({name: in_span(name) for name in BAR_SUMS}).where(~is_echo).select(*rows.columns)
 
 
 def cumulative_volume(trades: DataFrame) -> DataFrame:

@@ -1,23 +1,22 @@
 """Series for charts at other resolutions than the stored bars."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, elapsed_seconds, floor_time, seconds
+from tickloom.functions.times import DAY, HOUR, MINUTE, elapsed_seconds, epoch_ms, seconds
 from tickloom.operators.bars import BAR_SECONDS
 from tickloom.operators.series import Series
-from tickloom.operators.trades import first_price, last_price
+from tickloom.operators.trades import first_price, last_price, per_window
 
 
 def candles(trades: DataFrame, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
-    """Candles of each length in seconds. Trades are read once; longer candles are built from shorter ones."""
-    if any(longer % shorter for shorter, longer in pairwise(lengths)):
-        raise ValueError(f"each length must be a multiple of the one before: {lengths}")
-    level = trades.groupBy("symbol", floor_time("event_time", lengths[0]).alias("window_start")).agg(
+    """Candles of each length in seconds. Trades are read once; longer candles are built from the shortest."""
+    shortest = min(lengths)
+    if any(length % shortest for length in lengths):
+        raise ValueError(f"each length must be a multiple of the shortest: {lengths}")
+    parts = per_window(trades, shortest, "part_start").agg(
         first_price().alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -26,28 +25,20 @@ def candles(trades: DataFrame, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) ->
         F.sum("volume").alias("total_volume"),
         F.count("*").alias("trades"),
     )
-    levels = [level.withColumn("window_seconds", F.lit(lengths[0]))]
-    for length in lengths[1:]:
-        parts = level.withColumnRenamed("window_start", "part_start")
-        level = parts.groupBy("symbol", floor_time("part_start", length).alias("window_start")).agg(
-            F.min_by("open_price", "part_start").alias("open_price"),
+    part_start = F.col("part_start")
+    window_start = part_start - seconds(F.pmod(epoch_ms(part_start) / 1_000, F.col("window_seconds")).cast("int"))
+    return (
+        parts.withColumn("window_seconds", F.explode(F.lit(sorted(set(lengths)))))
+        .groupBy("symbol", "window_seconds", window_start.alias("window_start"))
+        .agg(
+            F.min_by("open_price", part_start).alias("open_price"),
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),
-            F.max_by("close_price", "part_start").alias("close_price"),
-            *[F.sum(name).alias(name) for name in ("price_sum", "total_volume", "trades")],
+            F.max_by("close_price", part_start).alias("close_price"),
+            (F.sum("price_sum") / F.sum("trades")).alias("avg_price"),
+            F.sum("total_volume").alias("total_volume"),
+            F.sum("trades").alias("trades"),
         )
-        levels.append(level.withColumn("window_seconds", F.lit(length)))
-    return reduce(DataFrame.unionByName, levels).select(
-        "symbol",
-        "window_seconds",
-        "window_start",
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        (F.col("price_sum") / F.col("trades")).alias("avg_price"),
-        "total_volume",
-        "trades",
     )
 
 
@@ -57,7 +48,8 @@ def fill_gaps(bars: Series, longest_seconds: int = MINUTE) -> DataFrame:
     quiet_windows = F.ceil(elapsed_seconds(F.col("window_start"), F.col("next_start")) / BAR_SECONDS) - 1
     fillers = F.least(F.coalesce(quiet_windows, F.lit(0)), F.lit(longest_seconds // BAR_SECONDS)).cast("int")
     age = F.col("age_seconds")
-    return rows.withColumn("age_seconds", F.explode(F.sequence(F.lit(0), fillers * BAR_SECONDS, F.lit(BAR_SECONDS)))).select(
+    ages = F.sequence(F.lit(0), fillers * BAR_SECONDS, F.lit(BAR_SECONDS))
+    return rows.withColumn("age_seconds", F.explode(ages)).select(
         "symbol",
         (F.col("window_start") + seconds(age)).alias("window_start"),
         "avg_price",

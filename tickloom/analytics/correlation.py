@@ -13,10 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, epoch_ms, floor_time
+from tickloom.functions.times import HOUR, epoch_ms
 from tickloom.operators.components import component_roots
 from tickloom.operators.skew import lookup
-from tickloom.operators.trades import last_price
+from tickloom.operators.trades import last_price, per_window
 from tickloom.sources.scratch import materialize
 
 FEWEST_COMMON_HOURS = 12
@@ -59,7 +59,7 @@ def comovement_groups(
 
 def _hourly_returns(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     """One stored row per listed, traded symbol: its market and its log returns, at most one per hour of the input."""
-    closes = trades.groupBy("symbol", floor_time("event_time", HOUR).alias("start")).agg(last_price().alias("close"))
+    closes = per_window(trades, HOUR, "start").agg(last_price().alias("close"))
     hour = (epoch_ms(F.col("start")) / (HOUR * 1_000)).cast("int").alias("hour")
     histories = closes.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(hour, "close"))).alias("closes"))
 

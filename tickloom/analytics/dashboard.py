@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import DECIMAL_PRICE, fixed_text, is_finite
-from tickloom.functions.times import MINUTE, floor_time, utc_time
+from tickloom.functions.times import MINUTE, utc_time
 from tickloom.operators.keyed import last_write_wins
 from tickloom.operators.series import Series
-from tickloom.operators.trades import keyed_trades
+from tickloom.operators.trades import keyed_trades, per_window
 
 # The look-backs that the dashboard offers, in hours.
 SHORTEST_LOOKBACK = 1
@@ -114,7 +114,7 @@ def _numbered_points(rows: DataFrame, selection: Selection, time: str, values: S
 
 def latest_metrics(bars: DataFrame) -> DataFrame:
     """Each symbol's latest bar as the texts of the dashboard's key metrics; 'N/A' where a value is null."""
-    latest = _latest_bars(bar_points(bars))
+    latest = last_write_wins(bars, ["symbol"], [name for name in ("window_start", "write_id") if name in bars.columns])
     price_text = fixed_text(F.col("avg_price").try_cast(DECIMAL_PRICE), 2)
     change_text = fixed_text(F.col("price_change").try_cast(DECIMAL_PRICE), 4)
     texts = {
@@ -183,12 +183,8 @@ def downsample(raw: DataFrame, bucket_seconds: int = 15 * MINUTE) -> DataFrame:
         "is_low": F.min_by(point, F.struct(price, time)),
         "is_high": F.min_by(point, F.struct(-price, time)),
     }
-    buckets = (
-        price_points(raw)
-        .where(is_finite(price))
-        .groupBy("symbol", floor_time(time, bucket_seconds).alias("bucket_start"))
-        .agg(*[chosen.alias(role) for role, chosen in roles.items()])
-    )
+    buckets = per_window(price_points(raw).where(is_finite(price)), bucket_seconds, "bucket_start")
+    buckets = buckets.agg(*[chosen.alias(role) for role, chosen in roles.items()])
     kept = buckets.select("*", F.inline(F.array_distinct(F.array(*roles))))
     flags = [(F.col(role)["event_time"] == time).alias(role) for role in roles]
     return kept.select("symbol", time, "bucket_start", price, *flags)

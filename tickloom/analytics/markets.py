@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, floor_time, seconds
+from tickloom.functions.times import DAY, HOUR, MINUTE, seconds
 from tickloom.operators.series import Series
 from tickloom.operators.skew import lookup
-from tickloom.operators.trades import first_price, last_price
+from tickloom.operators.trades import first_price, last_price, per_window
 from tickloom.sources.scratch import materialize
 
 
 def hourly_moves(trades: DataFrame) -> DataFrame:
     """Each symbol's first price, last price and trade count per clock hour."""
-    return trades.groupBy("symbol", floor_time("event_time", HOUR).alias("hour_start")).agg(
+    return per_window(trades, HOUR, "hour_start").agg(
         first_price().alias("first_price"), last_price().alias("last_price"), F.count("*").alias("trades")
     )
 
@@ -69,11 +69,8 @@ def volume_spikes(trades: DataFrame, factor: int = 5, minutes: int = 60, fewest:
     if not 0 < minutes * MINUTE <= DAY:
         raise ValueError(f"the baseline must be between a minute and a day long, not {minutes} minutes")
     start, volume = F.col("minute_start"), F.col("minute_volume")
-    active = (
-        trades.where(F.col("volume") > 0)
-        .groupBy("symbol", floor_time("event_time", MINUTE).alias("minute_start"))
-        .agg(F.sum("volume").alias("minute_volume"))
-    )
+    sized = trades.where(F.col("volume") > 0)
+    active = per_window(sized, MINUTE, "minute_start").agg(F.sum("volume").alias("minute_volume"))
     # A task gets one day of a symbol, with a copy of the last minutes of the day before.
     days = F.array_distinct(F.array(start.cast("date"), (start + seconds(minutes * MINUTE)).cast("date")))
     minute_no = (start - F.col("day").cast("timestamp_ntz")).cast("interval minute").cast("int")

@@ -20,8 +20,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: str) ->
     parsed = F.from_json(framed, f"items array<struct<{members}>>, unparsed string", _STRICT)
     items = F.col(name)["items"]
     is_whole = F.col(name)["unparsed"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    # Filters are not pushed through a generator, so the text is parsed once however it is used.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, F.when(is_whole, F.get(items, 0)))
+    return with_computed(rows, name, parsed).withColumn(name, F.when(is_whole, F.get(items, 0)))
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however it is used.
+
+    Spark copies an ordinary column's expression into the filters on it, but never a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def is_present(value: Column) -> Column:

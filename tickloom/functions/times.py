@@ -18,10 +18,6 @@ def utc_time(time: datetime | str | None) -> Column:
     return F.lit(None if time is None else str(time)).cast("timestamp_ntz")
 
 
-def _epoch() -> Column:
-    return utc_time("1970-01-01")
-
-
 def seconds(count: int | Column) -> Column:
     """An interval of ``count`` seconds."""
     return F.expr("INTERVAL 1 SECOND") * count
@@ -36,24 +32,30 @@ def floor_time(time: str | Column, length: int) -> Column:
     return F.window(time, f"{length} seconds").start
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
-    """The exact number of seconds from ``start`` to ``end``, as a decimal."""
-    return (end - start).cast("decimal(18,6)")
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """The microseconds from ``start`` to ``end``."""
+    return F.call_function("div", end - start, _microsecond())
 
 
 def elapsed_ms(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``, rounded down."""
-    return F.floor(elapsed_seconds(start, end) * 1_000).cast("bigint")
+    micros = elapsed_micros(start, end)
+    return F.call_function("div", micros - F.pmod(micros, 1_000), F.lit(1_000))
 
 
-def epoch_ms(time: Column) -> Column:
-    """Milliseconds since 1970, rounded down."""
-    return elapsed_ms(_epoch(), time)
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """The seconds from ``start`` to ``end``, as a double."""
+    return elapsed_micros(start, end) / 1e6
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return F.unix_micros(to_instant(time))
+    return elapsed_micros(_epoch(), time)
+
+
+def epoch_ms(time: Column) -> Column:
+    """Milliseconds since 1970, rounded down."""
+    return elapsed_ms(_epoch(), time)
 
 
 def from_epoch_ms(ms: Column) -> Column:
@@ -63,9 +65,17 @@ def from_epoch_ms(ms: Column) -> Column:
 
 def to_instant(time: Column) -> Column:
     """The same moment as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_seconds(elapsed_seconds(_epoch(), time))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def from_instant(instant: Column) -> Column:
     """The UTC time of a zoned timestamp."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return _epoch() + _microsecond() * F.unix_micros(instant)
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
+
+
+def _microsecond() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")

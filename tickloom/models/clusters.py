@@ -26,8 +26,8 @@ def symbol_profiles(trades: DataFrame, fewest_trades: int = 20) -> DataFrame:
     return profiles.select("symbol", *FEATURES)
 
 
-def cluster_symbols(profiles: DataFrame, clusters: int = 5, tries: int = 3) -> DataFrame:
-    """Add ``cluster_no``, from the best of several k-means fits to the standardized features.
+def cluster_symbols(profiles: DataFrame, clusters: int = 5) -> DataFrame:
+    """Add ``cluster_no``, from a k-means fit to the standardized features.
 
     Clusters are numbered from the least traded up. The points are laid out in a fixed way, so the
     groups do not depend on how the input was partitioned.
@@ -46,8 +46,7 @@ def cluster_symbols(profiles: DataFrame, clusters: int = 5, tries: int = 3) -> D
     points = profiles.withColumn("features", array_to_vector(F.array(*map(standardized, values, means, deviations))))
     laid_out = points.repartition(math.ceil(count / _SYMBOLS_PER_TASK), "symbol").sortWithinPartitions("symbol")
     with cached(laid_out.select("features")) as vectors:
-        fits = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(vectors) for seed in range(tries)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
+        model = KMeans(k=clusters, seed=0, maxIter=100, tol=0.01).fit(vectors)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_no"))
+    return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_no"))

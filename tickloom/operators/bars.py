@@ -9,9 +9,10 @@ from tickloom.functions.prices import decimal_difference
 from tickloom.functions.times import floor_time, seconds
 from tickloom.operators.keyed import last_write_wins
 from tickloom.operators.series import Series
-from tickloom.operators.trades import TRADE_ORDER, first_price, last_price
+from tickloom.operators.trades import TRADE_ORDER, first_price, last_price, per_window
 
 BAR_SECONDS = 5
+BAR_SUMS = ("trades", "price_sum", "price_count", "total_volume")
 
 
 def bar_measures(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
@@ -23,31 +24,15 @@ def bar_measures(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
     ]
 
 
-def bar_parts() -> list[Column]:
-    """Aggregates of trades that, unlike an average, can be combined again by ``combined_parts``."""
-    trade = F.struct(*TRADE_ORDER, "price")
-    return [
-        F.count("*").alias("trades"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_count"),
-        F.sum("volume").alias("total_volume"),
-        F.min(trade).alias("opening"),
-        F.max(trade).alias("closing"),
-    ]
-
+def bar_sums() -> list[Column]:
+    """Aggregates of trades that, unlike an average, can be added up again. ``BAR_SUMS`` names them."""
+    sums = [F.count("*"), F.sum("price"), F.count("price"), F.sum("volume")]
+    return [total.alias(name) for name, total in zip(BAR_SUMS, sums)]
 
-def combined_parts() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in ("trades", "price_sum", "price_count", "total_volume")]
-    return [*sums, F.min("opening").alias("opening"), F.max("closing").alias("closing")]
 
-
-def measures_of_parts() -> list[Column]:
-    """The columns of ``bar_measures``, from a row of parts."""
-    return [
-        F.try_divide("price_sum", "price_count").alias("avg_price"),
-        F.col("total_volume"),
-        (F.col("closing.price") - F.col("opening.price")).alias("price_change"),
-    ]
+def mean_price() -> Column:
+    """The average price of a row of ``bar_sums``; null without prices."""
+    return F.try_divide("price_sum", "price_count")
 
 
 def bar_start() -> Column:
@@ -61,7 +46,7 @@ def bar_end() -> Column:
 def recompute_bars(trades: DataFrame) -> DataFrame:
     """Every bar of the logged trades, late ones included, with the price change in trade and in arrival order."""
     arrival_change = last_price(["write_id"]) - first_price(["write_id"])
-    bars = trades.groupBy("symbol", bar_start()).agg(
+    bars = per_window(trades, BAR_SECONDS).agg(
         *bar_measures(), arrival_change.alias("arrival_price_change"), F.count("*").alias("trades")
     )
     return bars.select("symbol", "window_start", bar_end(), *bars.columns[2:])

@@ -1,26 +1,40 @@
-"""Reducing a log of writes to one row per key."""
+"""Reducing a log of writes to one row per key.
+
+Every task reduces its own rows first, so a key that is written very often shrinks before the shuffle.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def last_write_wins(
-    writes: DataFrame, key: Sequence[str], version: Sequence[str], combine: Mapping[str, str] | None = None
+def last_write_wins(writes: DataFrame, key: Sequence[str], version: Sequence[str], keep: int = 1) -> DataFrame:
+    """Per ``key``, the write with the greatest ``version``, whole; or the ``keep`` greatest. Null is the least."""
+    newest_first = Window.partitionBy(*_finest_first(key)).orderBy(*map(F.desc, version))
+    return writes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= keep).drop("_age")
+
+
+def combine_writes(
+    writes: DataFrame, key: Sequence[str], version: Sequence[str], combine: Mapping[str, str]
 ) -> DataFrame:
-    """One row per ``key``, taken whole from the write with the greatest ``version``.
-
-    Columns named in ``combine`` hold the 'sum', 'min' or 'max' over all the key's writes instead.
-    This is an aggregation, so a key that is written very often shrinks before the shuffle.
-    """
-    combine = combine or {}
-    newest = F.col(version[0]) if len(version) == 1 else F.struct(*version)
-    values = [
-        (_COMBINERS[combine[name]](name) if name in combine else F.max_by(name, newest)).alias(name)
-        for name in writes.columns
-        if name not in key
-    ]
-    return writes.groupBy(*key).agg(*values).select(*writes.columns)
+    """Per ``key``, the 'sum', 'min' or 'max' of the columns in ``combine``, and the others from the last write."""
+
+    def value(name: str) -> Column:
+        return _COMBINERS[combine[name]](name) if name in combine else F.max_by(name, position(version))
+
+    values = [value(name).alias(name) for name in writes.columns if name not in key]
+    return writes.groupBy(*_finest_first(key)).agg(*values).select(*writes.columns)
+
+
+def position(order: Sequence[str]) -> Column:
+    """One value that sorts like the columns of ``order``."""
+    # A plain number keeps an aggregation in a hash table, where a struct needs a sort.
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
+def _finest_first(key: Sequence[str]) -> list[str]:
+    """Keys go from symbol to time, but a sort is much faster when its first column tells most rows apart."""
+    return list(reversed(key))

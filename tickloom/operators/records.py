@@ -10,6 +10,7 @@ from tickloom.functions.json_values import (
     is_present,
     object_text,
     string_literal,
+    with_computed,
     with_json_object,
 )
 from tickloom.functions.prices import finite_or_null
@@ -23,6 +24,13 @@ BAR_RECORD_SCHEMA = (
     "avg_price double, total_volume bigint, price_change double"
 )
 
+# Nearly all records are plain: the four fields in their usual order, no escapes, and numbers without an exponent.
+_INTEGER = "-?(?:0|[1-9][0-9]{0,17}+)"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?"
+_PLAIN_RECORD = (
+    rf'^\{{"symbol": ?"[ !#-\[\]-~]*+", ?"price": ?{_NUMBER}, ?"volume": ?{_NUMBER}, ?"timestamp": ?{_INTEGER}\}}\z'
+)
+
 
 def trade_payload(symbol: Column, price: Column, volume: Column, event_ms: Column) -> Column:
     """A trade record's UTF-8 bytes."""
@@ -37,26 +45,50 @@ def decode_trades(records: DataFrame) -> DataFrame:
     literals only, while ``size`` takes any number; ``volume_lost`` marks a value that ``volume``
     could not take. ``verdict`` is 'accepted', or the reason why the trade cannot be keyed.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    decoded = with_json_object(records, "record", text, TRADE_RECORD_SCHEMA).withColumns(
-        {
-            "symbol": as_string(F.col("record.symbol")),
-            "price": as_number(F.col("record.price")),
-            "volume": as_integer(F.col("record.volume")),
-            "size": as_number(F.col("record.volume")),
-            "event_ms": as_integer(F.col("record.timestamp")),
-        }
-    )
+    text, is_plain = F.col("payload").cast("string"), F.col("is_plain")
+    # Cutting a plain record apart takes a fraction of the time that the parser needs.
+    sorted_out = records.withColumn("is_plain", text.rlike(_PLAIN_RECORD))
+    parsed = with_json_object(sorted_out, "record", F.when(~is_plain, F.try_validate_utf8(text)), TRADE_RECORD_SCHEMA)
+    cut = parsed.withColumn("pieces", F.when(is_plain, F.split(text, '"')))
+    fields = F.when(is_plain, _plain_fields(F.col("pieces"))).otherwise(_parsed_fields(F.col("record")))
+    decoded = with_computed(cut, "fields", fields).select(*records.columns, "fields.*")
     verdict = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), "empty")
-        .when(F.col("record").isNull(), "corrupt")
+        .when(~F.col("is_object"), "corrupt")
         .when(F.col("symbol").isNull(), "null_symbol")
         .when(F.col("event_time").isNull(), "null_timestamp")
         .otherwise("accepted")
     )
-    volume_lost = is_present(F.col("record.volume")) & F.col("volume").isNull()
     timed = decoded.withColumn("event_time", from_epoch_ms(F.col("event_ms")))
-    return timed.withColumns({"verdict": verdict, "volume_lost": volume_lost}).drop("record")
+    judged = timed.withColumns({"verdict": verdict, "volume_lost": F.col("has_volume") & F.col("volume").isNull()})
+    return judged.drop("is_object", "has_volume")
+
+
+def _plain_fields(pieces: Column) -> Column:
+    """The fields of a plain record, from its text cut at the quotes."""
+    price, size, event_ms = (F.btrim(pieces[place], F.lit(":, }")) for place in (6, 8, 10))
+    return F.struct(
+        F.lit(True).alias("is_object"),
+        pieces[3].alias("symbol"),
+        price.cast("double").alias("price"),
+        F.lit(True).alias("has_volume"),
+        F.when(~size.contains("."), size.cast("bigint")).alias("volume"),
+        size.cast("double").alias("size"),
+        event_ms.cast("bigint").alias("event_ms"),
+    )
+
+
+def _parsed_fields(record: Column) -> Column:
+    """The same fields of any other record."""
+    return F.struct(
+        record.isNotNull().alias("is_object"),
+        as_string(record["symbol"]).alias("symbol"),
+        as_number(record["price"]).alias("price"),
+        is_present(record["volume"]).alias("has_volume"),
+        as_integer(record["volume"]).alias("volume"),
+        as_number(record["volume"]).alias("size"),
+        as_integer(record["timestamp"]).alias("event_ms"),
+    )
 
 
 def logged_trade_records(trades: DataFrame) -> DataFrame:

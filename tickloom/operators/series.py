@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickloom.operators.skew import HotKeys
+from tickloom.operators.skew import HotKeys, sample_by_hash
 
 SLICE = "_slice"
 STARTS = "_starts"
 
 _BORROWED = "_borrowed"
+# Slices are dealt to tasks by chance, so they are kept well below what one task may get.
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -65,14 +68,14 @@ class Series:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> "Series":
         """Plan the slices now. ``order`` must tell apart any two rows of one key.
 
-        Planning scans its input once or twice. Where ``rows`` are costly to compute, pass as
-        ``like`` something cheaper with the same key and order columns, such as the rows before
-        an aggregation.
+        Planning scans the key and order columns, twice if a key is hot. Where ``rows`` are costly to
+        compute, pass as ``like`` something cheaper with those columns, such as the rows before an aggregation.
         """
         key, order = list(key), list(order)
         positions = (rows if like is None else like).select(*key, *order)
-        hot = HotKeys.of(positions, key)
-        return cls(rows.withColumn(SLICE, _slice_number(positions, hot, order)), key, order, hot)
+        hot = HotKeys.of(positions, key, order)
+        cuts = _cuts(positions, hot, order) if hot else []
+        return cls(_with_slices(rows, cuts, positions.schema), key, order, hot)
 
     @property
     def partition(self) -> list[str]:
@@ -171,28 +174,26 @@ class Series:
         )
 
 
-def _slice_number(positions: DataFrame, hot: HotKeys, order: list[str]) -> Column:
-    """How many cuts lie at or before a row, by binary search. The cuts are constants, so retried tasks agree."""
-    text, count = _sampled_cuts(positions, hot, order) if hot else ("[]", 0)
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema)))
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(count.bit_length()))]).cast("array<int>")
-    position = F.struct(*positions.columns)
-    number = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
-    return F.when(hot.match(), number).otherwise(0) if hot else number
-
-
-def _sampled_cuts(positions: DataFrame, hot: HotKeys, order: list[str]) -> tuple[str, int]:
-    """Positions about ``hot.rows_per_task`` rows apart in each hot series, as JSON, and their number."""
-    spacing = min(_SAMPLES_PER_SLICE, hot.rows_per_task)
-    sample = positions.where(hot.match()).sample(fraction=spacing / hot.rows_per_task, seed=0)
+def _cuts(positions: DataFrame, hot: HotKeys, order: list[str]) -> list[str]:
+    """Evenly spaced positions in each hot series, ascending and as JSON. Their number is capped as for hot keys."""
+    slice_rows = max(1.0, hot.limit / _SLICES_PER_TASK)
+    spacing = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    sample = sample_by_hash(positions.where(hot.match()), spacing / slice_rows).distinct()
     rank = F.row_number().over(Window.partitionBy(*hot.key).orderBy(*order))
     cuts = sample.select(F.struct("*").alias("cut"), rank.alias("rank")).where(F.col("rank") % spacing == 0)
-    text = F.to_json(F.collect_list("cut"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return tuple(cuts.agg(text, F.count("*")).collect()[0])
+    texts = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, _EXACT_TIMES))
+    return cuts.agg(texts).collect()[0][0]
+
+
+def _with_slices(rows: DataFrame, cuts: list[str], position: StructType) -> DataFrame:
+    """Label each row with the number of cuts at or before it. The cuts are constants, so retried tasks agree."""
+    rows = rows.withColumn(SLICE, F.lit(0))
+    # A binary search: each step looks at one of the cuts that halve the stretches left by the step before.
+    for bit in reversed(range(len(cuts).bit_length())):
+        halving = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), ArrayType(position))
+        passed = F.when(F.get(halving, SLICE) <= F.struct(*position.names), 1).otherwise(0)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
+    return rows
 
 
 def scan_in_order(

@@ -6,34 +6,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Overrides the number of rows of one key that a task may get.
-ROWS_PER_TASK_SETTING = "spark.tickloom.rowsPerTask"
+# Overrides the number of rows above which a key is hot.
+HOT_ROWS_SETTING = "spark.tickloom.hotKeyRows"
 # The measured size up to which ``lookup`` broadcasts.
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
-_FEWEST_ROWS_PER_TASK = 50_000
-_MOST_ROWS_PER_TASK = 2_000_000
-# A task's share is never below 1 / _MOST_SHARES of the rows. That bounds the number of hot keys,
-# and of the pieces they are cut into, whatever the size of the data.
-_MOST_SHARES = 65_536
+# A key is hot if it has more than one core's share of the rows, taken within these bounds.
+_LEAST_HOT_ROWS = 100_000
+_MOST_COLD_ROWS = 4_000_000
+# The bar is raised so far that there are never more hot keys than this, whatever the size of the data.
+_MOST_HOT_KEYS = 16_384
+# A key that is barely hot has at least this many rows in a sample.
+_SAMPLED_ROWS = 64
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` with more than ``rows_per_task`` rows, known by their hashes."""
+    """The values of ``key`` with more than about ``limit`` rows, known by their hashes.
+
+    They come from a sample, so use them to decide where work is done, never what its result is.
+    """
 
     key: Sequence[str]
     hashes: list[int]
-    rows_per_task: int
+    limit: float
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
-        """Count the rows per key now, in one pass that reads only the key and what filters need."""
-        counts = rows.groupBy(_key_hash(key).alias("hash")).count()
-        share = counts.agg(_fair_share(rows, F.sum("count"))).scalar()
-        hot = counts.withColumn("share", share).where(F.col("count") > F.col("share")).collect()
-        return cls(key, sorted(row["hash"] for row in hot), hot[0]["share"] if hot else 0)
+    def of(cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str] = ()) -> "HotKeys":
+        """Find them now, in one pass. Rows that agree in the key and the ``identity`` columns, if any, count once."""
+        spark = rows.sparkSession
+        chosen = spark.conf.get(HOT_ROWS_SETTING, None)
+        least, most = (int(chosen), int(chosen)) if chosen else (_LEAST_HOT_ROWS, _MOST_COLD_ROWS)
+        rate = min(1.0, _SAMPLED_ROWS / least)
+        row_id = F.xxhash64(*key, *identity) if identity else F.monotonically_increasing_id()
+        sample = sample_by_hash(rows.select(_key_hash(key).alias("hash"), row_id.alias("id")), rate)
+        counts = sample.rollup("hash").agg((F.approx_count_distinct("id", 0.1) / rate).alias("rows"))
+        largest = counts.where(F.col("rows") > least).orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS + 1)
+        sizes = dict(largest.agg(F.collect_list(F.struct("hash", "rows"))).collect()[0][0])
+
+        total = sizes.pop(None, 0)
+        limit = max(least, min(total / spark.sparkContext.defaultParallelism, most), total / _MOST_HOT_KEYS)
+        return cls(key, sorted(key_hash for key_hash, size in sizes.items() if size > limit), limit)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -43,18 +57,9 @@ class HotKeys:
         return _key_hash(self.key).isin(self.hashes)
 
 
-def _key_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(*key) if key else F.lit(0).cast("bigint")
-
-
-def _fair_share(rows: DataFrame, total: Column) -> Column:
-    spark = rows.sparkSession
-    if chosen := spark.conf.get(ROWS_PER_TASK_SETTING, None):
-        wanted = F.lit(int(chosen))
-    else:
-        per_core = total / (2 * spark.sparkContext.defaultParallelism)
-        wanted = F.least(F.greatest(per_core, F.lit(_FEWEST_ROWS_PER_TASK)), F.lit(_MOST_ROWS_PER_TASK))
-    return F.ceil(F.greatest(wanted, total / _MOST_SHARES))
+def sample_by_hash(rows: DataFrame, rate: float) -> DataFrame:
+    """A share of the distinct rows, with all their copies. A row that repeats is no likelier than another."""
+    return rows.where(F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) < rate * 2**53)
 
 
 def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,6 +77,10 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame
     return hot_rows.unionByName(rows.where(~hot).join(entries, key, "left"))
 
 
+def _key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key) if key else F.lit(0).cast("bigint")
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` as JSON, which is more than they take in a broadcast."""
     size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))

@@ -1,23 +1,35 @@
 """Following a price until it has moved by a given fraction: alert anchors and trend swings.
 
-Each event depends on the one before, so a symbol's events must be found in sequence. Nearly all
-rows can be ruled out beforehand, though, slice by slice and side by side. Within a stretch whose
-prices lie closer together than the threshold, only a new high or low of that stretch can be an
-event, whatever came before. The sequential pass sees those rows alone and holds none of them.
+Each event depends on the one before, yet a long series need not pass through one task, because
+both rules soon forget their past: a wide jump moves any anchor, and a full reversal leaves any
+swing in the same state. From such a row on, a slice finds its events alone. To one sequential pass
+per series it hands over only the rows that restore its final state, and those before that row
+that could be events. These are few: while prices stay closer together than the threshold, only
+a new high or low can be an event, whatever came before.
 """
 
-from collections.abc import Iterator
-from fractions import Fraction
+from collections.abc import Callable, Iterator
+from decimal import Context, Decimal
 from functools import partial
+from itertools import count, groupby, repeat
+from operator import attrgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import SLICE, STARTS, Series, scan_in_order
 
-# Calm stretches stay this far inside the threshold, so that floating-point error cannot matter.
-_CALM_SHARE = 0.99
+# What a row is to the sequential pass: still open, the first or a further row of a slice's final state, or an event.
+_ROLE = "_role"
+_OPEN, _RESTART, _RESTORE, _EVENT = range(4)
+
+# Calm stretches and wide jumps keep this far from their bounds, so that floating-point error cannot matter.
+_MARGIN = 0.01
+_EXACT = Context(prec=80)
 
 
 def anchor_changes(series: Series, price: str, threshold: float) -> DataFrame:
@@ -25,93 +37,173 @@ def anchor_changes(series: Series, price: str, threshold: float) -> DataFrame:
 
     ``anchor_price`` is that earlier price, null for the first row.
     """
-    rows = _possible_events(series, price, threshold)
-    schema = rows.withColumn("anchor_price", F.lit(None).cast("double")).schema
-    scan = partial(_follow_anchors, price=price, threshold=threshold)
-    return scan_in_order(rows, series.key, series.order, scan, schema)
+    return _events(series, price, _Anchor, threshold, {"anchor_price": price})
 
 
-def confirmed_extremes(series: Series, price: str, threshold: float) -> DataFrame:
-    """The alternating peaks and troughs of positive decimal prices that were followed by a reversal of ``threshold``.
+def reversals(series: Series, price: str, threshold: float) -> DataFrame:
+    """The rows at which a positive price has turned by ``threshold``, from a peak and from a trough in turn.
 
-    The series is ordered by one column. ``confirmed_at`` is its value at the reversal, and
-    ``kind`` is 'peak' or 'trough'. Prices are compared exactly.
+    The series is ordered by one column. ``extreme_at`` and ``extreme_price`` tell of that peak or
+    trough. Prices are compared exactly.
     """
     (time,) = series.order
-    rows = _possible_events(series, price, threshold).select(*series.key, time, price)
-    schema = rows.withColumns({"kind": F.lit(""), "confirmed_at": F.col(time)}).schema
-    scan = partial(_follow_swings, time=time, price=price, threshold=Fraction(str(threshold)))
-    return scan_in_order(rows, series.key, series.order, scan, schema)
+    events = _events(series, price, _Swing, threshold, {"extreme_at": time, "extreme_price": price})
+    return events.where(F.col("extreme_price").isNotNull())
 
 
-def _possible_events(series: Series, price: str, threshold: float) -> DataFrame:
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    if not series.hot:
-        return series.rows.drop(SLICE)
-    hot_rows = series.rows.where(series.hot.match())
-    scan = partial(_new_extremes, price=price, calm_ratio=1 + _CALM_SHARE * threshold)
-    thinned = scan_in_order(hot_rows, series.partition, series.order, scan, hot_rows.schema)
-    return thinned.unionByName(series.rows.where(~series.hot.match())).drop(SLICE)
+class _Point(NamedTuple):
+    """A row's price, and where to find the rest of it."""
 
+    group_no: int
+    role: int
+    price: float | Decimal
+    place: int
+    batch: pa.RecordBatch
 
-def _values(batch: pa.RecordBatch, name: str) -> list:
-    return batch[name].to_numpy(zero_copy_only=False).tolist()
 
+class _Anchor:
+    """Follows the price of the last alert."""
 
-def _take(batch: pa.RecordBatch, places: list[int]) -> pa.RecordBatch:
-    return batch.drop_columns(STARTS).take(pa.array(places, pa.int64()))
+    def __init__(self, first: _Point, threshold: float):
+        self.anchor, self.threshold = first, threshold
 
+    def step(self, point: _Point) -> _Point | None:
+        """Take the next point. If it is an event, return the earlier point that it moved away from."""
+        anchor = self.anchor
+        if abs(point.price - anchor.price) < self.threshold * anchor.price:
+            return None
+        self.anchor = point
+        return anchor
 
-def _new_extremes(batches: Iterator[pa.RecordBatch], price: str, calm_ratio: float) -> Iterator[pa.RecordBatch]:
-    low = high = None
-    for batch in batches:
-        places = []
-        for place, (starts, value) in enumerate(zip(_values(batch, STARTS), _values(batch, price))):
-            if starts or not low <= value <= high:
-                places.append(place)
-                if starts or float(max(high, value)) > float(min(low, value)) * calm_ratio:
-                    low = high = value
-                else:
-                    low, high = min(low, value), max(high, value)
-        yield _take(batch, places)
-
-
-def _follow_anchors(batches: Iterator[pa.RecordBatch], price: str, threshold: float) -> Iterator[pa.RecordBatch]:
-    anchor = None
-    for batch in batches:
-        places, anchors = [], []
-        for place, (starts, value) in enumerate(zip(_values(batch, STARTS), _values(batch, price))):
-            if starts or abs(value - anchor) >= threshold * anchor:
-                places.append(place)
-                anchors.append(None if starts else anchor)
-                anchor = value
-        yield _take(batch, places).append_column("anchor_price", pa.array(anchors, pa.float64()))
+    def forgets(self, before: _Point, event: _Point) -> bool:
+        """Whether any past would have led to this state: no anchor is near both prices."""
+        low, high = sorted((before.price, event.price))
+        return high * (1 - self.threshold) > low * (1 + self.threshold * (1 + _MARGIN))
+
+    def state(self) -> list[_Point]:
+        """The points that, followed from scratch, lead to this state."""
+        return [self.anchor]
+
+
+class _Swing:
+    """Follows the highest point since the last trough, or the lowest since the last peak; at first, both."""
+
+    def __init__(self, first: _Point, threshold: float):
+        self.threshold = Decimal(str(threshold))
+        self.confirmed = None
+        self._follow_high(first)
+        self._follow_low(first)
+
+    def step(self, point: _Point) -> _Point | None:
+        """Take the next point. If it confirms a peak or a trough, return that."""
+        if self.high and point.price <= self.fall_to:
+            self.confirmed, self.high = self.high, None
+            self._follow_low(point)
+            return self.confirmed
+        if self.low and point.price >= self.rise_to:
+            self.confirmed, self.low = self.low, None
+            self._follow_high(point)
+            return self.confirmed
+        if self.high and point.price > self.high.price:
+            self._follow_high(point)
+        if self.low and point.price < self.low.price:
+            self._follow_low(point)
+        return None
+
+    def forgets(self, before: _Point, event: _Point) -> bool:
+        """After a first reversal, any past would be following the same point."""
+        return True
 
+    def state(self) -> list[_Point]:
+        return [self.confirmed, self.high or self.low]
 
-def _follow_swings(
-    batches: Iterator[pa.RecordBatch], time: str, price: str, threshold: Fraction
+    def _follow_high(self, point: _Point) -> None:
+        self.high, self.fall_to = point, _EXACT.multiply(Decimal(point.price), 1 - self.threshold)
+
+    def _follow_low(self, point: _Point) -> None:
+        self.low, self.rise_to = point, _EXACT.multiply(Decimal(point.price), 1 + self.threshold)
+
+
+class _Finding(NamedTuple):
+    point: _Point
+    role: int
+    earlier: _Point | None = None
+
+
+_Rule = type[_Anchor] | type[_Swing]
+_Pass = Callable[[Iterator[_Point]], Iterator[_Finding]]
+
+
+def _events(series: Series, price: str, rule: _Rule, threshold: float, earlier: dict[str, str]) -> DataFrame:
+    """Each series' first row and its events. ``earlier`` names new columns for values of the row left behind."""
+    if not 0 < threshold < 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
+    blank = {new: F.lit(None).cast(series.rows.schema[old].dataType) for new, old in earlier.items()}
+    rows = series.rows.withColumns(blank | {_ROLE: F.lit(_OPEN)})
+
+    def scan(find: Callable, rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+        run = partial(_run_pass, find=partial(find, rule=rule, threshold=threshold), price=price, earlier=earlier)
+        return scan_in_order(rows, group, order, run, rows.schema)
+
+    if not series.hot:
+        return scan(_follow_series, rows, series.key, series.order).drop(SLICE, _ROLE)
+    settled = scan(_settle_slice, rows.where(series.hot.match()), series.partition, series.order)
+    # Events that a slice has found stay with their slice, beside the sequential pass.
+    lane = F.when(F.col(_ROLE) == _EVENT, F.col(SLICE))
+    rows = settled.unionByName(rows.where(~series.hot.match())).withColumn("_lane", lane)
+    return scan(_follow_series, rows, [*series.key, "_lane"], [SLICE, _ROLE, *series.order]).drop(SLICE, _ROLE, "_lane")
+
+
+def _settle_slice(points: Iterator[_Point], rule: _Rule, threshold: float) -> Iterator[_Finding]:
+    before = next(points)
+    yield _Finding(before, _OPEN)
+    follower = rule(before, threshold)
+    low = high = before.price
+    for point in points:
+        if not low <= point.price <= high:
+            yield _Finding(point, _OPEN)
+            low, high = min(low, point.price), max(high, point.price)
+            if float(high) > float(low) * (1 + threshold * (1 - _MARGIN)):
+                low = high = point.price
+        if follower.step(point) and follower.forgets(before, point):
+            yield from (_Finding(later, _EVENT, earlier) for later in points if (earlier := follower.step(later)))
+            yield from map(_Finding, follower.state(), (_RESTART, _RESTORE))
+        before = point
+
+
+def _follow_series(points: Iterator[_Point], rule: _Rule, threshold: float) -> Iterator[_Finding]:
+    first = next(points)
+    yield _Finding(first, _EVENT)
+    follower = rule(first, threshold)
+    for point in points:
+        if point.role == _EVENT:
+            yield _Finding(point, _EVENT)
+        elif point.role == _RESTART:
+            follower = rule(point, threshold)
+        elif (earlier := follower.step(point)) and point.role == _OPEN:
+            yield _Finding(point, _EVENT, earlier)
+
+
+def _run_pass(
+    batches: Iterator[pa.RecordBatch], find: _Pass, price: str, earlier: dict[str, str]
 ) -> Iterator[pa.RecordBatch]:
-    # The highest and lowest (time, price) being followed, or None, and the prices that would confirm them.
-    high = low = fall_to = rise_to = None
+    """Run ``find`` on each group's points, and turn its findings back into rows."""
+    groups = groupby(_points(batches, price), attrgetter("group_no"))
+    findings = (finding for _, points in groups for finding in find(points))
+    for _, found in groupby(findings, lambda finding: id(finding.point.batch)):
+        points, roles, left_behind = zip(*found)
+        rows = points[0].batch.drop_columns(STARTS).take([point.place for point in points])
+        columns = dict(zip(rows.column_names, rows.columns)) | {_ROLE: pa.array(roles, pa.int32())}
+        for new, old in earlier.items():
+            values = [point and point.batch[old][point.place] for point in left_behind]
+            columns[new] = pc.coalesce(rows[new], pa.array(values, rows[new].type))
+        yield pa.record_batch(columns)
+
+
+def _points(batches: Iterator[pa.RecordBatch], price: str) -> Iterator[_Point]:
+    group_no = 0
     for batch in batches:
-        places, extremes, kinds = [], [], []
-        points = zip(_values(batch, time), _values(batch, price))
-        for place, (starts, point) in enumerate(zip(_values(batch, STARTS), points)):
-            value = point[1]
-            peaked = not starts and high is not None and value <= fall_to
-            bottomed = not starts and low is not None and value >= rise_to
-            if peaked or bottomed:
-                places.append(place)
-                extremes.append(high if peaked else low)
-                kinds.append("peak" if peaked else "trough")
-                high = low = None
-            if starts or bottomed or (high is not None and value > high[1]):
-                high, fall_to = point, Fraction(value) * (1 - threshold)
-            if starts or peaked or (low is not None and value < low[1]):
-                low, rise_to = point, Fraction(value) * (1 + threshold)
-        reversals = _take(batch, places)
-        found = {name: reversals[name] for name in reversals.column_names}
-        found[time] = pa.array([extreme[0] for extreme in extremes], batch[time].type)
-        found[price] = pa.array([extreme[1] for extreme in extremes], batch[price].type)
-        yield pa.record_batch(found | {"kind": pa.array(kinds, pa.string()), "confirmed_at": reversals[time]})
+        group_nos = (group_no + np.cumsum(batch[STARTS].to_numpy(zero_copy_only=False))).tolist()
+        group_no = group_nos[-1]
+        roles, prices = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in (_ROLE, price))
+        yield from map(_Point, group_nos, roles, prices, count(), repeat(batch))

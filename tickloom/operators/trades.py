@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_time
-from tickloom.operators.keyed import last_write_wins
+from tickloom.operators.keyed import last_write_wins, position
 from tickloom.operators.series import Series
 
 TRADE_ORDER = ("event_time", "write_id")
@@ -46,23 +46,24 @@ def trade_series(trades: DataFrame) -> Series:
     return Series.of(trades, ["symbol"], TRADE_ORDER)
 
 
+def per_window(trades: DataFrame, length: int, start: str = "window_start") -> GroupedData:
+    """Trades grouped by symbol and by the ``start`` of their window of ``length`` seconds."""
+    # First and last prices need a sort, which is much faster when it begins with the time.
+    return trades.groupBy(floor_time("event_time", length).alias(start), "symbol")
+
+
 def first_price(order: Sequence[str] = TRADE_ORDER) -> Column:
     """Aggregate: the price of the first trade in ``order``, even if null."""
-    return F.min_by("price", _position(order))
+    return F.min_by("price", position(order))
 
 
 def last_price(order: Sequence[str] = TRADE_ORDER) -> Column:
     """Aggregate: the price of the last trade in ``order``, even if null."""
-    return F.max_by("price", _position(order))
-
-
-def _position(order: Sequence[str]) -> Column:
-    # A plain number keeps the aggregation in a hash table, where a struct needs a sort.
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    return F.max_by("price", position(order))
 
 
 def close_series(trades: DataFrame, length: int, *extras: Column) -> Series:
     """Each symbol's ``close`` and ``extras`` per window of ``length`` seconds with trades, by ``window_start``."""
+    closes = per_window(trades, length).agg(last_price().alias("close"), *extras)
     windowed = trades.withColumn("window_start", floor_time("event_time", length))
-    closes = windowed.groupBy("symbol", "window_start").agg(last_price().alias("close"), *extras)
     return Series.of(closes, ["symbol"], ["window_start"], like=windowed)

@@ -1,51 +1,48 @@
 """The live views, run over the trade log: all at once, or in deliveries with a restart after each."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.trades import keyed_trades, priced_trades
 from tickloom.plans.replays import DELIVERY_CUTS, delivery_no_sql, until_done
 from tickloom.plans.shared_sql import BY_TRADE, PRICED_TRADES, TRADES, bars_of, bucket
 from tickloom.sources.captures import SCHEMAS, read_capture, stream_capture
-from tickloom.sources.market_tables import RAW_COLUMNS, bar_table
+from tickloom.sources.market_tables import bar_table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.table import Table
-from tickloom.streaming import activity, live, windows
-from tickloom.streaming.cleaning import without_resends
-from tickloom.streaming.deliveries import Inbox, split_by_time
+from tickloom.streaming.activity import HeavySymbols, MarketActivity
+from tickloom.streaming.deliveries import Inbox
+from tickloom.streaming.live import LiveBars, PriceAlerts, PriceBoard, RunningTotals
 from tickloom.streaming.monitoring import RUN_METRICS, run_monitored_bars
-from tickloom.streaming.runner import Run, to_parquet
+from tickloom.streaming.views import DistinctTrades, LiveView, SlidingBars, TradingBursts
 
-_WATERMARK_SQL = f"(SELECT max(event_time) - INTERVAL 10 SECOND FROM {TRADES})"
-
-
-def _inbox(spark: SparkSession, folder: str) -> Inbox:
-    return Inbox(spark, f"{folder}/inbox", SCHEMAS["trade_log"])
+_OpenView = Callable[[SparkSession, str], LiveView]
 
-
-def _deliveries(spark: SparkSession, data_dir: str, cuts: Sequence[str]) -> list[DataFrame]:
-    return split_by_time(read_capture(spark, data_dir, "trade_log"), "received_at", cuts)
+_WATERMARK_SQL = f"(SELECT max(event_time) - INTERVAL 10 SECOND FROM {TRADES})"
 
 
-def _restarts(spark: SparkSession, data_dir: str, cuts: Sequence[str], folder: str) -> Iterator[tuple[DataFrame, Run]]:
-    """After each delivery of the trade log: the stream of all that has come, and a run that resumes the last one."""
-    inbox = _inbox(spark, folder)
-    for _ in inbox.arrivals(_deliveries(spark, data_dir, cuts)):
-        yield inbox.stream(), until_done(folder)
+def _at_once(spark: SparkSession, data_dir: str, open_view: _OpenView) -> DataFrame:
+    """A new view after one run over the whole trade log."""
+    folder = scratch_folder(spark, "view")
+    view = open_view(spark, f"{folder}/view")
+    view.start(stream_capture(spark, data_dir, "trade_log"), until_done(folder)).awaitTermination()
+    return view.read()
 
 
-def _written(stream: DataFrame, label: str) -> DataFrame:
-    """Run a stream to the end of its input and read back what it wrote."""
-    spark = stream.sparkSession
-    folder = scratch_folder(spark, label)
-    to_parquet(stream, f"{folder}/rows", until_done(folder)).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
+def _in_deliveries(spark: SparkSession, data_dir: str, open_view: _OpenView, cuts: Sequence[str]) -> DataFrame:
+    """A new view after one run per delivery of the trade log, each resuming from the one before."""
+    folder = scratch_folder(spark, "view")
+    view = open_view(spark, f"{folder}/view")
+    inbox = Inbox(spark, f"{folder}/inbox", SCHEMAS["trade_log"])
+    for _ in inbox.replay(read_capture(spark, data_dir, "trade_log"), "received_at", cuts):
+        view.start(inbox.stream(), until_done(folder)).awaitTermination()
+    return view.read()
 
 
 def sliding_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's one-minute average price, volume and price change, refreshed every five seconds."""
-    return _written(windows.sliding_bars(keyed_trades(stream_capture(spark, data_dir, "trade_log"))), "sliding-bars")
+    return _at_once(spark, data_dir, SlidingBars)
 
 
 SLIDING_BARS_STREAM_SQL = f"""
@@ -60,7 +57,7 @@ SLIDING_BARS_STREAM_SQL = f"""
 
 def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's bursts of trading, which end after a minute of silence."""
-    return _written(windows.trading_bursts(priced_trades(stream_capture(spark, data_dir, "trade_log"))), "bursts")
+    return _at_once(spark, data_dir, TradingBursts)
 
 
 TRADING_BURSTS_STREAM_SQL = f"""
@@ -77,12 +74,7 @@ TRADING_BURSTS_STREAM_SQL = f"""
 
 def market_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades, volume and turnover per market, currency and closed minute."""
-    folder = scratch_folder(spark, "market-activity")
-    target = Table.create(spark, f"{folder}/activity", activity.MARKET_ACTIVITY)
-    trades = keyed_trades(stream_capture(spark, data_dir, "trade_log"))
-    catalog = read_capture(spark, data_dir, "symbol_catalog")
-    activity.start_market_activity(trades, catalog, target, until_done(folder)).awaitTermination()
-    return target.read()
+    return _at_once(spark, data_dir, partial(MarketActivity, catalog=read_capture(spark, data_dir, "symbol_catalog")))
 
 
 MARKET_ACTIVITY_STREAM_SQL = f"""
@@ -96,21 +88,12 @@ MARKET_ACTIVITY_STREAM_SQL = f"""
 
 def heavy_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with about one percent or more of each day's trades, from summaries of bounded size."""
-    folder = scratch_folder(spark, "heavy-symbols")
-    summaries = Table.create(spark, f"{folder}/summaries", activity.DAY_SUMMARIES)
-    trades = keyed_trades(stream_capture(spark, data_dir, "trade_log"))
-    activity.start_day_summaries(trades, summaries, until_done(folder)).awaitTermination()
-    return activity.heavy_symbols(summaries)
+    return _at_once(spark, data_dir, HeavySymbols)
 
 
 def cumulative_volume_stream(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
     """Each symbol's running trade count and volume every five seconds of arrival, carried across restarts."""
-    folder = scratch_folder(spark, "running-totals")
-    target = Table.create(spark, f"{folder}/running", live.RUNNING_TOTALS)
-    totals = Table.create(spark, f"{folder}/totals", live.SYMBOL_TOTALS)
-    for log, run in _restarts(spark, data_dir, cuts, folder):
-        live.start_running_totals(keyed_trades(log), target, totals, run).awaitTermination()
-    return target.read()
+    return _in_deliveries(spark, data_dir, RunningTotals, cuts)
 
 
 CUMULATIVE_VOLUME_STREAM_SQL = f"""
@@ -123,11 +106,7 @@ CUMULATIVE_VOLUME_STREAM_SQL = f"""
 
 def live_bars_stream(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
     """5-second bars that are shown at once and revised when late trades come."""
-    folder = scratch_folder(spark, "live-bars")
-    target = Table.create(spark, f"{folder}/bars", live.LIVE_BARS)
-    for log, run in _restarts(spark, data_dir, cuts, folder):
-        live.start_live_bars(keyed_trades(log), target, run).awaitTermination()
-    return live.read_live_bars(target)
+    return _in_deliveries(spark, data_dir, LiveBars, cuts)
 
 
 LIVE_BARS_STREAM_SQL = f"""
@@ -142,11 +121,7 @@ LIVE_BARS_STREAM_SQL = f"""
 
 def latest_price_stream(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
     """A board of every symbol's latest price and tick direction, which a late trade never sets back."""
-    folder = scratch_folder(spark, "price-board")
-    board = Table.create(spark, f"{folder}/board", live.PRICE_BOARD)
-    for log, run in _restarts(spark, data_dir, cuts, folder):
-        live.start_price_board(priced_trades(log), board, run).awaitTermination()
-    return live.read_price_board(board)
+    return _in_deliveries(spark, data_dir, PriceBoard, cuts)
 
 
 LATEST_PRICE_STREAM_SQL = f"""
@@ -159,11 +134,7 @@ LATEST_PRICE_STREAM_SQL = f"""
 
 def trade_dedup_stream(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
     """Each distinct trade once, with the delivery that first brought it; resends are removed across restarts."""
-    folder = scratch_folder(spark, "distinct-trades")
-    for log, run in _restarts(spark, data_dir, cuts, folder):
-        distinct = without_resends(keyed_trades(log).select(*RAW_COLUMNS, "delivery_no"))
-        to_parquet(distinct, f"{folder}/trades", run).awaitTermination()
-    return spark.read.schema(distinct.schema).parquet(f"{folder}/trades")
+    return _in_deliveries(spark, data_dir, DistinctTrades, cuts)
 
 
 TRADE_DEDUP_STREAM_SQL = f"""
@@ -174,12 +145,7 @@ TRADE_DEDUP_STREAM_SQL = f"""
 
 def price_move_alerts_stream(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
     """An alert whenever a symbol's price has moved one percent from its price at the last alert."""
-    folder = scratch_folder(spark, "alerts")
-    alerts = Table.create(spark, f"{folder}/alerts", live.ALERTS)
-    anchors = Table.create(spark, f"{folder}/anchors", live.ANCHORS)
-    for log, run in _restarts(spark, data_dir, cuts, folder):
-        live.start_price_alerts(priced_trades(log), alerts, anchors, run).awaitTermination()
-    return alerts.read()
+    return _in_deliveries(spark, data_dir, PriceAlerts, cuts)
 
 
 PRICE_MOVE_ALERTS_STREAM_SQL = f"""
@@ -200,9 +166,9 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str, cuts: Sequence[s
     """Per run of the bar stream: rows read, trades dropped as late, the watermark, and bars written and open."""
     folder = scratch_folder(spark, "monitored-bars")
     bars, metrics = bar_table(spark, f"{folder}/bars"), Table.create(spark, f"{folder}/metrics", RUN_METRICS)
-    inbox = _inbox(spark, folder)
-    for delivery_no in inbox.arrivals(_deliveries(spark, data_dir, cuts)):
-        run_monitored_bars(inbox, delivery_no, bars, metrics, f"{folder}/progress")
+    inbox = Inbox(spark, f"{folder}/inbox", SCHEMAS["trade_log"])
+    for delivery_no in inbox.replay(read_capture(spark, data_dir, "trade_log"), "received_at", cuts):
+        run_monitored_bars(inbox, delivery_no, bars, metrics, until_done(folder))
     return metrics.read()
 
 

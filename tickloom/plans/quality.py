@@ -6,12 +6,12 @@ from tickloom.analytics import quality
 from tickloom.operators.records import decode_trades
 from tickloom.operators.trades import keyed_trades
 from tickloom.plans.shared_sql import BY_TRADE, PRICED_TRADES, RECORD_TRADES, TRADES, bucket, json_object, json_string
-from tickloom.sources.captures import read_capture
+from tickloom.sources.captures import read_capture, read_payloads
 
 
 def fractional_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-second volumes with fractional sizes kept, beside what whole numbers alone would give."""
-    return quality.fractional_volume_bars(keyed_trades(decode_trades(read_capture(spark, data_dir, "trade_records"))))
+    return quality.fractional_volume_bars(keyed_trades(decode_trades(read_payloads(spark, data_dir, "trade_records"))))
 
 
 FRACTIONAL_VOLUME_BARS_SQL = f"""
@@ -37,7 +37,7 @@ TOPIC_OFFSET_GAPS_SQL = """
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed connection: how long it lived, what it delivered and its longest silence."""
-    return quality.connection_health(read_capture(spark, data_dir, "feed_messages"))
+    return quality.connection_health(read_payloads(spark, data_dir, "feed_messages"))
 
 
 FEED_CONNECTION_HEALTH_SQL = f"""

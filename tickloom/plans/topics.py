@@ -12,14 +12,14 @@ from tickloom.operators.records import decode_bars, decode_trades, logged_trade_
 from tickloom.operators.trades import keyed_trades
 from tickloom.plans.replays import DELIVERY_CUTS, delivery_no_sql, until_done
 from tickloom.plans.shared_sql import DECODED_RECORDS, RECORD_TRADES, TRADES, bucket, closed_bars_of, items_of, time_of
-from tickloom.sources.captures import SCHEMAS, read_capture, stream_capture
+from tickloom.sources.captures import SCHEMAS, capture_path, read_capture, read_payloads, stream_capture
 from tickloom.sources.market_tables import BAR_COLUMNS, RAW_COLUMNS, bar_table, raw_table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.table import Table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import market
 from tickloom.streaming.cleaning import ACCEPTED_TRADES, QUARANTINE, start_validation
-from tickloom.streaming.deliveries import Inbox, split_by_time
+from tickloom.streaming.deliveries import Inbox
 from tickloom.streaming.windows import closed_bars
 
 # The symbols that the feed is subscribed to.
@@ -29,12 +29,12 @@ _ARRIVAL_SQL = "appended_at, topic_partition, topic_offset"
 
 
 def _captured_topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(f"{data_dir}/trade_records.parquet")
+    return FolderTopic(capture_path(data_dir, "trade_records"))
 
 
 def subscribed_trades(spark: SparkSession, data_dir: str, symbols: Sequence[str] = SUBSCRIPTIONS) -> DataFrame:
     """The subscribed symbols' trades in an archive of feed messages. Repeated messages count once."""
-    return feed_trades(read_capture(spark, data_dir, "feed_messages"), symbols).drop("whole_volume").distinct()
+    return feed_trades(read_payloads(spark, data_dir, "feed_messages"), symbols).drop("whole_volume").distinct()
 
 
 SUBSCRIBED_TRADES_SQL = f"""
@@ -46,7 +46,7 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's trades to the raw topic as flat JSON records, and read them back."""
     folder = scratch_folder(spark, "ingest")
     topic = FolderTopic(f"{folder}/topic")
-    market.start_ingest(spark, f"{data_dir}/feed_messages.parquet", topic, until_done(folder)).awaitTermination()
+    market.start_ingest(spark, capture_path(data_dir, "feed_messages"), topic, until_done(folder)).awaitTermination()
     return decode_trades(topic.read(spark)).select(
         F.col("sequence")[0].alias("message_id"),
         F.col("sequence")[1].cast("int").alias("item_no"),
@@ -62,7 +62,7 @@ FEED_INGEST_STREAM_SQL = f"SELECT * FROM {items_of('feed_messages')}"
 
 def trade_records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw topic as a typed trade, with nulls for what cannot be read."""
-    decoded = decode_trades(read_capture(spark, data_dir, "trade_records"))
+    decoded = decode_trades(read_payloads(spark, data_dir, "trade_records"))
     return decoded.select("topic_partition", "topic_offset", "symbol", "price", "volume", "event_ms", "event_time")
 
 
@@ -132,7 +132,7 @@ def stream_start_at_latest(spark: SparkSession, data_dir: str, cuts: Sequence[st
     folder = scratch_folder(spark, "raw-from-latest")
     raw = raw_table(spark, f"{folder}/raw")
     inbox = Inbox(spark, f"{folder}/topic", SCHEMAS["trade_records"])
-    for _ in inbox.arrivals(split_by_time(read_capture(spark, data_dir, "trade_records"), "appended_at", cuts)):
+    for _ in inbox.replay(read_capture(spark, data_dir, "trade_records"), "appended_at", cuts):
         market.start_raw_stream(FolderTopic(inbox.path), raw, until_done(folder), from_latest=True).awaitTermination()
     return raw.read().select(RAW_COLUMNS)
 
@@ -158,7 +158,7 @@ def bars_stream_restart(spark: SparkSession, data_dir: str, cuts: Sequence[str]
     folder = scratch_folder(spark, "bar-restarts")
     bars = bar_table(spark, f"{folder}/bars")
     inbox = Inbox(spark, f"{folder}/topic", SCHEMAS["trade_records"])
-    for _ in inbox.arrivals(split_by_time(read_capture(spark, data_dir, "trade_records"), "appended_at", cuts)):
+    for _ in inbox.replay(read_capture(spark, data_dir, "trade_records"), "appended_at", cuts):
         market.start_bar_stream(FolderTopic(inbox.path), bars, until_done(folder)).awaitTermination()
     return bars.read().select(BAR_COLUMNS)
 
@@ -200,7 +200,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: feed messages to the raw topic, the topic to both tables, and each symbol's latest bar."""
     folder = scratch_folder(spark, "chain")
     topic, run = FolderTopic(f"{folder}/topic"), until_done(folder)
-    market.start_ingest(spark, f"{data_dir}/feed_messages.parquet", topic, run.part("ingest")).awaitTermination()
+    market.start_ingest(spark, capture_path(data_dir, "feed_messages"), topic, run.part("ingest")).awaitTermination()
     raw, bars = market.run_market_job(spark, topic, f"{folder}/raw", f"{folder}/bars", run)
     overview = symbol_overview(raw.read(), bars.read()).where((F.col("symbol") != "") & (F.col("bar_rows") > 0))
     return overview.select("symbol", "raw_rows", "bar_rows", "window_start", "avg_price", "total_volume", "price_change")

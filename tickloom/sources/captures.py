@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import Folder
+
 _LISTING = "symbol string, display_name string, market string, currency string, status string"
 
 SCHEMAS = {
@@ -19,13 +21,26 @@ SCHEMAS = {
     "symbol_updates": f"update_id bigint, {_LISTING}, effective_at timestamp_ntz",
 }
 
+# A payload file is worth one task per so many bytes, and has about one row group per so many.
+_BYTES_PER_PARSING_TASK = 256 * 1024
+_BYTES_PER_ROW_GROUP = 32 * 1024 * 1024
+
+
+def capture_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(capture_path(data_dir, name))
+
+
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A capture whose payloads are about to be parsed."""
+    return spread_for_parsing(read_capture(spark, data_dir, name), capture_path(data_dir, name))
 
 
 def stream_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return stream_parquet(spark, capture_path(data_dir, name), SCHEMAS[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -34,3 +49,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
         # The file source refuses the path of a file, but takes a pattern that matches just that path.
         path = path.removesuffix(".parquet") + "[.]parquet"
     return spark.readStream.schema(schema).parquet(path)
+
+
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows out over the cores if ``path`` is a single file with too few row groups to occupy them.
+
+    Payloads cost far more to parse than to move. Folders and large files are never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Folder(rows.sparkSession, path).file_size()
+    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks) if tasks > 1 + size // _BYTES_PER_ROW_GROUP else rows

@@ -20,6 +20,13 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_on_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def file_size(self) -> int:
+        """The size in bytes if the path is that of a single file after all; otherwise 0."""
+        return self._system.getFileStatus(self._at("")).getLen() if self._system.isFile(self._at("")) else 0
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
@@ -50,13 +57,18 @@ class Folder:
             raise OSError(f"could not create {self.path}/{name}")
         return False
 
-    def make(self) -> None:
-        """Create this folder if it is missing."""
-        self._system.mkdirs(self._at(""))
+    def make(self, name: str = "") -> None:
+        """Create this folder, or a subfolder, if it is missing."""
+        self._system.mkdirs(self._at(name))
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into an existing folder on the same file system."""
+        if not self._system.rename(self._at(name), target._at(name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
 
     def make_temporary(self, label: str) -> str:
         """Create a new subfolder that is removed when the application ends, and return its path."""
         name = f"{label}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._at(name))
+        self.make(name)
         self._system.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"

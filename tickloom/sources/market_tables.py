@@ -1,19 +1,23 @@
 """The raw trade table and the 5-second bar table, shared by the streams, the loads and the dashboard.
 
 Either table holds its prices as doubles, which keep NaN, or as decimals. The type is chosen when
-the table is created, and every writer adapts to it.
+the table is created, and every writer adapts to it. The streams and the dashboard can also keep
+the two tables in Cassandra.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import DECIMAL_PRICE, to_decimal_price
+from tickloom.sources.cassandra import CassandraTable
 from tickloom.sources.table import Layout, Table
 
 PRICE_TYPES = ("double", DECIMAL_PRICE)
 RAW_COLUMNS = ["symbol", "event_time", "price", "volume"]
 BAR_COLUMNS = ["symbol", "window_start", "window_end", "avg_price", "total_volume", "price_change"]
 
+Store = Table | CassandraTable
+
 
 def _raw_layout(price_type: str) -> Layout:
     return Layout(
@@ -44,11 +48,25 @@ def bar_table(spark: SparkSession, path: str, price_type: str = "double") -> Tab
     return Table.create(spark, path, _bar_layout(price_type), *map(_bar_layout, PRICE_TYPES))
 
 
-def rows_for(table: Table, rows: DataFrame) -> DataFrame:
+def raw_store(spark: SparkSession, location: str) -> Store:
+    """The raw table at a ``cassandra://`` address, where its time is named ``timestamp``, or else at a path."""
+    if location.startswith("cassandra://"):
+        return CassandraTable(spark, location, _raw_layout(DECIMAL_PRICE), {"event_time": "timestamp"})
+    return raw_table(spark, location)
+
+
+def bar_store(spark: SparkSession, location: str) -> Store:
+    """The bar table at a ``cassandra://`` address, or else at a path."""
+    if location.startswith("cassandra://"):
+        return CassandraTable(spark, location, _bar_layout(DECIMAL_PRICE), {})
+    return bar_table(spark, location)
+
+
+def rows_for(table: Store, rows: DataFrame) -> DataFrame:
     """The table's columns of ``rows``, with prices converted to the table's price type."""
     given = dict(rows.dtypes)
 
-    def fitted(name: str, wanted: str):
+    def fitted(name: str, wanted: str) -> Column:
         if (given[name], wanted) == ("double", DECIMAL_PRICE):
             return to_decimal_price(F.col(name)).alias(name)
         if (given[name], wanted) == (DECIMAL_PRICE, "double"):

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.keyed import last_write_wins
+from tickloom.operators.keyed import combine_writes, last_write_wins
 from tickloom.sources.commits import Batch, CommitLog
 from tickloom.sources.files import Folder
 
+# Tables that every batch of a stream reads are kept to a few folders.
+STATE_WRITES_PER_COMPACTION = 16
+
 _LAYOUT_FILE = "_layout.json"
 _DATE = "date"
 _ADDED = "added"
@@ -147,7 +150,9 @@ class Table:
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         layout = self.layout
-        return last_write_wins(rows, layout.key, layout.version, layout.combine) if layout.key else rows
+        if layout.combine:
+            return combine_writes(rows, layout.key, layout.version, layout.combine)
+        return last_write_wins(rows, layout.key, layout.version) if layout.key else rows
 
     def _unsettled_dates(self, folders: list[str]) -> set[str]:
         return _dates_to_compact(folders) if self.layout.key else set()

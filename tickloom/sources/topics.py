@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import epoch_micros, from_instant
-from tickloom.sources.captures import SCHEMAS, stream_parquet
+from tickloom.sources.captures import SCHEMAS, spread_for_parsing, stream_parquet
 from tickloom.sources.files import Folder
 from tickloom.streaming.runner import Run, to_parquet
 
@@ -52,7 +52,7 @@ class FolderTopic:
                 nothing = _with_write_order(files.where(F.col("_metadata.file_size") < 0))
                 start(nothing, replace(run, until_done=True)).awaitTermination()
             progress.create(_STARTED, "")
-        return start(_with_write_order(files), run)
+        return start(_with_write_order(spread_for_parsing(files, self.path)), run)
 
 
 @dataclass(frozen=True)

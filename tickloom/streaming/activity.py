@@ -1,72 +1,85 @@
-"""Streams that sum up trading across symbols: activity per market, and each day's dominant symbols."""
+"""Live views that sum up trading across symbols: activity per market, and each day's dominant symbols."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.commits import Batch
-from tickloom.sources.table import Layout, Table
-from tickloom.streaming.live import STATE_WRITES_PER_COMPACTION
-from tickloom.streaming.runner import Run, for_each_batch, to_table
+from tickloom.operators.trades import keyed_trades
+from tickloom.sources.table import STATE_WRITES_PER_COMPACTION, Layout, Table
+from tickloom.streaming.runner import Run, to_table
 from tickloom.streaming.windows import symbol_activity
 
-MARKET_ACTIVITY = Layout(
-    "market string, currency string, window_start timestamp_ntz, trades bigint, total_volume bigint, turnover double",
-    time="window_start",
-)
-DAY_SUMMARIES = Layout(
-    "arrival_date date, day_trades bigint, counters array<struct<trades bigint, symbol string>>",
-    key=["arrival_date"],
-    version=["day_trades"],
-    compact_after=STATE_WRITES_PER_COMPACTION,
-)
 
-# A counter falls short by at most 1 / 401 of the day's trades.
-COUNTERS_PER_DAY = 400
-
-
-def start_market_activity(trades: DataFrame, catalog: DataFrame, target: Table, run: Run) -> StreamingQuery:
-    """Append each closed minute's trades, volume and turnover per market and currency.
+class MarketActivity:
+    """Each closed minute's trades, volume and turnover per market and currency.
 
     The catalogue is joined to the symbols' minute totals, not to the trades, so the join is small
     and has no hot key. All symbols share a watermark, so a minute closes for all in one batch.
     """
-    listings = catalog.select("symbol", "market", "currency")
 
-    def per_market(minutes: DataFrame) -> DataFrame:
-        markets = minutes.join(listings, "symbol", "left").groupBy("market", "currency", "window_start")
-        return markets.agg(*[F.sum(name).alias(name) for name in ("trades", "total_volume", "turnover")])
+    MINUTES = Layout(
+        "market string, currency string, window_start timestamp_ntz, "
+        "trades bigint, total_volume bigint, turnover double",
+        time="window_start",
+    )
 
-    return to_table(symbol_activity(trades), target, run, per_market)
+    def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
+        self.minutes = Table.create(spark, path, self.MINUTES)
+        self.listings = catalog.select("symbol", "market", "currency")
 
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        return to_table(symbol_activity(keyed_trades(log)), self.minutes, run, self._per_market)
+
+    def read(self) -> DataFrame:
+        return self.minutes.read()
+
+    def _per_market(self, minutes: DataFrame) -> DataFrame:
+        markets = minutes.join(self.listings, "symbol", "left").groupBy("market", "currency", "window_start")
+        return markets.agg(*[F.sum(name).alias(name) for name in ("trades", "total_volume", "turnover")])
 
-def start_day_summaries(trades: DataFrame, summaries: Table, run: Run, size: int = COUNTERS_PER_DAY) -> StreamingQuery:
-    """Keep at most ``size`` counters of frequent symbols per day of arrival.
+
+class HeavySymbols:
+    """Per day of arrival, the symbols that may hold ``share`` of the trades, from a fixed number of ``counters``.
 
     These are Misra-Gries summaries, merged as in Agarwal et al. (PODS 2012): add up the counts,
-    then lower all by the first one that does not fit.
+    then lower all by the first one that does not fit. A count falls short by less than
+    ``1 / counters`` of the day's trades, in whatever order they arrive.
     """
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        if summaries.holds(batch):
-            return
-        days = rows.groupBy("arrival_date").count().join(summaries.read(), "arrival_date", "left")
+    SUMMARIES = Layout(
+        "arrival_date date, day_trades bigint, counters array<struct<trades bigint, symbol string>>",
+        key=["arrival_date"],
+        version=["day_trades"],
+        compact_after=STATE_WRITES_PER_COMPACTION,
+    )
+
+    def __init__(self, spark: SparkSession, path: str, share: float = 0.01, counters: int = 400):
+        if counters * share <= 1:
+            raise ValueError(f"{counters} counters cannot find the symbols with a share of {share}")
+        self.summaries = Table.create(spark, path, self.SUMMARIES)
+        self.share, self.counters = share, counters
+
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        arrivals = keyed_trades(log).select(F.col("received_at").cast("date").alias("arrival_date"), "symbol")
+        return to_table(arrivals, self.summaries, run, self._merged)
+
+    def read(self) -> DataFrame:
+        counters = self.summaries.read().select("arrival_date", F.inline("counters"), "day_trades")
+        heavy = counters.where(F.col("trades") >= (self.share - 1 / self.counters) * F.col("day_trades"))
+        return heavy.select("arrival_date", "symbol", F.col("trades").alias("estimated_trades"), "day_trades")
+
+    def _merged(self, arrivals: DataFrame) -> DataFrame:
+        """The new summaries of the days that a batch touches."""
+        days = arrivals.groupBy("arrival_date").count().join(self.summaries.read(), "arrival_date", "left")
         days = days.withColumn("day_trades", F.col("count") + F.coalesce("day_trades", F.lit(0)))
-        counts = rows.withColumn("trades", F.lit(1)).unionByName(days.select("arrival_date", F.inline("counters")))
+        counts = arrivals.withColumn("trades", F.lit(1)).unionByName(days.select("arrival_date", F.inline("counters")))
         counts = counts.groupBy("arrival_date", "symbol").agg(F.sum("trades").alias("trades"))
-        place = F.row_number().over(Window.partitionBy("arrival_date").orderBy(F.desc("trades"), "symbol"))
-        leaders = counts.withColumn("place", place).where(F.col("place") <= size + 1)
-        cut = F.max(F.when(F.col("place") > size, F.col("trades")).otherwise(0)).over(Window.partitionBy("arrival_date"))
+
+        day = Window.partitionBy("arrival_date")
+        ranked = counts.withColumn("place", F.row_number().over(day.orderBy(F.desc("trades"), "symbol")))
+        leaders = ranked.where(F.col("place") <= self.counters + 1)
+        cut = F.max(F.when(F.col("place") > self.counters, F.col("trades")).otherwise(0)).over(day)
         lowered = leaders.withColumn("trades", F.col("trades") - cut)
         counter = F.when(F.col("trades") > 0, F.struct("trades", "symbol"))
         merged = lowered.groupBy("arrival_date").agg(F.collect_list(counter).alias("counters"))
-        summaries.write(merged.join(days.select("arrival_date", "day_trades"), "arrival_date"), batch)
-
-    return for_each_batch(trades.select(F.col("received_at").cast("date").alias("arrival_date"), "symbol"), merge, run)
-
-
-def heavy_symbols(summaries: Table, share: float = 0.01, size: int = COUNTERS_PER_DAY) -> DataFrame:
-    """Per day, every symbol that may hold ``share`` of the trades, given the error of ``size`` counters."""
-    counters = summaries.read().select("arrival_date", F.inline("counters"), "day_trades")
-    heavy = counters.where(F.col("trades") >= (share - 1 / size) * F.col("day_trades"))
-    return heavy.select("arrival_date", "symbol", F.col("trades").alias("estimated_trades"), "day_trades")
+        return merged.join(days.select("arrival_date", "day_trades"), "arrival_date")

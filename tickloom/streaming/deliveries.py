@@ -1,47 +1,51 @@
 """Feeding a stream in numbered deliveries, as when a day's capture is handed over at a time."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_time
 from tickloom.sources.captures import stream_parquet
+from tickloom.sources.files import Folder
+
+
+def delivery_number(time: str, cuts: Sequence[str]) -> Column:
+    """1 before the first of the ISO times ``cuts``, and one more from each of them on."""
+    return sum(((F.col(time) >= utc_time(cut)).cast("int") for cut in cuts), F.lit(1))
 
 
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[str]) -> list[DataFrame]:
-    """The rows before the first of the ISO times ``cuts``, from each to the next, and from the last on."""
-    deliveries = []
-    for start, end in pairwise([None, *cuts, None]):
-        delivery = rows if start is None else rows.where(F.col(time) >= utc_time(start))
-        deliveries.append(delivery if end is None else delivery.where(F.col(time) < utc_time(end)))
-    return deliveries
+    """The rows of each delivery."""
+    return [rows.where(delivery_number(time, cuts) == number) for number in range(1, len(cuts) + 2)]
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder with one subfolder per delivery. Its rows have ``columns`` and their ``delivery_no``."""
+    """A folder with one subfolder ``delivery_no=N`` per delivery. Its rows have ``columns`` and that number."""
 
     spark: SparkSession
     path: str
     columns: str
 
-    def deliver(self, delivery_no: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._folder(delivery_no))
-
     def delivery(self, delivery_no: int) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self._folder(delivery_no))
+        return self.spark.read.schema(self.columns).parquet(f"{self.path}/{_folder_name(delivery_no)}")
 
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, f"{self.columns}, delivery_no int")
 
-    def arrivals(self, deliveries: Sequence[DataFrame]) -> Iterator[int]:
-        """Hand over the deliveries one at a time, yielding the number of each once it is there."""
-        for delivery_no, rows in enumerate(deliveries, start=1):
-            self.deliver(delivery_no, rows)
+    def replay(self, rows: DataFrame, time: str, cuts: Sequence[str]) -> Iterator[int]:
+        """Cut a capture into deliveries and hand them over one by one, yielding each number once it is there."""
+        inbox, waiting = Folder(self.spark, self.path), Folder(self.spark, f"{self.path}/_waiting-{uuid.uuid4().hex}")
+        numbered = rows.withColumn("delivery_no", delivery_number(time, cuts))
+        numbered.write.partitionBy("delivery_no").parquet(waiting.path)
+        for delivery_no in range(1, len(cuts) + 2):
+            waiting.make(_folder_name(delivery_no))
+            waiting.move(_folder_name(delivery_no), inbox)
             yield delivery_no
 
-    def _folder(self, delivery_no: int) -> str:
-        return f"{self.path}/delivery_no={delivery_no}"
+
+def _folder_name(delivery_no: int) -> str:
+    return f"delivery_no={delivery_no}"

@@ -6,157 +6,187 @@ result meets the state. Tables take a batch once, and state is written last, so
 replayed after a failure finds the state it saw the first time.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import direction_of
 from tickloom.functions.times import floor_time
-from tickloom.operators.bars import BAR_SECONDS, bar_end, bar_parts, bar_start, measures_of_parts
-from tickloom.operators.series import Running, Series
+from tickloom.operators.bars import BAR_SECONDS, BAR_SUMS, bar_end, bar_sums, mean_price
+from tickloom.operators.keyed import last_write_wins
+from tickloom.operators.series import Series
 from tickloom.operators.thresholds import anchor_changes
-from tickloom.operators.trades import TRADE_ORDER
+from tickloom.operators.trades import TRADE_ORDER, keyed_trades, per_window, priced_trades
 from tickloom.sources.commits import Batch
 from tickloom.sources.scratch import cached
-from tickloom.sources.table import Layout, Table
-from tickloom.streaming.runner import Run, for_each_batch
-
-# State tables are read by every batch, so they are kept to a few folders.
-STATE_WRITES_PER_COMPACTION = 16
+from tickloom.sources.table import STATE_WRITES_PER_COMPACTION, Layout, Table
+from tickloom.streaming.runner import Run, for_each_batch, to_table
 
 _TRADE = "struct<event_time timestamp_ntz, write_id bigint, price double>"
 _SIZED_TRADE = "struct<event_time timestamp_ntz, write_id bigint, price double, volume bigint>"
 
-RUNNING_TOTALS = Layout(
-    "symbol string, interval_start timestamp_ntz, interval_volume bigint, "
-    "cumulative_trades bigint, cumulative_volume bigint",
-    key=["symbol", "interval_start"],
-    version=["cumulative_trades"],
-    combine={"interval_volume": "sum"},
-    time="interval_start",
-)
-SYMBOL_TOTALS = Layout(
-    "symbol string, trades bigint, volume bigint",
-    key=["symbol"],
-    combine={"trades": "sum", "volume": "sum"},
-    compact_after=STATE_WRITES_PER_COMPACTION,
-)
-LIVE_BARS = Layout(
-    "symbol string, window_start timestamp_ntz, trades bigint, price_sum double, price_count bigint, "
-    f"total_volume bigint, opening {_TRADE}, closing {_TRADE}, batches bigint",
-    key=["symbol", "window_start"],
-    combine=dict.fromkeys(["trades", "price_sum", "price_count", "total_volume", "batches"], "sum")
-    | {"opening": "min", "closing": "max"},
-    time="window_start",
-)
-PRICE_BOARD = Layout(
-    f"symbol string, latest {_SIZED_TRADE}, previous {_SIZED_TRADE}, trades bigint",
-    key=["symbol"],
-    version=["trades"],
-    compact_after=STATE_WRITES_PER_COMPACTION,
-)
-ALERTS = Layout(
-    "write_id bigint, symbol string, event_time timestamp_ntz, price double, anchor_price double, direction string",
-    time="event_time",
-)
-ANCHORS = Layout(
-    "symbol string, price double, received_at timestamp_ntz, write_id bigint",
-    key=["symbol"],
-    version=["received_at", "write_id"],
-    compact_after=STATE_WRITES_PER_COMPACTION,
-)
-
-
-def start_running_totals(trades: DataFrame, target: Table, totals: Table, run: Run) -> StreamingQuery:
-    """Write each symbol's trades and volume so far to ``target`` for every 5 seconds of arrival in which it traded."""
-
-    def advance(rows: DataFrame, batch: Batch) -> None:
-        if totals.holds(batch):
+
+class RunningTotals:
+    """Each symbol's trades and volume so far, for every 5 seconds of arrival in which it traded."""
+
+    INTERVALS = Layout(
+        "symbol string, interval_start timestamp_ntz, interval_volume bigint, "
+        "cumulative_trades bigint, cumulative_volume bigint",
+        key=["symbol", "interval_start"],
+        version=["cumulative_trades"],
+        combine={"interval_volume": "sum"},
+        time="interval_start",
+    )
+    TOTALS = Layout(
+        "symbol string, trades bigint, volume bigint",
+        key=["symbol"],
+        combine={"trades": "sum", "volume": "sum"},
+        compact_after=STATE_WRITES_PER_COMPACTION,
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.intervals = Table.create(spark, f"{path}/intervals", self.INTERVALS)
+        self.totals = Table.create(spark, f"{path}/totals", self.TOTALS)
+
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        return for_each_batch(keyed_trades(log).select("symbol", "received_at", "volume"), self._advance, run)
+
+    def read(self) -> DataFrame:
+        return self.intervals.read()
+
+    def _advance(self, trades: DataFrame, batch: Batch) -> None:
+        if self.totals.holds(batch):
             return
-        intervals = rows.groupBy("symbol", floor_time("received_at", BAR_SECONDS).alias("interval_start")).agg(
+        intervals = trades.groupBy("symbol", floor_time("received_at", BAR_SECONDS).alias("interval_start")).agg(
             F.count("*").alias("trades"), F.coalesce(F.sum("volume"), F.lit(0)).alias("volume")
         )
+        # A symbol has one row per 5 seconds that the batch spans, however busy it is. Its totals
+        # so far have no interval, so they come first.
+        so_far = Window.partitionBy("symbol").orderBy("interval_start").rowsBetween(Window.unboundedPreceding, 0)
+        running = intervals.unionByName(self.totals.read(), allowMissingColumns=True).select(
+            "symbol",
+            "interval_start",
+            F.col("volume").alias("interval_volume"),
+            F.sum("trades").over(so_far).alias("cumulative_trades"),
+            F.sum("volume").over(so_far).alias("cumulative_volume"),
+        )
+        added = intervals.groupBy("symbol").agg(F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
         with cached(intervals):
-            # The totals so far have no interval, so they lead each symbol's series.
-            continued = intervals.unionByName(totals.read(), allowMissingColumns=True)
-            series = Series.of(continued, ["symbol"], ["interval_start"], like=intervals).running(
-                cumulative_trades=Running(F.col("trades")), cumulative_volume=Running(F.col("volume"))
-            )
-            running = series.rows.where(F.col("interval_start").isNotNull())
-            target.write(running.withColumnRenamed("volume", "interval_volume").select(*target.schema.names), batch)
-            added = intervals.groupBy("symbol").agg(F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
-            totals.write(added, batch)
+            self.intervals.write(running.where(F.col("interval_start").isNotNull()), batch)
+            self.totals.write(added, batch)
+
+
+class LiveBars:
+    """5-second bars that never close: each batch adds its share to every bar that it touches."""
 
-    return for_each_batch(trades.select("symbol", "received_at", "volume"), advance, run)
+    BARS = Layout(
+        "symbol string, window_start timestamp_ntz, trades bigint, price_sum double, price_count bigint, "
+        f"total_volume bigint, opening {_TRADE}, closing {_TRADE}, batches bigint",
+        key=["symbol", "window_start"],
+        combine=dict.fromkeys([*BAR_SUMS, "batches"], "sum") | {"opening": "min", "closing": "max"},
+        time="window_start",
+    )
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.bars = Table.create(spark, path, self.BARS)
 
-def start_live_bars(trades: DataFrame, target: Table, run: Run) -> StreamingQuery:
-    """Add each batch's share of every bar it touches to a table of ``LIVE_BARS``. No bar ever closes."""
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        trades = keyed_trades(log).select("symbol", *TRADE_ORDER, "price", "volume")
+        return to_table(trades, self.bars, run, self._shares)
 
-    def revise(rows: DataFrame, batch: Batch) -> None:
-        parts = rows.groupBy("symbol", bar_start()).agg(*bar_parts())
-        target.write(parts.withColumn("batches", F.lit(1).cast("bigint")), batch)
+    def read(self) -> DataFrame:
+        """The bars as they stand, with the number of batches that revised each."""
+        return self.bars.read().select(
+            "symbol",
+            "window_start",
+            bar_end(),
+            mean_price().alias("avg_price"),
+            "total_volume",
+            (F.col("closing.price") - F.col("opening.price")).alias("price_change"),
+            (F.col("batches") - 1).cast("int").alias("revisions"),
+        )
 
-    return for_each_batch(trades.select("symbol", *TRADE_ORDER, "price", "volume"), revise, run)
+    @staticmethod
+    def _shares(trades: DataFrame) -> DataFrame:
+        trade = F.struct(*TRADE_ORDER, "price")
+        ends = [F.min(trade).alias("opening"), F.max(trade).alias("closing")]
+        return per_window(trades, BAR_SECONDS).agg(*bar_sums(), *ends, F.lit(1).cast("bigint").alias("batches"))
 
 
-def read_live_bars(table: Table) -> DataFrame:
-    """The bars as they stand, with the number of batches that revised each."""
-    revisions = (F.col("batches") - 1).cast("int").alias("revisions")
-    return table.read().select("symbol", "window_start", bar_end(), *measures_of_parts(), revisions)
+class PriceBoard:
+    """Each symbol's latest price and tick direction by event time, whenever the trades arrive."""
 
+    BOARD = Layout(
+        f"symbol string, latest {_SIZED_TRADE}, previous {_SIZED_TRADE}, trades bigint",
+        key=["symbol"],
+        version=["trades"],
+        compact_after=STATE_WRITES_PER_COMPACTION,
+    )
 
-def start_price_board(trades: DataFrame, board: Table, run: Run) -> StreamingQuery:
-    """Keep each symbol's last two trades by event time in a ``PRICE_BOARD``, whenever they arrive."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.board = Table.create(spark, path, self.BOARD)
 
-    def update(rows: DataFrame, batch: Batch) -> None:
-        if board.holds(batch):
-            return
-        counts = rows.groupBy("symbol").count().join(board.read(), "symbol", "left")
-        known = counts.select(
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        trades = priced_trades(log).select("symbol", *TRADE_ORDER, "price", "volume")
+        return to_table(trades, self.board, run, self._changed_symbols)
+
+    def read(self) -> DataFrame:
+        return self.board.read().select(
             "symbol",
-            F.inline(F.array("latest", "previous")),
-            (F.col("count") + F.coalesce("trades", F.lit(0))).alias("trades"),
+            "latest.event_time",
+            "latest.price",
+            "latest.volume",
+            F.col("previous.price").alias("previous_price"),
+            direction_of(F.col("latest.price") - F.col("previous.price")).alias("direction"),
+            "trades",
         )
-        newest_first = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, TRADE_ORDER)))
-        fresh = rows.withColumn("place", newest_first).where(F.col("place") <= 2).drop("place")
+
+    def _changed_symbols(self, trades: DataFrame) -> DataFrame:
+        counts = trades.groupBy("symbol").count().join(self.board.read(), "symbol", "left")
+        total = F.col("count") + F.coalesce("trades", F.lit(0))
+        known = counts.select("symbol", F.inline(F.array("latest", "previous")), total.alias("trades"))
+        fresh = last_write_wins(trades, ["symbol"], TRADE_ORDER, keep=2)
         # At most four candidates per symbol: two from the batch and two from the board.
         ranked = F.sort_array(F.collect_list(F.struct(*TRADE_ORDER, "price", "volume")), asc=False)
-        changed = known.unionByName(fresh, allowMissingColumns=True).groupBy("symbol")
-        changed = changed.agg(ranked[0].alias("latest"), ranked[1].alias("previous"), F.max("trades").alias("trades"))
-        board.write(changed, batch)
-
-    return for_each_batch(trades.select("symbol", *TRADE_ORDER, "price", "volume"), update, run)
-
-
-def read_price_board(board: Table) -> DataFrame:
-    """Each symbol's latest trade and the direction of its last tick."""
-    return board.read().select(
-        "symbol",
-        "latest.event_time",
-        "latest.price",
-        "latest.volume",
-        F.col("previous.price").alias("previous_price"),
-        direction_of(F.col("latest.price") - F.col("previous.price")).alias("direction"),
-        "trades",
+        symbols = known.unionByName(fresh, allowMissingColumns=True).groupBy("symbol")
+        return symbols.agg(ranked[0].alias("latest"), ranked[1].alias("previous"), F.max("trades").alias("trades"))
+
+
+class PriceAlerts:
+    """An alert whenever a price, in order of arrival, lies ``threshold`` or more from that of the last alert."""
+
+    ALERTS = Layout(
+        "write_id bigint, symbol string, event_time timestamp_ntz, price double, anchor_price double, direction string",
+        time="event_time",
     )
+    ANCHORS = Layout(
+        "symbol string, price double, batch_no bigint, received_at timestamp_ntz, write_id bigint",
+        key=["symbol"],
+        version=["batch_no", "received_at", "write_id"],
+        compact_after=STATE_WRITES_PER_COMPACTION,
+    )
+
+    def __init__(self, spark: SparkSession, path: str, threshold: float = 0.01):
+        self.alerts = Table.create(spark, f"{path}/alerts", self.ALERTS)
+        self.anchors = Table.create(spark, f"{path}/anchors", self.ANCHORS)
+        self.threshold = threshold
 
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        trades = priced_trades(log).select("symbol", "received_at", *TRADE_ORDER, "price")
+        return for_each_batch(trades, self._watch, run)
 
-def start_price_alerts(
-    trades: DataFrame, alerts: Table, anchors: Table, run: Run, threshold: float = 0.01
-) -> StreamingQuery:
-    """Append an alert whenever a price, in order of arrival, lies ``threshold`` or more from that of the last alert."""
+    def read(self) -> DataFrame:
+        return self.alerts.read()
 
-    def watch(rows: DataFrame, batch: Batch) -> None:
-        if anchors.holds(batch):
+    def _watch(self, trades: DataFrame, batch: Batch) -> None:
+        if self.anchors.holds(batch):
             return
         # A stored anchor has no arrival, so it leads its symbol's series like a first trade.
-        continued = rows.unionByName(anchors.read().select("symbol", "price"), allowMissingColumns=True)
-        series = Series.of(continued, ["symbol"], ["received_at", "write_id"], like=rows)
-        with cached(anchor_changes(series, "price", threshold).where(F.col("write_id").isNotNull())) as changes:
+        continued = trades.unionByName(self.anchors.read().select("symbol", "price"), allowMissingColumns=True)
+        series = Series.of(continued, ["symbol"], ["received_at", "write_id"], like=trades)
+        with cached(anchor_changes(series, "price", self.threshold).where(F.col("write_id").isNotNull())) as changes:
             direction = direction_of(F.col("price") - F.col("anchor_price"))
             raised = changes.where(F.col("anchor_price").isNotNull()).withColumn("direction", direction)
-            alerts.write(raised.select(*alerts.schema.names), batch)
-            anchors.write(changes.select(*anchors.schema.names), batch)
-
-    return for_each_batch(trades.select("symbol", "received_at", *TRADE_ORDER, "price"), watch, run)
+            self.alerts.write(raised.select(*self.alerts.schema.names), batch)
+            moved = changes.withColumn("batch_no", F.lit(self.anchors.log.latest().number).cast("bigint"))
+            self.anchors.write(moved.select(*self.anchors.schema.names), batch)

@@ -1,5 +1,7 @@
 """The main chain: feed messages to the raw topic, and from there to the raw table and the bar table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.feed import feed_records, feed_trades
 from tickloom.operators.records import bar_records, decode_trades
 from tickloom.operators.trades import keyed_trades
-from tickloom.sources.captures import SCHEMAS, stream_parquet
-from tickloom.sources.market_tables import bar_table, raw_table, rows_for
-from tickloom.sources.table import Table
+from tickloom.sources.captures import SCHEMAS, spread_for_parsing, stream_parquet
+from tickloom.sources.market_tables import Store, bar_store, raw_store, rows_for
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import Run, run_together, to_table
 from tickloom.streaming.windows import closed_bars
@@ -23,11 +24,11 @@ def start_ingest(
     spark: SparkSession, source: str, topic: Topic, run: Run, symbols: list[str] | None = None, keyed: bool = False
 ) -> StreamingQuery:
     """Publish one record per trade in the feed messages that land at ``source``, or per trade of ``symbols``."""
-    messages = stream_parquet(spark, source, SCHEMAS["feed_messages"])
+    messages = spread_for_parsing(stream_parquet(spark, source, SCHEMAS["feed_messages"]), source)
     return topic.publish_stream(feed_records(feed_trades(messages, symbols), keyed), run)
 
 
-def start_raw_stream(topic: Topic, raw: Table, run: Run, from_latest: bool = False) -> StreamingQuery:
+def start_raw_stream(topic: Topic, raw: Store, run: Run, from_latest: bool = False) -> StreamingQuery:
     """Upsert the topic's trades into the raw table. No trade is ever too late, and no state is held."""
 
     def start(records: DataFrame, run: Run) -> StreamingQuery:
@@ -37,7 +38,7 @@ def start_raw_stream(topic: Topic, raw: Table, run: Run, from_latest: bool = Fal
 
 
 def start_bar_stream(
-    topic: Topic, bars: Table, run: Run, from_latest: bool = False, order: tuple[str, ...] = ARRIVAL_ORDER
+    topic: Topic, bars: Store, run: Run, from_latest: bool = False, order: tuple[str, ...] = ARRIVAL_ORDER
 ) -> StreamingQuery:
     """Write each 5-second bar of the topic's trades to the bar table, once, when the watermark closes it."""
 
@@ -47,7 +48,7 @@ def start_bar_stream(
     return topic.consume(bars.spark, start, run, from_latest)
 
 
-def store_bars(closed: DataFrame, bars: Table, run: Run) -> StreamingQuery:
+def store_bars(closed: DataFrame, bars: Store, run: Run) -> StreamingQuery:
     """Upsert a stream of bars. Their write number is the batch's time, which a replay keeps."""
     return to_table(rows_for(bars, closed.withColumn("write_id", F.unix_micros(F.current_timestamp()))), bars, run)
 
@@ -57,22 +58,34 @@ def publish_bars(closed: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
     return topic.publish_stream(bar_records(closed), run)
 
 
+def start_bar_publisher(spark: SparkSession, topic: Topic, target: Topic, run: Run) -> StreamingQuery:
+    """Publish each closed 5-second bar of the raw ``topic`` to the ``target`` topic."""
+
+    def start(records: DataFrame, run: Run) -> StreamingQuery:
+        return publish_bars(closed_bars(keyed_trades(decode_trades(records)), ARRIVAL_ORDER), target, run)
+
+    return topic.consume(spark, start, run)
+
+
 def run_market_job(
     spark: SparkSession,
     topic: Topic,
-    raw_path: str,
-    bar_path: str,
+    raw_location: str,
+    bar_location: str,
     run: Run,
     from_latest: bool = False,
     order: tuple[str, ...] = ARRIVAL_ORDER,
-) -> tuple[Table, Table]:
+    watch: Callable[[StreamingQuery], None] | None = None,
+) -> tuple[Store, Store]:
     """Keep both tables filled from one topic, and return them once the run is over.
 
     The two streams save their progress separately. If either fails, the job ends with its error.
+    ``watch`` is shown each stream every few seconds, and when it has ended.
     """
-    raw, bars = raw_table(spark, raw_path), bar_table(spark, bar_path)
+    raw, bars = raw_store(spark, raw_location), bar_store(spark, bar_location)
     run_together(
         lambda: start_raw_stream(topic, raw, run.part("raw"), from_latest),
         lambda: start_bar_stream(topic, bars, run.part("bars"), from_latest, order),
+        watch=watch,
     )
     return raw, bars

@@ -1,15 +1,19 @@
-"""Running the bar stream under observation."""
+"""Records of what streams did, in tables that outlive restarts."""
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import seconds, utc_time
 from tickloom.operators.bars import BAR_SECONDS
 from tickloom.operators.trades import is_keyed, keyed_trades
 from tickloom.sources.commits import Batch
-from tickloom.sources.table import Layout, Table
+from tickloom.sources.table import STATE_WRITES_PER_COMPACTION, Layout, Table
 from tickloom.streaming.deliveries import Inbox
 from tickloom.streaming.market import store_bars
 from tickloom.streaming.runner import Run
@@ -17,30 +21,59 @@ from tickloom.streaming.windows import WATERMARK_SECONDS, closed_bars
 
 RUN_METRICS = Layout(
     "delivery_no int, input_rows bigint, unkeyed_rows bigint, late_trades bigint, "
-    "watermark_time timestamp_ntz, bars_written bigint, bars_open bigint"
+    "watermark_time timestamp_ntz, bars_written bigint, bars_open bigint",
+    compact_after=STATE_WRITES_PER_COMPACTION,
 )
 
 
-def run_monitored_bars(inbox: Inbox, delivery_no: int, bars: Table, metrics: Table, progress: str) -> None:
-    """Stream a new delivery of logged trades into ``bars``, and append what happened to ``metrics``.
+class BatchLog:
+    """One row per batch of the streams that it is shown, from Spark's progress reports.
 
-    Spark's own counters won't do here: they count late trades only after grouping them, may count
-    a retried task twice, and vanish with the process. So the figures come from the delivery, the
-    bar table and the stream's saved state, and a run that failed half-way can simply be repeated.
+    ``late_groups`` counts late trades after each task has grouped them, so it is a lower bound.
     """
-    run = Run(progress, until_done=True)
-    store_bars(closed_bars(keyed_trades(inbox.stream()), ["write_id"]), bars, run).awaitTermination()
 
-    watermark, written = metrics.read().agg(F.max("watermark_time"), F.sum("bars_written")).collect()[0]
-    open_bars = inbox.spark.read.format("statestore").load(progress)
+    BATCHES = Layout(
+        "stream_id string, batch_no bigint, started_at timestamp_ntz, duration_ms bigint, input_rows bigint, "
+        "watermark_time timestamp_ntz, state_rows bigint, late_groups bigint",
+        time="started_at",
+        compact_after=STATE_WRITES_PER_COMPACTION,
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.batches = Table.create(spark, path, self.BATCHES)
+
+    def record(self, query: StreamingQuery) -> None:
+        """Append the stream's recent batches that are not there yet. Its run should count its state."""
+        ran = [report for report in query.recentProgress if "addBatch" in report.durationMs]
+        recorded = self.batches.log.latest()
+        if new := [report for report in ran if not recorded.holds(Batch(query.id, report.batchId))]:
+            figures = pa.Table.from_pylist([_batch_figures(report) for report in new])
+            rows = self.batches.spark.createDataFrame(figures, self.batches.schema).coalesce(1)
+            self.batches.write(rows, Batch(query.id, new[-1].batchId))
+
+
+def run_monitored_bars(inbox: Inbox, delivery_no: int, bars: Table, metrics: Table, run: Run) -> None:
+    """Stream a new delivery of logged trades into ``bars``, and append what happened to a table of ``RUN_METRICS``.
+
+    Late trades are counted one by one in the delivery, since Spark counts them only after
+    grouping. A run that failed at any point can simply be repeated.
+    """
+    closed = closed_bars(keyed_trades(inbox.stream()), ["write_id"])
+    query = store_bars(closed, bars, replace(run, until_done=True, counts_state=True))
+    query.awaitTermination()
+
+    watermark, written_before = metrics.read().agg(F.max("watermark_time"), F.sum("bars_written")).collect()[0]
+    if states := [state for report in query.recentProgress for state in report.stateOperators]:
+        written, still_open = sum(state.numRowsRemoved for state in states), states[-1].numRowsTotal
+    else:
+        # No batch ran: an earlier attempt may have finished the stream and lost its reports.
+        written = bars.read().count() - (written_before or 0)
+        still_open = inbox.spark.read.format("statestore").load(run.progress).count() if run.has_begun(bars.spark) else 0
+
     row = _input_figures(inbox.delivery(delivery_no), watermark).withColumns(
-        {
-            "delivery_no": F.lit(delivery_no),
-            "bars_written": bars.read().groupBy().count().scalar() - (written or 0),
-            "bars_open": open_bars.groupBy().count().scalar(),
-        }
+        {"delivery_no": F.lit(delivery_no), "bars_written": F.lit(written), "bars_open": F.lit(still_open)}
     )
-    metrics.write(row.where(F.col("input_rows") > 0), Batch(f"delivery-{delivery_no}"))
+    metrics.write(row.where(F.col("input_rows") > 0).to(metrics.schema), Batch(f"delivery-{delivery_no}"))
 
 
 def _input_figures(delivery: DataFrame, watermark: datetime | None) -> DataFrame:
@@ -53,3 +86,21 @@ def _input_figures(delivery: DataFrame, watermark: datetime | None) -> DataFrame
         F.count_if(trade_time < utc_time(closed_until)).alias("late_trades"),
         F.greatest(utc_time(watermark), F.max(trade_time) - seconds(WATERMARK_SECONDS)).alias("watermark_time"),
     )
+
+
+def _batch_figures(report: StreamingQueryProgress) -> dict[str, object]:
+    watermark = report.eventTime.get("watermark")
+    return {
+        "stream_id": str(report.id),
+        "batch_no": report.batchId,
+        "started_at": _parse_utc(report.timestamp),
+        "duration_ms": report.batchDuration,
+        "input_rows": report.numInputRows,
+        "watermark_time": watermark and _parse_utc(watermark),
+        "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
+        "late_groups": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+    }
+
+
+def _parse_utc(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=None)

@@ -1,6 +1,7 @@
 """Starting streams, connecting them to tables and waiting for them."""
 
 import threading
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -10,17 +11,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.session import is_local
 from tickloom.sources.commits import Batch
-from tickloom.sources.table import Table
+from tickloom.sources.files import Folder
+from tickloom.sources.market_tables import Store
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_DEFAULTS = {
     # State lives off the heap and may outgrow memory; only its changes are saved with each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, session windows shuffle every trade of a busy symbol to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_LOCAL_DISK_DEFAULTS = {
+    # The local file system renames atomically and keeps checksums of its own.
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _STARTING = threading.Lock()
 
 
@@ -32,40 +39,55 @@ class Run:
         progress: the folder for its saved progress and state. A stream resumes from what it finds there.
         until_done: stop when the present input is done, instead of running without end.
         every: the time between the starts of two batches of a stream without end.
+        counts_state: report the number of rows in its state, which costs a lookup before every write.
     """
 
     progress: str
     until_done: bool = False
     every: str = "0 seconds"
+    counts_state: bool = False
 
     def part(self, name: str) -> "Run":
         """The same run for one of a job's streams, with saved progress of its own."""
         return replace(self, progress=f"{self.progress}/{name}")
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether the stream has ever completed a batch."""
+        progress = Folder(spark, self.progress)
+        return progress.has("commits") and bool(progress.names("commits"))
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream, with the library's defaults for the settings that the session lacks."""
         trigger = {"availableNow": True} if self.until_done else {"processingTime": self.every}
-        with _STARTING, _unless_set(spark, _stream_defaults(spark)):
-            return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+        defaults = _stream_defaults(spark, self.progress)
+        with _STARTING:
+            missing = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+            with _settings(spark, missing | {_COUNT_STATE_SETTING: str(self.counts_state).lower()}):
+                return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
 
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     if not is_local(spark):
         return _STREAM_DEFAULTS
     # Spark's default of 200 would open as many state stores on one machine, and they are never coalesced.
-    return _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return defaults | _LOCAL_DISK_DEFAULTS if Folder(spark, progress).is_on_local_disk() else defaults
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A starting stream takes its own copy of them."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session some settings. A starting stream takes its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, Batch], None], run: Run) -> StreamingQuery:
@@ -80,7 +102,7 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, Batch], None]
 
 
 def to_table(
-    stream: DataFrame, table: Table, run: Run, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    stream: DataFrame, table: Store, run: Run, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamingQuery:
     """Write each batch, after ``prepare``, to ``table`` exactly once."""
 
@@ -99,15 +121,21 @@ def to_parquet(stream: DataFrame, path: str, run: Run) -> StreamingQuery:
     return run.start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
 
 
-def run_together(*starters: Callable[[], StreamingQuery]) -> None:
+def run_together(
+    *starters: Callable[[], StreamingQuery], watch: Callable[[StreamingQuery], None] | None = None
+) -> None:
     """Start streams side by side and wait for all. If one fails, stop the others and raise its error."""
     started = []
     try:
         for start in starters:
             started.append(start())
-        running = started
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        waiting = deque(started)
+        while waiting:
+            query = waiting.popleft()
+            if not query.awaitTermination(1):
+                waiting.append(query)
+            if watch:
+                watch(query)
     finally:
         for query in started:
             query.stop()

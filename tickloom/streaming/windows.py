@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_finite
 from tickloom.functions.times import MINUTE, from_instant, to_instant
-from tickloom.operators.bars import BAR_SECONDS, bar_measures, bar_parts, combined_parts, measures_of_parts
+from tickloom.operators.bars import BAR_SECONDS, BAR_SUMS, bar_measures, bar_sums, mean_price
 from tickloom.operators.trades import TRADE_ORDER, first_price, last_price
 
 WATERMARK_SECONDS = 10
@@ -34,9 +34,13 @@ def sliding_bars(
     """
     if length % slide:
         raise ValueError(f"the length must be a multiple of the slide, not {length} and {slide}")
-    panes = _watermarked(trades, delay).groupBy("symbol", _tumbling(slide)).agg(*bar_parts())
-    bars = panes.groupBy("symbol", F.window("window", f"{length} seconds", f"{slide} seconds")).agg(*combined_parts())
-    return bars.select("symbol", *_bounds(), *measures_of_parts(), "trades")
+    panes = _watermarked(trades, delay).groupBy("symbol", _tumbling(slide))
+    panes = panes.agg(*bar_sums(), first_price().alias("first"), last_price().alias("last"), F.min("instant").alias("at"))
+    bars = panes.groupBy("symbol", F.window("window", f"{length} seconds", f"{slide} seconds")).agg(
+        *[F.sum(name).alias(name) for name in BAR_SUMS],
+        (F.max_by("last", "at") - F.min_by("first", "at")).alias("price_change"),
+    )
+    return bars.select("symbol", *_bounds(), mean_price().alias("avg_price"), "total_volume", "price_change", "trades")
 
 
 def trading_bursts(trades: DataFrame, silence: int = MINUTE, delay: int = WATERMARK_SECONDS) -> DataFrame:
