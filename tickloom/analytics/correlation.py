@@ -17,6 +17,7 @@ from tickloom.functions.times import HOUR, epoch_ms
 from tickloom.operators.components import component_roots
 from tickloom.operators.skew import lookup
 from tickloom.operators.trades import last_price, per_window
+from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
 FEWEST_COMMON_HOURS = 12
@@ -86,7 +87,9 @@ def _per_tile(
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .withColumns({"left_block": F.least(block, partner), "right_block": F.greatest(block, partner)})
     )
-    return tiled.groupBy("market", "left_block", "right_block").applyInPandas(lambda tile: compute(tile), schema)
+    tile_key = ["market", "left_block", "right_block"]
+    tiles = tiled.repartition(task_count(returns.sparkSession), *tile_key).groupBy(*tile_key)
+    return tiles.applyInPandas(lambda tile: compute(tile), schema)
 
 
 def _tile_correlations(tile: pd.DataFrame, fewest_hours: int) -> pd.DataFrame:

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +13,33 @@ from tickloom.functions.prices import DECIMAL_PRICE
 from tickloom.jobs import loads
 from tickloom.jobs.catalog import StoredCatalog
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.models import direction, volatility
 from tickloom.operators.records import logged_trade_records
-from tickloom.operators.trades import keyed_trades
+from tickloom.operators.trades import keyed_trades, priced_trades
 from tickloom.plans import all_queries
 from tickloom.session import build_session
-from tickloom.sources.captures import SCHEMAS, stream_parquet
-from tickloom.sources.market_tables import bar_table, raw_table
+from tickloom.sources.captures import SCHEMAS
+from tickloom.sources.market_tables import bar_store, bar_table, raw_store, raw_table
+from tickloom.sources.scratch import materialize
 from tickloom.sources.table import Table
 from tickloom.sources.topics import topic_at
 from tickloom.streaming import market
+from tickloom.streaming.activity import MarketActivity
 from tickloom.streaming.cleaning import ACCEPTED_TRADES, QUARANTINE, start_validation
+from tickloom.streaming.deliveries import Inbox
+from tickloom.streaming.monitoring import RUN_METRICS, BatchLog, run_monitored_bars
 from tickloom.streaming.runner import Run
-from tickloom.streaming.views import VIEWS
+from tickloom.streaming.views import VIEWS, LiveView
 
 _LOCATIONS = {
     "accepted": "the table of accepted trades",
     "bars": "the bar table",
+    "catalog": "the stored symbol catalogue",
     "data": "the folder of captured tables",
     "log": "the Parquet files of logged writes",
     "messages": "the folder in which feed messages land",
+    "metrics": "the table with one row per run",
+    "model": "the folder of a saved model",
     "progress": "the folder for saved progress and state",
     "quarantine": "the table of rejected records",
     "raw": "the raw table",
@@ -39,6 +48,8 @@ _LOCATIONS = {
     "topic": "the raw topic: a folder, or kafka://host:port/name",
     "updates": "the Parquet files of listing updates",
 }
+# The models that are trained once and saved, each with the function that makes its features.
+_MODELS = {"direction": (direction, direction.window_features), "volatility": (volatility, volatility.minute_features)}
 
 
 def setup(spark: SparkSession, args: Namespace) -> None:
@@ -55,8 +66,10 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the raw table and the bar table filled from the raw topic."""
     order = market.EVENT_ORDER if args.event_order else market.ARRIVAL_ORDER
+    watch = BatchLog(spark, args.batch_log).record if args.batch_log else None
+    run = replace(_run(args), counts_state=watch is not None)
     topic, from_latest = topic_at(args.topic), not args.from_earliest
-    raw, bars = market.run_market_job(spark, topic, args.raw, args.bars, _run(args), from_latest, order)
+    raw, bars = market.run_market_job(spark, topic, args.raw, args.bars, run, from_latest, order, watch)
     table_totals(raw.read(), bars.read()).show()
 
 
@@ -74,9 +87,19 @@ def publish_bars(spark: SparkSession, args: Namespace) -> None:
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of a growing trade log."""
-    view = VIEWS[args.view](spark, args.target)
-    view.start(stream_parquet(spark, args.log, SCHEMAS["trade_log"]), _run(args)).awaitTermination()
-    view.read().show()
+    _keep_up(VIEWS[args.view](spark, args.target), spark, args)
+
+
+def market_activity(spark: SparkSession, args: Namespace) -> None:
+    """Keep each minute's totals per market and currency for a growing trade log."""
+    _keep_up(MarketActivity(spark, args.target, StoredCatalog(spark, args.catalog).read()), spark, args)
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Stream the trade log's new subfolder delivery_no=N into the bar table, and record what happened."""
+    metrics = Table.create(spark, args.metrics, RUN_METRICS)
+    run_monitored_bars(_inbox(spark, args), args.delivery_no, bar_table(spark, args.bars), metrics, _run(args))
+    metrics.read().orderBy("delivery_no", ascending=False).show()
 
 
 def load_trades(spark: SparkSession, args: Namespace) -> None:
@@ -119,10 +142,25 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's series and overview from the two tables."""
     selection = Selection(args.symbol, args.hours, args.now or datetime.now(UTC).replace(tzinfo=None))
     since = selection.since and selection.since.date()
-    raw, bars = Table(spark, args.raw).read(since), Table(spark, args.bars).read(since)
+    raw = raw_store(spark, args.raw, create=False).read(since)
+    bars = bar_store(spark, args.bars, create=False).read(since)
     Dashboard(spark, args.target).refresh(raw, bars.drop("write_id"), selection).show()
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to a trade log's earlier period, and save it to a new folder."""
+    model, features = _MODELS[args.kind]
+    examples = features(priced_trades(_read(spark, args.log, "trade_log")))
+    model.train(materialize(examples, "features"), args.until, args.model)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model's predictions for a trade log's later period to a new Parquet folder."""
+    model, features = _MODELS[args.kind]
+    examples = features(priced_trades(_read(spark, args.log, "trade_log")))
+    model.score(examples, args.since, args.model).write.parquet(args.target)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over captured tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -136,6 +174,15 @@ def _read(spark: SparkSession, path: str, capture: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[capture]).parquet(path)
 
 
+def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
+    return Inbox(spark, args.log, SCHEMAS["trade_log"])
+
+
+def _keep_up(view: LiveView, spark: SparkSession, args: Namespace) -> None:
+    view.start(_inbox(spark, args).stream(), _run(args)).awaitTermination()
+    view.read().show()
+
+
 def _run(args: Namespace) -> Run:
     return Run(args.progress, args.until_done, args.every)
 
@@ -167,10 +214,13 @@ def _parser() -> ArgumentParser:
     options = add(stream, "topic", "raw", "bars", "progress")
     options.add_argument("--from-earliest", action="store_true", help="on the first start, read the backlog too")
     options.add_argument("--event-order", action="store_true", help="take price changes by event time, not arrival")
+    options.add_argument("--batch-log", help="a table that gets one row per batch of either stream")
 
     add(validate, "topic", "accepted", "quarantine", "progress")
     add(publish_bars, "topic", "target", "progress")
     add(live, "log", "target", "progress").add_argument("view", choices=VIEWS)
+    add(market_activity, "log", "catalog", "target", "progress")
+    add(monitor, "log", "bars", "metrics", "progress").add_argument("delivery_no", type=int)
     add(load_trades, "log", "raw")
     add(load_bars, "log", "bars")
     add(backfill, "log", "bars")
@@ -183,6 +233,14 @@ def _parser() -> ArgumentParser:
     options.add_argument("--hours", type=int, help="look back 1 to 48 hours instead of over the whole history")
     options.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to look back from")
 
+    options = add(train, "log", "model")
+    options.add_argument("kind", choices=_MODELS)
+    options.add_argument("--until", required=True, help="learn only from outcomes before this UTC time")
+
+    options = add(score, "log", "model", "target")
+    options.add_argument("kind", choices=_MODELS)
+    options.add_argument("--since", required=True, help="predict from this UTC time on")
+
     options = add(query, "data")
     options.add_argument("name", choices=all_queries(), metavar="NAME", help=", ".join(all_queries()))
     options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.analytics.dashboard import Selection, bar_points, price_points, symbol_overview
+from tickloom.analytics.dashboard import PRICE_VALUES, Selection, bar_points, symbol_overview
+from tickloom.operators.keyed import Upsert
 from tickloom.sources.commits import CommitLog
 
 
@@ -32,11 +33,18 @@ class Dashboard:
             rows.write.parquet(path)
             return self.spark.read.schema(rows.schema).parquet(path)
 
-        def in_order(points: DataFrame, time: str) -> DataFrame:
-            return points.repartitionByRange("symbol", time).sortWithinPartitions("symbol", time)
-
-        prices = stored("prices", in_order(price_points(raw.where(F.col("symbol") != ""), selection), "event_time"))
+        prices = stored("prices", _sorted_prices(raw.where(F.col("symbol") != ""), selection))
         shown = bar_points(bars, selection).join(prices.select("symbol").distinct(), "symbol", "left_semi")
-        overview = stored("overview", symbol_overview(prices, stored("bars", in_order(shown, "window_start"))))
+        overview = stored("overview", symbol_overview(prices, stored("bars", shown.orderBy("symbol", "window_start"))))
         self.log.commit(folders, replace=previous)
         return overview
+
+
+def _sorted_prices(raw: DataFrame, selection: Selection) -> DataFrame:
+    """The selected rows of the raw table, or of the log behind it, by symbol and time."""
+    key = ["symbol", "event_time"]
+    selected = raw.where(selection.covers("event_time"))
+    if "write_id" not in raw.columns:
+        return selected.select(*key, *PRICE_VALUES).orderBy(*key)
+    upsert = Upsert(key, ["write_id"])
+    return upsert.settle_in_order(upsert.settle_hot_keys(selected)).select(*key, *PRICE_VALUES)

@@ -25,7 +25,7 @@ def window_features(trades: DataFrame) -> DataFrame:
     def describe(window: WindowSpec) -> dict[str, Column]:
         closes = [F.lag(close, back).over(window) for back in range(_MOVES + 1)]
         signs = [F.signum(later - earlier) for later, earlier in zip(closes, closes[1:])]
-        quiet = elapsed_seconds(F.lag("window_start").over(window), F.col("window_start")).cast("double")
+        quiet = elapsed_seconds(F.lag("window_start").over(window), F.col("window_start"))
         # The mean of equal prices can be off in its last digit.
         against_mean = F.signum(F.rint((close / F.col("mean") - 1) * 1e9))
         features = [*signs, *[1 - F.abs(sign) for sign in signs], against_mean, F.log1p(quiet), F.log("trades")]

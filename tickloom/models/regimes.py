@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import MINUTE, elapsed_seconds
 from tickloom.operators.skew import lookup
 from tickloom.operators.trades import close_series
+from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
 PHASES = ("calm", "trending", "turbulent")
@@ -49,13 +50,16 @@ def market_phases(trades: DataFrame, catalog: DataFrame, iterations: int = 8) ->
     expected_counts = F.pandas_udf(_expected_counts, "array<double>")
     phase_chances = F.pandas_udf(_phase_chances, "array<array<double>>")
 
+    def with_models(models: DataFrame) -> DataFrame:
+        return days.join(models, "market_key").repartition(task_count(days.sparkSession), "market_key", "day")
+
     models = scales.withColumn("counts", F.array_repeat(F.lit(0.0), _PRIOR_COUNTS.size))
     for _ in range(iterations):
-        counts = days.join(models, "market_key").withColumn("counts", expected_counts("features", "scales", "counts"))
+        counts = with_models(models).withColumn("counts", expected_counts("features", "scales", "counts"))
         summed = F.array(*[F.sum(F.col("counts")[place]) for place in range(_PRIOR_COUNTS.size)])
         models = counts.groupBy("market_key", "scales").agg(summed.alias("counts"))
 
-    labelled = days.join(materialize(models, "market-models"), "market_key")
+    labelled = with_models(materialize(models, "market-models"))
     labelled = labelled.withColumn("chances", phase_chances("features", "scales", "counts"))
     minutes = labelled.select("market_key.market", F.inline(F.arrays_zip("minutes", "chances")))
     chance = F.array_max("chances")
@@ -68,7 +72,7 @@ def _market_minutes(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     volume = F.sum(F.greatest("volume", F.lit(0))).alias("volume")
     closes = close_series(trades, MINUTE, volume).with_previous(close_before="close", start_before="window_start").rows
     # A return that took several minutes is scaled to one, as for a random walk.
-    minutes_taken = elapsed_seconds(F.col("start_before"), F.col("window_start")).cast("double") / MINUTE
+    minutes_taken = elapsed_seconds(F.col("start_before"), F.col("window_start")) / MINUTE
     scaled = F.log(F.col("close") / F.col("close_before")) / F.sqrt(minutes_taken)
     returns = closes.withColumn("step", _LARGEST_RETURN * F.tanh(scaled / _LARGEST_RETURN))
     listed = lookup(returns, catalog.select("symbol", "market"), ["symbol"])
@@ -92,7 +96,7 @@ def _market_days(minutes: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct(minute, F.array(*FEATURES).alias("features"))))
     days = described.groupBy("market_key", "day").agg(entries.alias("entries"))
     return days.select(
-        "market_key", F.col("entries.minute").alias("minutes"), F.flatten("entries.features").alias("features")
+        "market_key", "day", F.col("entries.minute").alias("minutes"), F.flatten("entries.features").alias("features")
     )
 
 

@@ -1,32 +1,65 @@
-"""Reducing a log of writes to one row per key.
-
-Every task reduces its own rows first, so a key that is written very often shrinks before the shuffle.
-"""
+"""Reducing a log of writes to one row per key."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.skew import HotKeys
+
 _COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def last_write_wins(writes: DataFrame, key: Sequence[str], version: Sequence[str], keep: int = 1) -> DataFrame:
-    """Per ``key``, the write with the greatest ``version``, whole; or the ``keep`` greatest. Null is the least."""
-    newest_first = Window.partitionBy(*_finest_first(key)).orderBy(*map(F.desc, version))
-    return writes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= keep).drop("_age")
+@dataclass(frozen=True)
+class Upsert:
+    """How the writes of one key become one row.
+
+    Attributes:
+        key: the columns that identify a row.
+        version: the write with the greatest version wins.
+        combine: columns that hold the 'sum', 'min' or 'max' over all the key's writes instead.
+    """
+
+    key: Sequence[str]
+    version: Sequence[str]
+    combine: Mapping[str, str] = field(default_factory=dict)
 
+    def settle(self, writes: DataFrame) -> DataFrame:
+        """One row per key. Every task reduces its own rows before the shuffle."""
+        if not self.combine:
+            return last_write_wins(writes, self.key, self.version)
+        values = [self._aggregate(name).alias(name) for name in writes.columns if name not in self.key]
+        return writes.groupBy(*_finest_first(self.key)).agg(*values).select(*writes.columns)
 
-def combine_writes(
-    writes: DataFrame, key: Sequence[str], version: Sequence[str], combine: Mapping[str, str]
-) -> DataFrame:
-    """Per ``key``, the 'sum', 'min' or 'max' of the columns in ``combine``, and the others from the last write."""
+    def settle_hot_keys(self, writes: DataFrame) -> DataFrame:
+        """The writes, with one row in place of those of any key that has too many for a task."""
+        hot = HotKeys.of(writes, self.key)
+        return writes.where(~hot.match()).unionByName(self.settle(writes.where(hot.match()))) if hot else writes
 
-    def value(name: str) -> Column:
-        return _COMBINERS[combine[name]](name) if name in combine else F.max_by(name, position(version))
+    def settle_in_order(self, writes: DataFrame) -> DataFrame:
+        """One row per key, sorted by key across all tasks, from ``writes`` without hot keys.
 
-    values = [value(name).alias(name) for name in writes.columns if name not in key]
-    return writes.groupBy(*_finest_first(key)).agg(*values).select(*writes.columns)
+        Settling and sorting share one shuffle. Its ranges keep a symbol's rows together, yet
+        spread a very busy symbol over many tasks.
+        """
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version or self.key))
+        whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        combined = {name: self._aggregate(name).over(whole_key) for name in self.combine}
+        ranked = writes.repartitionByRange(*self.key).withColumns(combined | {"_age": F.row_number().over(newest_first)})
+        return ranked.where(F.col("_age") == 1).drop("_age").sortWithinPartitions(*self.key)
+
+    def _aggregate(self, name: str) -> Column:
+        return _COMBINERS[self.combine[name]](name) if name in self.combine else F.max_by(name, position(self.version))
+
+
+def last_write_wins(writes: DataFrame, key: Sequence[str], version: Sequence[str], keep: int = 1) -> DataFrame:
+    """Per ``key``, the write with the greatest ``version``, whole; or the ``keep`` greatest. Null is the least.
+
+    Spark applies the limit in every task first, so a key that is written very often shrinks before the shuffle.
+    """
+    newest_first = Window.partitionBy(*_finest_first(key)).orderBy(*map(F.desc, version))
+    return writes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= keep).drop("_age")
 
 
 def position(order: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """Following a price until it has moved by a given fraction: alert anchors and trend swings.
 
 Each event depends on the one before, yet a long series need not pass through one task, because
-both rules soon forget their past: a wide jump moves any anchor, and a full reversal leaves any
+both rules soon forget their past: a wide jump moves any anchor, and a long climb leaves any
 swing in the same state. From such a row on, a slice finds its events alone. To one sequential pass
 per series it hands over only the rows that restore its final state, and those before that row
 that could be events. These are few: while prices stay closer together than the threshold, only
@@ -75,9 +75,11 @@ class _Anchor:
         self.anchor = point
         return anchor
 
-    def forgets(self, before: _Point, event: _Point) -> bool:
-        """Whether any past would have led to this state: no anchor is near both prices."""
-        low, high = sorted((before.price, event.price))
+    def forgets(self, before: _Point, point: _Point) -> bool:
+        """Whether any past would have led to the state after ``point``: no anchor is near it and the one before."""
+        if self.anchor is not point:
+            return False
+        low, high = sorted((before.price, point.price))
         return high * (1 - self.threshold) > low * (1 + self.threshold * (1 + _MARGIN))
 
     def state(self) -> list[_Point]:
@@ -110,9 +112,9 @@ class _Swing:
             self._follow_low(point)
         return None
 
-    def forgets(self, before: _Point, event: _Point) -> bool:
-        """After a first reversal, any past would be following the same point."""
-        return True
+    def forgets(self, before: _Point, point: _Point) -> bool:
+        """Whether ``point`` is so high that the last trough would confirm it. No earlier high can still stand then."""
+        return self.high is point and self.confirmed is not None and self.confirmed.price <= self.fall_to
 
     def state(self) -> list[_Point]:
         return [self.confirmed, self.high or self.low]
@@ -165,7 +167,8 @@ def _settle_slice(points: Iterator[_Point], rule: _Rule, threshold: float) -> It
             low, high = min(low, point.price), max(high, point.price)
             if float(high) > float(low) * (1 + threshold * (1 - _MARGIN)):
                 low = high = point.price
-        if follower.step(point) and follower.forgets(before, point):
+        follower.step(point)
+        if follower.forgets(before, point):
             yield from (_Finding(later, _EVENT, earlier) for later in points if (earlier := follower.step(later)))
             yield from map(_Finding, follower.state(), (_RESTART, _RESTORE))
         before = point

@@ -175,7 +175,8 @@ def trend_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TREND_SWINGS_SQL = f"""
     WITH RECURSIVE bars AS MATERIALIZED (
-        SELECT symbol, bar_no, struct_pack(window_start, avg_price) AS bar FROM {PRICED_BARS}
+        SELECT symbol, row_number() OVER ({BY_BAR}) AS bar_no, struct_pack(window_start, avg_price) AS bar
+        FROM {PRICED_BARS} WHERE avg_price > 0
     ), walk AS (
         SELECT symbol, bar_no, bar, bar AS high, bar AS low, NULL::VARCHAR AS kind, bar AS extreme
         FROM bars WHERE bar_no = 1

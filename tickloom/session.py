@@ -1,17 +1,29 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and what the library asks of any session."""
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web page. Sizing is left to ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where few bytes make much work. Left alone, Spark would merge them into one."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -59,4 +59,6 @@ def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = Folder(rows.sparkSession, path).file_size()
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks) if tasks > 1 + size // _BYTES_PER_ROW_GROUP else rows
+    if tasks <= 1 + size // _BYTES_PER_ROW_GROUP:
+        return rows
+    return rows.repartition(tasks, *[name for name in rows.columns if name != "payload"])

@@ -48,18 +48,18 @@ def bar_table(spark: SparkSession, path: str, price_type: str = "double") -> Tab
     return Table.create(spark, path, _bar_layout(price_type), *map(_bar_layout, PRICE_TYPES))
 
 
-def raw_store(spark: SparkSession, location: str) -> Store:
+def raw_store(spark: SparkSession, location: str, create: bool = True) -> Store:
     """The raw table at a ``cassandra://`` address, where its time is named ``timestamp``, or else at a path."""
     if location.startswith("cassandra://"):
         return CassandraTable(spark, location, _raw_layout(DECIMAL_PRICE), {"event_time": "timestamp"})
-    return raw_table(spark, location)
+    return raw_table(spark, location) if create else Table(spark, location)
 
 
-def bar_store(spark: SparkSession, location: str) -> Store:
+def bar_store(spark: SparkSession, location: str, create: bool = True) -> Store:
     """The bar table at a ``cassandra://`` address, or else at a path."""
     if location.startswith("cassandra://"):
         return CassandraTable(spark, location, _bar_layout(DECIMAL_PRICE), {})
-    return bar_table(spark, location)
+    return bar_table(spark, location) if create else Table(spark, location)
 
 
 def rows_for(table: Store, rows: DataFrame) -> DataFrame:

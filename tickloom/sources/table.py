@@ -7,14 +7,15 @@ such dates are then read by a plain scan.
 
 import json
 from collections import Counter
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.keyed import combine_writes, last_write_wins
+from tickloom.functions.times import epoch_micros
+from tickloom.operators.keyed import Upsert
 from tickloom.sources.commits import Batch, CommitLog
 from tickloom.sources.files import Folder
 
@@ -23,6 +24,7 @@ STATE_WRITES_PER_COMPACTION = 16
 
 _LAYOUT_FILE = "_layout.json"
 _DATE = "date"
+_NEWEST_FIRST = "_newest_first"
 _ADDED = "added"
 _MERGED = "merged"
 
@@ -58,6 +60,7 @@ class Table:
             raise FileNotFoundError(f"there is no table at {path}")
         self.layout = Layout(**json.loads(self.log.root.read(_LAYOUT_FILE)))
         self.schema = StructType.fromDDL(self.layout.columns)
+        self._upsert = Upsert(self.layout.key, self.layout.version, self.layout.combine)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, layout: Layout, *accepted: Layout) -> "Table":
@@ -79,11 +82,11 @@ class Table:
         folders = self.log.latest().folders
         if since and self.layout.time:
             folders = [folder for folder in folders if _date_of(folder) >= since.isoformat()]
-        unsettled = self._unsettled_dates(folders)
+        unsettled = _dates_to_compact(folders) if self.layout.key else set()
         settled = [folder for folder in folders if _date_of(folder) not in unsettled]
         if not unsettled:
             return self._scan(settled)
-        rows = self._settle(self._scan([folder for folder in folders if _date_of(folder) in unsettled]))
+        rows = self._upsert.settle(self._scan([folder for folder in folders if _date_of(folder) in unsettled]))
         return rows.unionByName(self._scan(settled)) if settled else rows
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -91,7 +94,7 @@ class Table:
         rows = self._checked(rows)
         if self.holds(batch):
             return
-        if added := self._store(rows, _ADDED):
+        if added := self._store(self._with_order(rows), _ADDED):
             self.log.commit(added, batch=batch)
         limit = self.layout.compact_after
         if limit and sum(folder.startswith(_ADDED) for folder in self.log.latest().folders) >= limit:
@@ -104,65 +107,62 @@ class Table:
             return
         folders = self.log.latest().folders
         if folders and self.layout.time:
-            dates = rows.select(self._date()).distinct().select(F.col(_DATE).cast("string"))
+            dates = self._with_order(rows).select(_DATE).distinct().select(F.col(_DATE).cast("string"))
             stored_dates = list({_date_of(folder) for folder in folders})
             touched = {row[0] for row in dates.where(F.col(_DATE).isin(stored_dates)).collect()}
             folders = [folder for folder in folders if _date_of(folder) in touched]
-        self._rewrite(rows.unionByName(self._scan(folders)) if folders else rows, folders, batch)
+        self._rewrite(folders, rows, batch)
 
     def compact(self) -> None:
         """Rewrite the dates that have had plain writes. Writers may carry on meanwhile."""
         folders = self.log.latest().folders
         dates = _dates_to_compact(folders)
         if folders := [folder for folder in folders if _date_of(folder) in dates]:
-            self._rewrite(self._scan(folders), folders)
-
-    def _rewrite(self, rows: DataFrame, replaced: list[str], batch: Batch | None = None) -> None:
-        # Ranges keep a symbol's rows together, yet spread a very busy symbol over many tasks.
-        order = ([self._date()] if self.layout.time else []) + self._row_order()
-        rows = self._settle(rows)
-        spread = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
-        self.log.commit(self._store(spread, _MERGED), replaced, batch)
+            self._rewrite(folders, self._scan([]))
+
+    def _rewrite(self, folders: list[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace ``folders`` by new ones that hold their rows and ``rows``, settled and in order."""
+        added = [folder for folder in folders if folder.startswith(_ADDED)]
+        merged = self._scan([folder for folder in folders if folder.startswith(_MERGED)])
+        rows = rows.unionByName(self._scan(added)) if added else rows
+        if self.layout.key:
+            rows = self._with_order(self._upsert.settle_hot_keys(rows).unionByName(merged))
+            rows = replace(self._upsert, key=self._order()).settle_in_order(rows)
+        else:
+            rows = self._with_order(rows.unionByName(merged)).hint("rebalance", *self._order()[:1])
+        self.log.commit(self._store(rows, _MERGED), folders, batch)
 
     def _store(self, rows: DataFrame, label: str) -> list[str]:
-        """Write ``rows`` to new folders, one per date, that no reader knows yet."""
+        """Write rows ``_with_order`` to new folders, one per date, that no reader knows yet."""
         folder = self.log.new_folder(label)
-        order = self._row_order()
+        writer = (rows.sortWithinPartitions(*self._order()) if self._order() else rows).drop(_NEWEST_FIRST).write
         if not self.layout.time:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self.log.locate(folder))
+            writer.parquet(self.log.locate(folder))
             return [folder]
-        dated = rows.select("*", self._date()).sortWithinPartitions(_DATE, *order)
-        dated.write.partitionBy(_DATE).parquet(self.log.locate(folder))
+        writer.partitionBy(_DATE).parquet(self.log.locate(folder))
         return [f"{folder}/{name}" for name in self.log.root.names(folder) if name.startswith(f"{_DATE}=")]
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         if _column_types(rows.schema) != _column_types(self.schema):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table's columns: {self.layout.columns}")
-        rows = rows.select(*self.schema.names)
-        for name in self.layout.key:
-            rows = rows.where(F.col(name).isNotNull())
-        return rows
+        return rows.select(*self.schema.names).dropna(subset=self.layout.key)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema])
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(1).select(nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self.log.locate, folders))
 
-    def _settle(self, rows: DataFrame) -> DataFrame:
-        layout = self.layout
-        if layout.combine:
-            return combine_writes(rows, layout.key, layout.version, layout.combine)
-        return last_write_wins(rows, layout.key, layout.version) if layout.key else rows
-
-    def _unsettled_dates(self, folders: list[str]) -> set[str]:
-        return _dates_to_compact(folders) if self.layout.key else set()
+    def _order(self) -> list[str]:
+        """The columns by which rows lie on disk."""
+        names = [name for name in self.layout.key if name != self.layout.time]
+        return [_DATE, *names, _NEWEST_FIRST] if self.layout.time else names
 
-    def _date(self) -> Column:
-        return F.col(self.layout.time).cast("date").alias(_DATE)
-
-    def _row_order(self) -> list[Column]:
-        time = self.layout.time
-        return [F.col(name) for name in self.layout.key if name != time] + ([F.desc(time)] if time else [])
+    def _with_order(self, rows: DataFrame) -> DataFrame:
+        if not self.layout.time:
+            return rows
+        time = F.col(self.layout.time)
+        return rows.withColumns({_DATE: time.cast("date"), _NEWEST_FIRST: -epoch_micros(time)})
 
 
 def _column_types(schema: StructType) -> list[tuple[str, str]]:
