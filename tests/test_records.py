@@ -82,6 +82,11 @@ def test_a_bad_item_keeps_its_place_and_spares_the_others(spark):
     assert_rows(feed_trades(messages(spark, text), ["A"]), expected[3:])
 
 
+def test_a_subscribed_symbol_is_found_however_it_is_spelled(spark):
+    texts = [f'{{"type":"trade","data":[{{"s":"{spelling}"}}]}}' for spelling in ("AB", r"\u0041B", "ABC", "ab")]
+    assert_rows(feed_trades(messages(spark, *texts), ["AB"]).select("message_id"), [(0,), (1,)])
+
+
 def test_published_records_write_whole_sizes_as_integers(spark):
     sizes = {"10.0": 10, "1e3": 1_000, "0.25": 0.25, "9007199254740993": 9007199254740993, "null": None}
     items = ",".join(f'{{"s":"Q\\"Ö","p":0.1,"v":{size},"t":5}}' for size in sizes)

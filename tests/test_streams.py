@@ -14,13 +14,13 @@ from tickloom.sources.market_tables import BAR_COLUMNS, RAW_COLUMNS, bar_table,
 from tickloom.sources.table import Table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import market
-from tickloom.streaming.activity import HeavySymbols
-from tickloom.streaming.cleaning import ACCEPTED_TRADES, QUARANTINE, start_validation
+from tickloom.streaming.activity import HeavySymbols, TradingBursts
+from tickloom.streaming.cleaning import ACCEPTED_TRADES, QUARANTINE, DistinctTrades, start_validation
 from tickloom.streaming.deliveries import Inbox
 from tickloom.streaming.live import LiveBars, PriceAlerts, PriceBoard, RunningTotals
 from tickloom.streaming.monitoring import RUN_METRICS, BatchLog, run_monitored_bars
 from tickloom.streaming.runner import Run
-from tickloom.streaming.views import SlidingBars, TradingBursts
+from tickloom.streaming.sliding import SlidingBars
 
 
 class Feed:
@@ -189,6 +189,12 @@ VIEWS_AFTER_TWO_DELIVERIES = {
     PriceBoard: [("A", at(4), 102.0, 2, 100.5, "up", 4)],
     PriceAlerts: [(1, "A", at(4), 102.0, 100.0, "up"), (3, "A", at(3), 100.5, 102.0, "down")],
     HeavySymbols: [(at(0).date(), "A", 4, 4)],
+    DistinctTrades: [
+        ("A", at(2), 100.0, 1, 1),
+        ("A", at(4), 102.0, 2, 1),
+        ("A", at(1), 103.0, 4, 2),
+        ("A", at(3), 100.5, 8, 2),
+    ],
 }
 
 
@@ -218,13 +224,22 @@ def test_a_burst_bridges_exactly_a_minute_and_a_restart(spark, feed, run, tmp_pa
     assert_rows(view.read(), [("A", at(0), at(60), 2, 3, 2.0)])
 
 
-def test_sliding_bars_keep_collecting_across_a_restart(spark, feed, run, tmp_path):
-    view = SlidingBars(spark, str(tmp_path / "view"))
-    for trades in ([("A", 1.0, 1, 0), ("B", 1.0, 1, 20)], [("A", 3.0, 2, 12), ("B", 1.0, 1, 25)]):
-        feed.deliver(*trades)
+@pytest.mark.parametrize("commits", [1, 2])
+def test_sliding_bars_keep_collecting_across_a_failure(spark, feed, run, tmp_path, crash_after_commits, commits):
+    view = SlidingBars(spark, str(tmp_path / "view"), length=20)
+    feed.deliver(("A", 1.0, 1, 0), ("B", 1.0, 1, 20))
+    view.start(feed.inbox.stream(), run).awaitTermination()
+    feed.deliver(("A", 3.0, 2, 12), ("B", 1.0, 1, 25))
+    crash_after_commits(commits)
+    with pytest.raises(StreamingQueryException, match="power cut"):
         view.start(feed.inbox.stream(), run).awaitTermination()
-    closed = view.read().select("window_end", "avg_price", "price_change")
-    assert_rows(closed, [(at(5), 1.0, 0.0), (at(10), 1.0, 0.0), (at(15), 2.0, 2.0)])
+    feed.deliver(("B", 1.0, 1, 45))
+    view.start(feed.inbox.stream(), run).awaitTermination()
+
+    closed = view.read().where("symbol = 'A'").select("window_end", "avg_price", "price_change")
+    values = [(1.0, 0.0)] * 2 + [(2.0, 2.0)] * 2 + [(3.0, 0.0)] * 2
+    assert_rows(closed, [(at(5 * n), *value) for n, value in enumerate(values, 1)])
+    assert_rows(view.waiting.read().select("symbol"), [("B",), ("B",)])
 
 
 def test_run_metrics_are_recovered_when_a_run_fails_after_its_stream(spark, feed, run, tmp_path, monkeypatch):

@@ -2,15 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_time
+from tickloom.operators.keyed import last_write_wins
 from tickloom.operators.series import Running, Series
-from tickloom.operators.skew import lookup
+from tickloom.operators.skew import fits_broadcast, lookup
+from tickloom.operators.trades import TRADE_ORDER
 
 LISTING_COLUMNS = ["display_name", "market", "currency", "status"]
 
+# Up to this many listings of a symbol, it is faster to try them all for each trade than to sort the trades.
+_SHORT_HISTORY = 64
+
 
 def enrich(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``is_listed`` and the symbol's listing to every row, keeping those of unknown symbols."""
@@ -34,28 +39,56 @@ def coverage(trades: DataFrame, catalog: DataFrame, now: datetime, stale_hours:
     return both.select("symbol", "status", "trades", "last_event_time", verdict.alias("coverage"))
 
 
-def listing_at_trade_time(trades: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each trade the listing in force when it happened: the latest update by then, else the catalogue's.
+def listing_history(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each symbol's successive listings, from ``valid_from`` until just before ``valid_to``; null is open-ended.
 
-    Listings and trades are merged into one timeline per symbol, so no trade meets more than one listing.
+    A notice that changes nothing starts no new listing.
     """
-    dated = updates.where(F.col("symbol").isNotNull() & F.col("effective_at").isNotNull())
-    # Nulls sort first: the catalogue's listing precedes all updates, and an update the trades of its instant.
-    listing = F.struct("effective_at", "update_id", "market", "currency", "status")
-    listings = (
-        dated.unionByName(catalog, allowMissingColumns=True)
-        .groupBy("symbol", F.col("effective_at").alias("event_time"))
-        .agg(F.max(listing).alias("listing"))
-    )
-    trades = trades.select("write_id", "symbol", "event_time")
-    timeline = trades.unionByName(listings, allowMissingColumns=True)
-    notices = dated.select("symbol", F.col("effective_at").alias("event_time"))
-    series = Series.of(
-        timeline, ["symbol"], ["event_time", "write_id"], like=trades.unionByName(notices, allowMissingColumns=True)
-    )
-    rows = series.running(in_force=Running(F.col("listing"), "max")).rows.where(F.col("write_id").isNotNull())
-    return rows.select(
-        *trades.columns,
-        *[F.col("in_force")[name].alias(name) for name in ("update_id", "market", "currency", "status")],
-        F.lower("in_force.status").eqNullSafe("active").alias("is_active"),
-    )
+    notices = _notices(catalog, updates)
+    listings = _last_per_instant(notices).withColumn("listing", F.struct(*LISTING_COLUMNS))
+    series = Series.of(listings, ["symbol"], ["valid_from"], like=notices).with_previous(listing_before="listing")
+    changes = series.where(~F.col("listing").eqNullSafe(F.col("listing_before")))
+    periods = changes.framed(lambda window: {"valid_to": F.lead("valid_from").over(window)}, after=1)
+    return periods.rows.select("symbol", "valid_from", "valid_to", "update_id", *LISTING_COLUMNS)
+
+
+def listing_at_trade_time(trades: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give each trade the listing in force when it happened: the latest update by then, else the catalogue's."""
+    trades, notices = trades.select("write_id", "symbol", "event_time"), _notices(catalog, updates).drop("display_name")
+    is_small = fits_broadcast(notices) and notices.groupBy("symbol").count().where(f"count > {_SHORT_HISTORY}").isEmpty()
+    listed = _by_broadcast(trades, notices) if is_small else _by_timeline(trades, notices)
+    is_active = F.lower("status").eqNullSafe("active").alias("is_active")
+    return listed.select(*trades.columns, "update_id", "market", "currency", "status", is_active)
+
+
+def _notices(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """The usable updates and the catalogue's listings. Those have a null ``valid_from``, which sorts first."""
+    dated = updates.dropna(subset=["symbol", "effective_at"]).withColumnRenamed("effective_at", "valid_from")
+    return dated.unionByName(catalog, allowMissingColumns=True)
+
+
+def _last_per_instant(notices: DataFrame) -> DataFrame:
+    return last_write_wins(notices, ["symbol", "valid_from"], ["update_id"])
+
+
+def _by_broadcast(trades: DataFrame, notices: DataFrame) -> DataFrame:
+    """For few listings: the trades stay where they are."""
+    time, start, end = F.col("event_time"), F.col("valid_from"), F.col("valid_to")
+    periods = _last_per_instant(notices).withColumnRenamed("symbol", "listed")
+    periods = periods.withColumn("valid_to", F.lead(start).over(Window.partitionBy("listed").orderBy(start)))
+    in_force = (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
+    return trades.join(F.broadcast(periods), (F.col("symbol") == F.col("listed")) & in_force, "left")
+
+
+def _by_timeline(trades: DataFrame, notices: DataFrame) -> DataFrame:
+    """For any number of listings: they are sorted in among the trades, so no trade meets more than one."""
+
+    def among_trades(listings: DataFrame) -> DataFrame:
+        # Without a write number, a listing precedes the trades of its instant.
+        listing = F.struct("valid_from", "update_id", "market", "currency", "status").alias("listing")
+        placed = listings.select("symbol", F.col("valid_from").alias("event_time"), listing)
+        return trades.unionByName(placed, allowMissingColumns=True)
+
+    series = Series.of(among_trades(_last_per_instant(notices)), ["symbol"], TRADE_ORDER, like=among_trades(notices))
+    rows = series.running(in_force=Running(F.col("listing"), "max")).rows
+    return rows.where(F.col("write_id").isNotNull()).select(*trades.columns, "in_force.*")

@@ -1,12 +1,12 @@
-"""What stands out across symbols: market breadth, the hour's top movers and bursts of volume."""
+"""What stands out across symbols: market breadth, the hour's top movers, bursts of volume and who drives them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, seconds
-from tickloom.operators.series import Series
+from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import lookup
-from tickloom.operators.trades import first_price, last_price, per_window
+from tickloom.operators.trades import TRADE_ORDER, first_price, last_price, per_window, trade_series
 from tickloom.sources.scratch import materialize
 
 
@@ -84,3 +84,28 @@ def volume_spikes(trades: DataFrame, factor: int = 5, minutes: int = 60, fewest:
     return measured.where((F.col("minute_no") >= 0) & is_spike).select(
         "symbol", start, volume, count, (total / count).alias("baseline_volume")
     )
+
+
+def order_flow(trades: DataFrame, length: int = MINUTE) -> DataFrame:
+    """Per symbol and window, the positive volume that buyers and sellers drove, and their ``imbalance`` from -1 to 1.
+
+    Trades are sided by the tick rule (Lee and Ready, 1991): bought if the price last moved up,
+    sold if it last moved down, and unsided before a symbol's first move.
+    """
+    series = trade_series(trades.select("symbol", *TRADE_ORDER, "price", "volume")).with_previous(before="price")
+    price, before = F.col("price"), F.col("before")
+    move = F.when(price != before, F.struct(*TRADE_ORDER, (price > before).alias("is_up")))
+    sided = series.running(last_move=Running(move, "max")).rows
+
+    def volume_where(side: Column) -> Column:
+        return F.sum(F.when(side & (F.col("volume") > 0), F.col("volume")).otherwise(0))
+
+    is_up = F.col("last_move.is_up")
+    bought, sold = volume_where(is_up), volume_where(~is_up)
+    flows = per_window(sided, length).agg(
+        bought.alias("buy_volume"),
+        sold.alias("sell_volume"),
+        volume_where(is_up.isNull()).alias("unsided_volume"),
+        F.try_divide(bought - sold, bought + sold).alias("imbalance"),
+    )
+    return flows.select("symbol", "window_start", *flows.columns[2:])

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.prices import finite_or_null, is_finite
+from tickloom.functions.prices import decimal_difference, finite_or_null, is_finite
 from tickloom.functions.times import elapsed_ms, floor_time, seconds
 from tickloom.operators.bars import BAR_SECONDS, bar_start
 from tickloom.operators.feed import parse_messages
 from tickloom.operators.series import SLICE, Running, Series
-from tickloom.operators.skew import lookup
-from tickloom.operators.trades import has_usable_price, trade_series
+from tickloom.operators.skew import HotKeys, lookup
+from tickloom.operators.trades import first_price, has_usable_price, last_price, per_window, trade_date, trade_series
 from tickloom.sources.scratch import materialize
 
 
@@ -135,24 +135,79 @@ def bad_ticks(trades: DataFrame, reach: int = 5, fewest: int = 5, factor: float
 
 
 def reconcile_raw_and_bars(trades: DataFrame) -> DataFrame:
-    """Per symbol and day, what the raw table lacks against the bars, as trades of one millisecond overwrite each other."""
-    # Equal trades are counted first, so that the winner of each key brings the number of its resends along.
-    copies = trades.groupBy("symbol", "event_time", "price", "volume").agg(
-        F.count("*").alias("copies"), F.max("write_id").alias("write_id")
-    )
+    """Per symbol and day, what the raw table lacks against the bars, as trades of one instant overwrite each other."""
     volume = F.coalesce("volume", F.lit(0))
-    keys = copies.groupBy("symbol", "event_time").agg(
-        F.sum("copies").alias("bar_trades"),
-        F.lit(1).alias("raw_rows"),
-        (F.max_by("copies", "write_id") - 1).alias("resent_trades"),
-        (F.sum("copies") - F.max_by("copies", "write_id")).alias("lost_trades"),
-        F.sum(volume * F.col("copies")).alias("bar_volume"),
-        F.max_by(volume, "write_id").alias("raw_volume"),
+    is_kept = F.col("write_id") == F.col("kept.write_id")
+    is_same = F.col("price").eqNullSafe(F.col("kept.price")) & F.col("volume").eqNullSafe(F.col("kept.volume"))
+    # Only overwritten trades can make a window's volumes differ, so the kept ones are totalled per day at once.
+    marked = _with_kept_trade(trades).select("*", bar_start())
+    parts = marked.groupBy("symbol", trade_date(), F.when(~is_kept, F.col("window_start")).alias("window_start")).agg(
+        F.count("*").alias("bar_trades"),
+        F.count_if(is_kept).alias("raw_rows"),
+        F.count_if(~is_kept & is_same).alias("resent_trades"),
+        F.count_if(~is_same).alias("lost_trades"),
+        F.sum(volume).alias("bar_volume"),
+        F.sum(F.when(is_kept, volume).otherwise(0)).alias("raw_volume"),
     )
-    totals = [F.sum(name).alias(name) for name in keys.columns[2:]]
-    windows = keys.groupBy("symbol", bar_start()).agg(*totals)
+    totals = [F.sum(name).alias(name) for name in parts.columns[3:]]
     differing = F.count_if(F.col("bar_volume") != F.col("raw_volume")).alias("differing_windows")
-    return windows.groupBy("symbol", F.col("window_start").cast("date").alias("trade_date")).agg(*totals, differing)
+    return parts.groupBy("symbol", "trade_date").agg(*totals, differing)
+
+
+def _with_kept_trade(trades: DataFrame) -> DataFrame:
+    """Add ``kept``: the trade that the raw table holds for each trade's symbol and time."""
+    key, newest = ["event_time", "symbol"], F.max(F.struct("write_id", "price", "volume"))
+    hot = HotKeys.of(trades, key)
+    marked = trades.where(~hot.match()).withColumn("kept", newest.over(Window.partitionBy(*key)))
+    if not hot:
+        return marked
+    crowded = trades.where(hot.match())
+    # One row per hot key: their number is capped whatever the size of the data.
+    return marked.unionByName(crowded.join(F.broadcast(crowded.groupBy(*key).agg(newest.alias("kept"))), key))
+
+
+def bar_revisions(bar_log: DataFrame) -> DataFrame:
+    """Per symbol and day, how often stored bars were written again, and how late and how far they moved.
+
+    A bar with several writes is 'revised' if the last differs from the first, and else 'replayed'.
+    """
+    values = ["avg_price", "total_volume", "price_change"]
+    bars = bar_log.groupBy("symbol", "window_start").agg(
+        F.count("*").alias("writes"),
+        F.max("written_at").alias("settled_at"),
+        F.struct(*[F.min_by(name, "write_id").alias(name) for name in values]).alias("first"),
+        F.struct(*[F.max_by(name, "write_id").alias(name) for name in values]).alias("last"),
+    )
+    is_revised = F.col("first") != F.col("last")
+    price_revision = F.abs(decimal_difference(F.col("last.avg_price"), F.col("first.avg_price")))
+    return bars.groupBy("symbol", F.col("window_start").cast("date").alias("bar_date")).agg(
+        F.count("*").alias("bars"),
+        F.sum("writes").alias("writes"),
+        F.count_if((F.col("writes") > 1) & ~is_revised).alias("replayed_bars"),
+        F.count_if(is_revised).alias("revised_bars"),
+        F.max(price_revision).alias("largest_price_revision"),
+        F.max(elapsed_ms(F.col("window_start") + seconds(BAR_SECONDS), F.col("settled_at"))).alias("longest_wait_ms"),
+    )
+
+
+def topic_order(decoded: DataFrame) -> DataFrame:
+    """Per symbol of the topic's decoded trades, what it costs that they do not arrive in order of time.
+
+    In ``distorted_bars`` the price change by arrival differs from that by event time, and in
+    ``inverted_bars`` it even points the other way.
+    """
+    arrival = ["appended_at", "topic_partition", "topic_offset"]
+    changes = {"by_arrival": arrival, "by_time": ["event_time", *arrival]}
+    bars = per_window(decoded, BAR_SECONDS).agg(
+        (F.min("topic_partition") < F.max("topic_partition")).alias("is_scattered"),
+        *[(last_price(order) - first_price(order)).alias(name) for name, order in changes.items()],
+    )
+    return bars.groupBy("symbol").agg(
+        F.count("*").alias("bars"),
+        F.count_if("is_scattered").alias("multi_partition_bars"),
+        F.count_if(F.col("by_arrival") != F.col("by_time")).alias("distorted_bars"),
+        F.count_if(F.signum("by_arrival") * F.signum("by_time") < 0).alias("inverted_bars"),
+    )
 
 
 def table_totals(raw: DataFrame, bars: DataFrame) -> DataFrame:

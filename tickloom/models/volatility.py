@@ -30,25 +30,20 @@ def minute_features(trades: DataFrame) -> DataFrame:
     """One row per symbol and minute close: what was known by its end, ``next_move``, and that move's ``next_start``."""
 
     def describe(window: WindowSpec) -> dict[str, Column]:
-        levels = [F.lag("level", back).over(window) for back in range(_RECENT_MINUTES + 1)]
+        moves = {back: F.abs(F.log(F.col("close") / F.lag("close", back).over(window))) for back in (1, 2)}
+        capped = F.when(moves[1] > _LARGE_MOVE, _LARGE_MOVE).otherwise(moves[1])
+        recent = window.rowsBetween(1 - _RECENT_MINUTES, 0)
         return {
-            "moves": F.array_compact(F.array(*[F.abs(later - earlier) for later, earlier in zip(levels, levels[1:])])),
-            "jump": F.least(F.abs(levels[0] - levels[1]), F.abs(levels[0] - levels[2])),
+            "recent_sum": F.coalesce(F.sum(capped).over(recent), F.lit(0.0)),
+            "recent_count": F.count(capped).over(recent),
+            "jump": F.least(moves[1], moves[2]),
             "next_move": F.abs(F.log(F.lead("close").over(window) / F.col("close"))),
             "next_start": F.lead("window_start").over(window),
         }
 
-    closes = close_series(trades, MINUTE).with_columns(level=F.log("close"))
-    recent_sum = F.aggregate("moves", F.lit(0.0), lambda total, move: total + F.least(move, F.lit(_LARGE_MOVE)))
-    return closes.framed(describe, before=_RECENT_MINUTES, after=1).rows.select(
-        "symbol",
-        F.col("window_start").alias("minute_start"),
-        recent_sum.alias("recent_sum"),
-        F.size("moves").alias("recent_count"),
-        "jump",
-        "next_move",
-        "next_start",
-    )
+    minutes = close_series(trades, MINUTE).framed(describe, before=_RECENT_MINUTES, after=1).rows
+    start = F.col("window_start").alias("minute_start")
+    return minutes.select("symbol", start, "recent_sum", "recent_count", "jump", "next_move", "next_start")
 
 
 def train(minutes: DataFrame, until: str, model_path: str, coverage: float = 0.9) -> None:

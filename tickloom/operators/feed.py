@@ -1,6 +1,8 @@
 """The market feed's messages: ``{"type": "trade", "data": [{"s": symbol, "p": price, "v": size, "t": ms}]}``."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from tickloom.operators.records import trade_payload
 MESSAGE_SCHEMA = "type variant, data variant"
 ITEMS_SCHEMA = "array<struct<s variant, p variant, v variant, t variant>>"
 
+# Searching a message for more symbols than this takes longer than parsing it.
+_MOST_SEARCHED_SYMBOLS = 16
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``is_readable``, ``message_type`` and, for trade messages, their ``items``."""
@@ -32,6 +37,9 @@ def feed_trades(messages: DataFrame, symbols: Sequence[str] | None = None) -> Da
     Missing or mistyped members are null. ``item_no`` is the trade's place in its message, and
     ``whole_volume`` its size to the last digit if the feed wrote that as an integer.
     """
+    if symbols is not None and len(symbols) <= _MOST_SEARCHED_SYMBOLS:
+        # Parsing is the main cost, and a message can hold a symbol only as it is or spelled with escapes.
+        messages = messages.where(reduce(or_, [F.col("payload").contains(text) for text in ["\\", *symbols]]))
     items = parse_messages(messages).select("message_id", F.posexplode_outer("items").alias("place", "item"))
     trades = items.where(F.col("place").isNotNull()).select(
         "message_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Overrides the number of rows above which a key is hot.
 HOT_ROWS_SETTING = "spark.tickloom.hotKeyRows"
-# The measured size up to which ``lookup`` broadcasts.
+# The measured size up to which a whole table is broadcast.
 BROADCAST_BYTES_SETTING = "spark.tickloom.broadcastBytes"
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
@@ -69,19 +69,19 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame
     and the remaining rows, now evenly spread, meet theirs in a shuffle.
     """
     key = list(key)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    if _measured_bytes(entries) <= limit:
+    if fits_broadcast(entries):
         return rows.join(F.broadcast(entries), key, "left")
     hot = HotKeys.of(rows, key).match()
     hot_rows = rows.where(hot).join(F.broadcast(entries.where(hot)), key, "left")
     return hot_rows.unionByName(rows.where(~hot).join(entries, key, "left"))
 
 
-def _key_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(*key) if key else F.lit(0).cast("bigint")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` now. They are measured as JSON, which takes more room than a broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return (rows.agg(F.sum(size)).collect()[0][0] or 0) <= limit
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` as JSON, which is more than they take in a broadcast."""
-    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return rows.agg(F.sum(size)).collect()[0][0] or 0
+def _key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key) if key else F.lit(0).cast("bigint")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import catalog, correlation, markets
+from tickloom.analytics import catalog, correlation, indexes, markets
 from tickloom.analytics.dashboard import latest_time
 from tickloom.jobs.catalog import StoredCatalog
 from tickloom.operators.trades import keyed_trades, priced_trades
-from tickloom.plans.shared_sql import PRICED_TRADES, TRADES, bars_of, bucket
+from tickloom.plans.shared_sql import BY_TRADE, PRICED_TRADES, TRADES, bars_of, bucket
 from tickloom.sources.captures import read_capture
 from tickloom.sources.scratch import scratch_folder
 
@@ -62,6 +62,28 @@ CATALOG_COVERAGE_SQL = f"""
 """
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's successive listings, with the period in which each was in force."""
+    updates = read_capture(spark, data_dir, "symbol_updates")
+    return catalog.listing_history(read_capture(spark, data_dir, "symbol_catalog"), updates)
+
+
+LISTING_HISTORY_SQL = """
+    WITH notices AS (
+        SELECT * FROM symbol_updates WHERE symbol IS NOT NULL AND effective_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY symbol, effective_at ORDER BY update_id DESC) = 1
+        UNION ALL BY NAME SELECT * FROM symbol_catalog
+    ), changes AS (
+        SELECT *, struct_pack(display_name, market, currency, status) AS listing FROM notices
+        QUALIFY listing IS DISTINCT FROM lag(listing) OVER (PARTITION BY symbol ORDER BY effective_at NULLS FIRST)
+    )
+    SELECT symbol, effective_at AS valid_from,
+        lead(effective_at) OVER (PARTITION BY symbol ORDER BY effective_at NULLS FIRST) AS valid_to,
+        update_id, display_name, market, currency, status
+    FROM changes
+"""
+
+
 def trades_status_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with the market, currency and status that were in force when it happened."""
     return catalog.listing_at_trade_time(
@@ -136,6 +158,72 @@ VOLUME_SPIKES_SQL = f"""
 """
 
 
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and minute, whether buyers or sellers drove the volume."""
+    return markets.order_flow(priced_trades(read_capture(spark, data_dir, "trade_log")))
+
+
+ORDER_FLOW_IMBALANCE_SQL = f"""
+    SELECT symbol, {bucket("event_time", 60)} AS window_start,
+        coalesce(sum(volume) FILTER (volume > 0 AND side > 0), 0)::BIGINT AS buy_volume,
+        coalesce(sum(volume) FILTER (volume > 0 AND side < 0), 0)::BIGINT AS sell_volume,
+        coalesce(sum(volume) FILTER (volume > 0 AND side IS NULL), 0)::BIGINT AS unsided_volume,
+        (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance
+    FROM (
+        SELECT *, last_value(move IGNORE NULLS) OVER ({BY_TRADE}) AS side
+        FROM (SELECT *, nullif(price - lag(price) OVER ({BY_TRADE}), 0) AS move FROM {PRICED_TRADES})
+    )
+    GROUP BY 1, 2
+"""
+
+
+def _member_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    trades = priced_trades(read_capture(spark, data_dir, "trade_log"))
+    return indexes.member_returns(trades, read_capture(spark, data_dir, "symbol_catalog"))
+
+
+_MEMBER_RETURNS_SQL = f"""(
+    WITH hours AS {_HOURS_SQL}
+    SELECT this.symbol, market, this.window_start AS hour_start, this.close_price / before.close_price AS ratio,
+        if(ratio BETWEEN 0.5 AND 2, ratio - 1, NULL) AS hour_return
+    FROM hours AS this JOIN symbol_catalog USING (symbol)
+    JOIN hours AS before ON before.symbol = this.symbol AND before.window_end = this.window_start
+    WHERE market IS NOT NULL
+)"""
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's hourly index, in which all symbols weigh the same."""
+    return indexes.market_index(_member_returns(spark, data_dir))
+
+
+MARKET_INDEX_SQL = f"""
+    SELECT market, hour_start, count(hour_return) AS members, count(*) - members AS stray_members,
+        coalesce(avg(hour_return), 0) AS index_return,
+        100 * product(1 + index_return) OVER (PARTITION BY market ORDER BY hour_start) AS index_level
+    FROM {_MEMBER_RETURNS_SQL} GROUP BY market, hour_start
+"""
+
+
+def market_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly and how closely each symbol's hourly returns follow the rest of its market."""
+    return indexes.market_betas(_member_returns(spark, data_dir))
+
+
+MARKET_BETAS_SQL = f"""
+    SELECT symbol, market, count(*) AS hours,
+        if(min(rest) < max(rest), regr_slope(hour_return, rest), NULL) AS beta,
+        if(min(rest) < max(rest) AND min(hour_return) < max(hour_return), corr(hour_return, rest), NULL) AS correlation
+    FROM (
+        SELECT *, avg(hour_return) OVER (
+            PARTITION BY market, hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        ) AS rest
+        FROM {_MEMBER_RETURNS_SQL} WHERE hour_return IS NOT NULL
+    )
+    WHERE rest IS NOT NULL GROUP BY symbol, market HAVING hours >= 12
+"""
+
+
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the hourly returns of each two symbols of a market move together."""
     trades = priced_trades(read_capture(spark, data_dir, "trade_log"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import quality
 from tickloom.operators.records import decode_trades
-from tickloom.operators.trades import keyed_trades
+from tickloom.operators.trades import keyed_trades, priced_trades
 from tickloom.plans.shared_sql import BY_TRADE, PRICED_TRADES, RECORD_TRADES, TRADES, bucket, json_object, json_string
 from tickloom.sources.captures import read_capture, read_payloads
 
@@ -112,3 +112,42 @@ RAW_BAR_RECONCILIATION_SQL = f"""
     FROM (SELECT *, sum(volume) FILTER (NOT is_kept) OVER (PARTITION BY symbol, window_start) AS lost_volume FROM marked)
     GROUP BY ALL
 """
+
+
+def bar_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, how often stored bars were replayed or revised, and how long they took to settle."""
+    return quality.bar_revisions(read_capture(spark, data_dir, "bar_log"))
+
+
+BAR_REVISION_AUDIT_SQL = """
+    SELECT symbol, window_start::DATE AS bar_date, count(*) AS bars, sum(len(versions))::BIGINT AS writes,
+        count(*) FILTER (len(versions) > 1 AND versions[1] IS NOT DISTINCT FROM versions[-1]) AS replayed_bars,
+        count(*) FILTER (versions[1] IS DISTINCT FROM versions[-1]) AS revised_bars,
+        max(abs(versions[-1].avg_price - versions[1].avg_price)) AS largest_price_revision,
+        max(floor((epoch_us(settled_at) - epoch_us(window_start)) / 1000) - 5000)::BIGINT AS longest_wait_ms
+    FROM (
+        SELECT symbol, window_start, max(written_at) AS settled_at,
+            list(struct_pack(avg_price, total_volume, price_change) ORDER BY write_id) AS versions
+        FROM bar_log GROUP BY ALL
+    )
+    GROUP BY ALL
+"""
+
+
+def topic_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the bars whose price change is distorted because the topic does not keep trades in order."""
+    return quality.topic_order(priced_trades(decode_trades(read_payloads(spark, data_dir, "trade_records"))))
+
+
+TOPIC_ORDER_AUDIT_SQL = f"""
+    SELECT symbol, count(*) AS bars, count(*) FILTER (partitions > 1) AS multi_partition_bars,
+        count(*) FILTER (arrived[-1] - arrived[1] <> timed[-1] - timed[1]) AS distorted_bars,
+        count(*) FILTER ((arrived[-1] - arrived[1]) * (timed[-1] - timed[1]) < 0) AS inverted_bars
+    FROM (
+        SELECT symbol, count(DISTINCT topic_partition) AS partitions,
+            list(price ORDER BY appended_at, topic_partition, topic_offset) AS arrived,
+            list(price ORDER BY event_time, appended_at, topic_partition, topic_offset) AS timed
+        FROM {RECORD_TRADES} WHERE isfinite(price) AND price > 0 GROUP BY symbol, {bucket("event_time", 5)}
+    )
+    GROUP BY symbol
+"""

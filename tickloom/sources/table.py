@@ -82,12 +82,11 @@ class Table:
         folders = self.log.latest().folders
         if since and self.layout.time:
             folders = [folder for folder in folders if _date_of(folder) >= since.isoformat()]
-        unsettled = _dates_to_compact(folders) if self.layout.key else set()
-        settled = [folder for folder in folders if _date_of(folder) not in unsettled]
-        if not unsettled:
-            return self._scan(settled)
-        rows = self._upsert.settle(self._scan([folder for folder in folders if _date_of(folder) in unsettled]))
-        return rows.unionByName(self._scan(settled)) if settled else rows
+        return self._read(folders)
+
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the dates that ``rows`` touch."""
+        return self._read(self._folders_touched_by(rows))
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Upsert ``rows``, or append them if the table has no key. The cost depends on ``rows`` alone."""
@@ -103,15 +102,13 @@ class Table:
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Upsert ``rows`` by rewriting the dates they touch, in order and with one row per key."""
         rows = self._checked(rows)
-        if self.holds(batch):
-            return
-        folders = self.log.latest().folders
-        if folders and self.layout.time:
-            dates = self._with_order(rows).select(_DATE).distinct().select(F.col(_DATE).cast("string"))
-            stored_dates = list({_date_of(folder) for folder in folders})
-            touched = {row[0] for row in dates.where(F.col(_DATE).isin(stored_dates)).collect()}
-            folders = [folder for folder in folders if _date_of(folder) in touched]
-        self._rewrite(folders, rows, batch)
+        if not self.holds(batch):
+            self._rewrite(self._folders_touched_by(rows), rows, batch)
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Put ``rows`` in place of all stored ones."""
+        stored = self.log.latest().folders
+        self.log.commit(self._store(self._with_order(self._checked(rows)), _ADDED), stored, batch)
 
     def compact(self) -> None:
         """Rewrite the dates that have had plain writes. Writers may carry on meanwhile."""
@@ -120,6 +117,23 @@ class Table:
         if folders := [folder for folder in folders if _date_of(folder) in dates]:
             self._rewrite(folders, self._scan([]))
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        unsettled = _dates_to_compact(folders) if self.layout.key else set()
+        settled = self._scan([folder for folder in folders if _date_of(folder) not in unsettled])
+        if not unsettled:
+            return settled
+        writes = self._scan([folder for folder in folders if _date_of(folder) in unsettled])
+        return self._upsert.settle(writes).unionByName(settled)
+
+    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
+        folders = self.log.latest().folders
+        if not (folders and self.layout.time):
+            return folders
+        dates = self._with_order(rows).select(_DATE).distinct().select(F.col(_DATE).cast("string"))
+        stored_dates = list({_date_of(folder) for folder in folders})
+        touched = {row[0] for row in dates.where(F.col(_DATE).isin(stored_dates)).collect()}
+        return [folder for folder in folders if _date_of(folder) in touched]
+
     def _rewrite(self, folders: list[str], rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace ``folders`` by new ones that hold their rows and ``rows``, settled and in order."""
         added = [folder for folder in folders if folder.startswith(_ADDED)]

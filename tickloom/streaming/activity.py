@@ -1,13 +1,31 @@
-"""Live views that sum up trading across symbols: activity per market, and each day's dominant symbols."""
+"""Live views of where the trading is: in which bursts, in which markets and in which symbols."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.trades import keyed_trades
+from tickloom.operators.trades import keyed_trades, priced_trades
 from tickloom.sources.table import STATE_WRITES_PER_COMPACTION, Layout, Table
-from tickloom.streaming.runner import Run, to_table
-from tickloom.streaming.windows import symbol_activity
+from tickloom.streaming.runner import Run, to_parquet, to_table
+from tickloom.streaming.windows import symbol_activity, trading_bursts
+
+
+class TradingBursts:
+    """Each symbol's bursts of trading, written once when a minute of silence has ended them."""
+
+    COLUMNS = (
+        "symbol string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
+        "trades bigint, total_volume bigint, price_change double"
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        return to_parquet(trading_bursts(priced_trades(log)), self.path, run)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.COLUMNS).parquet(self.path)
 
 
 class MarketActivity:

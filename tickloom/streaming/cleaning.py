@@ -1,16 +1,17 @@
 """Streams that keep bad and re-sent records away from the tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.records import decode_trades
+from tickloom.operators.trades import keyed_trades
 from tickloom.sources.commits import Batch
 from tickloom.sources.market_tables import RAW_COLUMNS
 from tickloom.sources.scratch import cached
 from tickloom.sources.table import Layout, Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import Run, for_each_batch
+from tickloom.streaming.runner import Run, for_each_batch, to_table
 
 _POSITION = "topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, write_order array<bigint>"
 
@@ -30,14 +31,34 @@ def start_validation(topic: Topic, accepted: Table, quarantine: Table, run: Run)
             accepted.write(records.where(is_accepted).select(*accepted.schema.names), batch)
             quarantine.write(records.where(~is_accepted).select(*quarantine.schema.names), batch)
 
-    return topic.consume(accepted.spark, lambda records, run: for_each_batch(decode_trades(records), split, run), run)
+    def start(records: DataFrame, run: Run) -> StreamingQuery:
+        return for_each_batch(decode_trades(records), split, quarantine, run)
 
+    return topic.consume(accepted.spark, start, run)
 
-def without_resends(trades: DataFrame) -> DataFrame:
-    """A stream of keyed trades with only the first copy of each. Nulls are equal, and so are NaNs.
 
-    A copy may come at any later time, so the state keeps one key per trade and never expires.
+class DistinctTrades:
+    """Each distinct trade once, with the ``delivery_no`` that first brought it. Nulls are equal, and so are NaNs.
+
+    A copy may come at any later time, so a stream's state would grow without end. Instead, each
+    batch is checked against the stored trades of the dates that it touches. Give it large batches.
     """
-    # State keys are compared as bytes, in which NaNs and the two zeros could differ.
-    price = F.when(F.isnan("price"), float("nan")).otherwise(F.col("price") + 0.0)
-    return trades.withColumn("price", price).dropDuplicates(RAW_COLUMNS)
+
+    TRADES = Layout(
+        "symbol string, event_time timestamp_ntz, price double, volume bigint, delivery_no int", time="event_time"
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.trades = Table.create(spark, path, self.TRADES)
+
+    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
+        return to_table(keyed_trades(log).select(*self.trades.schema.names), self.trades, run, self._first_copies)
+
+    def read(self) -> DataFrame:
+        return self.trades.read()
+
+    def _first_copies(self, trades: DataFrame) -> DataFrame:
+        stored = self.trades.read_dates_of(trades).withColumn("is_new", F.lit(False))
+        copies = trades.withColumn("is_new", F.lit(True)).unionByName(stored).groupBy(*RAW_COLUMNS)
+        distinct = copies.agg(F.min("delivery_no").alias("delivery_no"), F.every("is_new").alias("is_new"))
+        return distinct.where("is_new").drop("is_new")

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_time
@@ -12,14 +13,10 @@ from tickloom.sources.captures import stream_parquet
 from tickloom.sources.files import Folder
 
 
-def delivery_number(time: str, cuts: Sequence[str]) -> Column:
-    """1 before the first of the ISO times ``cuts``, and one more from each of them on."""
-    return sum(((F.col(time) >= utc_time(cut)).cast("int") for cut in cuts), F.lit(1))
-
-
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[str]) -> list[DataFrame]:
-    """The rows of each delivery."""
-    return [rows.where(delivery_number(time, cuts) == number) for number in range(1, len(cuts) + 2)]
+    """The rows before the first of the ISO times ``cuts``, from each to the next, and from the last on."""
+    reached = [F.lit(True), *(F.col(time) >= utc_time(cut) for cut in cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]
 
 
 @dataclass(frozen=True)
@@ -37,10 +34,10 @@ class Inbox:
         return stream_parquet(self.spark, self.path, f"{self.columns}, delivery_no int")
 
     def replay(self, rows: DataFrame, time: str, cuts: Sequence[str]) -> Iterator[int]:
-        """Cut a capture into deliveries and hand them over one by one, yielding each number once it is there."""
+        """Hand over a capture in the deliveries of ``split_by_time``, yielding each number once it is there."""
         inbox, waiting = Folder(self.spark, self.path), Folder(self.spark, f"{self.path}/_waiting-{uuid.uuid4().hex}")
-        numbered = rows.withColumn("delivery_no", delivery_number(time, cuts))
-        numbered.write.partitionBy("delivery_no").parquet(waiting.path)
+        passed = [(F.col(time) >= utc_time(cut)).cast("int") for cut in cuts]
+        rows.withColumn("delivery_no", sum(passed, F.lit(1))).write.partitionBy("delivery_no").parquet(waiting.path)
         for delivery_no in range(1, len(cuts) + 2):
             waiting.make(_folder_name(delivery_no))
             waiting.move(_folder_name(delivery_no), inbox)

@@ -49,14 +49,13 @@ class RunningTotals:
         self.totals = Table.create(spark, f"{path}/totals", self.TOTALS)
 
     def start(self, log: DataFrame, run: Run) -> StreamingQuery:
-        return for_each_batch(keyed_trades(log).select("symbol", "received_at", "volume"), self._advance, run)
+        trades = keyed_trades(log).select("symbol", "received_at", "volume")
+        return for_each_batch(trades, self._advance, self.totals, run)
 
     def read(self) -> DataFrame:
         return self.intervals.read()
 
     def _advance(self, trades: DataFrame, batch: Batch) -> None:
-        if self.totals.holds(batch):
-            return
         intervals = trades.groupBy("symbol", floor_time("received_at", BAR_SECONDS).alias("interval_start")).agg(
             F.count("*").alias("trades"), F.coalesce(F.sum("volume"), F.lit(0)).alias("volume")
         )
@@ -173,14 +172,12 @@ class PriceAlerts:
 
     def start(self, log: DataFrame, run: Run) -> StreamingQuery:
         trades = priced_trades(log).select("symbol", "received_at", *TRADE_ORDER, "price")
-        return for_each_batch(trades, self._watch, run)
+        return for_each_batch(trades, self._watch, self.anchors, run)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _watch(self, trades: DataFrame, batch: Batch) -> None:
-        if self.anchors.holds(batch):
-            return
         # A stored anchor has no arrival, so it leads its symbol's series like a first trade.
         continued = trades.unionByName(self.anchors.read().select("symbol", "price"), allowMissingColumns=True)
         series = Series.of(continued, ["symbol"], ["received_at", "write_id"], like=trades)

@@ -1,5 +1,6 @@
 """Starting streams, connecting them to tables and waiting for them."""
 
+import json
 import threading
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
@@ -56,6 +57,13 @@ class Run:
         progress = Folder(spark, self.progress)
         return progress.has("commits") and bool(progress.names("commits"))
 
+    def watermark_ms(self, spark: SparkSession, batch_no: int) -> int:
+        """The watermark that closes a recent batch's windows. Spark saves it before the batch runs."""
+        if batch_no < 0:
+            return 0
+        _, metadata, *_ = Folder(spark, self.progress).read(f"offsets/{batch_no}").splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, with the library's defaults for the settings that the session lacks."""
         trigger = {"availableNow": True} if self.until_done else {"processingTime": self.every}
@@ -90,30 +98,35 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, Batch], None], run: Run) -> StreamingQuery:
-    """Hand each batch to ``handle``, with an identity that stays the same when it is replayed."""
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], written_last: Store, run: Run
+) -> StreamingQuery:
+    """Hand each batch to ``handle``, with an identity that stays the same when it is replayed.
 
-    def identified(rows: DataFrame, number: int) -> None:
+    A replayed batch is left out if it has reached ``written_last``, the last table that ``handle`` writes.
+    """
+
+    def handle_once(rows: DataFrame, number: int) -> None:
         # The query's id is saved with its progress: numbers that restart in a new folder come under a new id.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(query_id or run.progress, number))
+        batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or run.progress, number)
+        if written_last.holds(batch):
+            discard(rows)
+        else:
+            handle(rows, batch)
 
-    return run.start(stream.sparkSession, stream.writeStream.foreachBatch(identified))
+    return run.start(stream.sparkSession, stream.writeStream.foreachBatch(handle_once))
+
+
+def discard(batch: DataFrame) -> None:
+    """Compute a batch that is not needed. Otherwise the stream's own state would miss it."""
+    batch.write.format("noop").mode("append").save()
 
 
 def to_table(
     stream: DataFrame, table: Store, run: Run, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamingQuery:
     """Write each batch, after ``prepare``, to ``table`` exactly once."""
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        if table.holds(batch):
-            # A replayed batch must still be computed, or the stream's own state would miss it.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.write(prepare(rows), batch)
-
-    return for_each_batch(stream, write, run)
+    return for_each_batch(stream, lambda rows, batch: table.write(prepare(rows), batch), table, run)
 
 
 def to_parquet(stream: DataFrame, path: str, run: Run) -> StreamingQuery:

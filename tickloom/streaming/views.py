@@ -1,18 +1,15 @@
 """The live views of a growing trade log. Each is kept in a folder of its own."""
 
-from abc import ABC, abstractmethod
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.trades import keyed_trades, priced_trades
-from tickloom.sources.market_tables import RAW_COLUMNS
-from tickloom.streaming.activity import HeavySymbols
-from tickloom.streaming.cleaning import without_resends
+from tickloom.streaming.activity import HeavySymbols, TradingBursts
+from tickloom.streaming.cleaning import DistinctTrades
 from tickloom.streaming.live import LiveBars, PriceAlerts, PriceBoard, RunningTotals
-from tickloom.streaming.runner import Run, to_parquet
-from tickloom.streaming.windows import sliding_bars, trading_bursts
+from tickloom.streaming.runner import Run
+from tickloom.streaming.sliding import SlidingBars
 
 
 class LiveView(Protocol):
@@ -23,58 +20,6 @@ class LiveView(Protocol):
         """The view as it stands."""
 
 
-class _AppendedView(ABC):
-    """A view whose rows are final, so that Spark's file sink can write them exactly once."""
-
-    COLUMNS: str
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def start(self, log: DataFrame, run: Run) -> StreamingQuery:
-        return to_parquet(self._rows(log), self.path, run)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.COLUMNS).parquet(self.path)
-
-    @abstractmethod
-    def _rows(self, log: DataFrame) -> DataFrame:
-        """The stream of rows to append."""
-
-
-class SlidingBars(_AppendedView):
-    """Each symbol's one-minute average price, volume and price change, refreshed every five seconds."""
-
-    COLUMNS = (
-        "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, "
-        "avg_price double, total_volume bigint, price_change double, trades bigint"
-    )
-
-    def _rows(self, log: DataFrame) -> DataFrame:
-        return sliding_bars(keyed_trades(log))
-
-
-class TradingBursts(_AppendedView):
-    """Each symbol's bursts of trading, which end after a minute of silence."""
-
-    COLUMNS = (
-        "symbol string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
-        "trades bigint, total_volume bigint, price_change double"
-    )
-
-    def _rows(self, log: DataFrame) -> DataFrame:
-        return trading_bursts(priced_trades(log))
-
-
-class DistinctTrades(_AppendedView):
-    """Each distinct trade once, with the ``delivery_no`` that first brought it."""
-
-    COLUMNS = "symbol string, event_time timestamp_ntz, price double, volume bigint, delivery_no int"
-
-    def _rows(self, log: DataFrame) -> DataFrame:
-        return without_resends(keyed_trades(log).select(*RAW_COLUMNS, "delivery_no"))
-
-
 # The views that need nothing but a session and a folder, by their names on the command line.
 VIEWS = {
     "alerts": PriceAlerts,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_finite
 from tickloom.functions.times import MINUTE, from_instant, to_instant
-from tickloom.operators.bars import BAR_SECONDS, BAR_SUMS, bar_measures, bar_sums, mean_price
+from tickloom.operators.bars import BAR_SECONDS, bar_measures, bar_sums
 from tickloom.operators.trades import TRADE_ORDER, first_price, last_price
 
 WATERMARK_SECONDS = 10
@@ -25,22 +25,11 @@ def closed_bars(
     return bars.select("symbol", *_bounds(), *bars.columns[2:])
 
 
-def sliding_bars(
-    trades: DataFrame, length: int = MINUTE, slide: int = BAR_SECONDS, delay: int = WATERMARK_SECONDS
-) -> DataFrame:
-    """Each symbol's bars of ``length`` seconds, one starting every ``slide`` seconds.
-
-    Trades are first totalled per slide. Only those totals are copied to the overlapping windows.
-    """
-    if length % slide:
-        raise ValueError(f"the length must be a multiple of the slide, not {length} and {slide}")
-    panes = _watermarked(trades, delay).groupBy("symbol", _tumbling(slide))
-    panes = panes.agg(*bar_sums(), first_price().alias("first"), last_price().alias("last"), F.min("instant").alias("at"))
-    bars = panes.groupBy("symbol", F.window("window", f"{length} seconds", f"{slide} seconds")).agg(
-        *[F.sum(name).alias(name) for name in BAR_SUMS],
-        (F.max_by("last", "at") - F.min_by("first", "at")).alias("price_change"),
-    )
-    return bars.select("symbol", *_bounds(), mean_price().alias("avg_price"), "total_volume", "price_change", "trades")
+def closed_panes(trades: DataFrame, length: int = BAR_SECONDS, delay: int = WATERMARK_SECONDS) -> DataFrame:
+    """Each symbol's sums and first and last price per ``length`` seconds, from which longer bars can be made."""
+    ends = [first_price().alias("first_price"), last_price().alias("last_price")]
+    panes = _watermarked(trades, delay).groupBy("symbol", _tumbling(length)).agg(*bar_sums(), *ends)
+    return panes.select("symbol", *_bounds(), *panes.columns[2:])
 
 
 def trading_bursts(trades: DataFrame, silence: int = MINUTE, delay: int = WATERMARK_SECONDS) -> DataFrame:
