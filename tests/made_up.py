@@ -101,7 +101,8 @@ def _trades(rng: random.Random, count: int) -> list[tuple]:
         price = _rarely(rng, price, None, math.nan, math.inf, 0.0, -price, 10 * price, price / 10)
         volume = _rarely(rng, rng.randint(0, 40), None, None, -7, 900, 5_000_000_000)
         late = _rarely(rng, 0, -3, 8, 14, 70, 700, 1.5 * _DAY)
-        time = _rarely(rng, at(moment - late), None, EPOCH, EPOCH + timedelta(days=19), at(moment // 300 * 300))
+        near_epoch = EPOCH + timedelta(milliseconds=rng.randint(-200_000, 50_000))
+        time = _rarely(rng, at(moment - late), None, EPOCH, near_epoch, at(moment // 300 * 300))
         trades += [(symbol, time, price, volume, at(moment))] * _rarely(rng, 1, 2, 3)
     stuck = [(BUSY, at(_DAY - 1), rng.choice([49.0, 50.0]), 1, at(rng.uniform(0, 3 * _DAY))) for _ in range(count // 12)]
     return sorted(trades + stuck, key=lambda trade: trade[-1])

@@ -70,6 +70,13 @@ def test_running_aggregates_span_all_slices(series_of):
     )
 
 
+def test_the_last_value_is_carried_over_slices_without_any(series_of):
+    marks = {0: None, 3: 9, 20: 1, 650: 5}
+    series = series_of({"busy": [marks.get(n) for n in range(700)]}, "bigint")
+    carried = series.running(last=Running(F.col("value"), "last")).rows.select("n", "last")
+    assert_rows(carried, [(n, marks[max(place for place in marks if place <= n)]) for n in range(700)])
+
+
 def test_frames_reach_across_short_and_emptied_slices(series_of):
     kept = series_of(sizes(), "bigint").where(~F.col("n").between(100, 300))
     framed = kept.framed(lambda window: {"frame": F.collect_list("n").over(window.rowsBetween(-7, 3))}, 7, 3)

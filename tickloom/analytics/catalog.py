@@ -85,10 +85,10 @@ def _by_timeline(trades: DataFrame, notices: DataFrame) -> DataFrame:
 
     def among_trades(listings: DataFrame) -> DataFrame:
         # Without a write number, a listing precedes the trades of its instant.
-        listing = F.struct("valid_from", "update_id", "market", "currency", "status").alias("listing")
+        listing = F.struct("update_id", "market", "currency", "status").alias("listing")
         placed = listings.select("symbol", F.col("valid_from").alias("event_time"), listing)
         return trades.unionByName(placed, allowMissingColumns=True)
 
     series = Series.of(among_trades(_last_per_instant(notices)), ["symbol"], TRADE_ORDER, like=among_trades(notices))
-    rows = series.running(in_force=Running(F.col("listing"), "max")).rows
+    rows = series.running(in_force=Running(F.col("listing"), "last")).rows
     return rows.where(F.col("write_id").isNotNull()).select(*trades.columns, "in_force.*")

@@ -94,13 +94,12 @@ def order_flow(trades: DataFrame, length: int = MINUTE) -> DataFrame:
     """
     series = trade_series(trades.select("symbol", *TRADE_ORDER, "price", "volume")).with_previous(before="price")
     price, before = F.col("price"), F.col("before")
-    move = F.when(price != before, F.struct(*TRADE_ORDER, (price > before).alias("is_up")))
-    sided = series.running(last_move=Running(move, "max")).rows
+    sided = series.running(is_up=Running(F.when(price != before, price > before), "last")).rows
 
     def volume_where(side: Column) -> Column:
         return F.sum(F.when(side & (F.col("volume") > 0), F.col("volume")).otherwise(0))
 
-    is_up = F.col("last_move.is_up")
+    is_up = F.col("is_up")
     bought, sold = volume_where(is_up), volume_where(~is_up)
     flows = per_window(sided, length).agg(
         bought.alias("buy_volume"),

@@ -80,9 +80,9 @@ def crossovers(bars: Series, fast: int = 5, slow: int = 20) -> DataFrame:
         bars.framed(sums, before=slow - 1)
         .with_columns(direction=_compare(times("fast_sum", slow), times("slow_sum", fast)))
         .where(F.col("is_full") & F.col("direction").isNotNull())
-        .running(earlier=Running(F.struct("window_start", "direction"), "max", inclusive=False))
+        .running(earlier=Running(F.col("direction"), "last", inclusive=False))
     )
-    return sided.rows.where(F.col("direction") != F.col("earlier.direction")).select(
+    return sided.rows.where(F.col("direction") != F.col("earlier")).select(
         "symbol",
         "window_start",
         "direction",

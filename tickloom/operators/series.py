@@ -10,6 +10,7 @@ The cuts come from a sample, but they decide only where work is done, never what
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,7 +35,7 @@ class Running:
 
     Attributes:
         value: what is aggregated.
-        how: 'sum' or 'max'.
+        how: 'sum', 'max' or 'last'.
         restart_on: a column that never falls along the series; each new value starts the aggregate afresh.
         inclusive: whether a row's own value counts.
     """
@@ -44,11 +45,19 @@ class Running:
     restart_on: str | None = None
     inclusive: bool = True
 
-    def aggregate(self, value: Column) -> Column:
-        return {"sum": F.sum, "max": F.max}[self.how](value)
+    def in_order(self, value: Column) -> Column:
+        """The aggregate for a window, whose rows come in order."""
+        return F.last(value, ignorenulls=True) if self.how == "last" else {"sum": F.sum, "max": F.max}[self.how](value)
+
+    def in_any_order(self, order: Sequence[str]) -> Column:
+        """The aggregate for a group of rows."""
+        if self.how == "last":
+            return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return self.in_order(self.value)
 
     def combine(self, earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier + later, earlier, later) if self.how == "sum" else F.greatest(earlier, later)
+        both = {"sum": add, "max": F.greatest, "last": F.coalesce}[self.how](later, earlier)
+        return F.coalesce(both, later, earlier)
 
     @property
     def restarts(self) -> list[str]:
@@ -100,7 +109,7 @@ class Series:
     def running(self, **totals: Running) -> "Series":
         """Add aggregates over each row's whole past."""
         local = {
-            name: total.aggregate(total.value).over(
+            name: total.in_order(total.value).over(
                 Window.partitionBy(*self.partition, *total.restarts)
                 .orderBy(*self.order)
                 .rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
@@ -148,9 +157,9 @@ class Series:
         """The running aggregates at the end of each slice of the hot keys."""
         restarts = sorted({name for total in totals.values() for name in total.restarts})
         parts = self.rows.where(self.hot.match()).groupBy(*self.partition, *restarts)
-        parts = parts.agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
+        parts = parts.agg(*[total.in_any_order(self.order).alias(name) for name, total in totals.items()])
         so_far = [
-            total.aggregate(F.col(name))
+            total.in_order(F.col(name))
             .over(Window.partitionBy(*self.key, *total.restarts).orderBy(SLICE, *restarts))
             .alias(name)
             for name, total in totals.items()

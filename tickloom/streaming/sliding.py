@@ -58,11 +58,12 @@ class SlidingBars:
             return
         with cached(closed):
             panes = closed.unionByName(self.waiting.read())
-            self.bars.write(self._windows(panes, closed_before + 1, closed_now), batch)
+            first = closed_before + 1 if closed_before else None
+            self.bars.write(self._windows(panes, first, closed_now), batch)
             self.waiting.overwrite(panes.where(F.col("slide_no") + self.panes_per_bar - 1 > closed_now), batch)
 
-    def _windows(self, panes: DataFrame, first: int, last: int) -> DataFrame:
-        """The windows from ``first`` to ``last`` that hold trades.
+    def _windows(self, panes: DataFrame, first: int | None, last: int) -> DataFrame:
+        """The windows that hold trades, from ``first``, or from the very beginning, to ``last``.
 
         A window differs from the one before only where a pane enters or leaves. So sums are taken
         there alone, and repeated up to the next change.

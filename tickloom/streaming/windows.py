@@ -5,36 +5,50 @@ once, when the watermark reaches its end, and its state is then dropped, as are
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.prices import is_finite
-from tickloom.functions.times import MINUTE, from_instant, to_instant
+from tickloom.functions.times import MINUTE, floor_time, seconds, to_instant
 from tickloom.operators.bars import BAR_SECONDS, bar_measures, bar_sums
-from tickloom.operators.trades import TRADE_ORDER, first_price, last_price
+from tickloom.operators.trades import TRADE_ORDER, first_price, has_usable_price, last_price
 
 WATERMARK_SECONDS = 10
 
+# A stream's first watermark is the start of 1970, so Spark would take any earlier trade for late.
+_FIRST_WATERMARK = datetime(1970, 1, 1)
+
 
 def closed_bars(
     trades: DataFrame, order: Sequence[str] = TRADE_ORDER, length: int = BAR_SECONDS, delay: int = WATERMARK_SECONDS
 ) -> DataFrame:
     """Each symbol's bars of ``length`` seconds. ``order`` decides a bar's first and last trade."""
-    bars = _watermarked(trades, delay).groupBy("symbol", _tumbling(length)).agg(*bar_measures(order))
-    return bars.select("symbol", *_bounds(), *bars.columns[2:])
+    return _closed_windows(trades, bar_measures(order), length, delay)
 
 
 def closed_panes(trades: DataFrame, length: int = BAR_SECONDS, delay: int = WATERMARK_SECONDS) -> DataFrame:
     """Each symbol's sums and first and last price per ``length`` seconds, from which longer bars can be made."""
     ends = [first_price().alias("first_price"), last_price().alias("last_price")]
-    panes = _watermarked(trades, delay).groupBy("symbol", _tumbling(length)).agg(*bar_sums(), *ends)
-    return panes.select("symbol", *_bounds(), *panes.columns[2:])
+    return _closed_windows(trades, bar_sums() + ends, length, delay)
+
+
+def symbol_activity(trades: DataFrame, length: int = MINUTE, delay: int = WATERMARK_SECONDS) -> DataFrame:
+    """Each symbol's trades, positive volume and turnover at usable prices, per window."""
+    volume = F.when(F.col("volume") > 0, F.col("volume"))
+    measures = [
+        F.count("*").alias("trades"),
+        F.coalesce(F.sum(volume), F.lit(0)).alias("total_volume"),
+        F.coalesce(F.sum(F.when(has_usable_price(), F.col("price") * volume)), F.lit(0.0)).alias("turnover"),
+    ]
+    return _closed_windows(trades, measures, length, delay)
 
 
 def trading_bursts(trades: DataFrame, silence: int = MINUTE, delay: int = WATERMARK_SECONDS) -> DataFrame:
     """Each symbol's series of trades that lie at most ``silence`` seconds apart."""
-    bursts = _watermarked(trades, delay).groupBy("symbol", F.session_window("instant", f"{silence} seconds"))
+    # Only distances matter here, so the stream's clock is set ahead until no time precedes the first watermark.
+    clock = to_instant(F.col("event_time") + (_FIRST_WATERMARK - datetime.min))
+    bursts = _watermarked(trades, clock, delay).groupBy("symbol", F.session_window("clock", f"{silence} seconds"))
     return bursts.agg(
         F.min("event_time").alias("burst_start"),
         F.max("event_time").alias("burst_end"),
@@ -44,25 +58,14 @@ def trading_bursts(trades: DataFrame, silence: int = MINUTE, delay: int = WATERM
     ).drop("session_window")
 
 
-def symbol_activity(trades: DataFrame, length: int = MINUTE, delay: int = WATERMARK_SECONDS) -> DataFrame:
-    """Each symbol's trades, positive volume and turnover at usable prices, per window."""
-    price, volume = F.col("price"), F.when(F.col("volume") > 0, F.col("volume"))
-    windows = _watermarked(trades, delay).groupBy("symbol", _tumbling(length))
-    activity = windows.agg(
-        F.count("*").alias("trades"),
-        F.coalesce(F.sum(volume), F.lit(0)).alias("total_volume"),
-        F.coalesce(F.sum(F.when(is_finite(price) & (price > 0), price * volume)), F.lit(0.0)).alias("turnover"),
-    )
-    return activity.select("symbol", *_bounds(), *activity.columns[2:])
-
-
-def _watermarked(trades: DataFrame, delay: int) -> DataFrame:
-    return trades.withColumn("instant", to_instant(F.col("event_time"))).withWatermark("instant", f"{delay} seconds")
-
-
-def _tumbling(length: int) -> Column:
-    return F.window("instant", f"{length} seconds")
+def _closed_windows(trades: DataFrame, measures: list[Column], length: int, delay: int) -> DataFrame:
+    # Windows before the first watermark keep their own start, and close with the first window after it.
+    clock = F.greatest(to_instant(F.col("event_time")), F.timestamp_seconds(F.lit(0)))
+    timed = _watermarked(trades.withColumn("window_start", floor_time("event_time", length)), clock, delay)
+    windows = timed.groupBy("window_start", "symbol", F.window("clock", f"{length} seconds")).agg(*measures)
+    window_end = (F.col("window_start") + seconds(length)).alias("window_end")
+    return windows.select("symbol", "window_start", window_end, *windows.columns[3:])
 
 
-def _bounds() -> list[Column]:
-    return [from_instant(F.col("window")[end]).alias(f"window_{end}") for end in ("start", "end")]
+def _watermarked(trades: DataFrame, clock: Column, delay: int) -> DataFrame:
+    return trades.withColumn("clock", clock).withWatermark("clock", f"{delay} seconds")
