@@ -104,8 +104,9 @@ def _trades(rng: random.Random, count: int) -> list[tuple]:
         near_epoch = EPOCH + timedelta(milliseconds=rng.randint(-200_000, 50_000))
         time = _rarely(rng, at(moment - late), None, EPOCH, near_epoch, at(moment // 300 * 300))
         trades += [(symbol, time, price, volume, at(moment))] * _rarely(rng, 1, 2, 3)
-    stuck = [(BUSY, at(_DAY - 1), rng.choice([49.0, 50.0]), 1, at(rng.uniform(0, 3 * _DAY))) for _ in range(count // 12)]
-    return sorted(trades + stuck, key=lambda trade: trade[-1])
+    for _ in range(count // 12):
+        trades.append((BUSY, at(_DAY - 1), rng.choice([49.0, 50.0]), 1, at(rng.uniform(0, 3 * _DAY))))
+    return sorted(trades, key=lambda trade: trade[-1])
 
 
 def _bar_log(rng: random.Random) -> list[tuple]:
@@ -138,19 +139,20 @@ def _trade_records(rng: random.Random) -> list[tuple]:
         text = _rarely(rng, text, "", "{}", "null", text[:-9], f"[{text}]", text + " x", text.replace("price", "Price"))
         partition = rng.choice([0, 0, 1, 2])
         offsets[partition] += _rarely(rng, 1, 2, 1_000)
-        records.append((offsets[partition], partition, arrival, _rarely(rng, text.encode(), None, b'{"symbol": "\xff"}')))
+        payload = _rarely(rng, text.encode(), None, b'{"symbol": "\xff"}')
+        records.append((offsets[partition], partition, arrival, payload))
     return records
 
 
 def _feed_messages(rng: random.Random) -> list[tuple]:
     trades, messages = _trades(rng, 700), []
     while trades:
-        size = rng.choice([1, 1, 2, 7])
-        sent, trades = trades[:size], trades[size:]
+        count = rng.choice([1, 1, 2, 7])
+        sent, trades = trades[:count], trades[count:]
         items = [
-            {"p": price if price and math.isfinite(price) else None, "s": symbol, "t": time and ms_of(time), "v": volume}
+            {"p": price if price and math.isfinite(price) else None, "s": symbol, "t": time and ms_of(time), "v": size}
             | _rarely(rng, {}, {"v": 0.25}, {"v": 4.0}, {"p": "1.5"}, {"s": 5}, {"t": 1.5}, {"c": ["1"]})
-            for symbol, time, price, volume, _ in sent
+            for symbol, time, price, size, _ in sent
         ]
         text = json.dumps({"data": _rarely(rng, items, [], None), "type": _rarely(rng, "trade", "Trade", "error")})
         text = _rarely(rng, text, '{"type":"ping"}', text[:-5], "hello", "", None)
@@ -160,14 +162,15 @@ def _feed_messages(rng: random.Random) -> list[tuple]:
 
 def _catalog() -> list[tuple]:
     listed = [(symbol, f"{symbol} Ltd", "MAIN", "USD", "active") for symbol in [BUSY, *ORDINARY[1:]]]
-    return [*listed, ("", None, None, "usd", "ACTIVE"), ("ÖRVÅ", " Ö ", "SIDE", "", None), ("IDLE", "", "SIDE", None, "halted")]
+    strange = [("", None, None, "usd", "ACTIVE"), ("ÖRVÅ", " Ö ", "SIDE", "", None)]
+    return [*listed, *strange, ("IDLE", "", "SIDE", None, "halted")]
 
 
 def _updates(rng: random.Random) -> list[tuple]:
     updates = []
     for number in range(60):
         symbol = rng.choice([BUSY, BUSY, "QZLA", "XOVU", "NEW", "", None])
-        listing = rng.choice([("Name", "SIDE", "EUR", "halted"), (None, None, None, None), ("N", "MAIN", "USD", "Active")])
+        listing = rng.choice([("Name", "SIDE", "EUR", "halted"), (None,) * 4, ("N", "MAIN", "USD", "Active")])
         effective = rng.choice([None, at(_DAY - 1), at(_DAY), at(rng.uniform(0, 3 * _DAY))])
         updates += [(number, symbol, *listing, effective)] * _rarely(rng, 1, 2)
     return [*updates, (60, "STILL", "STILL Ltd", "MAIN", "USD", "active", START)]

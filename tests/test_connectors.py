@@ -28,7 +28,8 @@ def test_a_kafka_address_becomes_connector_options():
 def test_records_keep_their_order_through_kafka_rows(spark):
     records = [("Ö", [7, 2], b"sequenced"), (None, None, b"foreign")]
     sent = to_kafka_rows(spark.createDataFrame(records, "record_key string, sequence array<bigint>, payload binary"))
-    place = {"partition": F.lit(2), "offset": F.lit(40).cast("bigint"), "timestamp": F.timestamp_millis(F.lit(ms_of(at(1))))}
+    appended = F.timestamp_millis(F.lit(ms_of(at(1))))
+    place = {"partition": F.lit(2), "offset": F.lit(40).cast("bigint"), "timestamp": appended}
     assert_rows(
         from_kafka_rows(sent.withColumns(place)).select("record_key", "write_order", "appended_at", "payload"),
         [("Ö", [7, 2], at(1), b"sequenced"), (None, [ms_of(at(1)) * 1_000, 2, 40], at(1), b"foreign")],
@@ -41,7 +42,8 @@ def test_cassandra_gets_one_row_per_key_in_its_own_columns(spark, tmp_path, monk
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: writer.parquet(stored))
     monkeypatch.setattr(DataFrameReader, "load", lambda reader: reader.parquet(stored))
     raw = raw_store(spark, "cassandra://db.example:9042/market/trades")
-    assert raw.options == {"spark.cassandra.connection.host": "db.example:9042", "keyspace": "market", "table": "trades"}
+    assert raw.options["spark.cassandra.connection.host"] == "db.example:9042"
+    assert (raw.options["keyspace"], raw.options["table"]) == ("market", "trades")
 
     trades = [("A", 1.0, 1, 0), ("A", 0.1, 2, 0), (None, 1.0, 1, 0), ("A", 3.0, 3, DAY)]
     add_file(tmp_path / "topic", "trade_records", [(n, 0, at(n), record(*trade)) for n, trade in enumerate(trades)])

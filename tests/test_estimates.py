@@ -88,7 +88,8 @@ def test_summaries_stay_small_and_keep_a_symbol_that_never_leads_a_batch(spark,
     view = HeavySymbols(spark, str(tmp_path / "view"), share=0.3, counters=4)
     for batch in range(4):
         symbols = ["STEADY"] * 6 + [f"FLASH{batch}"] * 8 + [f"RARE{batch}.{n}" for n in range(6)]
-        add_file(tmp_path / "log", "trade_log", [(20 * batch + n, s, at(0), 1.0, 1, at(0)) for n, s in enumerate(symbols)])
+        trades = [(20 * batch + n, symbol, at(0), 1.0, 1, at(0)) for n, symbol in enumerate(symbols)]
+        add_file(tmp_path / "log", "trade_log", trades)
         log = stream_parquet(spark, str(tmp_path / "log"), SCHEMAS["trade_log"])
         view.start(log, Run(str(tmp_path / "progress"), until_done=True)).awaitTermination()
     assert len(view.summaries.read().first().counters) <= 4

@@ -51,14 +51,14 @@ OUTCOMES = {
 @pytest.mark.parametrize("query", OUTCOMES)
 def test_every_later_window_is_scored_without_its_future(spark, odd_capture, tmp_path, as_if_huge, query):
     scored = query(spark, odd_capture)
-    symbol, start, outcome, prediction = scored.columns
+    *_, outcome, prediction = scored.columns
     assert_matches_sql(scored.drop(prediction), OUTCOMES[query], odd_capture)
     assert all(0 <= value < math.inf for (value,) in rows_of(scored.select(prediction)))
 
     noon = at(2.5 * DAY)
     until_noon = [trade for trade in odd_tables()["trade_log"] if trade[2] and trade[2] < noon]
     blind = query(spark, write_captures(tmp_path, trade_log=until_noon))
-    assert_rows(blind.drop(outcome), [row for row in rows_of(scored.select(symbol, start, prediction)) if row[1] < noon])
+    assert_rows(blind.drop(outcome), [row for row in rows_of(scored.drop(outcome)) if row[1] < noon])
 
 
 def test_clusters_are_tight_and_the_same_on_every_run(spark, medium_capture, setting):
@@ -89,7 +89,8 @@ def test_bars_are_judged_by_their_own_symbol(spark, tmp_path):
     rng, bars = random.Random(4), []
 
     def add(symbol: str, seconds: int, volume: int, change: float) -> None:
-        bars.append((len(bars), symbol, at(seconds), at(seconds + 5), Decimal(100), volume, Decimal(f"{change:.4f}"), at(0)))
+        values = Decimal(100), volume, Decimal(f"{change:.4f}")
+        bars.append((len(bars), symbol, at(seconds), at(seconds + 5), *values, at(0)))
 
     for n in range(500):
         add("SMALL", 10 * HOUR + 5 * n, rng.randint(80, 120), rng.uniform(-0.01, 0.01))
@@ -98,7 +99,7 @@ def test_bars_are_judged_by_their_own_symbol(spark, tmp_path):
     add("SMALL", 11 * HOUR - 10, 100, 5.0)
     add("SMALL", 3 * HOUR, 100, 0.0)
     scores = models.bar_anomaly_scores(spark, write_captures(tmp_path, bar_log=bars))
-    strangest = scores.orderBy("anomaly_score", ascending=False).limit(3).select("symbol", "window_start", "main_reason")
+    strangest = scores.orderBy(scores.anomaly_score.desc()).limit(3).select("symbol", "window_start", "main_reason")
     reasons = {11 * HOUR - 5: "volume", 11 * HOUR - 10: "price_change", 3 * HOUR: "time_of_day"}
     assert_rows(strangest, [("SMALL", at(seconds), reason) for seconds, reason in reasons.items()])
 
@@ -125,7 +126,8 @@ def test_planted_market_phases_are_found(spark, tmp_path):
 
 
 def test_every_market_minute_gets_a_phase(spark, odd_capture, as_if_huge):
-    labelled = models.market_regimes(spark, odd_capture).where("phase IS NOT NULL AND phase_probability BETWEEN 0.33 AND 1")
+    labelled = models.market_regimes(spark, odd_capture)
+    labelled = labelled.where("phase IS NOT NULL AND phase_probability BETWEEN 0.33 AND 1")
     sql = f"""
         SELECT DISTINCT market, {bucket("event_time", 60)} AS minute_start
         FROM {PRICED_TRADES} LEFT JOIN symbol_catalog USING (symbol)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tickloom.plans import all_queries
+from tickloom.sources.captures import SCHEMAS, capture_path, read_capture
 
 QUERIES = all_queries()
 STATED = {
@@ -28,3 +29,10 @@ def test_matches_sql_on_odd_rows_with_hot_keys(spark, odd_capture, as_if_huge, n
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_input_gives_no_rows(spark, empty_capture, name):
     assert QUERIES[name](spark, empty_capture).collect() == []
+
+
+@pytest.mark.parametrize("name", ["feed_ingest_stream", "market_stream_job", "market_activity_stream"])
+def test_captures_may_be_folders_of_files(spark, odd_capture, tmp_path, name):
+    for table in SCHEMAS:
+        read_capture(spark, odd_capture, table).repartition(3).write.parquet(capture_path(str(tmp_path), table))
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), STATED[name], odd_capture)

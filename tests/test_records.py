@@ -44,11 +44,13 @@ def random_payload(rng: random.Random) -> bytes:
     def value(usual: list[str]) -> str:
         return rng.choice(rng.choices([usual, LIMITS, MISTYPED, MALFORMED], [30, 4, 3, 1])[0])
 
-    members = [f'"symbol": {value(SYMBOLS)}'] + [f'"{name}": {value(NUMBERS)}' for name in ("price", "volume", "timestamp")]
+    kinds = {"symbol": SYMBOLS, "price": NUMBERS, "volume": NUMBERS, "timestamp": NUMBERS}
+    members = [f'"{name}": {value(usual)}' for name, usual in kinds.items()]
     if rng.random() < 0.2:
         members = rng.sample([*members, '"Price": 3', '"venue": {"symbol": "X"}'], rng.randint(0, 6))
     text = "{" + rng.choice([", ", ", ", ",", " ,\n"]).join(members) + "}"
-    return rng.choices([text, text[:-1], f"[{text}]", text + text, text + "\n", f"{text},{text}"], [20, 1, 1, 1, 1, 1])[0].encode()
+    altered = [text[:-1], f"[{text}]", text + text, text + "\n", f"{text},{text}"]
+    return (rng.choice(altered) if rng.random() < 0.2 else text).encode()
 
 
 def test_decoding_agrees_with_a_strict_parser(spark):

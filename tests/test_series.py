@@ -31,7 +31,10 @@ def series_of(request, spark, setting):
 def sizes() -> Histories:
     rng = random.Random(1)
     lengths = {"busy": 700, None: 350, "quiet": 5, "once": 1}
-    return {key: [None] * min(9, n) + [rng.choice([None, -3, 0, n]) for _ in range(n - 9)] for key, n in lengths.items()}
+    return {
+        key: [rng.choice([None, -3, 0, length]) if n > 8 else None for n in range(length)]
+        for key, length in lengths.items()
+    }
 
 
 def price_paths() -> Histories:

@@ -38,7 +38,8 @@ class Feed:
     def deliver(self, *trades: tuple) -> int:
         """Trades arrive one per second."""
         self.deliveries += 1
-        rows = [(n, symbol, at(seconds), price, size, at(n)) for n, (symbol, price, size, seconds) in self._numbered(trades)]
+        numbered = self._numbered(trades)
+        rows = [(n, symbol, at(seconds), price, size, at(n)) for n, (symbol, price, size, seconds) in numbered]
         add_file(Path(self.inbox.path, f"delivery_no={self.deliveries}"), "trade_log", rows)
         return self.deliveries
 
@@ -99,7 +100,9 @@ def test_price_changes_can_follow_event_time(spark, feed, run, tmp_path):
     assert_rows(bars.read().select("price_change"), [(1.0,)])
 
 
-@pytest.mark.parametrize("table_at, start", [(raw_table, market.start_raw_stream), (bar_table, market.start_bar_stream)])
+@pytest.mark.parametrize(
+    "table_at, start", [(raw_table, market.start_raw_stream), (bar_table, market.start_bar_stream)]
+)
 def test_a_batch_replayed_after_its_write_leaves_the_table_unchanged(
     spark, feed, run, tmp_path, crash_after_commits, table_at, start
 ):
@@ -134,7 +137,8 @@ def test_the_job_skips_the_backlog_on_its_first_start_only(spark, feed, run, tmp
     raw, bars = market.run_market_job(spark, feed.topic, *paths, run, from_latest=True, watch=batches.record)
     assert_rows(raw.read().select("symbol"), [("A",), ("B",)])
     assert_rows(bars.read().select("symbol"), [("A",)])
-    assert_rows(batches.batches.read().select("batch_no", "input_rows", "state_rows"), [(1, 2, 0), (1, 2, 2), (2, 0, 1)])
+    logged = batches.batches.read().select("batch_no", "input_rows", "state_rows")
+    assert_rows(logged, [(1, 2, 0), (1, 2, 2), (2, 0, 1)])
 
 
 def test_an_endless_job_ends_when_either_stream_fails(spark, feed, run, tmp_path, crash_after_commits):
@@ -247,7 +251,8 @@ def test_run_metrics_are_recovered_when_a_run_fails_after_its_stream(spark, feed
         raise OSError("connection lost")
 
     bars, metrics = bar_table(spark, str(tmp_path / "bars")), Table.create(spark, str(tmp_path / "runs"), RUN_METRICS)
-    run_monitored_bars(feed.inbox, feed.deliver(("A", 1.0, 1, 0), ("A", 1.0, 1, 16), (None, 1.0, 1, 99)), bars, metrics, run)
+    first = feed.deliver(("A", 1.0, 1, 0), ("A", 1.0, 1, 16), (None, 1.0, 1, 99))
+    run_monitored_bars(feed.inbox, first, bars, metrics, run)
     second = feed.deliver(("A", 1.0, 1, 1), ("A", 1.0, 1, 2), ("A", 1.0, 1, 5), ("B", 1.0, 1, 30))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(metrics, "write", lose_connection)

@@ -55,7 +55,8 @@ def listing_history(catalog: DataFrame, updates: DataFrame) -> DataFrame:
 def listing_at_trade_time(trades: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each trade the listing in force when it happened: the latest update by then, else the catalogue's."""
     trades, notices = trades.select("write_id", "symbol", "event_time"), _notices(catalog, updates).drop("display_name")
-    is_small = fits_broadcast(notices) and notices.groupBy("symbol").count().where(f"count > {_SHORT_HISTORY}").isEmpty()
+    long_histories = notices.groupBy("symbol").count().where(F.col("count") > _SHORT_HISTORY)
+    is_small = fits_broadcast(notices) and long_histories.isEmpty()
     listed = _by_broadcast(trades, notices) if is_small else _by_timeline(trades, notices)
     is_active = F.lower("status").eqNullSafe("active").alias("is_active")
     return listed.select(*trades.columns, "update_id", "market", "currency", "status", is_active)

@@ -59,7 +59,10 @@ def volatility_and_drawdown(trades: DataFrame) -> DataFrame:
         }
     )
     pieces = marked.groupBy(*_DAY, SLICE, "minute").agg(
-        F.max("fall").alias("fall"), F.max(price).alias("high"), F.min(price).alias("low"), F.max("close").alias("close")
+        F.max("fall").alias("fall"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max("close").alias("close"),
     )
     in_day = Window.partitionBy(*_DAY).orderBy("minute", SLICE)
     earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)

@@ -137,7 +137,7 @@ def _latest_bars(points: DataFrame) -> DataFrame:
 
 
 def symbol_overview(prices: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each symbol of the ``price_points``: both series' sizes, its last price and its latest of the ``bar_points``."""
+    """Per symbol of the ``price_points``: both series' sizes, its last price and its latest of the ``bar_points``."""
     traded = prices.groupBy("symbol").agg(
         F.count("*").alias("raw_rows"),
         F.min("event_time").alias("first_event_time"),

@@ -108,7 +108,12 @@ def volatility_bands(bars: Series, length: int = 20, deviations: float = 2.0) ->
     margin = _BREAKOUT_MARGIN * F.abs(middle)
     breakout = F.when(price - upper > margin, "above").when(lower - price > margin, "below").otherwise("inside")
     return framed.rows.where("is_full").select(
-        "symbol", "window_start", middle, upper.alias("upper_band"), lower.alias("lower_band"), breakout.alias("breakout")
+        "symbol",
+        "window_start",
+        middle,
+        upper.alias("upper_band"),
+        lower.alias("lower_band"),
+        breakout.alias("breakout"),
     )
 
 

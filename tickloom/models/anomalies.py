@@ -64,7 +64,7 @@ def _terms() -> dict[str, Column]:
         "both_product": change * volume,
     }
     for name, value in (("change", change), ("volume", volume)):
-        terms |= {f"{name}_count": F.when(value.isNotNull(), 1.0), f"{name}_sum": value, f"{name}_square": value * value}
+        terms |= {f"{name}_count": F.when(value.isNotNull(), 1.0), f"{name}_sum": value, f"{name}_square": value**2}
     return {name: F.coalesce(term, F.lit(0.0)) for name, term in terms.items()}
 
 

@@ -1,64 +1,72 @@
 """A logistic model of whether a symbol's next 5-second window closes higher.
 
-Prices bounce between bid and ask and often stand still, so the features are the signs of the last
-moves, where the close lies within its own window, and how briskly the symbol trades. None of them
-looks past the end of its window, and none depends on the price level.
+Prices bounce between bid and ask and often stand still, so a window is described by the signs of
+the last moves, where its close lies against its mean, and how briskly the symbol trades. None of
+these looks past the end of the window, and none depends on the price level. All are small whole
+numbers, so one pass reduces any amount of history to a bounded table of counts to fit.
 """
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import elapsed_seconds, utc_time
 from tickloom.operators.bars import BAR_SECONDS
 from tickloom.operators.trades import close_series
+from tickloom.sources.scratch import materialize
 
-_MOVES = 6
-_FEATURE_COUNT = 2 * _MOVES + 3
+_MOVES = [f"move_{back}" for back in range(6)]
+_TRAITS = [*_MOVES, "against_mean", "log_quiet", "log_trades"]
+# The traits, and for each move whether there was none.
+_FEATURE_COUNT = len(_TRAITS) + len(_MOVES)
 
 
 def window_features(trades: DataFrame) -> DataFrame:
-    """One row per symbol and window with trades: its ``features``, ``went_up``, and ``next_start`` when that was known."""
+    """One row per symbol and window with trades: its traits, ``went_up``, and the ``next_start`` that told so."""
     close = F.col("close")
 
     def describe(window: WindowSpec) -> dict[str, Column]:
-        closes = [F.lag(close, back).over(window) for back in range(_MOVES + 1)]
+        closes = [F.lag(close, back).over(window) for back in range(len(_MOVES) + 1)]
         signs = [F.signum(later - earlier) for later, earlier in zip(closes, closes[1:])]
-        quiet = elapsed_seconds(F.lag("window_start").over(window), F.col("window_start"))
         # The mean of equal prices can be off in its last digit.
         against_mean = F.signum(F.rint((close / F.col("mean") - 1) * 1e9))
-        features = [*signs, *[1 - F.abs(sign) for sign in signs], against_mean, F.log1p(quiet), F.log("trades")]
-        return {
-            "features": F.array(*[F.coalesce(feature, F.lit(0.0)) for feature in features]),
+        quiet = elapsed_seconds(F.lag("window_start").over(window), F.col("window_start"))
+        traits = zip(_TRAITS, [*signs, against_mean, F.log2(quiet), F.log2("trades")])
+        return {name: F.coalesce(trait.cast("int"), F.lit(0)) for name, trait in traits} | {
             "went_up": F.lead(close).over(window) > close,
             "next_start": F.lead("window_start").over(window),
         }
 
     windows = close_series(trades, BAR_SECONDS, F.avg("price").alias("mean"), F.count("*").alias("trades"))
-    described = windows.framed(describe, before=_MOVES, after=1)
-    return described.rows.select("symbol", "window_start", "features", "went_up", "next_start")
+    described = windows.framed(describe, before=len(_MOVES), after=1)
+    return described.rows.select("symbol", "window_start", *_TRAITS, "went_up", "next_start")
 
 
 def train(windows: DataFrame, until: str, model_path: str) -> None:
     """Fit the model to the windows whose next one starts before the ISO time ``until``, and save it to a new path."""
-    known = windows.where(F.col("next_start") < utc_time(until))
-    examples = known.select("features", F.col("went_up").cast("double").alias("label")).union(_neutral_examples(windows))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    GeneralizedLinearRegression(family="binomial").fit(examples).save(model_path)
+    counts = windows.where(F.col("next_start") < utc_time(until)).groupBy(*_TRAITS).agg(
+        F.avg(F.col("went_up").cast("double")).alias("label"), F.count("*").cast("double").alias("weight")
+    )
+    examples = counts.select(_features(), "label", "weight").unionByName(_prior(windows.sparkSession))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight")
+    regression.fit(materialize(examples, "examples")).save(model_path)
 
 
 def score(windows: DataFrame, since: str, model_path: str) -> DataFrame:
     """The saved model's chance of a rise, ``p_up``, for the windows from the ISO time ``since`` on."""
-    later = windows.where(F.col("window_start") >= utc_time(since))
-    later = later.withColumn("features", array_to_vector(F.col("features")))
+    later = windows.where(F.col("window_start") >= utc_time(since)).select("*", _features())
     scored = GeneralizedLinearRegressionModel.load(model_path).transform(later)
     return scored.select("symbol", "window_start", "went_up", F.col("prediction").alias("p_up"))
 
 
-def _neutral_examples(windows: DataFrame) -> DataFrame:
-    """A weak prior: one rise and one fall per feature, and for none. The fit then exists for any data, or no data."""
-    number = F.col("id")
-    features = [(F.shiftright(number, 1) == place).cast("double") for place in range(_FEATURE_COUNT)]
-    rows = windows.sparkSession.range(2 * (_FEATURE_COUNT + 1), numPartitions=1)
-    return rows.select(F.array(*features), number.bitwiseAND(1).cast("double"))
+def _features() -> Column:
+    values = F.array(*_TRAITS, *[1 - F.abs(move) for move in _MOVES])
+    return array_to_vector(values.cast("array<double>")).alias("features")
+
+
+def _prior(spark: SparkSession) -> DataFrame:
+    """A weak pull of every coefficient, and of the intercept, towards even odds. With it, a fit always exists."""
+    alone = F.array(*[(F.col("id") == place).cast("double") for place in range(_FEATURE_COUNT)])
+    coefficients = spark.range(_FEATURE_COUNT + 1, numPartitions=1).select(array_to_vector(alone).alias("features"))
+    return coefficients.withColumns({"label": F.lit(0.5), "weight": F.lit(2.0)})

@@ -39,7 +39,9 @@ def autoregression(trades: DataFrame, fewest_pairs: int = 30) -> DataFrame:
     )
 
 
-def exponential_smoothing(bars: Series, weights: Sequence[float] = SMOOTHING_WEIGHTS, fewest_bars: int = 20) -> DataFrame:
+def exponential_smoothing(
+    bars: Series, weights: Sequence[float] = SMOOTHING_WEIGHTS, fewest_bars: int = 20
+) -> DataFrame:
     """Forecast each symbol's next bar price with the weight whose one-step errors were least; ties go to the smallest.
 
     ``naive_rmse`` is the error of just repeating the last price. All weights share one pass.

@@ -1,9 +1,10 @@
 """Calm, trending and turbulent phases, from one hidden Markov model per market.
 
-Spark reduces the trades to three figures per market and minute, and packs each market's day into
-one row of at most 1,440 minutes. The models are fitted by expectation maximization: tasks turn
-days into expected counts, and a sum per market gives the next model. A market's model is just
-that sum, so models stay in DataFrames however many markets and days there are.
+Spark reduces the trades to three figures per market and minute: how much its symbols moved and
+traded against their own habits, and how steadily they have been moving one way. Each market's day
+is packed into one row of at most 1,440 minutes. The models are fitted by expectation maximization:
+tasks turn days into expected counts, and a sum per market gives the next model. A market's model
+is just that sum, so models stay in DataFrames however many markets and days there are.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from tickloom.session import task_count
 from tickloom.sources.scratch import materialize
 
 PHASES = ("calm", "trending", "turbulent")
-FEATURES = ("move_size", "persistence", "log_volume")
+FEATURES = ("relative_move", "persistence", "relative_volume")
 
 # What the phases are expected to look like, in standard deviations of the market's own features.
 # Each fit starts there, and the expectation keeps the weight of _PRIOR_MINUTES observed minutes.
@@ -34,9 +35,11 @@ _LEAST_VARIANCE = 0.1
 _LEAST_SCALE = 1e-6
 
 _TREND_MINUTES = 15
-# Returns are held within this size, so that a stray price cannot make a phase.
-_LARGEST_RETURN = 0.02
-_SMALLEST_MOVE = 1e-4
+# A larger log return is taken for a stray price. Others count as at most so many of the symbol's usual ones.
+_STRAY_RETURN = 0.2
+_LARGEST_MOVE = 5.0
+# Every minute is given this many more symbols that behave as usual, so that a lone trade cannot make a phase.
+_USUAL_SYMBOLS = 5
 _DAYS_AT_ONCE = 256
 
 
@@ -67,37 +70,46 @@ def market_phases(trades: DataFrame, catalog: DataFrame, iterations: int = 8) ->
     return minutes.select("market", "minutes.*", phase.alias("phase"), chance.alias("phase_probability"))
 
 
-def _market_minutes(trades: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per market and minute, its symbols' mean return, the typical size of their moves, and their volume."""
+def _symbol_minutes(trades: DataFrame) -> DataFrame:
+    """Per symbol and minute with trades: its return, scaled to one minute as for a random walk, and its volume."""
     volume = F.sum(F.greatest("volume", F.lit(0))).alias("volume")
     closes = close_series(trades, MINUTE, volume).with_previous(close_before="close", start_before="window_start").rows
-    # A return that took several minutes is scaled to one, as for a random walk.
+    log_return = F.log(F.col("close") / F.col("close_before"))
     minutes_taken = elapsed_seconds(F.col("start_before"), F.col("window_start")) / MINUTE
-    scaled = F.log(F.col("close") / F.col("close_before")) / F.sqrt(minutes_taken)
-    returns = closes.withColumn("step", _LARGEST_RETURN * F.tanh(scaled / _LARGEST_RETURN))
-    listed = lookup(returns, catalog.select("symbol", "market"), ["symbol"])
+    step = F.when(F.abs(log_return) < _STRAY_RETURN, log_return / F.sqrt(minutes_taken))
+    return closes.select("symbol", F.col("window_start").alias("minute_start"), step.alias("step"), "volume")
+
+
+def _market_minutes(trades: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per market and minute, its symbols' moves and volumes against their usual ones, and their net ``push``."""
+    minutes = materialize(_symbol_minutes(trades), "symbol-minutes")
+    habits = minutes.groupBy("symbol").agg(F.avg(F.abs("step")).alias("usual"), F.avg(F.log1p("volume")).alias("level"))
+    habits = habits.join(catalog.select("symbol", "market"), "symbol", "left")
+    move = _LARGEST_MOVE * F.tanh(F.try_divide("step", "usual") / _LARGEST_MOVE)
+    movers = F.count(move) + _USUAL_SYMBOLS
     # In a struct, the null market is a key like any other.
-    return listed.groupBy(F.struct("market").alias("market_key"), F.col("window_start").alias("minute_start")).agg(
+    markets = lookup(minutes, habits, ["symbol"]).groupBy(F.struct("market").alias("market_key"), "minute_start")
+    return markets.agg(
         F.coalesce(F.avg("step"), F.lit(0.0)).alias("market_return"),
-        F.log(F.coalesce(F.avg(F.abs("step")), F.lit(0.0)) + _SMALLEST_MOVE).alias("move_size"),
         F.sum("volume").alias("total_volume"),
+        ((F.coalesce(F.sum(F.abs(move)), F.lit(0.0)) + _USUAL_SYMBOLS) / movers).alias("relative_move"),
+        F.exp(F.sum(F.log1p("volume") - F.col("level")) / (F.count("*") + _USUAL_SYMBOLS)).alias("relative_volume"),
+        (F.coalesce(F.sum(move), F.lit(0.0)) / F.sqrt(movers)).alias("push"),
     )
 
 
 def _market_days(minutes: DataFrame) -> DataFrame:
     """One row per market and day: its ``minutes`` in order, and their ``features`` one after the other."""
     recent = Window.partitionBy("market_key", "day").orderBy("minute_start").rowsBetween(1 - _TREND_MINUTES, 0)
-    step = F.col("market_return")
-    persistence = F.try_divide(F.abs(F.sum(step).over(recent)), F.sqrt(F.sum(step * step).over(recent)))
-    described = minutes.withColumn("day", F.col("minute_start").cast("date")).withColumns(
-        {"persistence": F.coalesce(persistence, F.lit(0.0)), "log_volume": F.log1p("total_volume")}
-    )
-    minute = F.struct("minute_start", "market_return", "total_volume").alias("minute")
-    entries = F.sort_array(F.collect_list(F.struct(minute, F.array(*FEATURES).alias("features"))))
-    days = described.groupBy("market_key", "day").agg(entries.alias("entries"))
-    return days.select(
-        "market_key", "day", F.col("entries.minute").alias("minutes"), F.flatten("entries.features").alias("features")
-    )
+    push = F.col("push")
+    persistence = F.try_divide(F.abs(F.sum(push).over(recent)), F.sqrt(F.sum(push * push).over(recent)))
+    dated = minutes.withColumn("day", F.col("minute_start").cast("date"))
+    described = dated.withColumn("persistence", F.coalesce(persistence, F.lit(0.0)))
+    minute = F.struct("minute_start", "market_return", "total_volume", *FEATURES).alias("minute")
+    features = F.array(F.log("relative_move"), "persistence", F.log("relative_volume")).alias("features")
+    entries = F.sort_array(F.collect_list(F.struct(minute, features)))
+    days = described.groupBy("market_key", "day")
+    return days.agg(entries["minute"].alias("minutes"), F.flatten(entries["features"]).alias("features"))
 
 
 def _feature_scales(days: DataFrame) -> DataFrame:
@@ -131,9 +143,9 @@ def _phase_chances(features: pd.Series, scales: pd.Series, counts: pd.Series) ->
     chances = []
     for day in _smoothed_days(features, scales, counts):
         trending = day.state_means[:, FEATURES.index("persistence")].argmax()
-        by_size = day.state_means[:, FEATURES.index("move_size")].argsort()
+        by_size = day.state_means[:, FEATURES.index("relative_move")].argsort()
         calm, turbulent = by_size[by_size != trending]
-        chances.append(day.chances[:, [calm, trending, turbulent]].tolist())
+        chances.append(day.chances[:, [calm, trending, turbulent]].clip(0, 1).tolist())
     return pd.Series(chances)
 
 

@@ -46,7 +46,8 @@ class Upsert:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version or self.key))
         whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         combined = {name: self._aggregate(name).over(whole_key) for name in self.combine}
-        ranked = writes.repartitionByRange(*self.key).withColumns(combined | {"_age": F.row_number().over(newest_first)})
+        age = F.row_number().over(newest_first)
+        ranked = writes.repartitionByRange(*self.key).withColumns(combined | {"_age": age})
         return ranked.where(F.col("_age") == 1).drop("_age").sortWithinPartitions(*self.key)
 
     def _aggregate(self, name: str) -> Column:

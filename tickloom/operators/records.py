@@ -24,12 +24,11 @@ BAR_RECORD_SCHEMA = (
     "avg_price double, total_volume bigint, price_change double"
 )
 
-# Nearly all records are plain: the four fields in their usual order, no escapes, and numbers without an exponent.
-_INTEGER = "-?(?:0|[1-9][0-9]{0,17}+)"
-_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?"
-_PLAIN_RECORD = (
-    rf'^\{{"symbol": ?"[ !#-\[\]-~]*+", ?"price": ?{_NUMBER}, ?"volume": ?{_NUMBER}, ?"timestamp": ?{_INTEGER}\}}\z'
-)
+# Nearly all records are plain: the four fields in their usual order, without escapes, exponents or huge numbers.
+_TEXT = r'"[ !#-\[\]-~]*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]++)?"
+_EPOCH_MS = "[1-9][0-9]{0,13}+"
+_PLAIN_RECORD = rf'^\{{"symbol": ?{_TEXT}, ?"price": ?{_NUMBER}, ?"volume": ?{_NUMBER}, ?"timestamp": ?{_EPOCH_MS}\}}\z'
 
 
 def trade_payload(symbol: Column, price: Column, volume: Column, event_ms: Column) -> Column:
@@ -47,7 +46,7 @@ def decode_trades(records: DataFrame) -> DataFrame:
     """
     text, is_plain = F.col("payload").cast("string"), F.col("is_plain")
     # Cutting a plain record apart takes a fraction of the time that the parser needs.
-    sorted_out = records.withColumn("is_plain", text.rlike(_PLAIN_RECORD))
+    sorted_out = records.withColumn("is_plain", _is_plain())
     parsed = with_json_object(sorted_out, "record", F.when(~is_plain, F.try_validate_utf8(text)), TRADE_RECORD_SCHEMA)
     cut = parsed.withColumn("pieces", F.when(is_plain, F.split(text, '"')))
     fields = F.when(is_plain, _plain_fields(F.col("pieces"))).otherwise(_parsed_fields(F.col("record")))
@@ -64,6 +63,16 @@ def decode_trades(records: DataFrame) -> DataFrame:
     return judged.drop("is_object", "has_volume")
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The rows of ``decode_trades`` that are not accepted. Plain records always are, and are passed over quickly."""
+    suspects = records.where(F.col("payload").isNull() | ~_is_plain())
+    return decode_trades(suspects).where(F.col("verdict") != "accepted")
+
+
+def _is_plain() -> Column:
+    return F.col("payload").cast("string").rlike(_PLAIN_RECORD)
+
+
 def _plain_fields(pieces: Column) -> Column:
     """The fields of a plain record, from its text cut at the quotes."""
     price, size, event_ms = (F.btrim(pieces[place], F.lit(":, }")) for place in (6, 8, 10))

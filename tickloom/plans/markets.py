@@ -113,7 +113,8 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MARKET_BREADTH_SQL = f"""
     SELECT market, window_start AS hour_start, count(*) FILTER (close_price > open_price) AS advancers,
-        count(*) FILTER (close_price < open_price) AS decliners, count(*) FILTER (close_price = open_price) AS unchanged,
+        count(*) FILTER (close_price < open_price) AS decliners,
+        count(*) FILTER (close_price = open_price) AS unchanged,
         median(close_price / open_price - 1) AS median_return
     FROM {_HOURS_SQL} LEFT JOIN symbol_catalog USING (symbol) GROUP BY ALL
 """

@@ -49,7 +49,8 @@ SMOOTHING_FORECAST_SQL = f"""
         SELECT symbol, bars, alpha, sqrt(outcome[2] / (bars - 1)) AS rmse, outcome[1] AS level
         FROM (
             SELECT *, list_reduce(
-                prices, lambda so_far, bar: [so_far[1] + alpha * (bar[1] - so_far[1]), so_far[2] + (bar[1] - so_far[1]) ** 2]
+                prices,
+                lambda so_far, bar: [so_far[1] + alpha * (bar[1] - so_far[1]), so_far[2] + (bar[1] - so_far[1]) ** 2]
             ) AS outcome
             FROM histories
         )

@@ -109,7 +109,9 @@ RAW_BAR_RECONCILIATION_SQL = f"""
         count(*) FILTER (NOT is_kept AND is_same) AS resent_trades, count(*) FILTER (NOT is_same) AS lost_trades,
         coalesce(sum(volume), 0)::BIGINT AS bar_volume, coalesce(sum(volume) FILTER (is_kept), 0)::BIGINT AS raw_volume,
         count(DISTINCT window_start) FILTER (lost_volume <> 0) AS differing_windows
-    FROM (SELECT *, sum(volume) FILTER (NOT is_kept) OVER (PARTITION BY symbol, window_start) AS lost_volume FROM marked)
+    FROM (
+        SELECT *, sum(volume) FILTER (NOT is_kept) OVER (PARTITION BY symbol, window_start) AS lost_volume FROM marked
+    )
     GROUP BY ALL
 """
 

@@ -203,7 +203,8 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     market.start_ingest(spark, capture_path(data_dir, "feed_messages"), topic, run.part("ingest")).awaitTermination()
     raw, bars = market.run_market_job(spark, topic, f"{folder}/raw", f"{folder}/bars", run)
     overview = symbol_overview(raw.read(), bars.read()).where((F.col("symbol") != "") & (F.col("bar_rows") > 0))
-    return overview.select("symbol", "raw_rows", "bar_rows", "window_start", "avg_price", "total_volume", "price_change")
+    latest_bar = ["window_start", "avg_price", "total_volume", "price_change"]
+    return overview.select("symbol", "raw_rows", "bar_rows", *latest_bar)
 
 
 FEED_TO_DASHBOARD_SQL = f"""

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.records import decode_trades
+from tickloom.operators.records import decode_trades, rejected_records
 from tickloom.operators.trades import keyed_trades
 from tickloom.sources.commits import Batch
 from tickloom.sources.market_tables import RAW_COLUMNS
-from tickloom.sources.scratch import cached
 from tickloom.sources.table import Layout, Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import Run, for_each_batch, to_table
@@ -25,16 +24,11 @@ QUARANTINE = Layout(f"{_POSITION}, payload binary, verdict string")
 def start_validation(topic: Topic, accepted: Table, quarantine: Table, run: Run) -> StreamingQuery:
     """Write each record to exactly one table: as a typed trade, or untouched with the reason for its rejection."""
 
-    def split(decoded: DataFrame, batch: Batch) -> None:
-        is_accepted = F.col("verdict") == "accepted"
-        with cached(decoded.withColumn("payload", F.when(~is_accepted, F.col("payload")))) as records:
-            accepted.write(records.where(is_accepted).select(*accepted.schema.names), batch)
-            quarantine.write(records.where(~is_accepted).select(*quarantine.schema.names), batch)
+    def split(records: DataFrame, batch: Batch) -> None:
+        accepted.write(keyed_trades(decode_trades(records)).select(*accepted.schema.names), batch)
+        quarantine.write(rejected_records(records).select(*quarantine.schema.names), batch)
 
-    def start(records: DataFrame, run: Run) -> StreamingQuery:
-        return for_each_batch(decode_trades(records), split, quarantine, run)
-
-    return topic.consume(accepted.spark, start, run)
+    return topic.consume(accepted.spark, lambda records, run: for_each_batch(records, split, quarantine, run), run)
 
 
 class DistinctTrades:

@@ -12,6 +12,9 @@ from tickloom.functions.times import utc_time
 from tickloom.sources.captures import stream_parquet
 from tickloom.sources.files import Folder
 
+# A delivery may consist of few files. Small row groups let several tasks share each.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[str]) -> list[DataFrame]:
     """The rows before the first of the ISO times ``cuts``, from each to the next, and from the last on."""
@@ -37,7 +40,8 @@ class Inbox:
         """Hand over a capture in the deliveries of ``split_by_time``, yielding each number once it is there."""
         inbox, waiting = Folder(self.spark, self.path), Folder(self.spark, f"{self.path}/_waiting-{uuid.uuid4().hex}")
         passed = [(F.col(time) >= utc_time(cut)).cast("int") for cut in cuts]
-        rows.withColumn("delivery_no", sum(passed, F.lit(1))).write.partitionBy("delivery_no").parquet(waiting.path)
+        writer = rows.withColumn("delivery_no", sum(passed, F.lit(1))).write.partitionBy("delivery_no")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path)
         for delivery_no in range(1, len(cuts) + 2):
             waiting.make(_folder_name(delivery_no))
             waiting.move(_folder_name(delivery_no), inbox)

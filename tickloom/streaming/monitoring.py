@@ -65,10 +65,12 @@ def run_monitored_bars(inbox: Inbox, delivery_no: int, bars: Table, metrics: Tab
     watermark, written_before = metrics.read().agg(F.max("watermark_time"), F.sum("bars_written")).collect()[0]
     if states := [state for report in query.recentProgress for state in report.stateOperators]:
         written, still_open = sum(state.numRowsRemoved for state in states), states[-1].numRowsTotal
-    else:
-        # No batch ran: an earlier attempt may have finished the stream and lost its reports.
+    elif run.has_begun(inbox.spark):
+        # No batch ran now, but an earlier attempt may have finished the stream and lost its reports.
         written = bars.read().count() - (written_before or 0)
-        still_open = inbox.spark.read.format("statestore").load(run.progress).count() if run.has_begun(bars.spark) else 0
+        still_open = inbox.spark.read.format("statestore").load(run.progress).count()
+    else:
+        written = still_open = 0
 
     row = _input_figures(inbox.delivery(delivery_no), watermark).withColumns(
         {"delivery_no": F.lit(delivery_no), "bars_written": F.lit(written), "bars_open": F.lit(still_open)}
