@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tickloom.operators.series import SLICE
 from tickloom.plans import all_queries
 
 
@@ -70,4 +71,4 @@ def test_large_inputs_meet_no_single_task_and_no_cross_join(plan_of, as_if_huge,
 def test_the_clock_that_all_symbols_share_is_found_slice_by_slice(plan_of, as_if_huge):
     """Only the slices' own maxima, one row each, pass through a single task."""
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of("late_trade_audit"))
-    assert {re.sub(r"#\d+| ASC NULLS FIRST", "", window) for window in windows} == {"_slice, batch", "_slice"}
+    assert {re.sub(r"#\d+| ASC NULLS FIRST", "", window) for window in windows} == {f"{SLICE}, batch", SLICE}

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tickloom.operators.anchors import anchor_changes
 from tickloom.operators.recurrence import Step, solve
 from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import HOT_ROWS_SETTING
-from tickloom.operators.thresholds import anchor_changes, reversals
+from tickloom.operators.swings import reversals
 
 Histories = dict[str | None, list]
 
@@ -49,6 +50,8 @@ def price_paths() -> Histories:
     }
     paths = {key: list(accumulate(rng.choices(moves, k=600), initial=10_000)) for key, moves in steps.items()}
     paths["stray"] = [cents * rng.choices([1, 10], [50, 1])[0] for cents in paths["lively"]]
+    paths["bouncing"] = rng.choices([100, 101], k=600)
+    paths["bouncing past its anchor"] = [7_850, *rng.choices([7_800, 7_900], k=400), 7_750, *[7_900, 7_800] * 99]
     paths["jumpy"] = [rng.randint(9_880, 10_120) for _ in range(600)]
     return {key: [Decimal(cents) / 100 for cents in path] for key, path in paths.items()} | {"once": [Decimal(1)]}
 
@@ -106,7 +109,8 @@ def test_anchors_move_as_in_one_pass(series_of):
             if anchor is None or abs(price - anchor) >= 0.01 * anchor:
                 expected.append((key, n, price, anchor))
                 anchor = price
-    assert_rows(anchor_changes(series_of(paths, "double"), "value", 0.01), expected)
+    series = series_of(paths, "double").with_columns(price=F.col("value"))
+    assert_rows(anchor_changes(series, 0.01).drop("value"), expected)
 
 
 def test_reversals_are_those_of_one_pass(series_of):
@@ -117,7 +121,7 @@ def test_reversals_are_those_of_one_pass(series_of):
             for pick in awaited:
                 extreme = pick(range(since, n + 1), key=path.__getitem__)
                 if 100 * abs(price - path[extreme]) >= path[extreme]:
-                    expected.append((key, n, price, extreme, path[extreme]))
+                    expected.append((key, n, price, {"time": extreme, "price": path[extreme]}))
                     since, awaited = n, (min if pick is max else max,)
                     break
     assert_rows(reversals(series_of(price_paths(), "decimal(38,10)"), "value", 0.01), expected)

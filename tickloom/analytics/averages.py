@@ -7,7 +7,7 @@ from tickloom.functions.times import MINUTE, epoch_micros
 from tickloom.operators.bars import BAR_SUMS, bar_sums, mean_price
 from tickloom.operators.recurrence import gap_to_average, solve
 from tickloom.operators.series import Running
-from tickloom.operators.skew import HotKeys
+from tickloom.operators.skew import HotKeys, salted_join
 from tickloom.operators.trades import trade_date, trade_series
 
 _TRADE = ["write_id", "symbol", "event_time"]
@@ -37,7 +37,7 @@ def moving_average_by_time(trades: DataFrame, span_seconds: int = 5 * MINUTE) ->
     if hot:
         busy, instant = trades.where(hot.match()), ["symbol", "event_time"]
         instants = _trailing_sums(busy.groupBy(*instant).agg(*bar_sums()), span_seconds)
-        spans = spans.unionByName(busy.select(*_TRADE).join(instants, instant))
+        spans = spans.unionByName(salted_join(busy.select(*_TRADE), instants, instant, "write_id"))
     volume = F.col("total_volume").alias("moving_volume")
     return spans.select(*_TRADE, "trades", mean_price().alias("moving_avg"), volume)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import direction_of
 from tickloom.operators.bars import with_bar_steps
 from tickloom.operators.series import Running, Series
-from tickloom.operators.thresholds import reversals
+from tickloom.operators.swings import reversals
 
 # A breakout must clear a band by this share of the middle band, so that floating-point error is none.
 _BREAKOUT_MARGIN = 1e-6
@@ -122,8 +122,8 @@ def swings(bars: Series, reversal: float = 0.01) -> DataFrame:
     turns = reversals(bars.where(F.col("avg_price") > 0), "avg_price", reversal)
     return turns.select(
         "symbol",
-        F.col("extreme_at").alias("window_start"),
-        F.col("extreme_price").alias("avg_price"),
-        F.when(turns["extreme_price"] > turns["avg_price"], "peak").otherwise("trough").alias("kind"),
-        turns["window_start"].alias("confirmed_at"),
+        F.col("extreme.time").alias("window_start"),
+        F.col("extreme.price").alias("avg_price"),
+        F.when(F.col("extreme.price") > F.col("price"), "peak").otherwise("trough").alias("kind"),
+        F.col("time").alias("confirmed_at"),
     )

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import SLICE, STARTS, Series, scan_in_order
+from tickloom.operators.scans import STARTS, scan_batches
+from tickloom.operators.series import SLICE, Series
 
 
 class Step(NamedTuple):
@@ -73,7 +74,7 @@ def _values_at_slice_ends(series: Series, names: list[str]) -> DataFrame:
 def _solved(rows: DataFrame, group: list[str], order: list[str], names: list[str], kept: list[str]) -> DataFrame:
     """The ``kept`` columns and, in place of each added term, the recurrence's value within its group."""
     scan = partial(_solve_batches, names=names, kept=kept)
-    return scan_in_order(rows, group, order, scan, rows.select(*kept, *names).schema)
+    return scan_batches(rows, group, order, scan, rows.select(*kept, *names).schema)
 
 
 def _solve_batches(batches: Iterator[pa.RecordBatch], names: list[str], kept: list[str]) -> Iterator[pa.RecordBatch]:

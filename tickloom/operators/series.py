@@ -8,19 +8,17 @@ the long histories alone. Short histories stay in one piece and cost nothing ext
 The cuts come from a sample, but they decide only where work is done, never what the result is.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from operator import add
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.operators.skew import HotKeys, sample_by_hash
 
-SLICE = "_slice"
-STARTS = "_starts"
+SLICE = "slice_no"
 
 _BORROWED = "_borrowed"
 # Slices are dealt to tasks by chance, so they are kept well below what one task may get.
@@ -203,18 +201,3 @@ def _with_slices(rows: DataFrame, cuts: list[str], position: StructType) -> Data
         passed = F.when(F.get(halving, SLICE) <= F.struct(*position.names), 1).otherwise(0)
         rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
     return rows
-
-
-def scan_in_order(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """Stream each task's rows through ``scan``, group after group and in order, one Arrow batch at a time.
-
-    The column ``STARTS`` marks each group's first row. No group is ever held in memory whole.
-    """
-    starts = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
-    return rows.withColumn(STARTS, starts).sortWithinPartitions(*group, *order).mapInArrow(scan, schema)

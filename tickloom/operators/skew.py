@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.session import task_count
+
 # Overrides the number of rows above which a key is hot.
 HOT_ROWS_SETTING = "spark.tickloom.hotKeyRows"
 # The measured size up to which a whole table is broadcast.
@@ -76,6 +78,17 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame
     return hot_rows.unionByName(rows.where(~hot).join(entries, key, "left"))
 
 
+def salted_join(rows: DataFrame, entries: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Like ``lookup``, for entries that are many and costly to compute. A hot key's rows are dealt out by their id."""
+    hot = HotKeys.of(rows, key)
+    if not hot:
+        return rows.join(entries, list(key), "left")
+    pieces = F.when(hot.match(), task_count(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), pieces))
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` now. They are measured as JSON, which takes more room than a broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))

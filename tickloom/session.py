@@ -24,6 +24,6 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where few bytes make much work. Left alone, Spark would merge them into one."""
+    """How many tasks keep all cores busy, for work that Spark would otherwise judge by its bytes alone."""
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import direction_of
 from tickloom.functions.times import floor_time
+from tickloom.operators.anchors import anchor_changes
 from tickloom.operators.bars import BAR_SECONDS, BAR_SUMS, bar_end, bar_sums, mean_price
 from tickloom.operators.keyed import last_write_wins
 from tickloom.operators.series import Series
-from tickloom.operators.thresholds import anchor_changes
 from tickloom.operators.trades import TRADE_ORDER, keyed_trades, per_window, priced_trades
 from tickloom.sources.commits import Batch
 from tickloom.sources.scratch import cached
@@ -159,9 +159,9 @@ class PriceAlerts:
         time="event_time",
     )
     ANCHORS = Layout(
-        "symbol string, price double, batch_no bigint, received_at timestamp_ntz, write_id bigint",
+        "symbol string, price double, commit_no bigint",
         key=["symbol"],
-        version=["batch_no", "received_at", "write_id"],
+        version=["commit_no"],
         compact_after=STATE_WRITES_PER_COMPACTION,
     )
 
@@ -181,9 +181,10 @@ class PriceAlerts:
         # A stored anchor has no arrival, so it leads its symbol's series like a first trade.
         continued = trades.unionByName(self.anchors.read().select("symbol", "price"), allowMissingColumns=True)
         series = Series.of(continued, ["symbol"], ["received_at", "write_id"], like=trades)
-        with cached(anchor_changes(series, "price", self.threshold).where(F.col("write_id").isNotNull())) as changes:
+        with cached(anchor_changes(series, self.threshold).where(F.col("write_id").isNotNull())) as changes:
             direction = direction_of(F.col("price") - F.col("anchor_price"))
             raised = changes.where(F.col("anchor_price").isNotNull()).withColumn("direction", direction)
             self.alerts.write(raised.select(*self.alerts.schema.names), batch)
-            moved = changes.withColumn("batch_no", F.lit(self.anchors.log.latest().number).cast("bigint"))
+            moved = last_write_wins(changes, ["symbol"], series.order)
+            moved = moved.withColumn("commit_no", F.lit(self.anchors.log.latest().number).cast("bigint"))
             self.anchors.write(moved.select(*self.anchors.schema.names), batch)
