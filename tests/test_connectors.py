@@ -45,7 +45,7 @@ def test_cassandra_gets_one_row_per_key_in_its_own_columns(spark, tmp_path, monk
     assert raw.options["spark.cassandra.connection.host"] == "db.example:9042"
     assert (raw.options["keyspace"], raw.options["table"]) == ("market", "trades")
 
-    trades = [("A", 1.0, 1, 0), ("A", 0.1, 2, 0), (None, 1.0, 1, 0), ("A", 3.0, 3, DAY)]
+    trades = [("A", 1.0, 1, 0), ("A", 0.1, 2, 0), (None, 1.0, 1, 0), ("", 1.0, 1, 0), ("A", 3.0, 3, DAY)]
     add_file(tmp_path / "topic", "trade_records", [(n, 0, at(n), record(*trade)) for n, trade in enumerate(trades)])
     run = Run(str(tmp_path / "progress"), until_done=True)
     start_raw_stream(FolderTopic(str(tmp_path / "topic")), raw, run).awaitTermination()

@@ -1,4 +1,4 @@
-"""Joins around hot keys, correlations in blocks, and connected groups."""
+"""Joins around hot keys, work that is cut into blocks, and connected groups."""
 
 import random
 
@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tickloom.analytics.correlation import comovement_groups, return_correlations
+from tickloom.analytics.quality import offset_gaps
 from tickloom.operators.components import component_roots
-from tickloom.operators.skew import HotKeys, lookup
+from tickloom.operators.skew import HotKeys, lookup, salted_join
 from tickloom.operators.trades import priced_trades
 from tickloom.plans.markets import COMOVEMENT_GROUPS_SQL, RETURN_CORRELATIONS_SQL
+from tickloom.plans.quality import TOPIC_OFFSET_GAPS_SQL
 from tickloom.sources.captures import read_capture
 
 
@@ -18,12 +20,19 @@ def test_only_the_key_with_a_third_of_the_rows_is_hot(spark):
     assert_rows(rows.where(HotKeys.of(rows, ["key"]).match()).distinct(), [(None,)])
 
 
-def test_a_lookup_too_large_to_broadcast_keeps_every_row(spark, as_if_huge):
+def test_joins_around_hot_keys_keep_every_row_once(spark, as_if_huge):
     keys = ["busy"] * 300 + ["busy and unknown"] * 300 + [None] * 300 + ["quiet", "unknown"]
     names = {"busy": "B", "quiet": "Q", "unused": "U"}
-    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    rows = spark.createDataFrame([(key, number) for number, key in enumerate(keys)], "key string, number int")
     entries = spark.createDataFrame(list(names.items()), "key string, name string")
-    assert_rows(lookup(rows, entries, ["key"]), [(key, names.get(key)) for key in keys])
+    expected = [(key, number, names.get(key)) for number, key in enumerate(keys)]
+    assert_rows(lookup(rows, entries, ["key"]), expected)
+    assert_rows(salted_join(rows, entries, ["key"], "number"), expected)
+
+
+def test_offset_gaps_are_found_within_and_between_blocks(spark, odd_capture):
+    gaps = offset_gaps(read_capture(spark, odd_capture, "trade_records"), block_bits=2)
+    assert_matches_sql(gaps, TOPIC_OFFSET_GAPS_SQL, odd_capture)
 
 
 def test_components_join_long_chains_and_wide_stars(spark):

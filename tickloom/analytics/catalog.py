@@ -13,6 +13,7 @@ from tickloom.operators.trades import TRADE_ORDER
 
 LISTING_COLUMNS = ["display_name", "market", "currency", "status"]
 
+_IN_FORCE = ["update_id", "market", "currency", "status", "is_active"]
 # Up to this many listings of a symbol, it is faster to try them all for each trade than to sort the trades.
 _SHORT_HISTORY = 64
 
@@ -54,12 +55,13 @@ def listing_history(catalog: DataFrame, updates: DataFrame) -> DataFrame:
 
 def listing_at_trade_time(trades: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each trade the listing in force when it happened: the latest update by then, else the catalogue's."""
-    trades, notices = trades.select("write_id", "symbol", "event_time"), _notices(catalog, updates).drop("display_name")
+    trades = trades.select("write_id", "symbol", "event_time")
+    notices = _notices(catalog, updates).drop("display_name")
+    notices = notices.withColumn("is_active", F.col("status").rlike(r"(?i)^active\z"))
     long_histories = notices.groupBy("symbol").count().where(F.col("count") > _SHORT_HISTORY)
     is_small = fits_broadcast(notices) and long_histories.isEmpty()
     listed = _by_broadcast(trades, notices) if is_small else _by_timeline(trades, notices)
-    is_active = F.lower("status").eqNullSafe("active").alias("is_active")
-    return listed.select(*trades.columns, "update_id", "market", "currency", "status", is_active)
+    return listed.select(*trades.columns, *_IN_FORCE).fillna({"is_active": False})
 
 
 def _notices(catalog: DataFrame, updates: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def _by_timeline(trades: DataFrame, notices: DataFrame) -> DataFrame:
 
     def among_trades(listings: DataFrame) -> DataFrame:
         # Without a write number, a listing precedes the trades of its instant.
-        listing = F.struct("update_id", "market", "currency", "status").alias("listing")
+        listing = F.struct(*_IN_FORCE).alias("listing")
         placed = listings.select("symbol", F.col("valid_from").alias("event_time"), listing)
         return trades.unionByName(placed, allowMissingColumns=True)
 

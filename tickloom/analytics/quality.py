@@ -26,12 +26,31 @@ def fractional_volume_bars(decoded: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
-    """The stretches of offsets that are missing between the records read from each topic partition."""
-    places = records.select("topic_partition", "topic_offset", "appended_at")
-    series = Series.of(places, ["topic_partition"], ["topic_offset"])
-    steps = series.with_previous(offset_before="topic_offset", appended_before="appended_at").rows
-    offset, before = F.col("topic_offset"), F.col("offset_before")
+def offset_gaps(records: DataFrame, block_bits: int = 12) -> DataFrame:
+    """The stretches of offsets that are missing between the records read from each topic partition.
+
+    Gaps are rare, so records are first counted in blocks of ``2 ** block_bits`` offsets. Only the
+    blocks that come up short are searched record by record.
+    """
+    offset, before, block = F.col("topic_offset"), F.col("offset_before"), ["topic_partition", "block"]
+    places = records.select("topic_partition", offset, "appended_at", F.shiftright(offset, block_bits).alias("block"))
+    blocks = places.groupBy(*block).agg(
+        F.min(offset).alias("topic_offset"),
+        F.min_by("appended_at", offset).alias("appended_at"),
+        F.max(offset).alias("last_offset"),
+        F.max_by("appended_at", offset).alias("last_appended"),
+        (F.count("*") <= F.max(offset) - F.min(offset)).alias("is_short"),
+    )
+    blocks = materialize(blocks, "offset-blocks")
+    series = Series.of(blocks, ["topic_partition"], ["block"])
+    between_blocks = series.with_previous(offset_before="last_offset", appended_before="last_appended").rows
+
+    in_block = Window.partitionBy(*block).orderBy(offset)
+    searched = lookup(places, blocks.where("is_short").select(*block, "is_short"), block).where("is_short")
+    within_blocks = searched.withColumns(
+        {"offset_before": F.lag(offset).over(in_block), "appended_before": F.lag("appended_at").over(in_block)}
+    )
+    steps = between_blocks.unionByName(within_blocks, allowMissingColumns=True)
     return steps.where(offset > before + 1).select(
         "topic_partition",
         (before + 1).alias("first_missing"),

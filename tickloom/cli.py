@@ -139,12 +139,14 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the dashboard's series and overview from the two tables."""
+    """Refresh the dashboard's series and overview from the two tables, and list the folders of earlier refreshes."""
     selection = Selection(args.symbol, args.hours, args.now or datetime.now(UTC).replace(tzinfo=None))
     since = selection.since and selection.since.date()
     raw = raw_store(spark, args.raw, create=False).read(since)
     bars = bar_store(spark, args.bars, create=False).read(since)
-    Dashboard(spark, args.target).refresh(raw, bars.drop("write_id"), selection).show()
+    published = Dashboard(spark, args.target)
+    published.refresh(raw, bars.drop("write_id"), selection).show()
+    print(*published.log.unused_folders(), sep="\n")
 
 
 def train(spark: SparkSession, args: Namespace) -> None:

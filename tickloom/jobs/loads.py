@@ -8,7 +8,7 @@ from tickloom.operators.bars import recompute_bars
 from tickloom.operators.trades import keyed_trades, trade_date
 from tickloom.sources.commits import Batch
 from tickloom.sources.market_tables import BAR_COLUMNS, bar_table, raw_table, rows_for
-from tickloom.sources.scratch import cached
+from tickloom.sources.scratch import materialize
 from tickloom.sources.table import Layout, Table
 
 # A raw table that also records which deliveries held each key, and how often it was written.
@@ -68,8 +68,8 @@ def backfill_bars(bars: Table, trades: DataFrame) -> DataFrame:
     before = bars.read()
     write_id = (before.agg(F.max("write_id")).collect()[0][0] or 0) + 1
     prices = {name: finite_or_null(F.col(name)) for name in ("avg_price", "price_change")}
-    with cached(recompute_bars(trades).select(BAR_COLUMNS).withColumns(prices)) as recomputed:
-        load_bars(bars, recomputed.withColumn("write_id", F.lit(write_id).cast("bigint")))
+    recomputed = materialize(recompute_bars(trades).select(BAR_COLUMNS).withColumns(prices), "recomputed-bars")
+    load_bars(bars, recomputed.withColumn("write_id", F.lit(write_id).cast("bigint")))
 
     key = bars.layout.key
     outcome = F.when(F.col("write_id") != write_id, "kept").when(F.col("existed"), "replaced").otherwise("inserted")

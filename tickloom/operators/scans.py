@@ -2,15 +2,19 @@
 
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.session import task_count
+
 STARTS = "_starts"
 
 _ROWS_PER_BATCH = 10_000
@@ -41,20 +45,20 @@ def scan_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make_row = namedtuple("Row", names)._make
-        given = (make_row(values) for batch in batches for values in zip(*map(_python_values, batch.columns)))
+        values = chain.from_iterable(zip(*map(_python_values, batch.columns)) for batch in batches)
+        given = map(partial(tuple.__new__, namedtuple("Row", names)), values)
         found = (row for _, members in groupby(given, attrgetter(*group)) for row in scan(members))
         while chunk := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(run, schema)
+    grouped = rows.repartition(task_count(rows.sparkSession), *group)
+    return grouped.sortWithinPartitions(*group, *order).mapInArrow(run, schema)
 
 
 def _python_values(column: pa.Array) -> list:
     """Like ``to_pylist``, but many times faster where NumPy can convert the values that are not null."""
-    filled = column.drop_null()
-    values = filled.to_pylist() if pa.types.is_nested(column.type) else filled.to_numpy(zero_copy_only=False).tolist()
-    if not column.null_count:
-        return values
-    known = iter(values)
-    return [next(known) if is_valid else None for is_valid in _python_values(column.is_valid())]
+    if pa.types.is_nested(column.type):
+        return column.to_pylist()
+    values = np.full(len(column), None)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()

@@ -39,8 +39,11 @@ class CassandraTable:
         return False
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert ``rows``. Tasks write in no order, so each key's last write is picked beforehand."""
-        keyed = rows.dropna(subset=self.layout.key)
+        """Upsert ``rows``. Tasks write in no order, so each key's last write is picked beforehand.
+
+        Cassandra refuses an empty text as a partition key, so such rows stay out like those with a null key.
+        """
+        keyed = rows.dropna(subset=self.layout.key).where(F.col(self.layout.key[0]) != "")
         winners = last_write_wins(keyed, self.layout.key, self.layout.version).select(*self._stored)
         winners = winners.withColumns({name: to_instant(F.col(name)) for name in self._times})
         winners.withColumnsRenamed(self._stored).write.format(CONNECTOR).options(**self.options).mode("append").save()
