@@ -34,7 +34,9 @@ def test_from_the_feed_to_the_dashboard(spark, tickloom, tmp_path):
     tickloom("compact --table ~/raw")
     tickloom("dashboard --raw ~/raw --bars ~/bars --target ~/dashboard --symbol A --hours 1 --now 2024-03-06T00:30")
     overview = Dashboard(spark, str(tmp_path / "dashboard")).read()["overview"]
-    assert_rows(overview, [("A", 2, 1, at(0), at(1), 3.0, at(0), 2.0, 2.0, 6)])
+    assert_rows(overview, [("A", 2, 1, at(0), at(1), 3.0, at(0), 2.0, 2.0, 6, "$2.00", "2.0000", "$2.0000", "6")])
+    tickloom("menu --raw ~/raw --target ~/menu --defaults GONE B")
+    assert_rows(spark.read.parquet(str(tmp_path / "menu")), [("B", 1, True), ("A", 2, False)])
     assert Table(spark, str(tmp_path / "batches")).read().count() == 3
 
 
@@ -44,7 +46,7 @@ def test_a_dashboard_over_loaded_tables_equals_one_over_the_logs(spark, tickloom
     tickloom(f"load-bars --log {odd_capture}/bar_log.parquet --bars ~/bars")
     tickloom("dashboard --raw ~/raw --bars ~/bars --target ~/dashboard")
     overview = Dashboard(spark, str(tmp_path / "dashboard")).read()["overview"]
-    assert_matches_sql(overview, DASHBOARD_REFRESH_SQL, odd_capture)
+    assert_matches_sql(overview.select(overview.colRegex("`(?!.*_text).*`")), DASHBOARD_REFRESH_SQL, odd_capture)
 
 
 def test_a_republished_log_feeds_the_other_streams(spark, tickloom, tmp_path):

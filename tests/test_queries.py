@@ -36,3 +36,9 @@ def test_captures_may_be_folders_of_files(spark, odd_capture, tmp_path, name):
     for table in SCHEMAS:
         read_capture(spark, odd_capture, table).repartition(3).write.parquet(capture_path(str(tmp_path), table))
     assert_matches_sql(QUERIES[name](spark, str(tmp_path)), STATED[name], odd_capture)
+
+
+@pytest.mark.parametrize("name", ["sliding_bars_stream", "cumulative_volume_stream", "price_move_alerts_stream"])
+def test_losing_cached_rows_changes_nothing(spark, odd_capture, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_matches_sql(QUERIES[name](spark, odd_capture), STATED[name], odd_capture)

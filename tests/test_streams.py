@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import add_file, at, record
-from tickloom.sources.captures import SCHEMAS
+from tickloom.jobs.catalog import StoredCatalog
+from tickloom.plans.topics import RAW_STORE_STREAM_SQL
+from tickloom.sources.captures import SCHEMAS, read_capture
 from tickloom.sources.commits import CommitLog
 from tickloom.sources.market_tables import BAR_COLUMNS, RAW_COLUMNS, bar_table, raw_table
 from tickloom.sources.table import Table
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, topic_at
 from tickloom.streaming import market
-from tickloom.streaming.activity import HeavySymbols, TradingBursts
+from tickloom.streaming.activity import HeavySymbols, MarketActivity, TradingBursts
 from tickloom.streaming.cleaning import ACCEPTED_TRADES, QUARANTINE, DistinctTrades, start_validation
 from tickloom.streaming.deliveries import Inbox
 from tickloom.streaming.live import LiveBars, PriceAlerts, PriceBoard, RunningTotals
@@ -120,6 +122,25 @@ def test_a_batch_replayed_after_its_write_leaves_the_table_unchanged(
     assert table.read().count() == rows + 1
 
 
+def test_the_raw_table_is_the_same_however_the_stream_is_cut(spark, odd_capture, feed, run, tmp_path):
+    read_capture(spark, odd_capture, "trade_records").repartition(4).write.parquet(feed.topic.path)
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    market.start_raw_stream(topic_at(f"{feed.topic.path}?maxFilesPerTrigger=1"), raw, run).awaitTermination()
+    assert raw.log.latest().number == 4
+    assert_matches_sql(raw.read().select(RAW_COLUMNS), RAW_STORE_STREAM_SQL, odd_capture)
+
+
+def test_market_activity_follows_a_refreshed_catalogue(spark, feed, run, tmp_path):
+    catalog = StoredCatalog(spark, str(tmp_path / "catalog"))
+    view = MarketActivity(spark, str(tmp_path / "view"), catalog.read)
+    for minute, venue in enumerate(["OLD", "NEW"]):
+        catalog.refresh(spark.createDataFrame([(minute, "A", "", venue, "USD", "", at(0))], SCHEMAS["symbol_updates"]))
+        feed.deliver(("A", 2.0, 3, 60 * minute + 30), ("UNLISTED", 1.0, 1, 60 * minute + 70))
+        view.start(feed.inbox.stream(), run).awaitTermination()
+    expected = [("OLD", "USD", at(0), 1, 3, 6.0), ("NEW", "USD", at(60), 1, 3, 6.0), (None, None, at(60), 1, 1, 1.0)]
+    assert_rows(view.read(), expected)
+
+
 def test_a_stream_with_fresh_progress_is_not_taken_for_a_replay(spark, feed, run, tmp_path):
     raw = raw_table(spark, str(tmp_path / "raw"))
     for price in (1.0, 2.0):

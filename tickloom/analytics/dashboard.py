@@ -113,8 +113,13 @@ def _numbered_points(rows: DataFrame, selection: Selection, time: str, values: S
 
 
 def latest_metrics(bars: DataFrame) -> DataFrame:
-    """Each symbol's latest bar as the texts of the dashboard's key metrics; 'N/A' where a value is null."""
+    """Each symbol's latest bar as ``metric_texts``."""
     latest = last_write_wins(bars, ["symbol"], [name for name in ("window_start", "write_id") if name in bars.columns])
+    return latest.select("symbol", "window_start", *metric_texts())
+
+
+def metric_texts() -> list[Column]:
+    """A bar's values as the texts of the dashboard's key metrics; 'N/A' where a value is null."""
     price_text = fixed_text(F.col("avg_price").try_cast(DECIMAL_PRICE), 2)
     change_text = fixed_text(F.col("price_change").try_cast(DECIMAL_PRICE), 4)
     texts = {
@@ -123,17 +128,7 @@ def latest_metrics(bars: DataFrame) -> DataFrame:
         "change_text": F.concat(F.lit("$"), change_text),
         "volume_text": F.col("total_volume").cast("string"),
     }
-    return latest.select(
-        "symbol", "window_start", *[F.coalesce(text, F.lit("N/A")).alias(name) for name, text in texts.items()]
-    )
-
-
-def _latest_bars(points: DataFrame) -> DataFrame:
-    return points.groupBy("symbol").agg(
-        F.count("*").alias("bar_rows"),
-        F.max("window_start").alias("window_start"),
-        *[F.max_by(name, "window_start").alias(name) for name in BAR_VALUES],
-    )
+    return [F.coalesce(text, F.lit("N/A")).alias(name) for name, text in texts.items()]
 
 
 def symbol_overview(prices: DataFrame, bars: DataFrame) -> DataFrame:
@@ -144,7 +139,12 @@ def symbol_overview(prices: DataFrame, bars: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_event_time"),
         F.max_by("price", "event_time").alias("last_price"),
     )
-    overview = traded.join(_latest_bars(bars), "symbol", "left").fillna({"bar_rows": 0})
+    latest_bars = bars.groupBy("symbol").agg(
+        F.count("*").alias("bar_rows"),
+        F.max("window_start").alias("window_start"),
+        *[F.max_by(name, "window_start").alias(name) for name in BAR_VALUES],
+    )
+    overview = traded.join(latest_bars, "symbol", "left").fillna({"bar_rows": 0})
     return overview.select("symbol", "raw_rows", "bar_rows", *traded.columns[2:], "window_start", *BAR_VALUES)
 
 

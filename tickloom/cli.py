@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics.dashboard import Selection
+from tickloom.analytics.dashboard import Selection, available_symbols, symbol_menu
 from tickloom.analytics.quality import table_totals
 from tickloom.functions.prices import DECIMAL_PRICE
 from tickloom.jobs import loads
@@ -92,7 +92,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 def market_activity(spark: SparkSession, args: Namespace) -> None:
     """Keep each minute's totals per market and currency for a growing trade log."""
-    _keep_up(MarketActivity(spark, args.target, StoredCatalog(spark, args.catalog).read()), spark, args)
+    _keep_up(MarketActivity(spark, args.target, StoredCatalog(spark, args.catalog).read), spark, args)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +138,12 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
     stored.refresh(_read(spark, args.updates, "symbol_updates")).groupBy("outcome").count().show()
 
 
+def menu(spark: SparkSession, args: Namespace) -> None:
+    """Write the dashboard's symbol menu to a new Parquet folder."""
+    symbols = materialize(available_symbols(raw_store(spark, args.raw, create=False).read()), "symbols")
+    symbol_menu(symbols, args.defaults, args.hidden).orderBy("menu_no").write.parquet(args.target)
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's series and overview from the two tables, and list the folders of earlier refreshes."""
     selection = Selection(args.symbol, args.hours, args.now or datetime.now(UTC).replace(tzinfo=None))
@@ -230,6 +236,10 @@ def _parser() -> ArgumentParser:
     add(compact, "table")
     add(catalog, "updates", "target").add_argument("--initial", help="the Parquet files of a catalogue to start from")
 
+    options = add(menu, "raw", "target")
+    options.add_argument("--defaults", nargs="+", required=True, help="the whole menu, provided that all have data")
+    options.add_argument("--hidden", nargs="+", default=[], help="symbols to leave out")
+
     options = add(dashboard, "raw", "bars", "target")
     options.add_argument("--symbol", help="this symbol only")
     options.add_argument("--hours", type=int, help="look back 1 to 48 hours instead of over the whole history")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.analytics.dashboard import PRICE_VALUES, Selection, bar_points, symbol_overview
+from tickloom.analytics.dashboard import PRICE_VALUES, Selection, bar_points, metric_texts, symbol_overview
 from tickloom.operators.keyed import Upsert
 from tickloom.sources.commits import CommitLog
 
 
 class Dashboard:
-    """The latest refresh at ``path``, in three parts: 'prices', 'bars' and 'overview'."""
+    """The latest refresh at ``path``, in three parts: 'prices', 'bars' and an 'overview' with the key metrics."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -23,7 +23,7 @@ class Dashboard:
         return {part: self.spark.read.parquet(path) for part, path in self.locations().items()}
 
     def refresh(self, raw: DataFrame, bars: DataFrame, selection: Selection = Selection()) -> DataFrame:
-        """Replace all three parts at once, for the selected symbols that have raw rows. Returns the overview."""
+        """Replace all three parts at once, for the selected symbols that have raw rows. Returns their figures."""
         previous = self.log.latest().folders
         folders = []
 
@@ -35,9 +35,10 @@ class Dashboard:
 
         prices = stored("prices", _sorted_prices(raw.where(F.col("symbol") != ""), selection))
         shown = bar_points(bars, selection).join(prices.select("symbol").distinct(), "symbol", "left_semi")
-        overview = stored("overview", symbol_overview(prices, stored("bars", shown.orderBy("symbol", "window_start"))))
+        overview = symbol_overview(prices, stored("bars", shown.orderBy("symbol", "window_start")))
+        published = stored("overview", overview.select("*", *metric_texts()))
         self.log.commit(folders, replace=previous)
-        return overview
+        return published.select(*overview.columns)
 
 
 def _sorted_prices(raw: DataFrame, selection: Selection) -> DataFrame:

@@ -74,7 +74,8 @@ TRADING_BURSTS_STREAM_SQL = f"""
 
 def market_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades, volume and turnover per market, currency and closed minute."""
-    return _at_once(spark, data_dir, partial(MarketActivity, catalog=read_capture(spark, data_dir, "symbol_catalog")))
+    read_catalog = partial(read_capture, spark, data_dir, "symbol_catalog")
+    return _at_once(spark, data_dir, partial(MarketActivity, read_catalog=read_catalog))
 
 
 MARKET_ACTIVITY_STREAM_SQL = f"""

@@ -43,12 +43,12 @@ def stream_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, capture_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a folder of Parquet files, or a single ``.parquet`` file."""
     if path.endswith(".parquet"):
         # The file source refuses the path of a file, but takes a pattern that matches just that path.
         path = path.removesuffix(".parquet") + "[.]parquet"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:

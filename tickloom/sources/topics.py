@@ -30,6 +30,7 @@ class FolderTopic:
     """A folder of published records or a capture of a topic. Streams publish to it exactly once."""
 
     path: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def publish(self, records: DataFrame) -> None:
         if Folder(records.sparkSession, self.path).has("_spark_metadata"):
@@ -44,7 +45,7 @@ class FolderTopic:
 
     def consume(self, spark: SparkSession, start: Consumer, run: Run, from_latest: bool = False) -> StreamingQuery:
         """Start a consumer. With ``from_latest``, its very first start skips what the topic holds by then."""
-        files = stream_parquet(spark, self.path, _FOLDER_SCHEMA)
+        files = stream_parquet(spark, self.path, _FOLDER_SCHEMA, **self.options)
         progress = Folder(spark, run.progress)
         if not progress.has(_STARTED):
             if from_latest:
@@ -94,11 +95,15 @@ Topic = FolderTopic | KafkaTopic
 
 
 def topic_at(location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else the folder at that path."""
-    parts = urlsplit(location)
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at that path.
+
+    Either may be followed by options for Spark's source, such as ``?maxFilesPerTrigger=100``.
+    """
+    address, _, query = location.partition("?")
+    parts, options = urlsplit(address), dict(parse_qsl(query))
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(location)
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
+    return FolderTopic(address, options)
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live views of where the trading is: in which bursts, in which markets and in which symbols."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,8 +33,9 @@ class TradingBursts:
 class MarketActivity:
     """Each closed minute's trades, volume and turnover per market and currency.
 
-    The catalogue is joined to the symbols' minute totals, not to the trades, so the join is small
-    and has no hot key. All symbols share a watermark, so a minute closes for all in one batch.
+    Each batch reads the catalogue afresh and joins it to the symbols' minute totals, not to the
+    trades, so the join is small and has no hot key. All symbols share a watermark, so a minute
+    closes for all in one batch.
     """
 
     MINUTES = Layout(
@@ -41,9 +44,9 @@ class MarketActivity:
         time="window_start",
     )
 
-    def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, read_catalog: Callable[[], DataFrame]):
         self.minutes = Table.create(spark, path, self.MINUTES)
-        self.listings = catalog.select("symbol", "market", "currency")
+        self.read_catalog = read_catalog
 
     def start(self, log: DataFrame, run: Run) -> StreamingQuery:
         return to_table(symbol_activity(keyed_trades(log)), self.minutes, run, self._per_market)
@@ -52,7 +55,8 @@ class MarketActivity:
         return self.minutes.read()
 
     def _per_market(self, minutes: DataFrame) -> DataFrame:
-        markets = minutes.join(self.listings, "symbol", "left").groupBy("market", "currency", "window_start")
+        listings = self.read_catalog().select("symbol", "market", "currency")
+        markets = minutes.join(listings, "symbol", "left").groupBy("market", "currency", "window_start")
         return markets.agg(*[F.sum(name).alias(name) for name in ("trades", "total_volume", "turnover")])
 
 
