@@ -5,13 +5,14 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.sources.captures import SCHEMAS
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in result.toArrow().columns]))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in _fetched(result).columns]))
 
 
 def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -34,10 +35,14 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    expected = run_sql(sql, data_dir)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    found, expected = _fetched(result), run_sql(sql, data_dir)
+    assert found.column_names == [column[0] for column in expected.description]
+    assert_rows(rows_of(found), expected.fetchall())
+
+
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _same_value(found: object, wanted: object) -> bool:

@@ -8,6 +8,9 @@ from tests import made_up
 from tickloom.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from tickloom.session import build_session
 
+# Settings that send small data down the paths for huge data: busy keys are split, and no whole table is broadcast.
+_AS_IF_HUGE = {HOT_ROWS_SETTING: "100", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -63,7 +66,13 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(setting: Callable[[str, object], None]) -> None:
-    """Sends small data down the paths for huge data: busy keys are split, and no whole table is broadcast."""
-    setting(HOT_ROWS_SETTING, 100)
-    setting(BROADCAST_BYTES_SETTING, 0)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in _AS_IF_HUGE.items():
+        setting(name, value)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in _AS_IF_HUGE.items():
+        session.conf.set(name, value)
+    return session

@@ -1,6 +1,7 @@
 """The ready-made queries against the SQL that states their results."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,19 +17,35 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_a_capture(spark, small_capture, name):
-    assert_matches_sql(QUERIES[name](spark, small_capture), STATED[name], small_capture)
+@pytest.fixture(scope="module")
+def captures(small_capture, odd_capture, empty_capture) -> dict[str, str]:
+    return {"small": small_capture, "odd_and_hot": odd_capture, "empty": empty_capture}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, spark_as_if_huge, captures):
+    """The selected cases' results to come. They run side by side, since on small input each mostly waits."""
 
+    def run(name: str, capture: str):
+        session = spark_as_if_huge if capture == "odd_and_hot" else spark
+        return QUERIES[name](session, captures[capture]).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["capture"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("capture", ["small", "odd_and_hot"])
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows_with_hot_keys(spark, odd_capture, as_if_huge, name):
-    assert_matches_sql(QUERIES[name](spark, odd_capture), STATED[name], odd_capture)
+def test_matches_sql(results, captures, name, capture):
+    assert_matches_sql(results[name, capture].result(), STATED[name], captures[capture])
 
 
+@pytest.mark.parametrize("capture", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_input_gives_no_rows(spark, empty_capture, name):
-    assert QUERIES[name](spark, empty_capture).collect() == []
+def test_no_input_gives_no_rows(results, name, capture):
+    assert results[name, capture].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", ["feed_ingest_stream", "market_stream_job", "market_activity_stream"])

@@ -47,7 +47,7 @@ class Selection:
         return None if self.hours is None else self.now - timedelta(hours=self.hours)
 
     def covers(self, time: str) -> Column:
-        """Whether a row is selected. The bounds are constants, so they reach the scan."""
+        """Whether a row is selected."""
         symbol = F.col("symbol").isNotNull() if self.symbol is None else F.col("symbol") == self.symbol
         recent = F.col(time).isNotNull() if self.since is None else F.col(time) >= utc_time(self.since)
         return symbol & recent

@@ -43,6 +43,7 @@ class HotKeys:
         rate = min(1.0, _SAMPLED_ROWS / least)
         row_id = F.xxhash64(*key, *identity) if identity else F.monotonically_increasing_id()
         sample = sample_by_hash(rows.select(_key_hash(key).alias("hash"), row_id.alias("id")), rate)
+        # The rollup adds a row without a hash for all keys together.
         counts = sample.rollup("hash").agg((F.approx_count_distinct("id", 0.1) / rate).alias("rows"))
         largest = counts.where(F.col("rows") > least).orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS + 1)
         sizes = dict(largest.agg(F.collect_list(F.struct("hash", "rows"))).collect()[0][0])
