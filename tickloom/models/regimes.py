@@ -60,10 +60,10 @@ def market_phases(trades: DataFrame, catalog: DataFrame, iterations: int = 8) ->
     for _ in range(iterations):
         counts = with_models(models).withColumn("counts", expected_counts("features", "scales", "counts"))
         summed = F.array(*[F.sum(F.col("counts")[place]) for place in range(_PRIOR_COUNTS.size)])
-        models = counts.groupBy("market_key", "scales").agg(summed.alias("counts"))
+        # Each model is stored, so that losing an executor repeats one iteration and not all of them.
+        models = materialize(counts.groupBy("market_key", "scales").agg(summed.alias("counts")), "market-models")
 
-    labelled = with_models(materialize(models, "market-models"))
-    labelled = labelled.withColumn("chances", phase_chances("features", "scales", "counts"))
+    labelled = with_models(models).withColumn("chances", phase_chances("features", "scales", "counts"))
     minutes = labelled.select("market_key.market", F.inline(F.arrays_zip("minutes", "chances")))
     chance = F.array_max("chances")
     phase = F.get(F.lit(list(PHASES)), (F.array_position("chances", chance) - 1).cast("int"))
