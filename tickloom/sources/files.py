@@ -20,6 +20,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The folder's full URI, which means the same to other file system clients."""
+        return self._system.makeQualified(self._at("")).toUri().toString()
+
     def is_on_local_disk(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
@@ -66,6 +70,10 @@ class Folder:
         if not self._system.rename(self._at(name), target._at(name)):
             raise OSError(f"could not move {self.path}/{name} to {target.path}")
 
+    def remove(self, name: str = "") -> None:
+        """Delete this folder, or an entry of it. Only for what the caller has itself made in this run."""
+        self._system.delete(self._at(name), True)
+
     def make_temporary(self, label: str) -> str:
         """Create a new subfolder that is removed when the application ends, and return its path."""
         name = f"{label}-{uuid.uuid4().hex}"
