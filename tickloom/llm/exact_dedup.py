@@ -123,7 +123,7 @@ def _fold(records: pa.RecordBatch, level: int, table_bytes: int) -> Iterator[pa.
         owners = table_owners(rows["content"], hashes[part])
         folded = {
             **_group_totals(rows, owners),
-            "content": pc.if_else(owners == np.arange(len(rows)), rows["content"], None),
+            "content": rows["content"].take(pa.array(owners, mask=owners != np.arange(len(rows)))),
             "leader": rows["record"].take(owners),
             "hash": hashes[part],
             "weight": weights[part],
