@@ -48,13 +48,15 @@ def top_matches(
     queries = queries.select(F.col("vec_id").alias("query_id"), F.col("weights").alias("terms"))
     queries = queries.select("*", _each(shards).alias("shard"), block_of("query_id", blocks).alias("block"))
 
-    def search(shard_rows: pa.Table, block: pa.Table) -> pa.Table:
+    def search(members: pa.Table, block: pa.Table) -> pa.Table:
         found = []
-        if len(shard_rows):
-            shard = Shard(shard_rows["vec_id"].to_numpy(), _matrix(shard_rows["weights"]))
+        if len(members):
+            shard = Shard(members["vec_id"].to_numpy(), _matrix(members["weights"]))
             for query_id, query in zip(block["query_id"].to_pylist(), _matrix(block["terms"])):
                 found += [(query_id, *match) for match in shard.search(query, k, query_id if skip_own else None)]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+        matches = pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+        once = matches.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+        return once.rename_columns({"score_max": "score"})
 
     tiles = rows.repartition(tasks, *tile).groupBy(*tile).cogroup(queries.repartition(tasks, *tile).groupBy(*tile))
     matches = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
