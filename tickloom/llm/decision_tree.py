@@ -1,4 +1,4 @@
-"""A binary decision tree grown by Gini impurity, for small labelled tables."""
+"""A binary decision tree grown by information gain, for small labelled tables."""
 
 from dataclasses import dataclass
 
@@ -26,8 +26,8 @@ class Tree:
             return cls(verdict)
         _, threshold, feature = min(splits, key=lambda split: split[0])
         low = rows[:, feature] <= threshold
-        sides = (cls.grow(rows[side], labels[side], depth - 1) for side in (low, ~low))
-        return cls(verdict, feature, threshold, *sides)
+        below, above = (cls.grow(rows[side], labels[side], depth - 1) for side in (low, ~low))
+        return below if below == above else cls(verdict, feature, threshold, below, above)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         verdicts = np.full(len(rows), self.verdict)
@@ -38,13 +38,13 @@ class Tree:
 
 
 def _best_split(values: np.ndarray, labels: np.ndarray) -> tuple[float, float] | None:
-    """The least impurity that a threshold on these values leaves, and that threshold."""
+    """The least entropy that a threshold on these values leaves, and that threshold."""
     order = np.argsort(values, kind="stable")
     values, yes = values[order], np.cumsum(labels[order])
     cuts = np.flatnonzero(values[:-1] < values[1:])
     if not len(cuts):
         return None
     sides = (cuts + 1, yes[cuts]), (len(values) - cuts - 1, yes[-1] - yes[cuts])
-    impurity = sum(positive * (size - positive) / size for size, positive in sides)
-    best = cuts[impurity.argmin()]
-    return float(impurity.min()), float(values[best] + values[best + 1]) / 2
+    entropy = sum(part * np.log(size / np.maximum(part, 1)) for size, ayes in sides for part in (ayes, size - ayes))
+    best = cuts[entropy.argmin()]
+    return float(entropy.min()), float(values[best] + values[best + 1]) / 2

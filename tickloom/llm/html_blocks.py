@@ -8,17 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Where a block lies: in no telling element, in the article, in a header, in page furniture, or in furniture that holds
-# articles of its own, such as comments and teasers.
-PLAIN, ARTICLE, ARTICLE_HEADER, FURNITURE, APART = range(5)
+# Where a block lies, from the least to the most promising: in furniture that may hold articles of its own, such as
+# comments and teasers; in other furniture; beside the article; in no telling element; in the article's header or body.
+APART, FURNITURE, BESIDE, PLAIN, ARTICLE_HEADER, ARTICLE = range(6)
 # What kind of element holds it.
 OTHER, PARAGRAPH, HEADING, ITEM = range(4)
 
 FEATURES = (
-    "in_furniture",
-    "outside_article",
-    "in_article",
-    "in_header",
+    "place",
     "link_density",
     "words",
     "is_heading",
@@ -195,9 +192,10 @@ def _place(name: str, values: dict[str, str], around: int) -> int:
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
     """One row of ``FEATURES`` for each block of a page. The first and last block have an empty neighbour."""
     place, kind, words, linked = np.array([block[:4] for block in blocks], float).reshape(-1, 4).T
-    in_article = (place == ARTICLE) | (place == ARTICLE_HEADER)
+    if (place > PLAIN).any():
+        place[place == PLAIN] = BESIDE
     around = np.zeros((2, len(blocks) + 2))
     around[:, 1:-1] = linked / words, words
-    own = [place >= FURNITURE, ~in_article & in_article.any(), in_article, place == ARTICLE_HEADER, *around[:, 1:-1]]
+    own = [place, *around[:, 1:-1]]
     kinds = [kind == HEADING, kind == PARAGRAPH, kind == ITEM]
     return np.array([*own, *kinds, around[0, :-2], around[0, 2:], around[1, :-2], around[1, 2:]], float).T

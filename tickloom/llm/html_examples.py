@@ -4,6 +4,9 @@ Each line is a run of blocks in page order: whether they are main text, their pl
 number of words, followed by ``/`` and the linked ones if it has any.
 """
 
+from collections.abc import Sequence
+from itertools import chain, combinations
+
 from tickloom.llm import html_blocks
 from tickloom.llm.html_blocks import Block
 
@@ -87,6 +90,17 @@ _OUTLINES = {
         no  PLAIN PARAGRAPH 3/3 8/6
         no  PLAIN ITEM 10/1
     """,
+    "story between named boxes": """
+        no  FURNITURE HEADING 3
+        no  FURNITURE PARAGRAPH 27
+        yes PLAIN HEADING 7
+        yes PLAIN PARAGRAPH 21 4 58
+        no  FURNITURE OTHER 15 44
+        yes PLAIN HEADING 2
+        yes PLAIN PARAGRAPH 36 3 1 25
+        no  APART HEADING 1
+        no  APART PARAGRAPH 31 75 6
+    """,
     "list of links": """
         no  PLAIN HEADING 1
         no  PLAIN ITEM 6/6 8/7
@@ -96,15 +110,19 @@ _OUTLINES = {
 }
 
 
-def labelled_pages() -> list[tuple[list[Block], list[bool]]]:
-    """For each outline, its blocks and whether each is main text."""
+def labelled_pages() -> list[tuple[Sequence[Block], Sequence[bool]]]:
+    """Pages with their blocks and whether each is main text.
+
+    Every stretch of an outline that holds main text is a page too, so that blocks are seen with varied neighbours.
+    """
     pages = []
     for outline in _OUTLINES.values():
-        blocks, labels = [], []
-        for label, place, kind, *sizes in map(str.split, outline.strip().splitlines()):
-            setting = getattr(html_blocks, place), getattr(html_blocks, kind)
-            for words, _, linked in (size.partition("/") for size in sizes):
-                blocks.append(Block(*setting, int(words), int(linked or 0)))
-                labels.append(label == "yes")
-        pages.append((blocks, labels))
-    return pages
+        runs = [_run(*line.split()) for line in outline.strip().splitlines()]
+        pages += [tuple(zip(*chain(*runs[start:end]))) for start, end in combinations(range(len(runs) + 1), 2)]
+    return [(blocks, labels) for blocks, labels in pages if any(labels)]
+
+
+def _run(label: str, place: str, kind: str, *sizes: str) -> list[tuple[Block, bool]]:
+    setting = getattr(html_blocks, place), getattr(html_blocks, kind)
+    counts = (size.partition("/") for size in sizes)
+    return [(Block(*setting, int(words), int(linked or 0)), label == "yes") for words, _, linked in counts]
