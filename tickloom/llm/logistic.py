@@ -5,7 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 
 _LASSO, _RIDGE = 0.5, 0.02
-_TOLERANCE = 0.01
+# The bias is the weight of a constant so large that it is hardly penalised.
+_CONSTANT = 10.0
+# No step moves a margin farther than this, and the fit ends when all steps are within a small share of it.
+_LONGEST_STEP, _TOLERANCE = 2.0, 0.005
 _MOST_SWEEPS = 200
 
 # The rows in which a feature is not zero, and its value or values there.
@@ -20,8 +23,9 @@ def fit_logistic(
     columns: Sequence[SparseColumn], targets: np.ndarray, known: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
     """The columns' weights and the bias, fitted on the ``known`` rows. The bias is drawn towards ``prior``."""
-    columns = [*columns, (known, 1.0)]
+    columns = [*columns, (known, _CONSTANT)]
     weights, margins = np.zeros(len(columns)), np.full(len(targets), prior)
+    reach = np.array([_LONGEST_STEP / np.max(values, initial=1e-9) for _, values in columns])
 
     def sweep(places: Sequence[int]) -> float:
         """Take a bounded Newton step in each of these weights, and return the largest."""
@@ -32,10 +36,10 @@ def fit_logistic(
             curvature = (chances * (1 - chances) * values * values).sum()
             pull = curvature * weights[place] - ((chances - targets[rows]) * values).sum()
             wanted = np.sign(pull) * max(abs(pull) - _LASSO, 0) / (curvature + _RIDGE)
-            step = min(max(wanted - weights[place], -1), 1)
+            step = min(max(wanted - weights[place], -reach[place]), reach[place])
             weights[place] += step
             margins[rows] += step * values
-        return np.abs(weights - before).max()
+        return (np.abs(weights - before) / reach).max()
 
     # Most weights stay zero, so all are visited only when the others have settled.
     settled = True
@@ -44,4 +48,4 @@ def fit_logistic(
         settled = sweep(range(len(columns)) if visit_all else np.flatnonzero(weights)) < _TOLERANCE
         if settled and visit_all:
             break
-    return weights[:-1], prior + weights[-1]
+    return weights[:-1], prior + weights[-1] * _CONSTANT

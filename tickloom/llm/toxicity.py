@@ -1,6 +1,6 @@
 """Toxicity categories by a classifier chain of sparse logistic models.
 
-A text's features are the presence of its words and of their beginnings and endings, so one abusive word counts as much
+A text's features are damped counts of its words and their beginnings and endings, so one abusive word counts as much
 in a long text as in a short one, in any inflection. Each model also sees the probabilities of the categories before
 it. While it is trained, those come from models that never saw the row, so it learns to trust them only as far as they
 deserve on new texts.
@@ -14,26 +14,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import SpanHasher, letter_codes, list_column, portions, run_starts
+from tickloom.llm.arrays import SpanHasher, binary_column, flat_bytes, letter_codes, list_column, portions, run_starts
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.logistic import fit_logistic, sigmoid
 from tickloom.llm.workspace import Workspace
 
 _FEATURE_BITS = 40
 _SIEVE_BITS = 18
-_BEGINNINGS, _ENDING = (4, 5, 6), 5
+_BEGINNINGS, _ENDING = range(3, 10), 5
+# Further repeats of a feature within one text add nothing.
+_MOST_REPEATS = 7
 _PORTION_BYTES = 2**18
 # The G statistics from which a feature is a candidate over the whole sample, and a cue over one model's own rows.
 _CANDIDATE_EVIDENCE, _CUE_EVIDENCE = 6.0, 12.0
+# Scales of the inputs, which set how hard their weights are penalised. An earlier category costs less than any cue.
+_LOG_ODDS_UNIT, _CHAIN_SCALE = 2.5, 5.0
 
 
 @dataclass(frozen=True)
 class _Matches:
-    """Which of ``count`` texts hold which cues, as parallel arrays in order of the cues."""
+    """Which of ``count`` texts hold which cues how strongly, as parallel arrays in order of the cues."""
 
     count: int
     cues: np.ndarray
     rows: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class _Link:
     bias: float
 
     def probabilities(self, matches: _Matches, earlier: np.ndarray) -> np.ndarray:
-        from_cues = np.bincount(matches.rows, self.cue_weights[matches.cues], matches.count)
+        from_cues = np.bincount(matches.rows, self.cue_weights[matches.cues] * matches.values, matches.count)
         return sigmoid(self.bias + from_cues + earlier @ self.chain_weights)
 
 
@@ -103,7 +108,7 @@ def train_chain(
         rows = labelled.select(whole_text().alias("text"), *columns)
         sample = work.store(_with_features(_sample(rows, labels, sample_size)))
         cues = _candidates(sample, labels, max_cues)
-        table = sample.mapInArrow(lambda batches: _only_cues(batches, cues), sample.schema).toArrow()
+        table = _only_cues(sample, cues).toArrow()
     table = table.sort_by("draw")
     held = table["features"].combine_chunks()
     matches = _match(held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), len(table), cues)
@@ -141,8 +146,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _match(rows: np.ndarray, features: np.ndarray, count: int, cues: np.ndarray) -> _Matches:
     found = _is_cue(features, cues)
-    pairs = np.unique(np.searchsorted(cues, features[found]) * count + rows[found])
-    return _Matches(count, *np.divmod(pairs, max(count, 1)))
+    pairs, repeats = np.unique(np.searchsorted(cues, features[found]) * count + rows[found], return_counts=True)
+    return _Matches(count, *np.divmod(pairs, max(count, 1)), np.log2(1 + np.minimum(repeats, _MOST_REPEATS)))
 
 
 def _is_cue(features: np.ndarray, cues: np.ndarray) -> np.ndarray:
@@ -165,21 +170,27 @@ def _with_features(sample: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "text", _PORTION_BYTES):
             rows, features = _features(part["text"])
-            pairs = np.sort((rows << _FEATURE_BITS) | features)
-            rows, features = np.divmod(pairs[run_starts(pairs)], 1 << _FEATURE_BITS)
-            offsets = np.searchsorted(rows, np.arange(len(part) + 1))
-            yield part.drop_columns("text").append_column("features", list_column(features, offsets))
+            pairs, repeats = np.unique((rows << _FEATURE_BITS) | features, return_counts=True)
+            offsets = np.searchsorted(pairs, np.arange(len(part) + 1) << _FEATURE_BITS)
+            part = part.drop_columns("text").append_column("features", list_column(pairs % 2**_FEATURE_BITS, offsets))
+            yield part.append_column("repeats", binary_column(repeats.clip(0, _MOST_REPEATS).astype(np.uint8), offsets))
 
-    schema = sample.drop("text").withColumn("features", F.lit(None).cast("array<bigint>")).schema
-    return sample.mapInArrow(extract, schema)
+    added = {"features": F.lit(None).cast("array<bigint>"), "repeats": F.lit(b"")}
+    return sample.mapInArrow(extract, sample.drop("text").withColumns(added).schema)
 
 
-def _only_cues(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features = batch["features"].flatten().to_numpy()
-        found = np.flatnonzero(_is_cue(features, cues))
-        offsets = np.searchsorted(found, batch["features"].offsets.to_numpy())
-        yield batch.drop_columns("features").append_column("features", list_column(features[found], offsets))
+def _only_cues(sample: DataFrame, cues: np.ndarray) -> DataFrame:
+    """The sample with only the cues among its features, each as often as it counts."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, "repeats", _PORTION_BYTES):
+            features, (repeats, offsets) = part["features"].flatten().to_numpy(), flat_bytes(part["repeats"])
+            found = np.flatnonzero(_is_cue(features, cues))
+            found = np.repeat(found, repeats[found])
+            kept = list_column(features[found], np.searchsorted(found, offsets))
+            yield part.drop_columns(["features", "repeats"]).append_column("features", kept)
+
+    return sample.mapInArrow(select, sample.drop("repeats").schema)
 
 
 def _candidates(sample: DataFrame, labels: list[str], most: int) -> np.ndarray:
@@ -207,8 +218,8 @@ def _fit_link(matches: _Matches, cue_count: int, earlier: np.ndarray, targets: n
     """Fit on the rows whose target is 0 or 1, with the cues that are telling in those rows."""
     known = np.flatnonzero(targets >= 0)
     used = targets[matches.rows] >= 0
-    cues, rows = matches.cues[used], matches.rows[used]
-    texts, positive = np.bincount(cues, minlength=cue_count), np.bincount(cues, targets[rows], cue_count)
+    cues, rows, values = matches.cues[used], matches.rows[used], matches.values[used]
+    texts, positive = np.bincount(cues, values, cue_count), np.bincount(cues, values * targets[rows], cue_count)
     rate = (targets[known].sum() + 0.1) / (len(known) + 1)
     evidence = 2 * sum(
         observed * np.log(np.maximum(observed, 1) / np.maximum(texts * share, 1e-9))
@@ -218,9 +229,12 @@ def _fit_link(matches: _Matches, cue_count: int, earlier: np.ndarray, targets: n
     chosen = chosen[np.argsort(-evidence[chosen], kind="stable")]
 
     bounds = np.searchsorted(cues, np.arange(cue_count + 1))
-    columns = [(rows[bounds[cue] : bounds[cue + 1]], 1.0) for cue in chosen]
-    columns += [(known, probabilities[known]) for probabilities in earlier.T]
+    # Scaling by the log odds ratio makes a cue the cheaper the rarer it is in other texts (Wang and Manning, 2012).
+    scales = np.log((positive + rate) / (texts - positive + 1 - rate) * (1 - rate) / rate) / _LOG_ODDS_UNIT
+    holders = [slice(bounds[cue], bounds[cue + 1]) for cue in chosen]
+    columns = [(rows[part], values[part] * scale) for part, scale in zip(holders, scales[chosen])]
+    columns += [(known, probabilities[known] * _CHAIN_SCALE) for probabilities in earlier.T]
     weights, bias = fit_logistic(columns, targets, known, np.log(rate / (1 - rate)))
     cue_weights = np.zeros(cue_count)
-    cue_weights[chosen] = weights[: len(chosen)]
-    return _Link(cue_weights, weights[len(chosen) :], bias)
+    cue_weights[chosen] = weights[: len(chosen)] * scales[chosen]
+    return _Link(cue_weights, weights[len(chosen) :] * _CHAIN_SCALE, bias)
