@@ -113,3 +113,25 @@ def test_republished_trades_equal_the_log_to_the_last_digit(spark, odd_capture,
     rows = rows_of(trade_log_republish(spark, odd_capture))
     assert len(rows) == len(expected)
     assert {row[0]: (*row[1:3], json.loads(row[3]), *row[4:]) for row in rows} == expected
+
+
+def test_no_text_after_the_object_and_no_bare_infinity_passes(spark):
+    whole = '{"symbol":"A","price":1,"volume":2,"timestamp":3}'
+    corrupt = [whole + rest for rest in (",null]} junk", '],"x":[1', f'],"items":[{{}},{whole}', ',{"seal":0}]}')]
+    corrupt += [whole.replace(":1", f":{token}") for token in ("+INF", "-INF", "Infinity", "-Infinity")]
+    accepted = [whole.replace('"A"', r'"\"INF Infinity"'), whole.replace(":1", ':NaN,"seal":5')]
+    decoded = decode_trades(spark.createDataFrame([(text.encode(),) for text in corrupt + accepted], "payload binary"))
+    assert [row.verdict for row in decoded.collect()] == ["corrupt"] * len(corrupt) + ["accepted"] * 2
+
+
+def test_a_repeated_key_spoils_nothing_else(spark):
+    payload = b'{"symbol":"A","price":{"a":1,"a":2},"volume":2,"timestamp":3}'
+    decoded = decode_trades(spark.createDataFrame([(payload,)], "payload binary"))
+    assert_rows(decoded.select("symbol", "price", "volume", "event_ms"), [("A", None, 2, 3)])
+    text = '{"type":"trade","data":[{"s":"A","c":1,"c":2},{"s":"X","s":"B"}]}'
+    assert_rows(feed_trades(messages(spark, text)).select("symbol"), [("A",), ("B",)])
+
+
+def test_a_number_too_large_for_a_double_survives_the_topic(spark):
+    records = feed_records(feed_trades(messages(spark, '{"type":"trade","data":[{"s":"A","p":-1e999,"t":1}]}')))
+    assert_rows(decode_trades(records).select("price", "verdict"), [(-math.inf, "accepted")])

@@ -10,17 +10,31 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
+# With NaN the parser also admits INF and Infinity, the only tokens that have a capital I outside a string.
+_BARE_INFINITY = r'(?s)^(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
-    """Add the struct ``name`` with the declared ``members``; null unless ``text`` is one whole object."""
-    # The parser reaches the closing null only if nothing follows the object.
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<struct<{members}>>, unparsed string", _STRICT)
+    """Add the struct ``name`` with the declared ``members``; null unless ``text`` is one whole object.
+
+    Of repeated keys the last counts. Spark offers that for variants only by a setting, which this turns on.
+    """
+    rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    # The text is parsed between two seals. They hold its own hash, so it cannot imitate them.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"items":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+    has_infinity = (text.contains("INF") | text.contains("Infinity")) & text.rlike(_BARE_INFINITY)
+    schema = f"items array<struct<{members}, seal string>>, unparsed string"
+    parsed = with_computed(rows, name, F.from_json(F.when(~has_infinity, framed), schema, _STRICT))
     items = F.col(name)["items"]
-    is_whole = F.col(name)["unparsed"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    return with_computed(rows, name, parsed).withColumn(name, F.when(is_whole, F.get(items, 0)))
+    is_whole = F.col(name)["unparsed"].isNull() & (F.size(items) == 3)
+    for place in (0, 2):
+        is_whole &= F.get(items, place)["seal"] == seal.cast("string")
+    return parsed.withColumn(name, F.when(is_whole, F.get(items, 1)))
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -57,6 +71,11 @@ def string_literal(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
+def number_literal(number: Column) -> Column:
+    """A number, or its text, as ``as_number`` reads it back. An infinity is a number too large for a double."""
+    return F.replace(number.cast("string"), F.lit("Infinity"), F.lit("1e999"))
+
+
 def object_text(literals: Mapping[str, Column]) -> Column:
     """A JSON object from its members' literals. Null columns are written as null."""
     members = [

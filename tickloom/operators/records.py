@@ -8,6 +8,7 @@ from tickloom.functions.json_values import (
     as_number,
     as_string,
     is_present,
+    number_literal,
     object_text,
     string_literal,
     with_computed,
@@ -33,8 +34,8 @@ _PLAIN_RECORD = rf'^\{{"symbol": ?{_TEXT}, ?"price": ?{_NUMBER}, ?"volume": ?{_N
 
 def trade_payload(symbol: Column, price: Column, volume: Column, event_ms: Column) -> Column:
     """A trade record's UTF-8 bytes."""
-    members = {"symbol": string_literal(symbol), "price": price, "volume": volume, "timestamp": event_ms}
-    return object_text(members).cast("binary")
+    members = {"symbol": string_literal(symbol), "price": number_literal(price), "volume": number_literal(volume)}
+    return object_text(members | {"timestamp": event_ms}).cast("binary")
 
 
 def decode_trades(records: DataFrame) -> DataFrame:

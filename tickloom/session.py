@@ -2,9 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+from tickloom.functions.json_values import REPEATED_KEYS_SETTING
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    REPEATED_KEYS_SETTING: "true",
     # Noting the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
