@@ -72,6 +72,23 @@ def test_views_monitoring_and_repair_of_a_delivered_log(spark, tickloom, tmp_pat
     assert Table(spark, str(tmp_path / "bars")).read().count() == 2
 
 
+def test_the_streamed_log_feeds_the_views_and_the_tables_feed_the_reads(spark, tickloom, tmp_path):
+    add_file(tmp_path / "given", "trade_log", TRADES)
+    tickloom("republish --log ~/given --topic ~/topic")
+    tickloom("stream --topic ~/topic --raw ~/raw --bars ~/bars --log ~/log --progress ~/p1 --until-done --from-earliest")
+    tickloom("live sliding-bars --log ~/log --target ~/sliding --progress ~/p2 --until-done")
+    tickloom("analytics --topic ~/topic --target ~/moving --progress ~/p3 --until-done")
+    tickloom("live-dashboard --raw ~/raw --bars ~/bars --target ~/dashboard --seconds 1 --times 2")
+    tickloom("series --raw ~/raw --bars ~/bars --symbol A --target ~/series")
+    sliding = Table(spark, str(tmp_path / "sliding" / "bars")).read()
+    assert_rows(sliding.select("symbol", "avg_price", "total_volume"), [("A", 2.0, 6)] * 12)
+    assert_rows(Table(spark, str(tmp_path / "moving" / "windows")).read(), [("A", at(0), at(5), 2.0, 2, 6)])
+    points = spark.read.parquet(str(tmp_path / "series")).select("series", "point_no", "volume")
+    assert_rows(points, [("raw", 1, 2), ("raw", 2, 4), ("bar", 1, 6)])
+    with pytest.raises(ValueError, match="1 to 30"):
+        tickloom("live-dashboard --raw ~/raw --bars ~/bars --target ~/dashboard --seconds 31")
+
+
 def test_a_saved_model_scores_in_a_later_job(spark, tickloom, tmp_path, odd_capture):
     log = f"--log {odd_capture}/trade_log.parquet --model ~/model"
     tickloom(f"train volatility {log} --until 2024-03-08")

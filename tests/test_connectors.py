@@ -1,5 +1,6 @@
 """What is handed to the Kafka and Cassandra connectors, and made of their rows. Hosts are made up; none is reached."""
 
+import time
 from datetime import UTC, date
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.made_up import add_file, at, ms_of, record
 from tickloom.functions.times import DAY
 from tickloom.sources.market_tables import raw_store
@@ -30,9 +31,13 @@ def test_records_keep_their_order_through_kafka_rows(spark):
     sent = to_kafka_rows(spark.createDataFrame(records, "record_key string, sequence array<bigint>, payload binary"))
     appended = F.timestamp_millis(F.lit(ms_of(at(1))))
     place = {"partition": F.lit(2), "offset": F.lit(40).cast("bigint"), "timestamp": appended}
+    started = time.time_ns() // 1_000
+    received = from_kafka_rows(sent.withColumns(place)).select("record_key", "write_order", "appended_at", "payload")
+    rows = rows_of(received)
+    assert started <= (published := rows[0][1][0]) <= time.time_ns() // 1_000
     assert_rows(
-        from_kafka_rows(sent.withColumns(place)).select("record_key", "write_order", "appended_at", "payload"),
-        [("Ö", [7, 2], at(1), b"sequenced"), (None, [ms_of(at(1)) * 1_000, 2, 40], at(1), b"foreign")],
+        rows,
+        [("Ö", [published, 7, 2], at(1), b"sequenced"), (None, [ms_of(at(1)) * 1_000, 2, 40], at(1), b"foreign")],
     )
 
 

@@ -1,5 +1,6 @@
 """Watermarks, restarts and failures of the streams."""
 
+import os
 import time
 from pathlib import Path
 
@@ -7,11 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import add_file, at, record
+from tests.made_up import add_file, at, ms_of, record
+from tickloom.analytics.averages import moving_average_by_count
+from tickloom.functions.times import DAY
+from tickloom.jobs import loads
 from tickloom.jobs.catalog import StoredCatalog
+from tickloom.operators.records import logged_trade_records
 from tickloom.plans.topics import RAW_STORE_STREAM_SQL
 from tickloom.sources.captures import SCHEMAS, read_capture
 from tickloom.sources.commits import CommitLog
+from tickloom.sources.files import Folder
 from tickloom.sources.market_tables import BAR_COLUMNS, RAW_COLUMNS, bar_table, raw_table
 from tickloom.sources.table import Table
 from tickloom.sources.topics import FolderTopic, topic_at
@@ -21,6 +27,8 @@ from tickloom.streaming.cleaning import ACCEPTED_TRADES, QUARANTINE, DistinctTra
 from tickloom.streaming.deliveries import Inbox
 from tickloom.streaming.live import LiveBars, PriceAlerts, PriceBoard, RunningTotals
 from tickloom.streaming.monitoring import RUN_METRICS, BatchLog, run_monitored_bars
+from tickloom.streaming.moving import MovingTotals
+from tickloom.streaming.retention import RetainedTrades
 from tickloom.streaming.runner import Run
 from tickloom.streaming.sliding import SlidingBars
 
@@ -288,3 +296,138 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed, run, tmp_pa
     before = spark.conf.getAll
     market.start_raw_stream(feed.topic, raw_table(spark, str(tmp_path / "raw")), run).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def test_a_file_with_an_old_modification_time_is_read(spark, feed, run, tmp_path):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    feed.publish(("NEW", 1.0, 1, 0))
+    market.start_raw_stream(feed.topic, raw, run).awaitTermination()
+    known = set(Path(feed.topic.path).iterdir())
+    feed.publish(("OLD", 1.0, 1, 0))
+    (landed,) = set(Path(feed.topic.path).iterdir()) - known
+    os.utime(landed, (time.time() - 30 * DAY,) * 2)
+    market.start_raw_stream(feed.topic, raw, run).awaitTermination()
+    assert_rows(raw.read().select("symbol"), [("NEW",), ("OLD",)])
+
+
+def test_the_later_writer_wins_whether_it_streams_loads_or_republishes(spark, feed, run, tmp_path):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+
+    def log(write_id: int, price: float):
+        return spark.createDataFrame([(write_id, "A", at(0), price, 1, at(0))], SCHEMAS["trade_log"])
+
+    def streamed() -> float:
+        market.start_raw_stream(feed.topic, raw, run).awaitTermination()
+        return raw.read().first().price
+
+    def loaded(write_id: int, price: float) -> float:
+        loads.load_trades(raw, log(write_id, price))
+        return raw.read().first().price
+
+    feed.publish(("A", 1.0, 1, 0))
+    assert [streamed(), loaded(7, 2.0), loaded(6, 9.0), loaded(2**62, 2.5)] == [1.0, 2.0, 2.0, 2.5]
+    feed.publish(("A", 3.0, 1, 0))
+    assert streamed() == 3.0
+    feed.topic.publish(logged_trade_records(log(1, 4.0)))
+    assert streamed() == 4.0
+
+
+def test_a_loaded_bar_replaces_a_streamed_one(spark, feed, run, tmp_path):
+    bars = bar_table(spark, str(tmp_path / "bars"))
+    feed.publish(("A", 1.0, 1, 0), ("B", 1.0, 1, 15))
+    market.start_bar_stream(feed.topic, bars, run).awaitTermination()
+    loads.load_bars(bars, spark.createDataFrame([(1, "A", at(0), at(5), None, 8, None, at(0))], SCHEMAS["bar_log"]))
+    assert_rows(bars.read().select("total_volume"), [(8,)])
+
+
+@pytest.mark.parametrize("owner, step", [(Folder, "create"), (Table, "write")], ids=["after", "during"])
+def test_a_failure_around_skipping_the_backlog_skips_nothing_more(spark, feed, run, tmp_path, monkeypatch, owner, step):
+    def lose_power(*args):
+        raise OSError("power cut")
+
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    feed.publish(("BACKLOG", 1.0, 1, 0))
+    with monkeypatch.context() as patch, pytest.raises((OSError, StreamingQueryException), match="power cut"):
+        patch.setattr(owner, step, lose_power)
+        market.start_raw_stream(feed.topic, raw, run, from_latest=True)
+    feed.publish(("A", 1.0, 1, 0))
+    market.start_raw_stream(feed.topic, raw, run, from_latest=True).awaitTermination()
+    assert_rows(raw.read().select("symbol"), [("A",)])
+
+
+def test_a_volume_too_large_to_add_up_is_null_and_stops_nothing(spark, feed, run, tmp_path):
+    most = 2**63 - 1
+    sizes = [("A", most), ("A", 1), ("B", most), ("B", 1), ("B", -2)]
+    feed.publish(*[(symbol, 1.0, size, 0) for symbol, size in sizes], ("C", 1.0, 1, 15))
+    _, bars = market.run_market_job(spark, feed.topic, str(tmp_path / "raw"), str(tmp_path / "bars"), run)
+    assert_rows(bars.read().select("symbol", "total_volume"), [("A", None), ("B", most - 1)])
+
+
+def test_the_job_drops_old_dates_but_its_log_keeps_every_trade(spark, feed, run, tmp_path):
+    paths, log = (str(tmp_path / "raw"), str(tmp_path / "bars")), market.trade_log_at(spark, str(tmp_path / "trades"))
+    feed.publish(("A", 1.0, 1, 0), ("A", 3.0, 1, 0), ("A", 8.0, 1, 99_999 * DAY))
+    raw, _ = market.run_market_job(spark, feed.topic, *paths, run, log_path=log.path, keep_days=2)
+    assert_rows(raw.read().select("price"), [(8.0,)])
+    assert_rows(moving_average_by_count(log.read()).select("moving_avg"), [(1.0,), (2.0,), (4.0,)])
+
+
+def test_the_trade_log_takes_a_replayed_batch_once(spark, feed, run, tmp_path, monkeypatch):
+    def deliver_and_crash(*args, deliver=Inbox.deliver):
+        deliver(*args)
+        raise OSError("power cut")
+
+    log = market.trade_log_at(spark, str(tmp_path / "trades"))
+    feed.publish(("A", 1.0, 1, 9), (None, 1.0, 1, 0), ("A", 2.0, 1, 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Inbox, "deliver", deliver_and_crash)
+        market.start_log_stream(feed.topic, log, run).awaitTermination()
+    feed.publish(("A", 3.0, 1, 0))
+    market.start_log_stream(feed.topic, log, run).awaitTermination()
+    assert [row.price for row in log.read().orderBy("write_id").collect()] == [1.0, 2.0, 3.0]
+
+
+@pytest.mark.parametrize("commits", [1, 2])
+def test_moving_totals_reach_back_one_minute_across_a_failure(spark, feed, run, tmp_path, crash_after_commits, commits):
+    view = MovingTotals(spark, str(tmp_path / "view"))
+    feed.deliver(("A", 1.0, 1, 0), ("A", 2.0, None, 5), ("B", None, None, 20))
+    view.start(feed.inbox.stream(), run).awaitTermination()
+    feed.deliver(("A", 50.0, 50, 9), ("A", 6.0, 2, 59.999), ("A", 7.0, 4, 60), ("C", 1.0, 1, 75))
+    crash_after_commits(commits)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        view.start(feed.inbox.stream(), run).awaitTermination()
+    view.start(feed.inbox.stream(), run).awaitTermination()
+    of_a = [("A", at(0), 1.0, 1, 1), ("A", at(5), 1.5, 2, 1), ("A", at(55), 3.0, 3, 3), ("A", at(60), 5.0, 4, 7)]
+    assert_rows(view.read().drop("window_end"), [*of_a, ("B", at(20), None, 1, 0)])
+
+
+def test_a_stop_during_a_move_to_the_archive_loses_and_doubles_nothing(spark, feed, run, tmp_path, crash_after_commits):
+    view = RetainedTrades(spark, str(tmp_path / "view"), hours=1)
+    feed.deliver(("A", 1.0, 1, -DAY), ("A", 2.0, 1, -3_599))
+    view.start(feed.inbox.stream(), run).awaitTermination()
+    feed.deliver(("A", 3.0, 1, -DAY), ("A", 4.0, 1, -3_597))
+    crash_after_commits(2)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        view.start(feed.inbox.stream(), run).awaitTermination()
+    view.start(feed.inbox.stream(), run).awaitTermination()
+    assert_rows(view.read().select("price", "tier"), [(3.0, "archive"), (2.0, "archive"), (4.0, "live")])
+
+
+def test_a_small_batch_meets_only_its_own_keys_of_a_large_stored_day(spark, feed, run, tmp_path, capsys):
+    view = DistinctTrades(spark, str(tmp_path / "view"))
+    for trades in ([("A", 1.0, 1, n) for n in range(5_000)], [("A", 1.0, 1, 3 * DAY)], [("A", 1.0, 1, 70)] * 2):
+        feed.deliver(*trades)
+        view.start(feed.inbox.stream(), run).awaitTermination()
+    assert view.read().count() == 5_001
+    originals = view.possible_originals(view.trades.read().where(f"event_time IN ('{at(70)}', '{at(900)}')"))
+    originals.explain("formatted")
+    plan = capsys.readouterr().out
+    assert originals.count() == 2 and "GreaterThanOrEqual(event_micros" in plan and ") Exchange" not in plan
+
+
+def test_a_batch_learns_its_watermark_only_from_offsets_of_a_known_format(spark, feed, run, tmp_path):
+    feed.deliver(("A", 1.0, 1, 30))
+    SlidingBars(spark, str(tmp_path / "view")).start(feed.inbox.stream(), run).awaitTermination()
+    assert [run.watermark_ms(spark, batch_no) for batch_no in (0, 1)] == [0, ms_of(at(20))]
+    Path(run.progress, "offsets", "2").write_text("v9\n{}")
+    with pytest.raises(RuntimeError, match="version v9"):
+        run.watermark_ms(spark, 2)

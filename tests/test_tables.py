@@ -16,9 +16,11 @@ from tickloom.functions.times import DAY
 from tickloom.jobs import loads
 from tickloom.jobs.catalog import StoredCatalog
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.live_dashboard import LiveDashboard
+from tickloom.jobs.reads import chart_points
 from tickloom.operators.trades import keyed_trades
 from tickloom.sources.captures import SCHEMAS, read_capture
-from tickloom.sources.commits import Batch, ConcurrentRewriteError
+from tickloom.sources.commits import READER_SECONDS_SETTING, Batch, ConcurrentRewriteError
 from tickloom.sources.market_tables import BAR_COLUMNS, RAW_COLUMNS, bar_table, raw_table
 from tickloom.sources.table import Layout, Table
 
@@ -103,12 +105,84 @@ def test_commits_of_two_jobs_add_up_unless_both_replace_a_folder(spark, table):
         second.commit(["d"], replace=["a"])
 
 
-def test_a_table_compacts_itself_when_asked_to(spark, tmp_path):
-    table = Table.create(spark, str(tmp_path), Layout("id bigint", compact_after=3))
-    for _ in range(4):
-        table.write(spark.range(2))
-    assert len(table.log.latest().folders) == 2
-    assert table.read().count() == 8
+def test_a_table_folds_its_small_writes_and_frees_their_space(spark, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.table._FOLDERS_PER_TIER", 3)
+    setting(READER_SECONDS_SETTING, 0)
+    table = Table.create(spark, str(tmp_path), COUNTS)
+    row = spark.sql("SELECT 'A' name, TIMESTAMP_NTZ '2024-03-06' time, 'x' label, 1L writes")
+    for version in range(13):
+        table.write(row.withColumn("version", F.lit(version)), Batch("job", version))
+    assert [folder.partition("-")[0] for folder in table.log.latest().folders] == ["tier2", "tier1", "tier0"]
+    assert table.log.unused_folders() == []
+    assert_rows(table.read(), [("A", at(0), "x", 12, 13)])
+
+
+def test_bookkeeping_stays_small_over_hundreds_of_commits(spark, tmp_path, setting, monkeypatch):
+    setting(READER_SECONDS_SETTING, 0)
+    table, rows = Table.create(spark, str(tmp_path), Layout("id bigint")), spark.range(1)
+    # Only the bookkeeping matters here, so no rows are written.
+    monkeypatch.setattr(table, "_store", lambda rows, label: [table.log.new_folder(label)])
+    monkeypatch.setattr(table, "_read", lambda folders: rows)
+    for number in range(200):
+        table.write(rows, Batch("job", number))
+    commits = sorted(tmp_path.glob("_commits/*/*.json"))
+    assert len(commits) <= 64 and max(commit.stat().st_size for commit in commits) < 1_000
+    latest = Table(spark, str(tmp_path)).log.latest()
+    assert latest == table.log.latest() and len(latest.folders) == 4 and latest.holds(Batch("job", 199))
+
+
+def test_folders_of_other_runs_are_never_removed(spark, tmp_path, setting):
+    setting(READER_SECONDS_SETTING, 0)
+    (tmp_path / "inherited").mkdir()
+    log = Table.create(spark, str(tmp_path), COUNTS).log
+    log.commit(["inherited"])
+    log.commit([], replace=["inherited"])
+    assert log.unused_folders() == [str(tmp_path / "inherited")]
+
+
+def test_expiry_moves_old_rows_and_spares_a_running_reader(spark, table, tmp_path):
+    rows = [("A", at(seconds), "x", 1, 1) for seconds in (0, DAY + 4.999, DAY + 5, 2 * DAY)]
+    table.write(spark.createDataFrame(rows, COUNTS.columns))
+    reading, archive = table.read(), Table.create(spark, str(tmp_path / "archive"), COUNTS)
+    table.expire(at(DAY + 5), archive)
+    assert_rows(archive.read(), rows[:2])
+    assert_rows(table.read(), rows[2:])
+    assert_rows(reading, rows)
+
+
+def test_a_keyed_read_opens_only_the_dates_of_its_look_back(spark, tmp_path):
+    raw, bars = loads.set_up_tables(spark, str(tmp_path / "raw"), str(tmp_path / "bars"), "double")
+    times = [0, DAY + 3_599.999, DAY + 3_600, 3 * DAY]
+    log = [(n, symbol, at(seconds), 0.1, n, at(0)) for n, seconds in enumerate(times) for symbol in "AB"]
+    loads.load_trades(raw, spark.createDataFrame(log, SCHEMAS["trade_log"]))
+    selected = [Selection("A", hours=1, now=at(DAY + 7_200))]
+    points = chart_points(raw, bars, selected, selected)
+    assert_rows(points, [("A", "raw", at(times[n]), n - 1, Decimal("0.1"), n, None) for n in (2, 3)])
+    assert not any("2024-03-06" in path for path in points.inputFiles())
+
+
+def test_a_live_refresh_counts_changes_and_keeps_its_series(spark, tmp_path):
+    raw, bars = loads.set_up_tables(spark, str(tmp_path / "raw"), str(tmp_path / "bars"), "double")
+    dashboard = LiveDashboard(spark, str(tmp_path / "dashboard"), raw, bars)
+
+    def after(*writes: tuple[int, int]):
+        rows = [(write_id, "A", at(seconds), float(write_id), 1, at(0)) for write_id, seconds in writes]
+        logs = spark.createDataFrame(rows, SCHEMAS["trade_log"]), spark.createDataFrame([], SCHEMAS["bar_log"])
+        loads.append_logs(raw, bars, *logs)
+        return dashboard.refresh()
+
+    def figures(refresh) -> tuple:
+        return tuple(refresh.figures().select("raw_rows", "changed_rows", "last_price").first())
+
+    first = after((5, 0), (6, DAY))
+    # One write loses, one overwrites and one is new.
+    second = after((1, 0), (7, DAY), (2, 30))
+    raw.compact()
+    assert [*map(figures, (first, second, dashboard.refresh()))] == [(2, 2, 6.0), (3, 2, 7.0), (3, 0, 7.0)]
+    assert [row.price for row in first.prices(Selection("A")).collect()] == [5.0, 6.0]
+    assert [row.price for row in dashboard.latest().prices(Selection("A")).collect()] == [5.0, 2.0, 7.0]
+    raw.expire(at(DAY))
+    assert figures(dashboard.refresh())[0] == 1
 
 
 def test_tables_refuse_what_does_not_fit(spark, table, tmp_path):
@@ -120,6 +194,8 @@ def test_tables_refuse_what_does_not_fit(spark, table, tmp_path):
         raw_table(spark, table.log.root.path)
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "nowhere"))
+    with pytest.raises(ValueError, match="cannot serve"):
+        loads.set_up_tables(spark, "cassandra://db.example/market/trades", str(tmp_path / "bars"))
 
 
 def test_setting_up_and_loading_again_changes_nothing(spark, tmp_path):

@@ -6,7 +6,7 @@ a ``write_id`` that decides between writes of the same key.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class Selection:
     def since(self) -> datetime | None:
         return None if self.hours is None else self.now - timedelta(hours=self.hours)
 
+    @property
+    def first_date(self) -> date | None:
+        """The earliest date that a table must be read from."""
+        return self.since and self.since.date()
+
     def covers(self, time: str) -> Column:
         """Whether a row is selected."""
         symbol = F.col("symbol").isNotNull() if self.symbol is None else F.col("symbol") == self.symbol

@@ -13,6 +13,8 @@ from tickloom.functions.prices import DECIMAL_PRICE
 from tickloom.jobs import loads
 from tickloom.jobs.catalog import StoredCatalog
 from tickloom.jobs.dashboard import Dashboard
+from tickloom.jobs.live_dashboard import DEFAULT_INTERVAL, LiveDashboard
+from tickloom.jobs.reads import chart_points
 from tickloom.models import direction, volatility
 from tickloom.operators.records import logged_trade_records
 from tickloom.operators.trades import keyed_trades, priced_trades
@@ -64,15 +66,22 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep the raw table and the bar table filled from the raw topic."""
+    """Keep the raw table, the bar table and, if asked, a trade log filled from the raw topic."""
     order = market.EVENT_ORDER if args.event_order else market.ARRIVAL_ORDER
     watch = BatchLog(spark, args.batch_log).record if args.batch_log else None
     run = replace(_run(args), counts_state=watch is not None)
     topic, from_latest = topic_at(args.topic), not args.from_earliest
-    raw, bars = market.run_market_job(spark, topic, args.raw, args.bars, run, from_latest, order, watch)
+    raw, bars = market.run_market_job(
+        spark, topic, args.raw, args.bars, run, from_latest, order, watch, args.log, args.keep_days
+    )
     table_totals(raw.read(), bars.read()).show()
 
 
+def analytics(spark: SparkSession, args: Namespace) -> None:
+    """Publish each symbol's moving average and running totals every five seconds, from the raw topic alone."""
+    market.run_live_analytics(spark, topic_at(args.topic), args.target, _run(args)).read().show()
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Sort the raw topic's records into accepted trades and a quarantine."""
     accepted = Table.create(spark, args.accepted, ACCEPTED_TRADES)
@@ -104,12 +113,12 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 def load_trades(spark: SparkSession, args: Namespace) -> None:
     """Merge a trade log into the raw table."""
-    loads.load_trades(raw_table(spark, args.raw), _read(spark, args.log, "trade_log"))
+    loads.load_trades(raw_table(spark, args.raw), _read(spark, args.log, "trade_log"), args.source)
 
 
 def load_bars(spark: SparkSession, args: Namespace) -> None:
     """Merge a bar log into the bar table."""
-    loads.load_bars(bar_table(spark, args.bars), _read(spark, args.log, "bar_log"))
+    loads.load_bars(bar_table(spark, args.bars), _read(spark, args.log, "bar_log"), args.source)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -146,15 +155,27 @@ def menu(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's series and overview from the two tables, and list the folders of earlier refreshes."""
-    selection = Selection(args.symbol, args.hours, args.now or datetime.now(UTC).replace(tzinfo=None))
-    since = selection.since and selection.since.date()
-    raw = raw_store(spark, args.raw, create=False).read(since)
-    bars = bar_store(spark, args.bars, create=False).read(since)
+    selection = _selection(args)
+    raw = raw_store(spark, args.raw, create=False).read(selection.first_date)
+    bars = bar_store(spark, args.bars, create=False).read(selection.first_date)
     published = Dashboard(spark, args.target)
     published.refresh(raw, bars.drop("write_id"), selection).show()
     print(*published.log.unused_folders(), sep="\n")
 
 
+def live_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the dashboard current with refreshes that take in only what has changed in the two tables."""
+    published = LiveDashboard(spark, args.target, Table(spark, args.raw), Table(spark, args.bars))
+    published.keep_current(args.seconds, args.times)
+
+
+def series(spark: SparkSession, args: Namespace) -> None:
+    """Write the selected chart series, read from the two tables, to a new Parquet folder."""
+    raw, bars = raw_store(spark, args.raw, create=False), bar_store(spark, args.bars, create=False)
+    selected = [_selection(args)]
+    chart_points(raw, bars, selected, selected).write.parquet(args.target)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model to a trade log's earlier period, and save it to a new folder."""
     model, features = _MODELS[args.kind]
@@ -182,6 +203,10 @@ def _read(spark: SparkSession, path: str, capture: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[capture]).parquet(path)
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.symbol, args.hours, args.now or datetime.now(UTC).replace(tzinfo=None))
+
+
 def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
     return Inbox(spark, args.log, SCHEMAS["trade_log"])
 
@@ -222,15 +247,18 @@ def _parser() -> ArgumentParser:
     options = add(stream, "topic", "raw", "bars", "progress")
     options.add_argument("--from-earliest", action="store_true", help="on the first start, read the backlog too")
     options.add_argument("--event-order", action="store_true", help="take price changes by event time, not arrival")
-    options.add_argument("--batch-log", help="a table that gets one row per batch of either stream")
+    options.add_argument("--batch-log", help="a table that gets one row per batch of each stream")
+    options.add_argument("--log", help="a folder for a trade log, which live views, repairs and models can read")
+    options.add_argument("--keep-days", type=int, help="drop the tables' dates that lie more days before today")
 
+    add(analytics, "topic", "target", "progress")
     add(validate, "topic", "accepted", "quarantine", "progress")
     add(publish_bars, "topic", "target", "progress")
     add(live, "log", "target", "progress").add_argument("view", choices=VIEWS)
     add(market_activity, "log", "catalog", "target", "progress")
     add(monitor, "log", "bars", "metrics", "progress").add_argument("delivery_no", type=int)
-    add(load_trades, "log", "raw")
-    add(load_bars, "log", "bars")
+    for options in (add(load_trades, "log", "raw"), add(load_bars, "log", "bars")):
+        options.add_argument("--source", default="log", help="the log's name; only its own write numbers are compared")
     add(backfill, "log", "bars")
     add(republish, "log", "topic")
     add(compact, "table")
@@ -240,10 +268,14 @@ def _parser() -> ArgumentParser:
     options.add_argument("--defaults", nargs="+", required=True, help="the whole menu, provided that all have data")
     options.add_argument("--hidden", nargs="+", default=[], help="symbols to leave out")
 
-    options = add(dashboard, "raw", "bars", "target")
-    options.add_argument("--symbol", help="this symbol only")
-    options.add_argument("--hours", type=int, help="look back 1 to 48 hours instead of over the whole history")
-    options.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to look back from")
+    for options in (add(dashboard, "raw", "bars", "target"), add(series, "raw", "bars", "target")):
+        options.add_argument("--symbol", help="this symbol only")
+        options.add_argument("--hours", type=int, help="look back 1 to 48 hours instead of over the whole history")
+        options.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to look back from")
+
+    options = add(live_dashboard, "raw", "bars", "target")
+    options.add_argument("--seconds", type=float, default=DEFAULT_INTERVAL, help="1 to 30, between refreshes")
+    options.add_argument("--times", type=int, help="stop after so many refreshes")
 
     options = add(train, "log", "model")
     options.add_argument("kind", choices=_MODELS)

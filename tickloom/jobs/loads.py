@@ -1,11 +1,13 @@
 """Setting up, loading and repairing the raw table and the bar table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import DECIMAL_PRICE, finite_or_null
-from tickloom.operators.bars import recompute_bars
-from tickloom.operators.trades import keyed_trades, trade_date
+from tickloom.operators.bars import BAR_SECONDS, bar_end, bar_measures, recompute_bars
+from tickloom.operators.trades import keyed_trades, per_window, trade_date
 from tickloom.sources.commits import Batch
 from tickloom.sources.market_tables import BAR_COLUMNS, bar_table, raw_table, rows_for
 from tickloom.sources.scratch import materialize
@@ -29,14 +31,23 @@ def set_up_tables(
     return raw_table(spark, raw_path, price_type), bar_table(spark, bar_path, price_type)
 
 
-def load_trades(raw: Table, trade_log: DataFrame) -> None:
-    """Merge logged trades into the raw table. The greatest ``write_id`` wins, so a repeat changes nothing."""
-    raw.merge(rows_for(raw, trade_log.withColumn("write_order", F.array("write_id"))))
+def load_trades(raw: Table, trade_log: DataFrame, source: str = "log") -> None:
+    """Merge logged trades into the raw table, over whatever other sources have written.
+
+    Within a log the greatest ``write_id`` wins, so its parts may come in any order and a repeat changes nothing.
+    """
+    raw.merge(_raw_writes(raw, trade_log), source=source)
+
+
+def load_bars(bars: Table, bar_log: DataFrame, source: str = "log") -> None:
+    """Merge logged bars into the bar table, by the same rules as ``load_trades``."""
+    bars.merge(rows_for(bars, bar_log), source=source)
 
 
-def load_bars(bars: Table, bar_log: DataFrame) -> None:
-    """Merge logged bars into the bar table. The greatest ``write_id`` wins, in whatever order loads come."""
-    bars.merge(rows_for(bars, bar_log))
+def append_logs(raw: Table, bars: Table, trade_log: DataFrame, bar_log: DataFrame, source: str = "log") -> None:
+    """Like both loads, for small and frequent parts of the logs: no stored row is read or rewritten."""
+    raw.write(_raw_writes(raw, trade_log), source=source)
+    bars.write(rows_for(bars, bar_log), source=source)
 
 
 def merge_delivery(table: Table, trade_log: DataFrame, delivery_no: int) -> None:
@@ -60,18 +71,33 @@ def compaction_summary(raw: DataFrame, trade_log: DataFrame) -> DataFrame:
     return kept.join(logged, ["symbol", "trade_date"]).select(*kept.columns[:3], overwritten, *kept.columns[3:])
 
 
+def repair_bars(bars: Table, trades: DataFrame, order: Sequence[str] = ("write_id",)) -> None:
+    """Put the bars that a stream would have made, had no trade been late, over the stored ones, in one commit."""
+    _put_over(bars, per_window(trades, BAR_SECONDS).agg(*bar_measures(order)).withColumn("window_end", bar_end()))
+
+
 def backfill_bars(bars: Table, trades: DataFrame) -> DataFrame:
-    """Recompute the bars of ``trades`` and put them over the stored ones, in one commit.
+    """Recompute the bars of ``trades`` in trade order and with finite prices, and put them over the stored ones.
 
     Returns the table's rows with an ``outcome``: 'inserted', 'replaced' or 'kept'.
     """
     before = bars.read()
-    write_id = (before.agg(F.max("write_id")).collect()[0][0] or 0) + 1
     prices = {name: finite_or_null(F.col(name)) for name in ("avg_price", "price_change")}
-    recomputed = materialize(recompute_bars(trades).select(BAR_COLUMNS).withColumns(prices), "recomputed-bars")
-    load_bars(bars, recomputed.withColumn("write_id", F.lit(write_id).cast("bigint")))
+    write_id = _put_over(bars, recompute_bars(trades).withColumns(prices))
 
     key = bars.layout.key
     outcome = F.when(F.col("write_id") != write_id, "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     after = bars.read().join(before.select(*key, F.lit(True).alias("existed")), key, "left")
     return after.select(*BAR_COLUMNS, outcome.alias("outcome"))
+
+
+def _raw_writes(raw: Table, trade_log: DataFrame) -> DataFrame:
+    return rows_for(raw, trade_log.withColumn("write_order", F.array("write_id")))
+
+
+def _put_over(bars: Table, recomputed: DataFrame) -> int:
+    """Merge bars under a write number that no stored bar has, and return that number."""
+    write_id = (bars.read().agg(F.max("write_id")).collect()[0][0] or 0) + 1
+    numbered = rows_for(bars, recomputed.withColumn("write_id", F.lit(write_id).cast("bigint")))
+    bars.merge(materialize(numbered, "recomputed-bars"), source="repair")
+    return write_id

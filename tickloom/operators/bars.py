@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import decimal_difference
 from tickloom.functions.times import floor_time, seconds
+from tickloom.functions.volumes import total_volume, wide_sum
 from tickloom.operators.keyed import last_write_wins
 from tickloom.operators.series import Series
 from tickloom.operators.trades import TRADE_ORDER, first_price, last_price, per_window
@@ -19,14 +20,15 @@ def bar_measures(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
     """The aggregates that make trades into a bar. ``order`` decides which trade is first and last."""
     return [
         F.avg("price").alias("avg_price"),
-        F.sum("volume").alias("total_volume"),
+        total_volume().alias("total_volume"),
         (last_price(order) - first_price(order)).alias("price_change"),
+        F.count("*").alias("trades"),
     ]
 
 
 def bar_sums() -> list[Column]:
     """Aggregates of trades that, unlike an average, can be added up again. ``BAR_SUMS`` names them."""
-    sums = [F.count("*"), F.sum("price"), F.count("price"), F.sum("volume")]
+    sums = [F.count("*"), F.sum("price"), F.count("price"), wide_sum("volume")]
     return [total.alias(name) for name, total in zip(BAR_SUMS, sums)]
 
 
@@ -46,9 +48,8 @@ def bar_end() -> Column:
 def recompute_bars(trades: DataFrame) -> DataFrame:
     """Every bar of the logged trades, late ones included, with the price change in trade and in arrival order."""
     arrival_change = last_price(["write_id"]) - first_price(["write_id"])
-    bars = per_window(trades, BAR_SECONDS).agg(
-        *bar_measures(), arrival_change.alias("arrival_price_change"), F.count("*").alias("trades")
-    )
+    *values, count = bar_measures()
+    bars = per_window(trades, BAR_SECONDS).agg(*values, arrival_change.alias("arrival_price_change"), count)
     return bars.select("symbol", "window_start", bar_end(), *bars.columns[2:])
 
 

@@ -21,11 +21,13 @@ _MOST_COLD_ROWS = 4_000_000
 _MOST_HOT_KEYS = 16_384
 # A key that is barely hot has at least this many rows in a sample.
 _SAMPLED_ROWS = 64
+# Hot keys that are a text of at most this length are matched by value, which a scan can use to skip data.
+_LONGEST_NAME = 64
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` with more than about ``limit`` rows, known by their hashes.
+    """The values of ``key`` with more than about ``limit`` rows, known by their hashes or ``names``.
 
     They come from a sample, so use them to decide where work is done, never what its result is.
     """
@@ -33,6 +35,7 @@ class HotKeys:
     key: Sequence[str]
     hashes: list[int]
     limit: float
+    names: list[str | None]
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str] = ()) -> "HotKeys":
@@ -42,21 +45,29 @@ class HotKeys:
         least, most = (int(chosen), int(chosen)) if chosen else (_LEAST_HOT_ROWS, _MOST_COLD_ROWS)
         rate = min(1.0, _SAMPLED_ROWS / least)
         row_id = F.xxhash64(*key, *identity) if identity else F.monotonically_increasing_id()
-        sample = sample_by_hash(rows.select(_key_hash(key).alias("hash"), row_id.alias("id")), rate)
-        # The rollup adds a row without a hash for all keys together.
-        counts = sample.rollup("hash").agg((F.approx_count_distinct("id", 0.1) / rate).alias("rows"))
+        name = F.lit(None).cast("string")
+        if len(key) == 1 and dict(rows.dtypes)[key[0]] == "string":
+            name = F.when(F.octet_length(key[0]) <= _LONGEST_NAME, F.col(key[0]))
+        sample = sample_by_hash(rows.select(_key_hash(key).alias("hash"), name.alias("name"), row_id.alias("id")), rate)
+        # The empty grouping set adds a row without a hash for all keys together.
+        counts = sample.groupingSets([["hash", "name"], []], "hash", "name")
+        counts = counts.agg((F.approx_count_distinct("id", 0.1) / rate).alias("rows"))
         largest = counts.where(F.col("rows") > least).orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS + 1)
-        sizes = dict(largest.agg(F.collect_list(F.struct("hash", "rows"))).collect()[0][0])
+        found = largest.agg(F.collect_list(F.struct("hash", "name", "rows"))).collect()[0][0]
+        sizes = {(key_hash, name): size for key_hash, name, size in found}
 
-        total = sizes.pop(None, 0)
+        total = sizes.pop((None, None), 0)
         limit = max(least, min(total / spark.sparkContext.defaultParallelism, most), total / _MOST_HOT_KEYS)
-        return cls(key, sorted(key_hash for key_hash, size in sizes.items() if size > limit), limit)
+        hot = [entry for entry, size in sizes.items() if size > limit]
+        return cls(key, [key_hash for key_hash, _ in hot], limit, [name for _, name in hot])
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def match(self) -> Column:
         """Whether a row has a hot key. A key that only shares a hash is treated as hot, which is harmless."""
+        if self.names and None not in self.names:
+            return F.col(self.key[0]).isNotNull() & F.col(self.key[0]).isin(self.names)
         return _key_hash(self.key).isin(self.hashes)
 
 
@@ -90,6 +101,14 @@ def salted_join(rows: DataFrame, entries: DataFrame, key: Sequence[str], row_id:
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
+def reduced_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs in ``wanted``, without a shuffle: all, if those keys are too many to send."""
+    hashes = wanted.select(_key_hash(key).alias("_hash"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), _key_hash(key) == F.col("_hash"), "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` now. They are measured as JSON, which takes more room than a broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))

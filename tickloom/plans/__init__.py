@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans import dashboard, estimates, indicators, live, markets, models, quality, stores, topics
+from tickloom.plans import chains, dashboard, estimates, indicators, live, markets, models, quality, stores, topics
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def all_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
     return {
         name: function
-        for module in (topics, stores, dashboard, quality, markets, indicators, live, estimates, models)
+        for module in (topics, stores, chains, dashboard, quality, markets, indicators, live, estimates, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,6 +1,8 @@
 """From the feed over the raw topic into the two tables, with folders standing in for the topics."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from tickloom.streaming.windows import closed_bars
 # The symbols that the feed is subscribed to.
 SUBSCRIPTIONS = ("QZLA", "XOVU", "VELTRIX:ORBUSD", "NORVA FX:1")
 
-_ARRIVAL_SQL = "appended_at, topic_partition, topic_offset"
+ARRIVAL_ORDER_SQL = "appended_at, topic_partition, topic_offset"
 
 
 def _captured_topic(data_dir: str) -> FolderTopic:
@@ -118,8 +120,8 @@ def raw_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_table_sql(trades: str) -> str:
     return f"""
-        SELECT symbol, event_time, last(price ORDER BY {_ARRIVAL_SQL}) AS price,
-            last(volume ORDER BY {_ARRIVAL_SQL}) AS volume
+        SELECT symbol, event_time, last(price ORDER BY {ARRIVAL_ORDER_SQL}) AS price,
+            last(volume ORDER BY {ARRIVAL_ORDER_SQL}) AS volume
         FROM {trades} GROUP BY symbol, event_time
     """
 
@@ -128,12 +130,21 @@ RAW_STORE_STREAM_SQL = _raw_table_sql(RECORD_TRADES)
 
 
 def stream_start_at_latest(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
-    """The raw table of a stream that first starts at the topic's end, at the first cut, and restarts at the others."""
+    """The raw table of a stream that starts at the topic's end at the first cut, stops at the second, and resumes."""
     folder = scratch_folder(spark, "raw-from-latest")
-    raw = raw_table(spark, f"{folder}/raw")
-    inbox = Inbox(spark, f"{folder}/topic", SCHEMAS["trade_records"])
-    for _ in inbox.replay(read_capture(spark, data_dir, "trade_records"), "appended_at", cuts):
-        market.start_raw_stream(FolderTopic(inbox.path), raw, until_done(folder), from_latest=True).awaitTermination()
+    raw, inbox = raw_table(spark, f"{folder}/raw"), Inbox(spark, f"{folder}/topic", SCHEMAS["trade_records"])
+    start = partial(market.start_raw_stream, FolderTopic(inbox.path), raw, from_latest=True)
+    deliveries = inbox.replay(read_capture(spark, data_dir, "trade_records"), "appended_at", cuts)
+    next(deliveries)
+    running = start(replace(until_done(folder), until_done=False))
+    try:
+        running.processAllAvailable()
+        next(deliveries, None)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    for _ in deliveries:
+        start(until_done(folder)).awaitTermination()
     return raw.read().select(RAW_COLUMNS)
 
 
@@ -150,7 +161,7 @@ def bars_5s_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.read().select(BAR_COLUMNS)
 
 
-BARS_5S_STREAM_SQL = f"SELECT * FROM {closed_bars_of(RECORD_TRADES, _ARRIVAL_SQL)}"
+BARS_5S_STREAM_SQL = f"SELECT * FROM {closed_bars_of(RECORD_TRADES, ARRIVAL_ORDER_SQL)}"
 
 
 def bars_stream_restart(spark: SparkSession, data_dir: str, cuts: Sequence[str] = DELIVERY_CUTS) -> DataFrame:
@@ -163,15 +174,14 @@ def bars_stream_restart(spark: SparkSession, data_dir: str, cuts: Sequence[str]
     return bars.read().select(BAR_COLUMNS)
 
 
-BARS_STREAM_RESTART_SQL = f"""
-    WITH delivered AS (SELECT *, {delivery_no_sql("appended_at")} AS delivery_no FROM {RECORD_TRADES}),
-    in_time AS (
-        SELECT * FROM delivered AS trade
-        WHERE {bucket("event_time", 5)} + INTERVAL 15 SECOND
-            > (SELECT coalesce(max(event_time), '-infinity') FROM delivered WHERE delivery_no < trade.delivery_no)
-    )
-    SELECT * FROM {closed_bars_of("in_time", _ARRIVAL_SQL)}
-"""
+TIMELY_RECORDS_SQL = f"""(
+    WITH delivered AS (SELECT *, {delivery_no_sql("appended_at")} AS delivery_no FROM {RECORD_TRADES})
+    SELECT * FROM delivered AS trade
+    WHERE {bucket("event_time", 5)} + INTERVAL 15 SECOND
+        > (SELECT coalesce(max(event_time), '-infinity') FROM delivered WHERE delivery_no < trade.delivery_no)
+)"""
+
+BARS_STREAM_RESTART_SQL = f"SELECT * FROM {closed_bars_of(TIMELY_RECORDS_SQL, ARRIVAL_ORDER_SQL)}"
 
 
 def market_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Folder
-
 _LISTING = "symbol string, display_name string, market string, currency string, status string"
 
 SCHEMAS = {
@@ -21,9 +19,11 @@ SCHEMAS = {
     "symbol_updates": f"update_id bigint, {_LISTING}, effective_at timestamp_ntz",
 }
 
-# A payload file is worth one task per so many bytes, and has about one row group per so many.
-_BYTES_PER_PARSING_TASK = 256 * 1024
-_BYTES_PER_ROW_GROUP = 32 * 1024 * 1024
+# The number of tasks to deal payloads out to before they are parsed. Unset, they are parsed where they are read.
+PARSING_TASKS_SETTING = "spark.tickloom.parsingTasks"
+
+# By default Spark passes over a new file whose modification time lies a week before the newest.
+_ANY_AGE = {"maxFileAge": "1000000d"}
 
 
 def capture_path(data_dir: str, name: str) -> str:
@@ -36,7 +36,7 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A capture whose payloads are about to be parsed."""
-    return spread_for_parsing(read_capture(spark, data_dir, name), capture_path(data_dir, name))
+    return spread_for_parsing(read_capture(spark, data_dir, name))
 
 
 def stream_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,17 +48,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
     if path.endswith(".parquet"):
         # The file source refuses the path of a file, but takes a pattern that matches just that path.
         path = path.removesuffix(".parquet") + "[.]parquet"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
+    return spark.readStream.schema(schema).options(**_ANY_AGE | options).parquet(path)
 
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows out over the cores if ``path`` is a single file with too few row groups to occupy them.
 
-    Payloads cost far more to parse than to move. Folders and large files are never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Folder(rows.sparkSession, path).file_size()
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    if tasks <= 1 + size // _BYTES_PER_ROW_GROUP:
-        return rows
-    return rows.repartition(tasks, *[name for name in rows.columns if name != "payload"])
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal the rows out if the session asks for it, as for input with fewer row groups than there are cores."""
+    tasks = rows.sparkSession.conf.get(PARSING_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), *[name for name in rows.columns if name != "payload"]) if tasks else rows

@@ -1,14 +1,17 @@
 """Atomic publication of Parquet folders.
 
-Spark writes data to a folder with a new name; a small numbered JSON file then lists the folders
-that are current. Readers follow the newest list, so they see a write whole or not at all, and
-nothing that a running query reads is ever changed or removed.
+Spark writes data to a folder with a new name; a small numbered JSON file then names the folders that it adds and
+replaces, so readers see a write whole or not at all. Commits are filed in volumes, whose first commit lists all current
+folders. A reader therefore needs only the last volume.
 
-Several processes may write to one dataset where renaming onto a taken name fails atomically, as
-on HDFS. Elsewhere, keep to one writing process per dataset.
+What this process has made and then replaced is removed once readers have had time to finish with it. Nothing else is.
+
+Several processes may write to one dataset where renaming onto a taken name fails atomically, as on HDFS. Elsewhere,
+keep to one writing process per dataset.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -18,7 +21,15 @@ from pyspark.sql import SparkSession
 
 from tickloom.sources.files import Folder
 
+# How long a query may go on reading folders after they have been replaced.
+READER_SECONDS_SETTING = "spark.tickloom.readerSeconds"
+
+_READER_SECONDS = 3_600
 _COMMITS = "_commits"
+_VOLUME_COMMITS = 64
+
+# Per dataset, the folders that this process has made, each with the time since which it is unused, if it is.
+_MADE_HERE: dict[str, dict[str, float | None]] = {}
 
 
 class Batch(NamedTuple):
@@ -34,62 +45,113 @@ class ConcurrentRewriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders that were current at one commit, and the last batch taken from each writer."""
+    """The folders that were current at one commit, and the last batch taken from each writer.
+
+    ``source`` is where the latest rows came from, and ``turn`` the commit since which no other source has written.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    source: str | None = None
+    turn: int = 0
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
 
+    def turn_of(self, source: str | None) -> int:
+        """The turn in which ``source`` would write next."""
+        return self.turn if source == self.source else self.number + 1
+
+    def followed_by(self, change: "Snapshot", replaced: Collection[str]) -> "Snapshot":
+        folders = [folder for folder in self.folders if folder not in replaced] + change.folders
+        return Snapshot(change.number, folders, self.last_batches | change.last_batches, change.source, change.turn)
+
 
 class CommitLog:
     """The commits of the dataset at ``path``. Folder names are relative to that path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
-        self._commits = Folder(spark, f"{self.root.path}/{_COMMITS}")
+        self._reader_seconds = float(spark.conf.get(READER_SECONDS_SETTING, str(_READER_SECONDS)))
+        self._made = _MADE_HERE.setdefault(self.root.path, {})
         self._seen = Snapshot()
 
     def latest(self) -> Snapshot:
-        """The newest snapshot, found by probing in growing steps instead of listing every commit."""
-        number, step = self._seen.number, 1
-        while step:
-            if self._commits.has(_commit_name(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._seen.number:
-            self._seen = Snapshot(**json.loads(self._commits.read(_commit_name(number))))
-        return self._seen
+        """The newest snapshot."""
+        seen = self._seen
+        volumes = self.root.names(_COMMITS) if self.root.has(_COMMITS) else []
+        for first in map(int, reversed(volumes)):
+            if first > seen.number and self.root.has(_commit_name(first)):
+                seen = Snapshot(first - 1)
+                break
+        while self.root.has(name := _commit_name(seen.number + 1)):
+            change, replaced = json.loads(self.root.read(name))
+            before = seen if seen.number % _VOLUME_COMMITS else Snapshot()
+            seen = before.followed_by(Snapshot(**change), set(replaced))
+        self._seen = seen
+        return seen
 
     def new_folder(self, label: str) -> str:
-        return f"{label}-{uuid.uuid4().hex}"
+        folder = f"{label}-{uuid.uuid4().hex}"
+        self._made[folder] = None
+        return folder
 
     def locate(self, folder: str) -> str:
         return f"{self.root.path}/{folder}"
 
-    def commit(self, add: Collection[str], replace: Collection[str] = (), batch: Batch | None = None) -> None:
+    def commit(
+        self, add: Collection[str], replace: Collection[str] = (), batch: Batch | None = None, source: str | None = None
+    ) -> None:
         """Publish ``add`` in place of ``replace``, on top of whatever others have published meanwhile."""
         replaced = set(replace)
         while not (current := self.latest()).holds(batch):
             if not replaced.issubset(current.folders):
                 raise ConcurrentRewriteError(f"{self.root.path} was rewritten by another job")
-            following = Snapshot(
-                current.number + 1,
-                [folder for folder in current.folders if folder not in replaced] + list(add),
-                current.last_batches | ({batch.writer: batch.number} if batch else {}),
-            )
-            if self._commits.create(_commit_name(following.number), json.dumps(asdict(following))):
+            origin, batches = source or current.source, dict([batch] if batch else [])
+            change = Snapshot(current.number + 1, list(add), batches, origin, current.turn_of(origin))
+            following = current.followed_by(change, replaced)
+            if self._publish(change, replaced) if current.number % _VOLUME_COMMITS else self._open_volume(following):
                 self._seen = following
+                self._release(replaced, following)
                 return
 
     def unused_folders(self) -> list[str]:
         """Paths that the newest snapshot does not need: replaced, abandoned or still being written."""
-        used = {folder.split("/")[0] for folder in self.latest().folders}
+        used = set(map(_write_of, self.latest().folders))
         return [self.locate(name) for name in self.root.names() if name not in used and not name.startswith("_")]
 
+    def _publish(self, change: Snapshot, replaced: Collection[str] = ()) -> bool:
+        return self.root.create(_commit_name(change.number), json.dumps([asdict(change), sorted(replaced)]))
+
+    def _open_volume(self, whole: Snapshot) -> bool:
+        volume, previous = _volume_of(whole.number), _volume_of(whole.number - 1)
+        self.root.make(volume)
+        if opened := self._publish(whole):
+            self._made[volume] = None
+            if previous in self._made:
+                self._made[previous] = time.monotonic()
+        return opened
+
+    def _release(self, replaced: Collection[str], current: Snapshot) -> None:
+        """Note which own folders have fallen out of use, and remove those that no reader can still need."""
+        now, used = time.monotonic(), set(map(_write_of, current.folders))
+        for folder in replaced:
+            if (write := _write_of(folder)) in self._made:
+                self._made[folder if write in used else write] = now
+        for folder, since in list(self._made.items()):
+            if since is not None and now - since >= self._reader_seconds:
+                self.root.remove(folder)
+                self._made.pop(folder, None)
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _volume_of(number: int) -> str:
+    return f"{_COMMITS}/{number - (number - 1) % _VOLUME_COMMITS:012d}"
+
 
 def _commit_name(number: int) -> str:
-    return f"{number:012d}.json"
+    return f"{_volume_of(number)}/{number:012d}.json"

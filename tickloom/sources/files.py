@@ -27,10 +27,6 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
-    def file_size(self) -> int:
-        """The size in bytes if the path is that of a single file after all; otherwise 0."""
-        return self._system.getFileStatus(self._at("")).getLen() if self._system.isFile(self._at("")) else 0
-
     def has(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 

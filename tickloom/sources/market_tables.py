@@ -5,6 +5,8 @@ the table is created, and every writer adapts to it. The streams and the dashboa
 the two tables in Cassandra.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ def _raw_layout(price_type: str) -> Layout:
         key=["symbol", "event_time"],
         version=["write_order"],
         time="event_time",
+        shared=True,
     )
 
 
-def _bar_layout(price_type: str) -> Layout:
+def _bar_layout(price_type: str, counted: bool = False) -> Layout:
     return Layout(
         f"symbol string, window_start timestamp_ntz, window_end timestamp_ntz, avg_price {price_type}, "
-        f"total_volume bigint, price_change {price_type}, write_id bigint",
+        f"total_volume bigint, price_change {price_type}, write_id bigint" + ", trades bigint" * counted,
         key=["symbol", "window_start"],
         version=["write_id"],
         time="window_start",
+        shared=True,
     )
 
 
@@ -43,9 +47,13 @@ def raw_table(spark: SparkSession, path: str, price_type: str = "double") -> Tab
     return Table.create(spark, path, _raw_layout(price_type), *map(_raw_layout, PRICE_TYPES))
 
 
-def bar_table(spark: SparkSession, path: str, price_type: str = "double") -> Table:
-    """The table with the last bar written per symbol and window start. It is created if missing."""
-    return Table.create(spark, path, _bar_layout(price_type), *map(_bar_layout, PRICE_TYPES))
+def bar_table(spark: SparkSession, path: str, price_type: str = "double", counted: bool = False) -> Table:
+    """The table with the last bar written per symbol and window start. It is created if missing.
+
+    One that is created as ``counted`` also keeps each bar's number of ``trades``, where its writer knows that.
+    """
+    layouts = [_bar_layout(*options) for options in product(PRICE_TYPES, (False, True))]
+    return Table.create(spark, path, _bar_layout(price_type, counted), *layouts)
 
 
 def raw_store(spark: SparkSession, location: str, create: bool = True) -> Store:
@@ -67,6 +75,8 @@ def rows_for(table: Store, rows: DataFrame) -> DataFrame:
     given = dict(rows.dtypes)
 
     def fitted(name: str, wanted: str) -> Column:
+        if name == "trades" and name not in given:
+            return F.lit(None).cast(wanted).alias(name)
         if (given[name], wanted) == ("double", DECIMAL_PRICE):
             return to_decimal_price(F.col(name)).alias(name)
         if (given[name], wanted) == (DECIMAL_PRICE, "double"):

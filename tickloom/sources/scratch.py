@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tickloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list[Folder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -25,8 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared one. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"tickloom-{label}")
+    """A new, empty folder in the shared one. It lasts as long as the application, or a ``scratch_scope``."""
+    path = Folder(spark, shared_folder(spark)).make_temporary(f"tickloom-{label}")
+    if (folders := _SHORT_LIVED.get(None)) is not None:
+        folders.append(Folder(spark, path))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the scratch folders that this thread makes within the block. For work that repeats."""
+    token = _SHORT_LIVED.set(folders := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,31 +1,33 @@
 """Parquet tables with declared columns, an optional key and all-or-nothing writes.
 
-``write`` adds a batch as it is, without a shuffle or a look at stored data, and ``read`` settles
-repeated keys. ``merge`` and ``compact`` settle them on disk, rewriting only the dates concerned;
-such dates are then read by a plain scan.
+``write`` adds a batch as it is, without a shuffle or a look at stored data, and ``read`` settles repeated keys. Whenever
+a date has eight folders of one tier, the writer folds them into one of the next tier. So the folders of a date, and the
+times that a row is rewritten, grow only with the logarithm of its writes. ``merge`` and ``compact`` rewrite whole dates
+in order, and such dates are then read by a plain scan.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import epoch_micros
+from tickloom.functions.times import epoch_micros, utc_time
 from tickloom.operators.keyed import Upsert
-from tickloom.sources.commits import Batch, CommitLog
+from tickloom.operators.skew import reduced_to
+from tickloom.sources.commits import Batch, CommitLog, ConcurrentRewriteError, Snapshot
 from tickloom.sources.files import Folder
 
-# Tables that every batch of a stream reads are kept to a few folders.
-STATE_WRITES_PER_COMPACTION = 16
-
 _LAYOUT_FILE = "_layout.json"
+_FOLDERS_PER_TIER = 8
 _DATE = "date"
 _NEWEST_FIRST = "_newest_first"
-_ADDED = "added"
+_TURN = "_turn"
+_TIER = "tier"
 _MERGED = "merged"
 
 
@@ -36,10 +38,11 @@ class Layout:
     Attributes:
         columns: names and types, as DDL.
         key: the columns that identify a row. Without a key every written row is kept.
-        version: among writes of one key, the greatest version wins.
+        version: among one source's writes of a key, the greatest version wins, in whatever order they come.
         combine: columns that hold the 'sum', 'min' or 'max' over a key's writes instead.
         time: the column whose date divides the table, and by which rows lie newest first.
-        compact_after: the number of plain writes after which the table compacts itself.
+        shared: whether several sources write to the table. Their versions cannot be compared, so they take turns:
+            whatever a source writes beats all that was written before another source last wrote.
     """
 
     columns: str
@@ -47,7 +50,7 @@ class Layout:
     version: list[str] = field(default_factory=list)
     combine: dict[str, str] = field(default_factory=dict)
     time: str | None = None
-    compact_after: int | None = None
+    shared: bool = False
 
 
 class Table:
@@ -55,17 +58,18 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.log = CommitLog(spark, _as_folder(path))
         if not self.log.root.has(_LAYOUT_FILE):
             raise FileNotFoundError(f"there is no table at {path}")
-        self.layout = Layout(**json.loads(self.log.root.read(_LAYOUT_FILE)))
-        self.schema = StructType.fromDDL(self.layout.columns)
-        self._upsert = Upsert(self.layout.key, self.layout.version, self.layout.combine)
+        self.layout = layout = Layout(**json.loads(self.log.root.read(_LAYOUT_FILE)))
+        self.schema = StructType.fromDDL(layout.columns)
+        self._stored = StructType(list(self.schema)).add(_TURN, "long") if layout.shared else self.schema
+        self._upsert = Upsert(layout.key, [_TURN] * layout.shared + layout.version, layout.combine)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, layout: Layout, *accepted: Layout) -> "Table":
         """Open the table, creating it if missing. An existing one must have ``layout`` or an ``accepted`` one."""
-        folder = Folder(spark, path)
+        folder = Folder(spark, _as_folder(path))
         if not folder.has(_LAYOUT_FILE):
             folder.create(_LAYOUT_FILE, json.dumps(asdict(layout)))
         table = cls(spark, path)
@@ -75,47 +79,77 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been written already."""
-        return self.log.latest().holds(batch)
+        return batch is not None and self.log.latest().holds(batch)
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The table as it is now; later writes don't change the result. Dates before ``since`` are skipped."""
-        folders = self.log.latest().folders
+    def read(self, since: date | None = None, at: Snapshot | None = None) -> DataFrame:
+        """The table now or ``at`` a recent snapshot, whatever is written later. Dates before ``since`` are skipped."""
+        folders = (at or self.log.latest()).folders
         if since and self.layout.time:
             folders = [folder for folder in folders if _date_of(folder) >= since.isoformat()]
-        return self._read(folders)
+        return self._read(folders).drop(_TURN)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the dates that ``rows`` touch."""
-        return self._read(self._folders_touched_by(rows))
-
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert ``rows``, or append them if the table has no key. The cost depends on ``rows`` alone."""
-        rows = self._checked(rows)
+        return self._read(self._folders_touched_by(rows)).drop(_TURN)
+
+    def has_grown_from(self, before: Snapshot, after: Snapshot) -> bool:
+        """Whether ``changes`` can tell the difference: no date has gone, and all that was replaced is still there."""
+        replaced, dates = set(before.folders).difference(after.folders), set(map(_date_of, after.folders))
+        return all(_date_of(folder) in dates and self.log.root.has(folder) for folder in replaced)
+
+    def changes(self, before: Snapshot, after: Snapshot) -> DataFrame:
+        """The rows whose winning write came between two snapshots, with ``is_new`` if their key did too."""
+        fresh = sorted(set(after.folders).difference(before.folders))
+        dates, key, version = set(map(_date_of, fresh)), self.layout.key, F.struct(*self._upsert.version)
+        earlier = self._scan([folder for folder in before.folders if _date_of(folder) in dates])
+        rivals = reduced_to(earlier, self._scan(fresh), key).groupBy(*key).agg(F.max(version).alias("rival"))
+        written = self._read(fresh).join(rivals, key, "left").withColumn("is_new", F.col("rival").isNull())
+        return written.where(F.col("is_new") | (version > F.col("rival"))).select(*self.schema.names, "is_new")
+
+    def write(self, rows: DataFrame, batch: Batch | None = None, source: str = "stream") -> None:
+        """Upsert ``rows``, or append them if the table has no key."""
+        rows = self._checked(rows, source)
         if self.holds(batch):
             return
-        if added := self._store(self._with_order(rows), _ADDED):
-            self.log.commit(added, batch=batch)
-        limit = self.layout.compact_after
-        if limit and sum(folder.startswith(_ADDED) for folder in self.log.latest().folders) >= limit:
-            self.compact()
+        if added := self._store(self._with_order(rows), f"{_TIER}0"):
+            self.log.commit(added, batch=batch, source=source)
+            # If another job replaces the same folders first, it has done this work.
+            with suppress(ConcurrentRewriteError):
+                self._fold_full_tiers()
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def merge(self, rows: DataFrame, batch: Batch | None = None, source: str = "log") -> None:
         """Upsert ``rows`` by rewriting the dates they touch, in order and with one row per key."""
-        rows = self._checked(rows)
+        rows = self._checked(rows, source)
         if not self.holds(batch):
-            self._rewrite(self._folders_touched_by(rows), rows, batch)
+            folders = self._folders_touched_by(rows)
+            self.log.commit(self._rewritten(folders, rows), folders, batch, source)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put ``rows`` in place of all stored ones."""
-        stored = self.log.latest().folders
-        self.log.commit(self._store(self._with_order(self._checked(rows)), _ADDED), stored, batch)
+        stored = self.log.latest()
+        rows = self._with_order(self._checked(rows, stored.source))
+        self.log.commit(self._store(rows, f"{_TIER}0"), stored.folders, batch)
 
     def compact(self) -> None:
-        """Rewrite the dates that have had plain writes. Writers may carry on meanwhile."""
+        """Rewrite the dates that have had plain writes."""
         folders = self.log.latest().folders
         dates = _dates_to_compact(folders)
         if folders := [folder for folder in folders if _date_of(folder) in dates]:
-            self._rewrite(folders, self._scan([]))
+            self.log.commit(self._rewritten(folders, self._scan([])), folders)
+
+    def expire(self, before: datetime, archive: "Table | None" = None) -> None:
+        """Drop the rows timed ``before``, having upserted them into ``archive``. After a failure, simply repeat it.
+
+        Whole dates go without being read. The date of ``before`` is rewritten, unless that is its midnight.
+        """
+        day, folders = before.date().isoformat(), self.log.latest().folders
+        straddling = [folder for folder in folders if _date_of(folder) == day and before.time() > datetime.min.time()]
+        if not (touched := [folder for folder in folders if _date_of(folder) < day] + straddling):
+            return
+        is_old = F.col(self.layout.time) < utc_time(before)
+        if archive:
+            archive.write(self._read(touched).drop(_TURN).where(is_old))
+        self.log.commit(self._rewritten(straddling, self._scan([]), only=~is_old) if straddling else [], touched)
 
     def _read(self, folders: list[str]) -> DataFrame:
         unsettled = _dates_to_compact(folders) if self.layout.key else set()
@@ -134,17 +168,27 @@ class Table:
         touched = {row[0] for row in dates.where(F.col(_DATE).isin(stored_dates)).collect()}
         return [folder for folder in folders if _date_of(folder) in touched]
 
-    def _rewrite(self, folders: list[str], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace ``folders`` by new ones that hold their rows and ``rows``, settled and in order."""
-        added = [folder for folder in folders if folder.startswith(_ADDED)]
-        merged = self._scan([folder for folder in folders if folder.startswith(_MERGED)])
-        rows = rows.unionByName(self._scan(added)) if added else rows
+    def _fold_full_tiers(self, tier: int = 0) -> None:
+        by_date = defaultdict(list)
+        for folder in self.log.latest().folders:
+            if folder.startswith(f"{_TIER}{tier}-"):
+                by_date[_date_of(folder)].append(folder)
+        if full := [folder for folders in by_date.values() if len(folders) >= _FOLDERS_PER_TIER for folder in folders]:
+            rows = self._with_order(self._read(full)).hint("rebalance", *self._order()[:2])
+            self.log.commit(self._store(rows, f"{_TIER}{tier + 1}"), full)
+            self._fold_full_tiers(tier + 1)
+
+    def _rewritten(self, folders: list[str], rows: DataFrame, only: Column | str = "true") -> list[str]:
+        """New folders that hold the rows of ``folders`` and ``rows``, settled and in order."""
+        added = [folder for folder in folders if folder.startswith(_TIER)]
+        merged = self._scan([folder for folder in folders if folder.startswith(_MERGED)]).where(only)
+        rows = (rows.unionByName(self._scan(added)) if added else rows).where(only)
         if self.layout.key:
             rows = self._with_order(self._upsert.settle_hot_keys(rows).unionByName(merged))
             rows = replace(self._upsert, key=self._order()).settle_in_order(rows)
         else:
             rows = self._with_order(rows.unionByName(merged)).hint("rebalance", *self._order()[:1])
-        self.log.commit(self._store(rows, _MERGED), folders, batch)
+        return self._store(rows, _MERGED)
 
     def _store(self, rows: DataFrame, label: str) -> list[str]:
         """Write rows ``_with_order`` to new folders, one per date, that no reader knows yet."""
@@ -154,18 +198,22 @@ class Table:
             writer.parquet(self.log.locate(folder))
             return [folder]
         writer.partitionBy(_DATE).parquet(self.log.locate(folder))
-        return [f"{folder}/{name}" for name in self.log.root.names(folder) if name.startswith(f"{_DATE}=")]
+        dates = [f"{folder}/{name}" for name in self.log.root.names(folder) if name.startswith(f"{_DATE}=")]
+        if not dates:
+            self.log.root.remove(folder)
+        return dates
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame, source: str | None) -> DataFrame:
         if _column_types(rows.schema) != _column_types(self.schema):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table's columns: {self.layout.columns}")
-        return rows.select(*self.schema.names).dropna(subset=self.layout.key)
+        turn = [F.lit(self.log.latest().turn_of(source)).cast("bigint").alias(_TURN)] if self.layout.shared else []
+        return rows.select(*self.schema.names, *turn).dropna(subset=self.layout.key)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self.log.locate, folders))
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._stored]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return self.spark.read.schema(self._stored).parquet(*map(self.log.locate, folders))
 
     def _order(self) -> list[str]:
         """The columns by which rows lie on disk."""
@@ -179,6 +227,12 @@ class Table:
         return rows.withColumns({_DATE: time.cast("date"), _NEWEST_FIRST: -epoch_micros(time)})
 
 
+def _as_folder(path: str) -> str:
+    if path.startswith(("cassandra://", "kafka://")):
+        raise ValueError(f"this needs a table in a folder and cannot serve {path}")
+    return path
+
+
 def _column_types(schema: StructType) -> list[tuple[str, str]]:
     return sorted((column.name, column.dataType.simpleString()) for column in schema)
 
@@ -190,4 +244,4 @@ def _date_of(folder: str) -> str:
 
 def _dates_to_compact(folders: list[str]) -> set[str]:
     counts = Counter(map(_date_of, folders))
-    return {_date_of(folder) for folder in folders if folder.startswith(_ADDED) or counts[_date_of(folder)] > 1}
+    return {_date_of(folder) for folder in folders if folder.startswith(_TIER) or counts[_date_of(folder)] > 1}

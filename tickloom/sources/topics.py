@@ -1,15 +1,16 @@
 """Topics: a Kafka topic, or a folder of Parquet files that stands in for one.
 
 Publishers hand over ``record_key``, ``sequence`` and ``payload``. Tasks publish side by side, so
-``sequence``, an array of numbers, carries the publisher's order. Consumers also get the record's
-place in the topic and ``write_order``: the sequence if there is one, else the order of arrival.
+``sequence``, an array of numbers, carries the order within one publication: a job, or a stream's batch.
+Consumers also get the record's place in the topic and ``write_order``, which begins with a time and so
+orders the records of all publishers: the publication's time and the sequence, or else the order of arrival.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +21,7 @@ from tickloom.streaming.runner import Run, to_parquet
 
 Consumer = Callable[[DataFrame, Run], StreamingQuery]
 
-_PUBLISHED = ["record_key", "sequence", "payload"]
-_FOLDER_SCHEMA = f"record_key string, sequence array<bigint>, {SCHEMAS['trade_records']}"
+_FOLDER_SCHEMA = f"record_key string, sequence array<bigint>, published_micros bigint, {SCHEMAS['trade_records']}"
 _STARTED = "_started"
 
 
@@ -35,10 +35,10 @@ class FolderTopic:
     def publish(self, records: DataFrame) -> None:
         if Folder(records.sparkSession, self.path).has("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a stream, and its readers would not see other records")
-        records.select(_PUBLISHED).write.mode("append").parquet(self.path)
+        _stamped(records).write.mode("append").parquet(self.path)
 
     def publish_stream(self, records: DataFrame, run: Run) -> StreamingQuery:
-        return to_parquet(records.select(_PUBLISHED), self.path, run)
+        return to_parquet(_stamped(records), self.path, run)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return _with_write_order(spark.read.schema(_FOLDER_SCHEMA).parquet(self.path))
@@ -48,12 +48,13 @@ class FolderTopic:
         files = stream_parquet(spark, self.path, _FOLDER_SCHEMA, **self.options)
         progress = Folder(spark, run.progress)
         if not progress.has(_STARTED):
-            if from_latest:
-                # One run that opens no file saves the whole backlog as done.
+            if from_latest and not run.has_begun(spark):
+                # The first batch opens no file and so saves the whole backlog as done. If that batch was
+                # planned before a failure, only it is repeated. The marker stands in for it if the topic is empty.
                 nothing = _with_write_order(files.where(F.col("_metadata.file_size") < 0))
-                start(nothing, replace(run, until_done=True)).awaitTermination()
+                start(nothing, replace(run, one_batch=True)).awaitTermination()
             progress.create(_STARTED, "")
-        return start(_with_write_order(spread_for_parsing(files, self.path)), run)
+        return start(_with_write_order(spread_for_parsing(files)), run)
 
 
 @dataclass(frozen=True)
@@ -107,21 +108,26 @@ def topic_at(location: str) -> Topic:
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Records in the connector's columns, with the sequence as a header."""
-    header = F.struct(F.lit("sequence").alias("key"), F.to_json("sequence").cast("binary").alias("value"))
-    return records.select(
+    """Records in the connector's columns, with the sequence and the publication's time as headers."""
+    texts = {"sequence": F.to_json("sequence"), "published_micros": F.col("published_micros").cast("string")}
+    headers = [F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in texts.items()]
+    return _stamped(records).select(
         F.col("record_key").cast("binary").alias("key"),
         F.col("payload").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The connector's rows as records."""
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == "sequence"), 0)["value"]
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
+
     records = rows.select(
         F.col("key").cast("string").alias("record_key"),
-        F.from_json(header.cast("string"), "array<bigint>").alias("sequence"),
+        F.from_json(header("sequence"), "array<bigint>").alias("sequence"),
+        header("published_micros").try_cast("bigint").alias("published_micros"),
         F.col("offset").alias("topic_offset"),
         F.col("partition").cast("bigint").alias("topic_partition"),
         from_instant(F.col("timestamp")).alias("appended_at"),
@@ -130,6 +136,13 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     return _with_write_order(records)
 
 
+def _stamped(records: DataFrame) -> DataFrame:
+    """Spark fixes the current time once per job, and keeps that of a stream's batch when it is replayed."""
+    return records.select("record_key", "sequence", F.unix_micros(F.now()).alias("published_micros"), "payload")
+
+
 def _with_write_order(records: DataFrame) -> DataFrame:
-    arrival = F.array(epoch_micros(F.col("appended_at")), "topic_partition", "topic_offset")
-    return records.withColumn("write_order", F.coalesce("sequence", arrival))
+    appended = epoch_micros(F.col("appended_at"))
+    published = F.concat(F.array(F.coalesce("published_micros", appended)), "sequence")
+    arrival = F.array(appended, "topic_partition", "topic_offset")
+    return records.withColumn("write_order", F.coalesce(published, arrival))

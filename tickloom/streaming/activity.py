@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.volumes import narrowed
 from tickloom.operators.trades import keyed_trades, priced_trades
-from tickloom.sources.table import STATE_WRITES_PER_COMPACTION, Layout, Table
+from tickloom.sources.table import Layout, Table
 from tickloom.streaming.runner import Run, to_parquet, to_table
 from tickloom.streaming.windows import symbol_activity, trading_bursts
 
@@ -57,7 +58,8 @@ class MarketActivity:
     def _per_market(self, minutes: DataFrame) -> DataFrame:
         listings = self.read_catalog().select("symbol", "market", "currency")
         markets = minutes.join(listings, "symbol", "left").groupBy("market", "currency", "window_start")
-        return markets.agg(*[F.sum(name).alias(name) for name in ("trades", "total_volume", "turnover")])
+        totals = markets.agg(*[F.sum(name).alias(name) for name in ("trades", "total_volume", "turnover")])
+        return totals.withColumn("total_volume", narrowed("total_volume"))
 
 
 class HeavySymbols:
@@ -72,7 +74,6 @@ class HeavySymbols:
         "arrival_date date, day_trades bigint, counters array<struct<trades bigint, symbol string>>",
         key=["arrival_date"],
         version=["day_trades"],
-        compact_after=STATE_WRITES_PER_COMPACTION,
     )
 
     def __init__(self, spark: SparkSession, path: str, share: float = 0.01, counters: int = 400):

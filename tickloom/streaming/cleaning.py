@@ -1,10 +1,15 @@
 """Streams that keep bad and re-sent records away from the tables."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.times import HOUR, epoch_micros, floor_time
 from tickloom.operators.records import decode_trades, rejected_records
+from tickloom.operators.skew import reduced_to
 from tickloom.operators.trades import keyed_trades
 from tickloom.sources.commits import Batch
 from tickloom.sources.market_tables import RAW_COLUMNS
@@ -12,6 +17,8 @@ from tickloom.sources.table import Layout, Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import Run, for_each_batch, to_table
 
+# A batch that touches more hours than this reads its dates whole.
+_MOST_HOURS = 100
 _POSITION = "topic_partition bigint, topic_offset bigint, appended_at timestamp_ntz, write_order array<bigint>"
 
 ACCEPTED_TRADES = Layout(
@@ -34,25 +41,38 @@ def start_validation(topic: Topic, accepted: Table, quarantine: Table, run: Run)
 class DistinctTrades:
     """Each distinct trade once, with the ``delivery_no`` that first brought it. Nulls are equal, and so are NaNs.
 
-    A copy may come at any later time, so a stream's state would grow without end. Instead, each
-    batch is checked against the stored trades of the dates that it touches. Give it large batches.
+    A copy may come at any later time, so a stream's state would grow without end. Instead, each batch is checked
+    against the stored trades. Only the dates and stretches of time that it touches are read, and of those only the
+    trades with one of its symbols and times are shuffled.
     """
 
+    # Parquet cannot skip by a time without a zone, so that is also stored as a number.
     TRADES = Layout(
-        "symbol string, event_time timestamp_ntz, price double, volume bigint, delivery_no int", time="event_time"
+        "symbol string, event_time timestamp_ntz, price double, volume bigint, delivery_no int, event_micros bigint",
+        time="event_time",
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self.trades = Table.create(spark, path, self.TRADES)
 
     def start(self, log: DataFrame, run: Run) -> StreamingQuery:
-        return to_table(keyed_trades(log).select(*self.trades.schema.names), self.trades, run, self._first_copies)
+        trades = keyed_trades(log).withColumn("event_micros", epoch_micros(F.col("event_time")))
+        return to_table(trades.select(*self.trades.schema.names), self.trades, run, self._first_copies)
 
     def read(self) -> DataFrame:
-        return self.trades.read()
+        return self.trades.read().drop("event_micros")
+
+    def possible_originals(self, trades: DataFrame) -> DataFrame:
+        """The stored trades that ``trades`` may be copies of."""
+        micros = F.col("event_micros")
+        hours = trades.groupBy(floor_time("event_time", HOUR)).agg(F.min(micros), F.max(micros)).take(_MOST_HOURS + 1)
+        stored = self.trades.read_dates_of(trades)
+        if len(hours) <= _MOST_HOURS:
+            stored = stored.where(reduce(or_, [micros.between(first, last) for _, first, last in hours], F.lit(False)))
+        return reduced_to(stored, trades, ["symbol", "event_micros"])
 
     def _first_copies(self, trades: DataFrame) -> DataFrame:
-        stored = self.trades.read_dates_of(trades).withColumn("is_new", F.lit(False))
-        copies = trades.withColumn("is_new", F.lit(True)).unionByName(stored).groupBy(*RAW_COLUMNS)
+        stored = self.possible_originals(trades).withColumn("is_new", F.lit(False))
+        copies = trades.withColumn("is_new", F.lit(True)).unionByName(stored).groupBy(*RAW_COLUMNS, "event_micros")
         distinct = copies.agg(F.min("delivery_no").alias("delivery_no"), F.every("is_new").alias("is_new"))
         return distinct.where("is_new").drop("is_new")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_time
 from tickloom.sources.captures import stream_parquet
+from tickloom.sources.commits import Batch
 from tickloom.sources.files import Folder
 
+_PREFIX = "delivery_no="
 # A delivery may consist of few files. Small row groups let several tasks share each.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
@@ -36,6 +38,28 @@ class Inbox:
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, f"{self.columns}, delivery_no int")
 
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.columns).option("recursiveFileLookup", True).parquet(self.path)
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether a stream's batch has been delivered already."""
+        return Folder(self.spark, self.path).has(_folder_name(self.number_of(batch)))
+
+    def number_of(self, batch: Batch) -> int:
+        """The delivery that a stream's batch becomes. A stream with fresh progress goes on after the last one."""
+        inbox, claim = Folder(self.spark, self.path), f"_first-of-{batch.writer}"
+        if not inbox.has(claim):
+            taken = [int(name.removeprefix(_PREFIX)) for name in inbox.names() if name.startswith(_PREFIX)]
+            inbox.create(claim, str(max(taken, default=0) + 1))
+        return int(inbox.read(claim)) + batch.number
+
+    def deliver(self, rows: DataFrame, delivery_no: int) -> None:
+        """Make a delivery appear whole."""
+        inbox, waiting = Folder(self.spark, self.path), Folder(self.spark, f"{self.path}/_waiting-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{waiting.path}/{_folder_name(delivery_no)}")
+        waiting.move(_folder_name(delivery_no), inbox)
+        waiting.remove()
+
     def replay(self, rows: DataFrame, time: str, cuts: Sequence[str]) -> Iterator[int]:
         """Hand over a capture in the deliveries of ``split_by_time``, yielding each number once it is there."""
         inbox, waiting = Folder(self.spark, self.path), Folder(self.spark, f"{self.path}/_waiting-{uuid.uuid4().hex}")
@@ -49,4 +73,4 @@ class Inbox:
 
 
 def _folder_name(delivery_no: int) -> str:
-    return f"delivery_no={delivery_no}"
+    return f"{_PREFIX}{delivery_no}"

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import direction_of
 from tickloom.functions.times import floor_time
+from tickloom.functions.volumes import WIDE_VOLUME, narrowed, wide_sum
 from tickloom.operators.anchors import anchor_changes
 from tickloom.operators.bars import BAR_SECONDS, BAR_SUMS, bar_end, bar_sums, mean_price
 from tickloom.operators.keyed import last_write_wins
@@ -19,7 +20,7 @@ from tickloom.operators.series import Series
 from tickloom.operators.trades import TRADE_ORDER, keyed_trades, per_window, priced_trades
 from tickloom.sources.commits import Batch
 from tickloom.sources.scratch import cached
-from tickloom.sources.table import STATE_WRITES_PER_COMPACTION, Layout, Table
+from tickloom.sources.table import Layout, Table
 from tickloom.streaming.runner import Run, for_each_batch, to_table
 
 _TRADE = "struct<event_time timestamp_ntz, write_id bigint, price double>"
@@ -30,7 +31,7 @@ class RunningTotals:
     """Each symbol's trades and volume so far, for every 5 seconds of arrival in which it traded."""
 
     INTERVALS = Layout(
-        "symbol string, interval_start timestamp_ntz, interval_volume bigint, "
+        f"symbol string, interval_start timestamp_ntz, interval_volume {WIDE_VOLUME}, "
         "cumulative_trades bigint, cumulative_volume bigint",
         key=["symbol", "interval_start"],
         version=["cumulative_trades"],
@@ -38,10 +39,9 @@ class RunningTotals:
         time="interval_start",
     )
     TOTALS = Layout(
-        "symbol string, trades bigint, volume bigint",
+        f"symbol string, trades bigint, volume {WIDE_VOLUME}",
         key=["symbol"],
         combine={"trades": "sum", "volume": "sum"},
-        compact_after=STATE_WRITES_PER_COMPACTION,
     )
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,11 +53,11 @@ class RunningTotals:
         return for_each_batch(trades, self._advance, self.totals, run)
 
     def read(self) -> DataFrame:
-        return self.intervals.read()
+        return self.intervals.read().withColumn("interval_volume", narrowed("interval_volume"))
 
     def _advance(self, trades: DataFrame, batch: Batch) -> None:
         intervals = trades.groupBy("symbol", floor_time("received_at", BAR_SECONDS).alias("interval_start")).agg(
-            F.count("*").alias("trades"), F.coalesce(F.sum("volume"), F.lit(0)).alias("volume")
+            F.count("*").alias("trades"), F.coalesce(wide_sum("volume"), F.lit(0)).alias("volume")
         )
         # A symbol has one row per 5 seconds that the batch spans, however busy it is. Its totals
         # so far have no interval, so they come first.
@@ -67,7 +67,7 @@ class RunningTotals:
             "interval_start",
             F.col("volume").alias("interval_volume"),
             F.sum("trades").over(so_far).alias("cumulative_trades"),
-            F.sum("volume").over(so_far).alias("cumulative_volume"),
+            narrowed(F.sum("volume").over(so_far)).alias("cumulative_volume"),
         )
         added = intervals.groupBy("symbol").agg(F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
         with cached(intervals):
@@ -80,7 +80,7 @@ class LiveBars:
 
     BARS = Layout(
         "symbol string, window_start timestamp_ntz, trades bigint, price_sum double, price_count bigint, "
-        f"total_volume bigint, opening {_TRADE}, closing {_TRADE}, batches bigint",
+        f"total_volume {WIDE_VOLUME}, opening {_TRADE}, closing {_TRADE}, batches bigint",
         key=["symbol", "window_start"],
         combine=dict.fromkeys([*BAR_SUMS, "batches"], "sum") | {"opening": "min", "closing": "max"},
         time="window_start",
@@ -100,7 +100,7 @@ class LiveBars:
             "window_start",
             bar_end(),
             mean_price().alias("avg_price"),
-            "total_volume",
+            narrowed("total_volume").alias("total_volume"),
             (F.col("closing.price") - F.col("opening.price")).alias("price_change"),
             (F.col("batches") - 1).cast("int").alias("revisions"),
         )
@@ -119,7 +119,6 @@ class PriceBoard:
         f"symbol string, latest {_SIZED_TRADE}, previous {_SIZED_TRADE}, trades bigint",
         key=["symbol"],
         version=["trades"],
-        compact_after=STATE_WRITES_PER_COMPACTION,
     )
 
     def __init__(self, spark: SparkSession, path: str):
@@ -162,7 +161,6 @@ class PriceAlerts:
         "symbol string, price double, commit_no bigint",
         key=["symbol"],
         version=["commit_no"],
-        compact_after=STATE_WRITES_PER_COMPACTION,
     )
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = 0.01):

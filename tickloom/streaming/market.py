@@ -1,30 +1,43 @@
-"""The main chain: feed messages to the raw topic, and from there to the raw table and the bar table."""
+"""The main chain: feed messages to the raw topic, and from there to the raw table, the bar table and the trade log."""
 
 from collections.abc import Callable
+from contextlib import suppress
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.times import from_instant
 from tickloom.operators.feed import feed_records, feed_trades
 from tickloom.operators.records import bar_records, decode_trades
+from tickloom.operators.series import Series
 from tickloom.operators.trades import keyed_trades
 from tickloom.sources.captures import SCHEMAS, spread_for_parsing, stream_parquet
-from tickloom.sources.market_tables import Store, bar_store, raw_store, rows_for
+from tickloom.sources.commits import Batch, ConcurrentRewriteError
+from tickloom.sources.files import Folder
+from tickloom.sources.market_tables import RAW_COLUMNS, Store, bar_store, raw_store, rows_for
+from tickloom.sources.scratch import materialize
+from tickloom.sources.table import Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import Run, run_together, to_table
+from tickloom.streaming.deliveries import Inbox
+from tickloom.streaming.moving import MovingTotals
+from tickloom.streaming.runner import Run, for_each_batch, run_together, to_table
 from tickloom.streaming.windows import closed_bars
 
 # The two ways to decide a bar's first and last trade.
 ARRIVAL_ORDER = ("write_order",)
 EVENT_ORDER = ("event_time", "write_order")
 
+# A logged trade's write number is its delivery, followed by so many bits for its place there.
+_PLACE_BITS = 36
+
 
 def start_ingest(
     spark: SparkSession, source: str, topic: Topic, run: Run, symbols: list[str] | None = None, keyed: bool = False
 ) -> StreamingQuery:
     """Publish one record per trade in the feed messages that land at ``source``, or per trade of ``symbols``."""
-    messages = spread_for_parsing(stream_parquet(spark, source, SCHEMAS["feed_messages"]), source)
+    messages = spread_for_parsing(stream_parquet(spark, source, SCHEMAS["feed_messages"]))
     return topic.publish_stream(feed_records(feed_trades(messages, symbols), keyed), run)
 
 
@@ -48,6 +61,33 @@ def start_bar_stream(
     return topic.consume(bars.spark, start, run, from_latest)
 
 
+def trade_log_at(spark: SparkSession, path: str) -> Inbox:
+    """The trade log in a folder, which is created if missing."""
+    Folder(spark, path).make()
+    return Inbox(spark, path, SCHEMAS["trade_log"])
+
+
+def start_log_stream(topic: Topic, log: Inbox, run: Run, from_latest: bool = False) -> StreamingQuery:
+    """Append each of the topic's trades once to the trade log, a delivery per batch, numbered in order of arrival.
+
+    The log keeps late and overwritten trades, and is what the live views, indicators and repairs read.
+    """
+
+    def append(trades: DataFrame, batch: Batch) -> None:
+        delivery_no = log.number_of(batch)
+        placed = Series.of(materialize(trades, "arrivals"), [], ARRIVAL_ORDER).numbered("place").rows
+        write_id = F.lit(delivery_no << _PLACE_BITS) + F.col("place")
+        received_at = F.coalesce("appended_at", from_instant(F.timestamp_micros(F.col("write_order")[0])))
+        rows = placed.select(write_id.alias("write_id"), *RAW_COLUMNS, received_at.alias("received_at"))
+        log.deliver(rows, delivery_no)
+
+    def start(records: DataFrame, run: Run) -> StreamingQuery:
+        trades = keyed_trades(decode_trades(records)).select(*RAW_COLUMNS, "appended_at", *ARRIVAL_ORDER)
+        return for_each_batch(trades, append, log, run)
+
+    return topic.consume(log.spark, start, run, from_latest)
+
+
 def store_bars(closed: DataFrame, bars: Store, run: Run) -> StreamingQuery:
     """Upsert a stream of bars. Their write number is the batch's time, which a replay keeps."""
     return to_table(rows_for(bars, closed.withColumn("write_id", F.unix_micros(F.current_timestamp()))), bars, run)
@@ -76,16 +116,40 @@ def run_market_job(
     from_latest: bool = False,
     order: tuple[str, ...] = ARRIVAL_ORDER,
     watch: Callable[[StreamingQuery], None] | None = None,
+    log_path: str | None = None,
+    keep_days: int | None = None,
 ) -> tuple[Store, Store]:
-    """Keep both tables filled from one topic, and return them once the run is over.
+    """Keep both tables, and a trade log at ``log_path``, filled from one topic. Returns the tables when the run is over.
 
-    The two streams save their progress separately. If either fails, the job ends with its error.
-    ``watch`` is shown each stream every few seconds, and when it has ended.
+    The streams save their progress separately. If one fails, the job ends with its error. ``watch`` is shown each
+    stream every few seconds, and when it has ended. With ``keep_days``, the tables drop the dates that lie more than
+    so many days before today.
     """
     raw, bars = raw_store(spark, raw_location), bar_store(spark, bar_location)
-    run_together(
+    expiring = [] if keep_days is None else [Table(spark, raw_location), Table(spark, bar_location)]
+
+    def look_after(query: StreamingQuery) -> None:
+        if watch:
+            watch(query)
+        for table in expiring:
+            # If a stream has just folded an old date, the next look drops it.
+            with suppress(ConcurrentRewriteError):
+                table.expire(datetime.combine(datetime.now(UTC).date() - timedelta(keep_days), time.min))
+
+    starters = [
         lambda: start_bar_stream(topic, bars, run.part("bars"), from_latest, order),
         lambda: start_raw_stream(topic, raw, run.part("raw"), from_latest),
-        watch=watch,
-    )
+    ]
+    if log_path:
+        starters.append(lambda: start_log_stream(topic, trade_log_at(spark, log_path), run.part("log"), from_latest))
+    run_together(*starters, watch=look_after)
     return raw, bars
+
+
+def run_live_analytics(spark: SparkSession, topic: Topic, path: str, run: Run) -> MovingTotals:
+    """From the topic alone, keep a trade log and, from that log, each symbol's moving average and running totals."""
+    log, view = trade_log_at(spark, f"{path}/log"), MovingTotals(spark, path)
+    stages = [lambda: start_log_stream(topic, log, run.part("log")), lambda: view.start(log.stream(), run.part("view"))]
+    for together in [[stage] for stage in stages] if run.until_done else [stages]:
+        run_together(*together)
+    return view

@@ -14,6 +14,8 @@ from tickloom.session import is_local
 from tickloom.sources.commits import Batch
 from tickloom.sources.files import Folder
 from tickloom.sources.market_tables import Store
+from tickloom.sources.scratch import scratch_scope
+from tickloom.streaming.deliveries import Inbox
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STREAM_DEFAULTS = {
@@ -31,6 +33,8 @@ _LOCAL_DISK_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Spark shows a batch its watermark only in the saved offsets. This is the format that is understood.
+_OFFSETS_VERSION, _WATERMARK_FIELD = "v1", "batchWatermarkMs"
 _STARTING = threading.Lock()
 
 
@@ -43,12 +47,14 @@ class Run:
         until_done: stop when the present input is done, instead of running without end.
         every: the time between the starts of two batches of a stream without end.
         counts_state: report the number of rows in its state, which costs a lookup before every write.
+        one_batch: stop after a single batch, which is an unfinished one if there is any, or else all present input.
     """
 
     progress: str
     until_done: bool = False
     every: str = "0 seconds"
     counts_state: bool = False
+    one_batch: bool = False
 
     def part(self, name: str) -> "Run":
         """The same run for one of a job's streams, with saved progress of its own."""
@@ -57,18 +63,22 @@ class Run:
     def has_begun(self, spark: SparkSession) -> bool:
         """Whether the stream has ever completed a batch."""
         progress = Folder(spark, self.progress)
-        return progress.has("commits") and bool(progress.names("commits"))
+        return progress.has("commits") and any(name.isdigit() for name in progress.names("commits"))
 
     def watermark_ms(self, spark: SparkSession, batch_no: int) -> int:
         """The watermark that closes a recent batch's windows. Spark saves it before the batch runs."""
         if batch_no < 0:
             return 0
-        _, metadata, *_ = Folder(spark, self.progress).read(f"offsets/{batch_no}").splitlines()
-        return json.loads(metadata)["batchWatermarkMs"]
+        version, metadata, *_ = Folder(spark, self.progress).read(f"offsets/{batch_no}").splitlines()
+        if version != _OFFSETS_VERSION or f'"{_WATERMARK_FIELD}"' not in metadata:
+            raise RuntimeError(f"cannot read the watermark from offsets of version {version} in {self.progress}")
+        return json.loads(metadata)[_WATERMARK_FIELD]
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, with the library's defaults for the settings that the session lacks."""
         trigger = {"availableNow": True} if self.until_done else {"processingTime": self.every}
+        if self.one_batch:
+            trigger = {"once": True}
         defaults = _stream_defaults(spark, self.progress)
         with _STARTING:
             missing = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
@@ -101,7 +111,7 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], written_last: Store, run: Run
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], written_last: Store | Inbox, run: Run
 ) -> StreamingQuery:
     """Hand each batch to ``handle``, with an identity that stays the same when it is replayed.
 
@@ -114,7 +124,8 @@ def for_each_batch(
         if written_last.holds(batch):
             discard(rows)
         else:
-            handle(rows, batch)
+            with scratch_scope():
+                handle(rows, batch)
 
     return run.start(stream.sparkSession, stream.writeStream.foreachBatch(handle_once))
 

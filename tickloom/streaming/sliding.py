@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, epoch_ms, from_instant
+from tickloom.functions.volumes import WIDE_VOLUME, narrowed
 from tickloom.operators.bars import BAR_SECONDS, BAR_SUMS, mean_price
 from tickloom.operators.trades import keyed_trades
 from tickloom.sources.commits import Batch
@@ -30,8 +31,8 @@ class SlidingBars:
     )
     # Times are counted in slides since 1970: pane n and window n both end after n of them.
     PANES = Layout(
-        "symbol string, slide_no bigint, trades bigint, price_sum double, price_count bigint, total_volume bigint, "
-        "first_price double, last_price double"
+        "symbol string, slide_no bigint, trades bigint, price_sum double, price_count bigint, "
+        f"total_volume {WIDE_VOLUME}, first_price double, last_price double"
     )
 
     def __init__(self, spark: SparkSession, path: str, length: int = MINUTE, slide: int = BAR_SECONDS):
@@ -87,7 +88,7 @@ class SlidingBars:
             self._time(slide_no - self.panes_per_bar).alias("window_start"),
             self._time(slide_no).alias("window_end"),
             mean_price().alias("avg_price"),
-            "total_volume",
+            narrowed("total_volume").alias("total_volume"),
             "price_change",
             "trades",
         )

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.streaming.activity import HeavySymbols, TradingBursts
 from tickloom.streaming.cleaning import DistinctTrades
 from tickloom.streaming.live import LiveBars, PriceAlerts, PriceBoard, RunningTotals
+from tickloom.streaming.moving import MovingTotals
+from tickloom.streaming.retention import RetainedTrades
 from tickloom.streaming.runner import Run
 from tickloom.streaming.sliding import SlidingBars
 
@@ -27,7 +29,9 @@ VIEWS = {
     "bursts": TradingBursts,
     "distinct-trades": DistinctTrades,
     "heavy-symbols": HeavySymbols,
+    "moving-totals": MovingTotals,
     "prices": PriceBoard,
+    "retained-trades": RetainedTrades,
     "running-totals": RunningTotals,
     "sliding-bars": SlidingBars,
 }

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, floor_time, seconds, to_instant
+from tickloom.functions.volumes import total_volume, wide_sum
 from tickloom.operators.bars import BAR_SECONDS, bar_measures, bar_sums
 from tickloom.operators.trades import TRADE_ORDER, first_price, has_usable_price, last_price
 
@@ -27,6 +28,11 @@ def closed_bars(
     return _closed_windows(trades, bar_measures(order), length, delay)
 
 
+def closed_sums(trades: DataFrame, length: int = BAR_SECONDS, delay: int = WATERMARK_SECONDS) -> DataFrame:
+    """Each symbol's ``bar_sums`` per ``length`` seconds."""
+    return _closed_windows(trades, bar_sums(), length, delay)
+
+
 def closed_panes(trades: DataFrame, length: int = BAR_SECONDS, delay: int = WATERMARK_SECONDS) -> DataFrame:
     """Each symbol's sums and first and last price per ``length`` seconds, from which longer bars can be made."""
     ends = [first_price().alias("first_price"), last_price().alias("last_price")]
@@ -38,7 +44,7 @@ def symbol_activity(trades: DataFrame, length: int = MINUTE, delay: int = WATERM
     volume = F.when(F.col("volume") > 0, F.col("volume"))
     measures = [
         F.count("*").alias("trades"),
-        F.coalesce(F.sum(volume), F.lit(0)).alias("total_volume"),
+        F.coalesce(wide_sum(volume), F.lit(0)).alias("total_volume"),
         F.coalesce(F.sum(F.when(has_usable_price(), F.col("price") * volume)), F.lit(0.0)).alias("turnover"),
     ]
     return _closed_windows(trades, measures, length, delay)
@@ -53,7 +59,7 @@ def trading_bursts(trades: DataFrame, silence: int = MINUTE, delay: int = WATERM
         F.min("event_time").alias("burst_start"),
         F.max("event_time").alias("burst_end"),
         F.count("*").alias("trades"),
-        F.sum("volume").alias("total_volume"),
+        total_volume().alias("total_volume"),
         (last_price() - first_price()).alias("price_change"),
     ).drop("session_window")
 
