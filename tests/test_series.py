@@ -4,10 +4,12 @@ import random
 from decimal import Decimal
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tickloom.operators import bands
 from tickloom.operators.anchors import anchor_changes
 from tickloom.operators.recurrence import Step, solve
 from tickloom.operators.series import Running, Series
@@ -127,6 +129,25 @@ def test_reversals_are_those_of_one_pass(series_of):
     assert_rows(reversals(series_of(price_paths(), "decimal(38,10)"), "value", 0.01), expected)
 
 
+@pytest.mark.parametrize("step", ["0.00002", "-0.01"], ids=["slowly rising", "steadily falling"])
+def test_no_task_gets_much_of_a_long_monotone_series(spark, setting, monkeypatch, step):
+    def bounded(task):
+        def checked(*given):
+            assert max(len(table) for table in given if isinstance(table, pa.Table | pa.RecordBatch)) < 4_500
+            return task(*given)
+
+        return checked
+
+    setting(HOT_ROWS_SETTING, 4_000)
+    for name in ("_last_bands", "_answers", "_follow"):
+        monkeypatch.setattr(bands, name, bounded(getattr(bands, name)))
+    price = f"CAST(if(id < 19999, 500 + {step} * id, 900) AS decimal(38,10)) AS value"
+    series = Series.of(spark.range(20_000).selectExpr("'A' AS key", "id", price), ["key"], ["id"])
+    assert reversals(series, "value", 0.01).agg(F.max("time")).first()[0] == 19_999
+    jumps = anchor_changes(series.with_columns(price=F.col("value").cast("double")), 0.01)
+    assert jumps.agg(F.max("id")).first()[0] == 19_999
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_by_default(spark):
     rows = spark.range(1_500_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 999).otherwise(0).alias("key"))
     series = Series.of(rows, ["key"], ["id"])

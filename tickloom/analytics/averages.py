@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, epoch_micros
+from tickloom.functions.volumes import WIDE_VOLUME, narrowed
 from tickloom.operators.bars import BAR_SUMS, bar_sums, mean_price
 from tickloom.operators.recurrence import gap_to_average, solve
 from tickloom.operators.series import Running
@@ -32,13 +33,13 @@ def moving_average_by_time(trades: DataFrame, span_seconds: int = 5 * MINUTE) ->
     """
     hot = HotKeys.of(trades, ["symbol"])
     price = F.col("price")
-    alone = dict(zip(BAR_SUMS, [F.lit(1), price, price.isNotNull().cast("int"), F.col("volume")]))
+    alone = dict(zip(BAR_SUMS, [F.lit(1), price, price.isNotNull().cast("int"), F.col("volume").cast(WIDE_VOLUME)]))
     spans = _trailing_sums(trades.where(~hot.match()).withColumns(alone).select(*_TRADE, *BAR_SUMS), span_seconds)
     if hot:
         busy, instant = trades.where(hot.match()), ["symbol", "event_time"]
         instants = _trailing_sums(busy.groupBy(*instant).agg(*bar_sums()), span_seconds)
         spans = spans.unionByName(salted_join(busy.select(*_TRADE), instants, instant, "write_id"))
-    volume = F.col("total_volume").alias("moving_volume")
+    volume = narrowed("total_volume").alias("moving_volume")
     return spans.select(*_TRADE, "trades", mean_price().alias("moving_avg"), volume)
 
 
@@ -78,6 +79,6 @@ def cumulative_volume(trades: DataFrame) -> DataFrame:
 
 def exponential_average(trades: DataFrame, span: int = 20) -> DataFrame:
     """The exponential average of a symbol's finite prices at each trade, started at its first price."""
-    series = trade_series(trades.select(*_TRADE, "price")).with_previous(previous_price="price")
+    series = trade_series(trades.select(*_TRADE, "price")).storing_hot_rows().with_previous(previous_price="price")
     gap = gap_to_average(F.col("price") - F.col("previous_price"), 2 / (span + 1))
     return solve(series, {"gap": gap}, ["price"]).select(*_TRADE, "price", (F.col("price") - F.col("gap")).alias("ema"))

@@ -3,7 +3,7 @@
 Each is computed within the slices of a symbol's history and then across a day's few slices.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, epoch_micros, floor_time
@@ -27,6 +27,8 @@ def weighted_prices(trades: DataFrame) -> DataFrame:
             F.count("*").alias("trades"),
             F.sum(price * volume).alias("turnover"),
             F.sum(volume).alias("volume"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
             F.sum(price * F.col("held")).alias("held_value"),
@@ -41,12 +43,17 @@ def weighted_prices(trades: DataFrame) -> DataFrame:
         .groupBy(*_DAY)
         .agg(
             F.sum("trades").alias("trades"),
-            F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
-            F.try_divide(F.sum("held_value"), F.max("last_time") - F.min("first_time")).alias("twap"),
+            _mean_price(F.sum("turnover"), F.sum("volume")).alias("vwap"),
+            _mean_price(F.sum("held_value"), F.max("last_time") - F.min("first_time")).alias("twap"),
         )
     )
 
 
+def _mean_price(value: Column, weight: Column) -> Column:
+    """Rounding must not take a mean outside the prices that it is made of."""
+    return F.when(weight > 0, F.least(F.greatest(F.try_divide(value, weight), F.min("low")), F.max("high")))
+
+
 def volatility_and_drawdown(trades: DataFrame) -> DataFrame:
     """The realized volatility of the minute closes, and the deepest fall of any trade from the day's high before it."""
     series = trade_series(trades.select("symbol", *TRADE_ORDER, "price", trade_date()))

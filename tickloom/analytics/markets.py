@@ -92,7 +92,8 @@ def order_flow(trades: DataFrame, length: int = MINUTE) -> DataFrame:
     Trades are sided by the tick rule (Lee and Ready, 1991): bought if the price last moved up,
     sold if it last moved down, and unsided before a symbol's first move.
     """
-    series = trade_series(trades.select("symbol", *TRADE_ORDER, "price", "volume")).with_previous(before="price")
+    series = trade_series(trades.select("symbol", *TRADE_ORDER, "price", "volume")).storing_hot_rows()
+    series = series.with_previous(before="price")
     price, before = F.col("price"), F.col("before")
     sided = series.running(is_up=Running(F.when(price != before, price > before), "last")).rows
 

@@ -1,12 +1,11 @@
 """Momentum indicators on the bars' average price. The functions take a ``priced_bar_series``."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.prices import decimal_difference
 from tickloom.operators.bars import with_bar_steps
 from tickloom.operators.recurrence import Step, gap_to_average, solve
-from tickloom.operators.series import Series
+from tickloom.operators.series import Running, Series
 
 
 def macd(bars: Series, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -18,7 +17,7 @@ def macd(bars: Series, fast: int = 12, slow: int = 26, signal: int = 9) -> DataF
     if len({fast, slow, signal}) < 3:
         raise ValueError(f"the three spans must differ, not {fast}, {slow} and {signal}")
     weights = {"fast": 2 / (fast + 1), "slow": 2 / (slow + 1), "signal": 2 / (signal + 1)}
-    series = with_bar_steps(bars).with_columns(price=F.col("avg_price").cast("double"))
+    series = with_bar_steps(bars.storing_hot_rows()).with_columns(price=F.col("avg_price").cast("double"))
     change = F.col("avg_change").cast("double")
     gaps = solve(series, {name: gap_to_average(change, weight) for name, weight in weights.items()}, ["price"])
 
@@ -38,22 +37,21 @@ def macd(bars: Series, fast: int = 12, slow: int = 26, signal: int = 9) -> DataF
 
 
 def relative_strength(bars: Series, length: int = 14) -> DataFrame:
-    """The relative strength index, from the bar that completes ``length`` changes on; 50 without any move."""
+    """The relative strength index, from the bar that completes ``length`` changes on; 50 without any move.
 
-    def history(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "previous_price": F.lag("avg_price").over(window),
-            "is_seeded": F.lag("window_start", length).over(window).isNotNull(),
-            "was_seeded": F.lag("window_start", length + 1).over(window).isNotNull(),
-        }
-
-    change = decimal_difference(F.col("avg_price"), F.col("previous_price")).cast("double")
+    While the price stands still, both averages fade alike and their ratio stays. So the fading is put off until the
+    next move, and no flat stretch can round them to zero.
+    """
+    change, bar_no = F.col("avg_change").cast("double"), F.col("bar_no")
+    series = with_bar_steps(bars.storing_hot_rows().numbered("bar_no"))
+    series = series.running(last_move=Running(F.when(change != 0, bar_no), "max", inclusive=False))
     # Until the first plain mean is complete, nothing is forgotten.
-    keep = F.when(F.col("was_seeded"), (length - 1) / length).otherwise(1.0)
+    faded_bars = F.greatest(bar_no, F.lit(length + 1)) - F.greatest("last_move", F.lit(length + 1))
+    keep = F.when(change != 0, F.pow((length - 1) / length, faded_bars)).otherwise(1.0)
     steps = {
         "gain": Step(keep, F.greatest(change, F.lit(0.0)) / length),
         "loss": Step(keep, F.greatest(-change, F.lit(0.0)) / length),
     }
-    averages = solve(bars.framed(history, before=length + 1), steps, ["is_seeded"]).where("is_seeded")
+    averages = solve(series, steps, ["bar_no"]).where(bar_no > length)
     strength = F.coalesce(100 * F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(50.0))
     return averages.select("symbol", "window_start", strength.alias("rsi"))

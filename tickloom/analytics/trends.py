@@ -39,7 +39,7 @@ def trend_runs(bars: Series, fewest_steps: int = 3) -> DataFrame:
             "direction_before": _compare(prices[1], prices[2]),
         }
 
-    steps = bars.framed(last_steps, before=2).where(F.col("direction").isNotNull())
+    steps = bars.storing_hot_rows().framed(last_steps, before=2).where(F.col("direction").isNotNull())
     turning_start = F.when(~F.col("direction").eqNullSafe(F.col("direction_before")), F.col("from_start"))
     runs = (
         steps.running(run_start=Running(turning_start, "max"))
@@ -77,7 +77,8 @@ def crossovers(bars: Series, fast: int = 5, slow: int = 20) -> DataFrame:
         return F.col(total).cast("decimal(33,10)") * F.lit(count).cast("decimal(4,0)")
 
     sided = (
-        bars.framed(sums, before=slow - 1)
+        bars.storing_hot_rows()
+        .framed(sums, before=slow - 1)
         .with_columns(direction=_compare(times("fast_sum", slow), times("slow_sum", fast)))
         .where(F.col("is_full") & F.col("direction").isNotNull())
         .running(earlier=Running(F.col("direction"), "last", inclusive=False))

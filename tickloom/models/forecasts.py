@@ -47,7 +47,8 @@ def exponential_smoothing(
     ``naive_rmse`` is the error of just repeating the last price. All weights share one pass.
     """
     change = F.coalesce(F.col("avg_change").cast("double"), F.lit(0.0))
-    series = with_bar_steps(bars).with_columns(change=change, price=F.col("avg_price").cast("double"))
+    series = with_bar_steps(bars.storing_hot_rows())
+    series = series.with_columns(change=change, price=F.col("avg_price").cast("double"))
     # An error is the price's change plus the part of the last error that the level did not absorb.
     errors = {f"error_{place}": weight for place, weight in enumerate(sorted(weights))}
     steps = {name: Step(F.lit(1 - weight), F.col("change")) for name, weight in errors.items()}

@@ -1,31 +1,11 @@
-"""An anchor that jumps to the price whenever the price has moved a given fraction away from it.
-
-Each jump depends on the one before, yet a long series need not pass through one task. Whatever
-anchor a slice inherits, it first jumps at a new high or low of that slice, and from there on the
-past no longer matters. So each slice lists these few entries, with the anchor that each leads to at
-its end. A walk over the lists tells every slice its anchor, and the slices then run side by side.
-"""
-
-import math
-from bisect import insort
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+"""An anchor that jumps to the price whenever the price has moved a given fraction away from it."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.scans import scan_rows
-from tickloom.operators.series import SLICE, Series
-
-
-class _Path(NamedTuple):
-    """The entries of a slice that have led to the same anchor so far."""
-
-    anchor: float
-    entries: list[tuple]
+from tickloom.operators.bands import band_changes
+from tickloom.operators.series import Series
 
 
 def anchor_changes(series: Series, threshold: float) -> DataFrame:
@@ -35,55 +15,10 @@ def anchor_changes(series: Series, threshold: float) -> DataFrame:
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    slices, order = series.partition, series.order
-    rows = series.rows.withColumn("carried", F.lit(None).cast("double"))
-    if series.hot:
-        prices = series.rows.where(series.hot.match()).select(*slices, *order, "price")
-        entries = scan_rows(prices, slices, order, partial(_entries, threshold), "last_anchor double")
-        rows = series.receive(scan_rows(entries, series.key, order, partial(_slice_ends, threshold), "carried double"))
-    return scan_rows(rows, slices, order, partial(_jumps, threshold), "anchor_price double").drop(SLICE, "carried")
-
-
-def _is_left(anchor: float | None, price: float, threshold: float) -> bool:
-    return anchor is None or abs(price - anchor) >= threshold * anchor
-
-
-def _jumps(threshold: float, rows: Iterator[tuple]) -> Iterator[tuple]:
-    anchor = None
-    for row in rows:
-        anchor = anchor or row.carried
-        if _is_left(anchor, row.price, threshold):
-            yield *row, anchor
-            anchor = row.price
-
-
-def _entries(threshold: float, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The rows of a slice at which an inherited anchor may first jump, each with the slice's last anchor then."""
-    low, high = math.inf, 0.0
-    paths: list[_Path] = []
-    for row in rows:
-        jumping = []
-        # Once prices lie well over two thresholds apart, no inherited anchor is left.
-        if not low <= row.price <= high and high * (1 - 3 * threshold) < low:
-            low, high = min(low, row.price), max(high, row.price)
-            jumping.append([row])
-        # Paths are sorted by anchor, so those that jump are at either end.
-        for end in (0, -1):
-            while paths and _is_left(paths[end].anchor, row.price, threshold):
-                jumping.append(paths.pop(end).entries)
-        if jumping:
-            *shorter, longest = sorted(jumping, key=len)
-            longest.extend(entry for entries in shorter for entry in entries)
-            insort(paths, _Path(row.price, longest), key=attrgetter("anchor"))
-    return ((*entry, path.anchor) for path in paths for entry in path.entries)
 
+    def leaves(anchors: np.ndarray, rising: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        moves = np.maximum(highs - anchors, anchors - lows)
+        return (moves >= threshold * anchors) & (moves > 0)
 
-def _slice_ends(threshold: float, entries: Iterator[tuple]) -> Iterator[tuple]:
-    """One row for each slice of a series, with the anchor at its end."""
-    anchor = None
-    for _, of_slice in groupby(entries, attrgetter(SLICE)):
-        for entry in of_slice:
-            if _is_left(anchor, entry.price, threshold):
-                anchor = entry.last_anchor
-                break
-        yield *entry, anchor
+    jumps = band_changes(series.with_columns(opens=F.lit(True)), leaves)
+    return jumps.withColumn("anchor_price", F.col("previous.price")).drop("rising", "previous")

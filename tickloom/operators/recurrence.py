@@ -6,7 +6,6 @@ solved side by side. Nothing is truncated or warmed up.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -40,7 +39,7 @@ def solve(series: Series, steps: Mapping[str, Step], columns: Sequence[str] = ()
     names = list(steps)
     terms = [step.add.cast("double").alias(name) for name, step in steps.items()]
     terms += [step.keep.cast("double").alias(_keep(name)) for name, step in steps.items()]
-    series = replace(series, rows=series.rows.select(*series.partition, *series.order, *columns, *terms))
+    series = series.changed(lambda rows: rows.select(*series.partition, *series.order, *columns, *terms))
     rows = series.rows
     if series.hot:
         is_first = F.row_number().over(series.window) == 1
@@ -48,7 +47,7 @@ def solve(series: Series, steps: Mapping[str, Step], columns: Sequence[str] = ()
             name: F.col(name) + F.coalesce(F.when(is_first, F.col(_keep(name)) * F.col("carried")[name]), F.lit(0.0))
             for name in names
         }
-        rows = series.receive(_values_at_slice_ends(series, names)).withColumns(inherited).drop("carried")
+        rows = series.receive(_values_at_slice_ends(series, names)).rows.withColumns(inherited).drop("carried")
     return _solved(rows, series.partition, series.order, names, [*series.key, *series.order, *columns])
 
 
@@ -58,7 +57,7 @@ def _keep(name: str) -> str:
 
 def _values_at_slice_ends(series: Series, names: list[str]) -> DataFrame:
     kept = [*series.partition, *series.order, *map(_keep, names)]
-    hot_rows = series.rows.where(series.hot.match()).select(*kept, *names)
+    hot_rows = series.hot_share.select(*kept, *names)
     slice_steps = (
         _solved(hot_rows, series.partition, series.order, names, kept)
         .groupBy(*series.partition)

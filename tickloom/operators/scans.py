@@ -1,24 +1,15 @@
-"""Passing each group's rows through Python in order. No group is ever held in memory whole."""
+"""Passing each group's rows through Python in order, as Arrow batches."""
 
-from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import chain, groupby, islice
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.session import task_count
-
 STARTS = "_starts"
 
-_ROWS_PER_BATCH = 10_000
-
 
 def scan_batches(
     rows: DataFrame,
@@ -32,33 +23,14 @@ def scan_batches(
     return rows.withColumn(STARTS, starts).sortWithinPartitions(*group, *order).mapInArrow(scan, schema)
 
 
-def scan_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    scan: Callable[[Iterator[tuple]], Iterator[tuple]],
-    added: str,
-) -> DataFrame:
-    """Stream each group through ``scan`` as named tuples. It yields some of them, followed by the ``added`` columns."""
-    names = rows.columns
-    schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = chain.from_iterable(zip(*map(_python_values, batch.columns)) for batch in batches)
-        given = map(partial(tuple.__new__, namedtuple("Row", names)), values)
-        found = (row for _, members in groupby(given, attrgetter(*group)) for row in scan(members))
-        while chunk := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    grouped = rows.repartition(task_count(rows.sparkSession), *group)
-    return grouped.sortWithinPartitions(*group, *order).mapInArrow(run, schema)
-
-
-def _python_values(column: pa.Array) -> list:
-    """Like ``to_pylist``, but many times faster where NumPy can convert the values that are not null."""
-    if pa.types.is_nested(column.type):
-        return column.to_pylist()
-    values = np.full(len(column), None)
-    values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
-    return values.tolist()
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a scan, cut anew so that none divides a group. Only for groups of bounded size."""
+    waiting = []
+    for batch in batches:
+        starts = np.flatnonzero(batch[STARTS])
+        if len(starts) and (waiting or starts[-1]):
+            yield pa.concat_batches([*waiting, batch[: starts[-1]]])
+            waiting, batch = [], batch[starts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -10,6 +10,7 @@ The cuts come from a sample, but they decide only where work is done, never what
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tickloom.operators.skew import HotKeys, sample_by_hash
+from tickloom.sources.scratch import materialize
 
 SLICE = "slice_no"
 
@@ -33,7 +35,7 @@ class Running:
 
     Attributes:
         value: what is aggregated.
-        how: 'sum', 'max' or 'last'.
+        how: 'sum', 'min', 'max' or 'last'.
         restart_on: a column that never falls along the series; each new value starts the aggregate afresh.
         inclusive: whether a row's own value counts.
     """
@@ -45,7 +47,9 @@ class Running:
 
     def in_order(self, value: Column) -> Column:
         """The aggregate for a window, whose rows come in order."""
-        return F.last(value, ignorenulls=True) if self.how == "last" else {"sum": F.sum, "max": F.max}[self.how](value)
+        if self.how == "last":
+            return F.last(value, ignorenulls=True)
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.how](value)
 
     def in_any_order(self, order: Sequence[str]) -> Column:
         """The aggregate for a group of rows."""
@@ -54,7 +58,7 @@ class Running:
         return self.in_order(self.value)
 
     def combine(self, earlier: Column, later: Column) -> Column:
-        both = {"sum": add, "max": F.greatest, "last": F.coalesce}[self.how](later, earlier)
+        both = {"sum": add, "min": F.least, "max": F.greatest, "last": F.coalesce}[self.how](later, earlier)
         return F.coalesce(both, later, earlier)
 
     @property
@@ -64,12 +68,16 @@ class Running:
 
 @dataclass(frozen=True)
 class Series:
-    """``rows`` as one ordered series per ``key``, each row labelled with its slice."""
+    """``rows`` as one ordered series per ``key``, each row labelled with its slice.
+
+    ``stored``, if set, is the hot keys' share of ``rows``, derived from a stored copy instead of the input.
+    """
 
     rows: DataFrame
     key: list[str]
     order: list[str]
     hot: HotKeys
+    stored: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> "Series":
@@ -94,11 +102,25 @@ class Series:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
+    @property
+    def hot_share(self) -> DataFrame:
+        return self.rows.where(self.hot.match()) if self.stored is None else self.stored
+
+    def storing_hot_rows(self) -> "Series":
+        """Store the hot keys' rows now. Every step needs them on the side, so this pays from the second step on."""
+        if not self.hot or self.stored is not None:
+            return self
+        return replace(self, stored=materialize(self.hot_share, "hot-rows"))
+
+    def changed(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
+        """Apply a change that keeps the slices and treats each key by itself."""
+        return replace(self, rows=change(self.rows), stored=None if self.stored is None else change(self.stored))
+
     def with_columns(self, **columns: Column) -> "Series":
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self.changed(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: Column) -> "Series":
-        return replace(self, rows=self.rows.where(condition))
+        return self.changed(lambda rows: rows.where(condition))
 
     def numbered(self, name: str) -> "Series":
         """Number each series' rows from 1."""
@@ -123,38 +145,44 @@ class Series:
             if total.restart_on:
                 earlier = F.when(F.col("carried")[total.restart_on] == F.col(total.restart_on), earlier)
             whole[name] = total.combine(earlier, F.col(name))
-        return replace(self, rows=series.receive(self._totals_so_far(totals)).withColumns(whole).drop("carried"))
+        return series.receive(self._totals_so_far(totals)).changed(lambda rows: rows.withColumns(whole).drop("carried"))
 
     def framed(
         self, compute: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
     ) -> "Series":
         """Add the columns ``compute(window)``, which may look ``before`` rows back and ``after`` rows ahead."""
-        rows = self.rows.withColumn(_BORROWED, F.lit(False))
-        if self.hot and before:
-            rows = rows.unionByName(self._edge_rows(before, F.desc))
-        if self.hot and after:
-            rows = rows.unionByName(self._edge_rows(after, F.asc))
-        rows = rows.withColumns(dict(compute(self.window)))
-        return replace(self, rows=rows.where(~F.col(_BORROWED)).drop(_BORROWED))
+        reaches = [(reach, edge) for reach, edge in ((before, F.desc), (after, F.asc)) if reach and self.hot]
+        borrowed = [self._aside(self._edge_rows(*reach)) for reach in reaches]
+        columns = dict(compute(self.window))
+
+        def add_columns(rows: DataFrame) -> DataFrame:
+            rows = reduce(DataFrame.unionByName, borrowed, rows.withColumn(_BORROWED, F.lit(False)))
+            return rows.withColumns(columns).where(~F.col(_BORROWED)).drop(_BORROWED)
+
+        return self.changed(add_columns)
 
     def with_previous(self, **columns: str) -> "Series":
         """Add, under new names, columns of the row before."""
         return self.framed(lambda w: {new: F.lag(old).over(w) for new, old in columns.items()}, before=1)
 
-    def receive(self, slice_ends: DataFrame) -> DataFrame:
-        """The rows with ``carried``: that column of the slice before, from ``slice_ends`` with a row per slice."""
+    def receive(self, slice_ends: DataFrame) -> "Series":
+        """Add ``carried``: that column of the slice before, from ``slice_ends`` with a row per slice."""
         following = F.lead(SLICE).over(Window.partitionBy(*self.key).orderBy(SLICE))
         address = F.struct(*self.key, following.alias(SLICE))
         # One row per slice of the hot keys: their number is capped whatever the size of the data.
-        carries = F.broadcast(slice_ends.select(address.alias("address"), "carried"))
+        carries = F.broadcast(self._aside(slice_ends.select(address.alias("address"), "carried")))
         matches = [F.col(name).eqNullSafe(F.col("address")[name]) for name in self.key]
         matches.append(F.col(SLICE) == F.col("address")[SLICE])
-        return self.rows.join(carries, matches, "left").drop("address")
+        return self.changed(lambda rows: rows.join(carries, matches, "left").drop("address"))
+
+    def _aside(self, few_rows: DataFrame) -> DataFrame:
+        """A small result that is worked out on the side. If further steps may follow, it is computed only once."""
+        return few_rows if self.stored is None else materialize(few_rows, "slice-edges")
 
     def _totals_so_far(self, totals: Mapping[str, Running]) -> DataFrame:
         """The running aggregates at the end of each slice of the hot keys."""
         restarts = sorted({name for total in totals.values() for name in total.restarts})
-        parts = self.rows.where(self.hot.match()).groupBy(*self.partition, *restarts)
+        parts = self.hot_share.groupBy(*self.partition, *restarts)
         parts = parts.agg(*[total.in_any_order(self.order).alias(name) for name, total in totals.items()])
         so_far = [
             total.in_order(F.col(name))
@@ -170,7 +198,7 @@ class Series:
         """Copies of the rows at one edge of each slice, for every other slice within ``reach`` rows of them."""
         order = [edge_first(name) for name in self.order]
         depth = F.row_number().over(Window.partitionBy(*self.partition).orderBy(*order))
-        edges = self.rows.where(self.hot.match()).withColumn("depth", depth).where(F.col("depth") <= reach)
+        edges = self.hot_share.withColumn("depth", depth).where(F.col("depth") <= reach)
         # A slice may be shorter than the reach, so a row can be needed by several.
         nearby = F.collect_set(SLICE).over(Window.partitionBy(*self.key).orderBy(*order).rowsBetween(-reach, -1))
         return (

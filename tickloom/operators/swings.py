@@ -1,114 +1,57 @@
 """Peaks and troughs, each confirmed when the price has turned by a given fraction.
 
-Each depends on the one before, yet a long series need not pass through one task. Every slice is
-cut down to a few points that lead any swing to the same state as the whole slice does. A walk over
-those tells every slice the swing that it inherits, and the slices then run side by side.
+A rising price's band reaches from its high down to a full fall, and a falling one's from its low up to a full rise.
+Leaving it on the near side makes a new extreme, and leaving it on the far side confirms the old one.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
-from decimal import Context, Decimal
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.scans import scan_rows
-from tickloom.operators.series import SLICE, Series
+from tickloom.operators.bands import band_changes
+from tickloom.operators.series import Running, Series
 
-_EXACT = Context(prec=80)
-
-
-class _Swing:
-    """Follows the highest point since the last trough, or the lowest since the last peak; at first, both."""
-
-    def __init__(self, threshold: Decimal, high: dict | None = None, low: dict | None = None):
-        self.threshold, self.high, self.low = threshold, high, low
-
-    def step(self, point: tuple) -> dict | None:
-        """Take the next point. If it confirms a peak or a trough, return that."""
-        here = {"time": point.time, "price": point.price}
-        if self.high and _has_fallen(self.high["price"], point.price, self.threshold):
-            peak, self.high, self.low = self.high, None, here
-            return peak
-        if self.low and point.price >= _EXACT.multiply(Decimal(self.low["price"]), 1 + self.threshold):
-            trough, self.high, self.low = self.low, here, None
-            return trough
-        if not (self.high or self.low):
-            self.high = self.low = here
-        elif self.high and point.price > self.high["price"]:
-            self.high = here
-        elif self.low and point.price < self.low["price"]:
-            self.low = here
-        return None
+# Up to this factor, prices that are held as 64-bit integers can be multiplied without overflow.
+_SMALL_FACTOR = 2**10
 
 
 def reversals(series: Series, price: str, threshold: float) -> DataFrame:
-    """The ``time`` and ``price`` at which a positive price has turned by ``threshold``, compared exactly.
+    """The ``time`` and ``price`` at which a positive decimal price has turned by ``threshold``, compared exactly.
 
     The series is ordered by one column. ``extreme`` holds the time and price of the peak or trough left behind.
     """
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    (time,), exact, slices = series.order, Decimal(str(threshold)), series.partition
-    points = series.rows.select(*slices, F.col(time).alias("time"), F.col(price).alias("price"))
-    point = points.select("time", "price").schema.simpleString()
-    state = f"struct<high: {point}, low: {point}>"
-    rows = points.withColumn("carried", F.lit(None).cast(state))
-    if series.hot:
-        hot_points = points.where(series.hot.match())
-        outlines = scan_rows(hot_points, slices, ["time"], partial(_outline, exact), f"ends {state}")
-        ends = scan_rows(outlines, series.key, ["time"], partial(_slice_ends, exact), f"carried {state}")
-        rows = replace(series, rows=points).receive(ends)
-    return scan_rows(rows, slices, ["time"], partial(_reversals, exact), f"extreme {point}").drop(SLICE, "carried")
-
-
-def _has_fallen(high: Decimal, price: Decimal, threshold: Decimal) -> bool:
-    return price <= _EXACT.multiply(Decimal(high), 1 - threshold)
-
-
-def _reversals(threshold: Decimal, points: Iterator[tuple]) -> Iterator[tuple]:
-    swing = None
-    for point in points:
-        swing = swing or _Swing(threshold, **(point.carried or {}))
-        if extreme := swing.step(point):
-            yield *point, extreme
-
-
-def _outline(threshold: Decimal, points: Iterator[tuple]) -> Iterator[tuple]:
-    """The points of a slice that can move an inherited swing, until the state at the slice's end is certain.
-
-    In a stretch without a full fall, only new lows matter, and new highs since the last of them. After
-    a climb that a full fall would not undo, every swing follows the same point, whatever its past.
-    """
-    low = high = top = None
-    for point in points:
-        if top is None or _has_fallen(top, point.price, threshold):
-            low = high = top = point.price
-        elif point.price < low:
-            low = high = point.price
-        elif point.price > high:
-            high, top = point.price, max(top, point.price)
-        else:
-            continue
-        if _has_fallen(high, low, threshold):
-            swing = _Swing(threshold, high={"time": point.time, "price": point.price})
-            for later in points:
-                swing.step(later)
-            yield *point, {"high": swing.high, "low": swing.low}
-        else:
-            yield *point, None
-
-
-def _slice_ends(threshold: Decimal, outlines: Iterator[tuple]) -> Iterator[tuple]:
-    """One row for each slice of a series, with the swing's state at its end."""
-    swing = _Swing(threshold)
-    for _, outline in groupby(outlines, attrgetter(SLICE)):
-        for point in outline:
-            if point.ends:
-                swing = _Swing(threshold, **point.ends)
-            else:
-                swing.step(point)
-        yield *point, {"high": swing.high, "low": swing.low}
+    step, whole = Fraction(str(threshold)).as_integer_ratio()
+    if not 0 < step < whole <= 10_000:
+        raise ValueError(f"the threshold must lie between 0 and 1 and have at most four decimals, not {threshold}")
+
+    def leaves(extremes: np.ndarray, rising: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        if whole + step >= _SMALL_FACTOR:
+            extremes, lows, highs = (prices.astype(object) for prices in (extremes, lows, highs))
+        fallen, risen = lows * whole <= extremes * (whole - step), highs * whole >= extremes * (whole + step)
+        return np.where(rising, fallen | (highs > extremes), risen | (lows < extremes))
+
+    # Until the first reversal, both the highest and the lowest point count, the earliest on ties.
+    (time,), value = series.order, F.col(price)
+    first = series.storing_hot_rows().running(
+        high=Running(F.struct((-value).alias("depth"), value.alias("price"), F.col(time).alias("time")), "min"),
+        low=Running(F.struct(value.alias("depth"), value.alias("price"), F.col(time).alias("time")), "min"),
+    )
+    fallen = _times(value, whole) <= _times(F.col("high.price"), whole - step)
+    risen = _times(value, whole) >= _times(F.col("low.price"), whole + step)
+    origin = F.when(fallen, F.col("high")).when(risen, F.col("low")).alias("origin")
+    columns = [*series.partition, time, value.alias("price"), F.when(fallen | risen, risen).alias("opens"), origin]
+    points = first.changed(lambda rows: rows.select(columns))
+
+    turns = band_changes(points, leaves).where(~F.col("rising").eqNullSafe(F.col("previous.rising")))
+    extreme = F.struct(
+        F.coalesce(F.col("previous")[time], "origin.time").alias("time"),
+        F.coalesce("previous.price", "origin.price").alias("price"),
+    )
+    return turns.select(*series.key, F.col(time).alias("time"), "price", extreme.alias("extreme"))
+
+
+def _times(price: Column, factor: int) -> Column:
+    """Room is made for the product beforehand, or Spark would take it from the decimal places."""
+    return price.cast("decimal(32,10)") * F.lit(factor).cast("decimal(5,0)")
