@@ -133,3 +133,24 @@ def test_every_market_minute_gets_a_phase(spark, odd_capture, as_if_huge):
         FROM {PRICED_TRADES} LEFT JOIN symbol_catalog USING (symbol)
     """
     assert_matches_sql(labelled.select("market", "minute_start"), sql, odd_capture)
+
+
+def test_a_lasting_fall_shows_in_the_market_return_and_the_fit_must_settle(spark, tmp_path, monkeypatch):
+    trades = [(n, "A", at(n * MINUTE), (100 + n % 2) * (1.0 if n < 40 else 0.7), 1, at(0)) for n in range(80)]
+    capture = write_captures(tmp_path, trade_log=trades)
+    fall = models.market_regimes(spark, capture).orderBy("market_return").first()
+    assert (fall.minute_start, fall.market_return) == (at(40 * MINUTE), pytest.approx(math.log(70 / 101)))
+    monkeypatch.setattr("tickloom.models.regimes._MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.market_regimes(spark, capture)
+
+
+def test_the_move_bound_follows_a_wild_symbol_among_calm_ones(spark, tmp_path):
+    rng, trades = random.Random(6), []
+    for symbol, noise in {"WILD": 0.1, **dict.fromkeys("ABCDEFGHI", 5e-4)}.items():
+        price = 100.0
+        for minute in range(-400, 400):
+            price *= math.exp(rng.gauss(0, noise))
+            trades.append((len(trades), symbol, at(2 * DAY + minute * MINUTE), price, 1, at(0)))
+    wild = models.volatility_forecast(spark, write_captures(tmp_path, trade_log=trades)).where("symbol = 'WILD'")
+    assert 0.8 <= np.mean([row.next_move <= row.move_bound for row in wild.dropna().collect()]) <= 0.97

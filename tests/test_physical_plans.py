@@ -63,7 +63,7 @@ def test_of_a_large_catalogue_only_the_hot_symbols_are_broadcast(plan_of, as_if_
     assert (count("BroadcastHashJoin", plan), count("SortMergeJoin", plan)) == (1, 1)
 
 
-@pytest.mark.parametrize("name", ["raw_series", "trades_status_asof", "return_correlations"])
+@pytest.mark.parametrize("name", ["raw_series", "trades_status_asof", "closest_partners"])
 def test_large_inputs_meet_no_single_task_and_no_cross_join(plan_of, as_if_huge, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(name))
 
@@ -72,3 +72,16 @@ def test_the_clock_that_all_symbols_share_is_found_slice_by_slice(plan_of, as_if
     """Only the slices' own maxima, one row each, pass through a single task."""
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of("late_trade_audit"))
     assert {re.sub(r"#\d+| ASC NULLS FIRST", "", window) for window in windows} == {f"{SLICE}, batch", SLICE}
+
+
+@pytest.mark.parametrize(
+    "name",
+    "trade_ema bar_macd bar_rsi smoothing_forecast trend_runs moving_average_crossovers order_flow_imbalance".split(),
+)
+def test_with_hot_keys_several_steps_still_scan_the_input_once(plan_of, as_if_huge, setting, name):
+    setting("spark.sql.maxMetadataStringLength", 1_000)
+    assert len(re.findall(r"^Location: .*_log\.parquet", plan_of(name), re.MULTILINE)) == 1
+
+
+def test_hot_symbols_reach_the_scan_by_name(plan_of, as_if_huge):
+    assert re.search(r"PushedFilters: .*In\(symbol, .*VELTRIX:ORBUSD", plan_of("cumulative_volume"))

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, epoch_ms
@@ -25,12 +25,16 @@ BLOCK_SYMBOLS = 1_000
 
 # Below this share of the raw sum of squares, a variance has lost too many digits and is computed again.
 _TRUSTED_VARIANCE = 1e-4
+_RECOMPUTED_CELLS = 2**22
 
 
 def return_correlations(
     trades: DataFrame, catalog: DataFrame, fewest_hours: int = FEWEST_COMMON_HOURS, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
-    """The correlation of each two symbols of a market over their common hours; null if either is constant there."""
+    """The correlation of each two symbols of a market over their common hours; null if either is constant there.
+
+    The result grows with the square of a market's size, so give this the catalogue of a watch list, not of an exchange.
+    """
     return _per_tile(
         _hourly_returns(trades, catalog),
         partial(_tile_correlations, fewest_hours=fewest_hours),
@@ -40,6 +44,22 @@ def return_correlations(
     )
 
 
+def closest_partners(
+    trades: DataFrame,
+    catalog: DataFrame,
+    count: int = 3,
+    fewest_hours: int = FEWEST_COMMON_HOURS,
+    block_symbols: int = BLOCK_SYMBOLS,
+) -> DataFrame:
+    """Each symbol's ``count`` most correlated others in its market. Ties to nine decimals go to the first by name."""
+    find = partial(_tile_partners, fewest_hours=fewest_hours, count=count)
+    schema = "symbol string, partner string, market string, common_hours bigint, correlation double, closeness double"
+    found = _per_tile(_hourly_returns(trades, catalog), find, schema, fewest_hours, block_symbols)
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("closeness"), "partner")).alias("place")
+    ranked = found.select("symbol", "market", place, "partner", "common_hours", "correlation")
+    return ranked.where(F.col("place") <= count)
+
+
 def comovement_groups(
     trades: DataFrame,
     catalog: DataFrame,
@@ -107,6 +127,17 @@ def _tile_correlations(tile: pd.DataFrame, fewest_hours: int) -> pd.DataFrame:
     )
 
 
+def _tile_partners(tile: pd.DataFrame, fewest_hours: int, count: int) -> pd.DataFrame:
+    """Each symbol's best partners within the tile."""
+    tile = tile.sort_values("symbol", ignore_index=True)
+    first, second, common, correlation = _correlate(tile, fewest_hours)
+    ends = {"symbol": np.r_[first, second], "partner": np.r_[second, first]}
+    pairs = pd.DataFrame(ends | {"common_hours": np.tile(common, 2), "correlation": np.tile(correlation, 2)}).dropna()
+    pairs = pairs.assign(closeness=pairs["correlation"].round(9) + 0.0)
+    best = pairs.sort_values(["closeness", "partner"], ascending=[False, True]).groupby("symbol").head(count)
+    return best.assign(market=tile["market"].iloc[0], **{end: tile["symbol"].to_numpy()[best[end]] for end in ends})
+
+
 def _tile_links(tile: pd.DataFrame, fewest_hours: int, threshold: float) -> pd.DataFrame:
     """At most one link per symbol: to the first symbol that it is connected to within the tile."""
     tile = tile.sort_values("symbol", ignore_index=True)
@@ -144,9 +175,16 @@ def _correlate(tile: pd.DataFrame, fewest_hours: int) -> tuple[np.ndarray, np.nd
     trusted = (spread_x > _TRUSTED_VARIANCE * squares_x) & (spread_y > _TRUSTED_VARIANCE * squares_y)
     correlation = np.full(len(common), np.nan)
     correlation[trusted] = covariance[trusted] / np.sqrt(spread_x[trusted] * spread_y[trusted])
-    for pair in np.flatnonzero(~trusted & (squares_x > 0) & (squares_y > 0)):
-        shared = known[first[pair]] * known[second[pair]] > 0
-        x, y = values[first[pair], shared], values[second[pair], shared]
-        if np.ptp(x) > 0 and np.ptp(y) > 0:
-            correlation[pair] = np.corrcoef(x - x[0], y - y[0])[0, 1]
+    doubtful = np.flatnonzero(~trusted & (squares_x > 0) & (squares_y > 0))
+    for part in np.array_split(doubtful, len(doubtful) * len(hours) // _RECOMPUTED_CELLS + 1):
+        shared = known[first[part]] * known[second[part]]
+        x, y = _centred(values[first[part]], shared), _centred(values[second[part]], shared)
+        spread = np.sqrt((x * x).sum(1) * (y * y).sum(1))
+        correlation[part] = (x * y).sum(1) / np.where(spread > 0, spread, np.nan)
     return first, second, common.astype(np.int64), np.clip(correlation, -1.0, 1.0)
+
+
+def _centred(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Each row less its mean over the shared hours, and 0 elsewhere. A constant row becomes exactly 0."""
+    shifted = (values - np.take_along_axis(values, shared.argmax(1, keepdims=True), 1)) * shared
+    return (shifted - shifted.sum(1, keepdims=True) / shared.sum(1, keepdims=True)) * shared

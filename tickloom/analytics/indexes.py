@@ -6,26 +6,32 @@ One row per symbol answers much of what all pairwise correlations would, for a m
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.analytics.quality import with_outliers
 from tickloom.functions.times import HOUR, seconds
+from tickloom.operators.series import Series
 from tickloom.operators.skew import lookup
-from tickloom.operators.trades import close_series
+from tickloom.operators.trades import TRADE_ORDER, per_window
 from tickloom.sources.scratch import materialize
 
 BASE_LEVEL = 100.0
 
 
-def member_returns(trades: DataFrame, catalog: DataFrame, largest_move: float = 2.0) -> DataFrame:
-    """The returns from one hourly close to the next of the symbols that have a market.
+def member_returns(trades: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The returns from one hourly close to the next of the symbols that have a market. Every move counts in full.
 
-    A close that differs from the last by more than the factor ``largest_move`` is taken for a
-    stray price: its ``hour_return`` is null.
+    A close is the hour's last price that its neighbouring trades do not show to be stray. ``had_stray`` marks the hours
+    with such a price. An hour that has no other has no close.
     """
-    closes = close_series(trades, HOUR).with_previous(close_before="close", start_before="window_start").rows
-    ratio = F.col("close") / F.col("close_before")
-    returns = closes.where(F.col("start_before") + seconds(HOUR) == F.col("window_start")).select(
+    is_stray = F.col("local_median").isNotNull()
+    close = F.max_by("price", F.when(~is_stray, F.struct(*TRADE_ORDER))).alias("close")
+    closes = per_window(with_outliers(trades), HOUR).agg(close, F.some(is_stray).alias("had_stray"))
+    series = Series.of(materialize(closes.dropna(subset="close"), "hourly-closes"), ["symbol"], ["window_start"])
+    steps = series.with_previous(close_before="close", start_before="window_start").rows
+    returns = steps.where(F.col("start_before") + seconds(HOUR) == F.col("window_start")).select(
         "symbol",
         F.col("window_start").alias("hour_start"),
-        F.when(ratio.between(1 / largest_move, largest_move), ratio - 1).alias("hour_return"),
+        (F.col("close") / F.col("close_before") - 1).alias("hour_return"),
+        "had_stray",
     )
     return returns.join(catalog.select("symbol", "market").where(F.col("market").isNotNull()), "symbol")
 
@@ -33,9 +39,9 @@ def member_returns(trades: DataFrame, catalog: DataFrame, largest_move: float =
 def market_index(returns: DataFrame) -> DataFrame:
     """Per market and hour, the mean of the ``member_returns``, and the level that these have led to."""
     hours = returns.groupBy("market", "hour_start").agg(
-        F.count("hour_return").alias("members"),
-        F.count_if(F.col("hour_return").isNull()).alias("stray_members"),
-        F.coalesce(F.avg("hour_return"), F.lit(0.0)).alias("index_return"),
+        F.count("*").alias("members"),
+        F.count_if("had_stray").alias("stray_members"),
+        F.avg("hour_return").alias("index_return"),
     )
     # A market has one row per hour.
     growth = F.product(1 + F.col("index_return")).over(Window.partitionBy("market").orderBy("hour_start"))
@@ -49,7 +55,7 @@ def market_betas(returns: DataFrame, fewest_hours: int = 12) -> DataFrame:
     where the others never moved; the correlation also where the symbol never did.
     """
     own = F.col("hour_return")
-    returns = materialize(returns.where(own.isNotNull()), "member-returns")
+    returns = materialize(returns, "member-returns")
     hours = returns.groupBy("market", "hour_start").agg(F.sum(own).alias("total"), F.count("*").alias("members"))
     pairs = lookup(returns, hours, ["market", "hour_start"]).where(F.col("members") > 1)
     others = (F.col("total") - own) / (F.col("members") - 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import decimal_difference, finite_or_null, is_finite
 from tickloom.functions.times import elapsed_ms, floor_time, seconds
+from tickloom.functions.volumes import total_volume
 from tickloom.operators.bars import BAR_SECONDS, bar_start
 from tickloom.operators.feed import parse_messages
 from tickloom.operators.series import SLICE, Running, Series
@@ -124,15 +125,23 @@ def late_trades(trades: DataFrame, delays: Sequence[int] = (10, 60, 600), batch_
 
 
 def bad_ticks(trades: DataFrame, reach: int = 5, fewest: int = 5, factor: float = 2.0) -> DataFrame:
-    """The trades whose price is missing, not finite, not positive or an outlier.
-
-    An outlier differs by more than ``factor`` from the median of itself and the ``reach`` usable
-    prices on either side, given at least ``fewest`` of them.
-    """
+    """The trades whose price is missing, not finite, not positive or, by ``with_outliers``, an outlier."""
     trades = trades.select("write_id", "symbol", "event_time", "price")
     price = F.col("price")
     reason = F.when(price.isNull(), "missing").when(~is_finite(price), "not_finite").otherwise("not_positive")
     unusable = trades.where(price.isNull() | ~has_usable_price()).withColumn("reason", reason)
+    screened = with_outliers(trades.where(has_usable_price()), reach, fewest, factor).dropna(subset="local_median")
+    outliers = screened.select(*trades.columns, F.lit("outlier").alias("reason"), "local_median")
+    return outliers.unionByName(unusable, allowMissingColumns=True)
+
+
+def with_outliers(trades: DataFrame, reach: int = 5, fewest: int = 5, factor: float = 2.0) -> DataFrame:
+    """Trades with usable prices, and for the outliers among them their ``local_median``.
+
+    An outlier differs by more than ``factor`` from the median of itself and the ``reach`` prices
+    on either side, given at least ``fewest`` of them. So a move that lasts is none, however large.
+    """
+    price = F.col("price")
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.array(*[F.lag(price, back).over(window) for back in range(-reach, reach + 1)])}
@@ -140,17 +149,14 @@ def bad_ticks(trades: DataFrame, reach: int = 5, fewest: int = 5, factor: float
     def differs(low: Column, high: Column) -> Column:
         return (price > low * factor) | (price < high / factor)
 
-    usable = trade_series(trades.where(has_usable_price())).framed(neighbourhood, before=reach, after=reach).rows
+    framed = trade_series(trades).framed(neighbourhood, before=reach, after=reach).rows
     # A price that is close to both extremes is close to the median, which spares nearly all sorting.
-    suspects = usable.where(differs(F.array_min("nearby"), F.array_max("nearby")))
-    size = F.size("nearby")
+    is_suspect = differs(F.array_min("nearby"), F.array_max("nearby"))
+    ordered = framed.withColumn("nearby", F.when(is_suspect, F.sort_array(F.array_compact("nearby"))))
+    size = F.array_size("nearby")
     median = (F.get("nearby", F.shiftright(size - 1, 1)) + F.get("nearby", F.shiftright(size, 1))) / 2
-    outliers = (
-        suspects.withColumn("nearby", F.sort_array(F.array_compact("nearby")))
-        .where((size >= fewest) & differs(median, median))
-        .select(*trades.columns, F.lit("outlier").alias("reason"), median.alias("local_median"))
-    )
-    return outliers.unionByName(unusable, allowMissingColumns=True)
+    is_outlier = (size >= fewest) & differs(median, median)
+    return ordered.select(*trades.columns, F.when(is_outlier, median).alias("local_median"))
 
 
 def reconcile_raw_and_bars(trades: DataFrame) -> DataFrame:
@@ -233,12 +239,12 @@ def table_totals(raw: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol of the raw table, each table's row count, volume and latest time."""
     raw_totals = raw.groupBy("symbol").agg(
         F.count("*").alias("raw_rows"),
-        F.sum("volume").alias("raw_volume"),
+        total_volume().alias("raw_volume"),
         F.max("event_time").alias("last_event_time"),
     )
     bar_totals = bars.groupBy("symbol").agg(
         F.count("*").alias("bar_rows"),
-        F.sum("total_volume").alias("bar_volume"),
+        total_volume("total_volume").alias("bar_volume"),
         F.max("window_start").alias("last_window_start"),
     )
     return raw_totals.join(bar_totals, "symbol", "left").fillna({"bar_rows": 0})

@@ -1,7 +1,5 @@
 """Groups of symbols that trade alike, by k-means."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +9,8 @@ from tickloom.sources.scratch import cached, materialize
 
 FEATURES = ["log_trades", "log_price", "active_hours"]
 
-_SYMBOLS_PER_TASK = 500_000
+# The seeding depends on the partitions, so their number is fixed.
+_PARTITIONS = 8
 # Features are cut to this many decimals, which removes what the order of summation adds to them.
 _DECIMALS = 9
 
@@ -44,7 +43,7 @@ def cluster_symbols(profiles: DataFrame, clusters: int = 5) -> DataFrame:
         return F.round((value - mean) / deviation, _DECIMALS) if deviation else F.lit(0.0)
 
     points = profiles.withColumn("features", array_to_vector(F.array(*map(standardized, values, means, deviations))))
-    laid_out = points.repartition(math.ceil(count / _SYMBOLS_PER_TASK), "symbol").sortWithinPartitions("symbol")
+    laid_out = points.repartition(_PARTITIONS, "symbol").sortWithinPartitions("symbol")
     with cached(laid_out.select("features")) as vectors:
         model = KMeans(k=clusters, seed=0, maxIter=100, tol=0.01).fit(vectors)
     centres = [tuple(centre) for centre in model.clusterCenters()]

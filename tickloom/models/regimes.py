@@ -35,17 +35,20 @@ _LEAST_VARIANCE = 0.1
 _LEAST_SCALE = 1e-6
 
 _TREND_MINUTES = 15
-# A larger log return is taken for a stray price. Others count as at most so many of the symbol's usual ones.
-_STRAY_RETURN = 0.2
+# In the features, a return counts as at most so many of the symbol's usual ones.
 _LARGEST_MOVE = 5.0
 # Every minute is given this many more symbols that behave as usual, so that a lone trade cannot make a phase.
 _USUAL_SYMBOLS = 5
+# The mean size of normally distributed moves over their geometric mean, which a stray price hardly changes.
+_MEAN_PER_GEOMETRIC = 1.506
 _DAYS_AT_ONCE = 256
+_MOST_ITERATIONS = 500
 
 
-def market_phases(trades: DataFrame, catalog: DataFrame, iterations: int = 8) -> DataFrame:
+def market_phases(trades: DataFrame, catalog: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Label each minute in which a market traded with its likeliest phase, judged from the whole day.
 
+    The fit ends when no market's model changes by ``tolerance`` per minute of its history.
     Symbols without a market in the catalogue form the null market.
     """
     days = materialize(_market_days(_market_minutes(trades, catalog)), "market-days")
@@ -56,12 +59,19 @@ def market_phases(trades: DataFrame, catalog: DataFrame, iterations: int = 8) ->
     def with_models(models: DataFrame) -> DataFrame:
         return days.join(models, "market_key").repartition(task_count(days.sparkSession), "market_key", "day")
 
+    summed = F.array(*[F.sum(F.col("share")[place]) for place in range(_PRIOR_COUNTS.size)])
+    observed = F.sum(F.size("features")) / len(FEATURES) + len(PHASES) * _PRIOR_MINUTES
+    change = F.array_max(F.zip_with("counts", "before", lambda now, before: F.abs(now - before)))
     models = scales.withColumn("counts", F.array_repeat(F.lit(0.0), _PRIOR_COUNTS.size))
-    for _ in range(iterations):
-        counts = with_models(models).withColumn("counts", expected_counts("features", "scales", "counts"))
-        summed = F.array(*[F.sum(F.col("counts")[place]) for place in range(_PRIOR_COUNTS.size)])
+    for _ in range(_MOST_ITERATIONS):
+        counts = with_models(models).withColumn("share", expected_counts("features", "scales", "counts"))
+        counts = counts.groupBy("market_key", "scales", F.col("counts").alias("before"))
         # Each model is stored, so that losing an executor repeats one iteration and not all of them.
-        models = materialize(counts.groupBy("market_key", "scales").agg(summed.alias("counts")), "market-models")
+        models = materialize(counts.agg(summed.alias("counts"), observed.alias("observed")), "market-models")
+        if models.where(change >= tolerance * F.col("observed")).isEmpty():
+            break
+    else:
+        raise RuntimeError(f"the phase models have not settled after {_MOST_ITERATIONS} iterations")
 
     labelled = with_models(models).withColumn("chances", phase_chances("features", "scales", "counts"))
     minutes = labelled.select("market_key.market", F.inline(F.arrays_zip("minutes", "chances")))
@@ -76,14 +86,15 @@ def _symbol_minutes(trades: DataFrame) -> DataFrame:
     closes = close_series(trades, MINUTE, volume).with_previous(close_before="close", start_before="window_start").rows
     log_return = F.log(F.col("close") / F.col("close_before"))
     minutes_taken = elapsed_seconds(F.col("start_before"), F.col("window_start")) / MINUTE
-    step = F.when(F.abs(log_return) < _STRAY_RETURN, log_return / F.sqrt(minutes_taken))
+    step = log_return / F.sqrt(minutes_taken)
     return closes.select("symbol", F.col("window_start").alias("minute_start"), step.alias("step"), "volume")
 
 
 def _market_minutes(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per market and minute, its symbols' moves and volumes against their usual ones, and their net ``push``."""
     minutes = materialize(_symbol_minutes(trades), "symbol-minutes")
-    habits = minutes.groupBy("symbol").agg(F.avg(F.abs("step")).alias("usual"), F.avg(F.log1p("volume")).alias("level"))
+    usual = _MEAN_PER_GEOMETRIC * F.exp(F.avg(F.log(F.abs("step")))) * F.avg(F.abs(F.signum("step")))
+    habits = minutes.groupBy("symbol").agg(usual.alias("usual"), F.avg(F.log1p("volume")).alias("level"))
     habits = habits.join(catalog.select("symbol", "market"), "symbol", "left")
     move = _LARGEST_MOVE * F.tanh(F.try_divide("step", "usual") / _LARGEST_MOVE)
     movers = F.count(move) + _USUAL_SYMBOLS

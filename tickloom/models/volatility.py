@@ -17,11 +17,11 @@ _RECENT_MINUTES = 30
 # The usual move counts as this many of the symbol's own, and on top takes this share of the log scale.
 _PRIOR_MINUTES = 3
 _PRIOR_SHARE = 0.3
-# Larger moves enter averages at this size; a jump beyond _STRAY_MOVE is taken for a stray price.
-_LARGE_MOVE = 0.02
-_STRAY_MOVE = 0.2
+# A move enters averages at no more than so many times the median of the training moves or, if greater, of the
+# symbol's recent ones. A jump of as many times that again is taken for a stray price.
+_LARGE_FACTOR = 12
 _SMALLEST_MOVE = 1e-9
-# The multiple is searched from e ** -20 to e ** 20, in steps of one percent.
+# Quantiles are searched from e ** -20 to e ** 20, in steps of one percent.
 _STEPS_PER_E = 100
 _LAST_STEP = 20 * _STEPS_PER_E
 
@@ -31,11 +31,9 @@ def minute_features(trades: DataFrame) -> DataFrame:
 
     def describe(window: WindowSpec) -> dict[str, Column]:
         moves = {back: F.abs(F.log(F.col("close") / F.lag("close", back).over(window))) for back in (1, 2)}
-        capped = F.when(moves[1] > _LARGE_MOVE, _LARGE_MOVE).otherwise(moves[1])
         recent = window.rowsBetween(1 - _RECENT_MINUTES, 0)
         return {
-            "recent_sum": F.coalesce(F.sum(capped).over(recent), F.lit(0.0)),
-            "recent_count": F.count(capped).over(recent),
+            "recent_moves": F.sort_array(F.collect_list(moves[1]).over(recent)),
             "jump": F.least(moves[1], moves[2]),
             "next_move": F.abs(F.log(F.lead("close").over(window) / F.col("close"))),
             "next_start": F.lead("window_start").over(window),
@@ -43,41 +41,49 @@ def minute_features(trades: DataFrame) -> DataFrame:
 
     minutes = close_series(trades, MINUTE).framed(describe, before=_RECENT_MINUTES, after=1).rows
     start = F.col("window_start").alias("minute_start")
-    return minutes.select("symbol", start, "recent_sum", "recent_count", "jump", "next_move", "next_start")
+    return minutes.select("symbol", start, "recent_moves", "jump", "next_move", "next_start")
 
 
 def train(minutes: DataFrame, until: str, model_path: str, coverage: float = 0.9) -> None:
     """Fit the model to the minutes whose next close precedes the ISO time ``until``, and save it to a new path."""
     known = minutes.where(F.col("next_start") < utc_time(until))
-    usual_move = known.agg(F.avg(F.least("next_move", F.lit(_LARGE_MOVE)))).collect()[0][0]
-    usual_move = _LARGE_MOVE if usual_move is None else max(usual_move, _SMALLEST_MOVE)
-
-    needed = F.ceil(_STEPS_PER_E * F.log(F.col("next_move") / _scale(usual_move)))
-    step = F.least(F.greatest(needed, F.lit(-_LAST_STEP)), F.lit(_LAST_STEP))
-    multiple = math.exp(_quantile(known.groupBy(step).count().collect(), coverage) / _STEPS_PER_E)
-    model = minutes.sparkSession.range(1, numPartitions=1)
-    model.select(F.lit(usual_move).alias("usual_move"), F.lit(multiple).alias("multiple")).write.parquet(model_path)
+    large_move = _LARGE_FACTOR * _quantile(known.where(F.col("next_move") > 0), F.col("next_move"), 0.5)
+    usual_move = max(known.agg(F.avg(F.least("next_move", F.lit(large_move)))).first()[0] or 0.0, _SMALLEST_MOVE)
+    multiple = _quantile(known, F.col("next_move") / _scale(usual_move, large_move), coverage)
+    model = {"usual_move": F.lit(usual_move), "large_move": F.lit(large_move), "multiple": F.lit(multiple)}
+    minutes.sparkSession.range(1, numPartitions=1).withColumns(model).drop("id").write.parquet(model_path)
 
 
 def score(minutes: DataFrame, since: str, model_path: str) -> DataFrame:
     """The saved model's ``move_bound`` for the minutes from the ISO time ``since`` on."""
     model = minutes.sparkSession.read.parquet(model_path).first()
-    way_back = F.when(F.col("jump") > _STRAY_MOVE, F.col("jump")).otherwise(0.0)
-    bound = model["multiple"] * _scale(model["usual_move"]) + way_back
+    way_back = F.when(F.col("jump") > _LARGE_FACTOR * _clamp(model["large_move"]), F.col("jump")).otherwise(0.0)
+    bound = model["multiple"] * _scale(model["usual_move"], model["large_move"]) + way_back
     later = minutes.where(F.col("minute_start") >= utc_time(since))
     return later.select("symbol", "minute_start", "next_move", bound.alias("move_bound"))
 
 
-def _scale(usual_move: float) -> Column:
-    recent = (F.col("recent_sum") + _PRIOR_MINUTES * usual_move) / (F.col("recent_count") + _PRIOR_MINUTES)
-    return F.pow(recent, 1 - _PRIOR_SHARE) * usual_move**_PRIOR_SHARE
+def _clamp(large_move: float) -> Column:
+    """The usual move's share of the history counts as small moves, so that a few stray ones cannot be the median."""
+    median = F.get("recent_moves", F.shiftright(F.size("recent_moves") - 1 - _PRIOR_MINUTES, 1))
+    return F.greatest(_LARGE_FACTOR * median, F.lit(large_move))
+
+
+def _scale(usual_move: float, large_move: float) -> Column:
+    clamp = _clamp(large_move)
+    total = F.aggregate("recent_moves", F.lit(0.0), lambda so_far, move: so_far + F.least(move, clamp))
+    recent = (total + _PRIOR_MINUTES * usual_move) / (F.size("recent_moves") + _PRIOR_MINUTES)
+    # A symbol that moves far beyond the others is unlike them, and is not drawn towards them.
+    return recent * F.pow(usual_move / recent, _PRIOR_SHARE * F.exp(-recent / large_move))
 
 
-def _quantile(histogram: list[tuple[int, int]], level: float) -> int:
-    """The least value with ``level`` of the counts at or below it; 0 without counts."""
+def _quantile(rows: DataFrame, value: Column, level: float) -> float:
+    """The least step with ``level`` of the non-negative values at or below it; 1 without rows."""
+    step = F.least(F.greatest(F.ceil(_STEPS_PER_E * F.log(value)), F.lit(-_LAST_STEP)), F.lit(_LAST_STEP))
+    histogram = sorted(rows.groupBy(step).count().collect())
     remaining = level * sum(count for _, count in histogram)
-    for value, count in sorted(histogram):
+    for found, count in histogram:
         remaining -= count
         if remaining <= 0:
-            return value
-    return 0
+            return math.exp(found / _STEPS_PER_E)
+    return 1.0

@@ -184,9 +184,17 @@ def _member_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MEMBER_RETURNS_SQL = f"""(
-    WITH hours AS {_HOURS_SQL}
-    SELECT this.symbol, market, this.window_start AS hour_start, this.close_price / before.close_price AS ratio,
-        if(ratio BETWEEN 0.5 AND 2, ratio - 1, NULL) AS hour_return
+    WITH screened AS (
+        SELECT *, count(*) OVER nearby >= 5
+            AND (price > 2 * median(price) OVER nearby OR price < median(price) OVER nearby / 2) AS is_stray
+        FROM {PRICED_TRADES} WINDOW nearby AS ({BY_TRADE} ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+    ), hours AS (
+        SELECT symbol, {bucket("event_time", 3600)} AS window_start, window_start + INTERVAL 1 HOUR AS window_end,
+            last(price ORDER BY event_time, write_id) FILTER (NOT is_stray) AS close_price, max(is_stray) AS had_stray
+        FROM screened GROUP BY 1, 2 HAVING close_price IS NOT NULL
+    )
+    SELECT this.symbol, market, this.window_start AS hour_start, this.had_stray,
+        this.close_price / before.close_price - 1 AS hour_return
     FROM hours AS this JOIN symbol_catalog USING (symbol)
     JOIN hours AS before ON before.symbol = this.symbol AND before.window_end = this.window_start
     WHERE market IS NOT NULL
@@ -199,8 +207,8 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARKET_INDEX_SQL = f"""
-    SELECT market, hour_start, count(hour_return) AS members, count(*) - members AS stray_members,
-        coalesce(avg(hour_return), 0) AS index_return,
+    SELECT market, hour_start, count(*) AS members, count(*) FILTER (had_stray) AS stray_members,
+        avg(hour_return) AS index_return,
         100 * product(1 + index_return) OVER (PARTITION BY market ORDER BY hour_start) AS index_level
     FROM {_MEMBER_RETURNS_SQL} GROUP BY market, hour_start
 """
@@ -219,16 +227,16 @@ MARKET_BETAS_SQL = f"""
         SELECT *, avg(hour_return) OVER (
             PARTITION BY market, hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
         ) AS rest
-        FROM {_MEMBER_RETURNS_SQL} WHERE hour_return IS NOT NULL
+        FROM {_MEMBER_RETURNS_SQL}
     )
     WHERE rest IS NOT NULL GROUP BY symbol, market HAVING hours >= 12
 """
 
 
-def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the hourly returns of each two symbols of a market move together."""
+def closest_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol, the three others of its market whose hourly returns move most closely with its own."""
     trades = priced_trades(read_capture(spark, data_dir, "trade_log"))
-    return correlation.return_correlations(trades, read_capture(spark, data_dir, "symbol_catalog"))
+    return correlation.closest_partners(trades, read_capture(spark, data_dir, "symbol_catalog"))
 
 
 RETURN_CORRELATIONS_SQL = f"""
@@ -244,6 +252,17 @@ RETURN_CORRELATIONS_SQL = f"""
     WHERE a.symbol < b.symbol GROUP BY ALL HAVING common_hours >= 12
 """
 
+CLOSEST_PARTNERS_SQL = f"""
+    SELECT symbol, market,
+        (row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 9) DESC, partner))::INT AS place,
+        partner, common_hours, correlation
+    FROM (
+        SELECT *, unnest([symbol_a, symbol_b]) AS symbol, unnest([symbol_b, symbol_a]) AS partner
+        FROM ({RETURN_CORRELATIONS_SQL}) WHERE correlation IS NOT NULL
+    )
+    QUALIFY place <= 3
+"""
+
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of a market's symbols that trend together, directly or through chains."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.analytics.backtests import crossover_backtest
 from tickloom.models import anomalies, clusters, direction, forecasts, regimes, volatility
 from tickloom.operators.bars import priced_bar_series, stored_bars
 from tickloom.operators.trades import priced_trades
@@ -11,6 +12,8 @@ from tickloom.sources.scratch import materialize, scratch_folder
 
 # By default, models learn from the time before this day and are scored from it on.
 HOLDOUT_START = "2024-03-08"
+# The stored bars end earlier, so rules are tested on them from this day on.
+BACKTEST_START = "2024-03-05"
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +96,30 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's minutes, labelled calm, trending or turbulent by a hidden Markov model."""
     return regimes.market_phases(_trades(spark, data_dir), read_capture(spark, data_dir, "symbol_catalog"))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str, test_from: str = BACKTEST_START) -> DataFrame:
+    """Each symbol's best moving-average rule on the earlier bars, against simply holding on the later ones."""
+    return crossover_backtest(priced_bar_series(read_capture(spark, data_dir, "bar_log")), test_from)
+
+
+STRATEGY_BACKTEST_SQL = f"""
+    WITH steps AS (
+        SELECT symbol, list(avg_price) OVER ({BY_BAR} ROWS 49 PRECEDING) AS recent,
+            ln(lead(avg_price::DOUBLE) OVER ({BY_BAR}) / avg_price::DOUBLE) AS earned,
+            lead(window_start) OVER ({BY_BAR}) >= '{BACKTEST_START}' AS is_test
+        FROM {PRICED_BARS} WHERE avg_price > 0 QUALIFY earned IS NOT NULL
+    ), trials AS (
+        SELECT symbol, fast_bars, slow_bars, sum(if(held AND NOT is_test, earned, 0)) AS train_return,
+            count(*) FILTER (held AND is_test) AS held_steps, sum(if(held AND is_test, earned, 0)) AS test_return,
+            sum(if(is_test, earned, 0)) AS hold_return
+        FROM (
+            SELECT *, len(recent) >= slow_bars
+                AND list_sum(recent[-fast_bars:]) * slow_bars > list_sum(recent[-slow_bars:]) * fast_bars AS held
+            FROM steps, unnest([2, 5, 10]) AS fast (fast_bars), unnest([20, 50]) AS slow (slow_bars)
+        )
+        GROUP BY 1, 2, 3 HAVING count(*) FILTER (NOT is_test) >= 20
+    )
+    FROM (FROM trials QUALIFY train_return >= max(train_return) OVER (PARTITION BY symbol) - 1e-9)
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY slow_bars, fast_bars) = 1
+"""
