@@ -16,8 +16,8 @@ ODD_TEXTS = [
     "",
     " \t\n",
     "x",
-    "It's 2024, we'll say: \"ÉTÉ\"  naïve café!\r\n",
-    "日本語のテキスト 😀😀 İstanbul ΟΔΟΣ é ́a \x00\x1c\x85 end",
+    "It's 2024, we'll say: \"ÉTÉ\"  naïve\u00a0café!\r\n",
+    "日本語のテキスト 😀😀 İstanbul ΟΔΟΣ e\u0301 \u0301a \x00\x1c\x85 end",
     "word<|endoftext|>word <|startoftext|>",
 ]
 

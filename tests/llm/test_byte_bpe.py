@@ -6,7 +6,8 @@ import pytest
 import tiktoken
 
 from tests.llm.made_up import documents, id_list, odd_rows, vocabulary
-from tickloom.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
+from tickloom.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts
+from tickloom.llm.byte_ranks import ByteRanks
 from tickloom.llm.tokens import id_bytes
 
 RANKS = vocabulary("byte_bpe_50k.tiktoken")
@@ -24,7 +25,7 @@ AWKWARD = ["'", "'ll", "'s", "re", " ", "   ", "\n", "a" * 45, "9" * 30, "!?", "
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, name, chunking):
     rows = [(doc_id, "".join(random.Random(doc_id).choices(AWKWARD, k=doc_id))) for doc_id in range(60)]
     rows += [*odd_rows(), (60, "ab" * 20_000), (60, "another text under the same id " * 3)]
-    ranks = read_ranks(Path(vocabulary(name)).read_bytes())
+    ranks = ByteRanks(Path(vocabulary(name)).read_bytes()).ranks
     library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     found = decode_ids(encode_texts(documents(spark, rows), vocabulary(name), **chunking), vocabulary(name)).collect()
@@ -34,7 +35,7 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, name, chunki
 
 
 def test_decoding_gives_raw_bytes(spark):
-    half_a_character = read_ranks(Path(RANKS).read_bytes())[b"\xc3"]
+    half_a_character = ByteRanks(Path(RANKS).read_bytes()).ranks[b"\xc3"]
     encoded = spark.createDataFrame([(id_bytes([half_a_character]), 1), (None, 2)], "ids binary, decoded int")
     assert [row.decoded for row in decode_ids(encoded, RANKS).collect()] == [b"\xc3", b""]
 

@@ -21,7 +21,10 @@ def column(folder, table, name):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.exact_copy_groups, queries.EXACT_COPY_GROUPS_SQL), (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL)],
+    [
+        (queries.exact_copy_groups, queries.EXACT_COPY_GROUPS_SQL),
+        (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
+    ],
     ids=["exact_copy_groups", "nearest_vectors"],
 )
 def test_results_are_those_of_the_sql(spark, small_capture, query, sql):

@@ -19,7 +19,7 @@ WORDS = vocabulary("word_bpe_49k.json")
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_texts_get_the_ids_of_the_library(name):
     tokenizer, encode = Tokenizer.from_file(vocabulary(name)), text_encoder(Path(vocabulary(name)).read_bytes())
-    parts = st.text(max_size=3) | st.sampled_from([*" \n\x1c\xa0'.,<ÉßÿΣ́", "s", "ll", "The", "<|endoftext|>"])
+    parts = st.text(max_size=3) | st.sampled_from([*" \n\x1c\xa0'.,<ÉßÿΣ\u0301", "s", "ll", "The", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(parts).map("".join))

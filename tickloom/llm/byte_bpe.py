@@ -8,9 +8,8 @@ long word, it matches on the whole text until it meets one.
 
 from __future__ import annotations
 
-import base64
-import heapq
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import binary_column, flat_bytes, offsets_of, portions
+from tickloom.llm.arrays import offsets_of, portions
+from tickloom.llm.byte_ranks import ByteRanks
 from tickloom.llm.corpus import text_digest, texts_of
-from tickloom.llm.tokens import ID_TYPE, PieceCache, id_bytes
 from tickloom.llm.workspace import PerWorker
 
 # The split that the public byte-level vocabularies were trained with: contractions, words, numbers, signs and spaces.
@@ -28,9 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A piece that ends this near to the end of its chunk might have gone on, or ended otherwise.
 _LOOKAHEAD = 8
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**23
 _ENCODED_SCHEMA = "doc_id bigint, ids binary"
-_ARROW_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
+_PIECES = pa.list_(pa.string())
 
 
 def encode_texts(
@@ -44,13 +43,13 @@ def encode_texts(
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other. Other columns are
     ignored, and an empty table gives no rows.
     """
-    encoder = PerWorker(docs.sparkSession, ranks_path, _piece_encoder)
+    vocabulary = PerWorker(docs.sparkSession, ranks_path, ByteRanks)
     splitter = regex.compile(pattern)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text", _PORTION_BYTES):
-            ids = [encoder.get().ids_of(splitter.findall(text, concurrent=False)) for text in rows["text"].to_pylist()]
-            yield pa.record_batch([rows["doc_id"], ids], schema=_ARROW_ENCODED)
+            pieces = [pa.array([splitter.findall(text, concurrent=False)], _PIECES) for text in rows["text"].tolist()]
+            yield rows.select(["doc_id"]).append_column("ids", vocabulary.get().encode(pa.concat_arrays(pieces)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text", _PORTION_BYTES):
@@ -65,14 +64,13 @@ def encode_texts(
             lengths = [_piece_lengths(chunk, splitter).tobytes() for chunk in rows["chunk"].to_pylist()]
             yield rows.append_column("lengths", pa.array(lengths, pa.binary()))
 
-    def encode_stitched(chunks: pa.Table) -> pa.Table:
-        chunks = chunks.sort_by("start").to_pydict()
+    def encode_stitched(rows: pa.Table) -> pa.Table:
+        chunks = rows.sort_by("start").to_pydict()
         text = "".join(chunk[:chunk_chars] for chunk in chunks["chunk"])
         found = zip(chunks["start"], chunks["lengths"])
         boundaries = stitch(text, [start + offsets_of(np.frombuffer(sizes, "<i4")) for start, sizes in found], splitter)
-        ids = encoder.get().ids_of([text[start:end] for start, end in zip(boundaries, boundaries[1:])])
-        encoded = pa.table([chunks["doc_id"][:1], [ids]], schema=_ARROW_ENCODED)
-        return encoded.append_column("copies", [chunks["copies"][:1]])
+        pieces = pa.array([[text[start:end] for start, end in pairwise(boundaries)]], _PIECES)
+        return rows.select(["doc_id", "copies"])[:1].add_column(1, "ids", vocabulary.get().encode(pieces))
 
     texts, is_long = texts_of(docs), F.octet_length("text") > chunk_chars + overlap
     long_texts = texts.where(is_long).groupBy("doc_id", text_digest().alias("digest"))
@@ -90,13 +88,11 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     Null ids give no bytes, and an id beyond the vocabulary fails the job. A column named ``decoded`` is replaced.
     """
-    vocabulary = PerWorker(encoded.sparkSession, ranks_path, _tokens_by_rank)
+    vocabulary = PerWorker(encoded.sparkSession, ranks_path, ByteRanks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "ids", _PORTION_BYTES):
-            ids, bounds = flat_bytes(rows["ids"].fill_null(b""))
-            data, offsets = flat_bytes(vocabulary.get().take(ids.view(ID_TYPE)))
-            yield rows.append_column("decoded", binary_column(data, offsets[bounds // ID_TYPE.itemsize]))
+            yield rows.append_column("decoded", vocabulary.get().decode(rows["ids"].fill_null(b"")))
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(b"")).schema)
@@ -119,40 +115,3 @@ def _piece_lengths(chunk: str, splitter: regex.Pattern) -> np.ndarray:
     """The lengths of a chunk's pieces, as far as its end cannot have changed them."""
     lengths = np.fromiter(map(len, splitter.findall(chunk, concurrent=False)), "<i4")
     return lengths[np.cumsum(lengths) <= len(chunk) - _LOOKAHEAD]
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join the neighbouring parts of least rank, leftmost first, until no two make a token."""
-    rank_of, size = ranks.get, len(piece)
-    if (rank := rank_of(piece)) is not None:
-        return [rank]
-    # The parts are a linked list over the positions at which they begin. Other positions link to -1.
-    after, before = [*range(1, size + 2)], [*range(-1, size)]
-    offers = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(offers)
-    while offers:
-        _, start, end = heapq.heappop(offers)
-        middle = after[start]
-        if after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, -1, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(offers, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-            heapq.heappush(offers, (rank, start, after[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(after[:size]) if end > 0]
-
-
-def read_ranks(content: bytes) -> dict[bytes, int]:
-    lines = map(bytes.split, content.strip().splitlines())
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
-
-
-def _piece_encoder(content: bytes) -> PieceCache:
-    ranks = read_ranks(content)
-    return PieceCache(lambda piece: id_bytes(merge_piece(piece.encode(), ranks)))
-
-
-def _tokens_by_rank(content: bytes) -> pa.Array:
-    tokens = {rank: token for token, rank in read_ranks(content).items()}
-    return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.large_binary())

@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from struct import pack
 
 import numpy as np
@@ -14,14 +14,14 @@ from tickloom.llm.workspace import PerWorker
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_PIECES = 690_000
-_LONGEST_CACHED_PIECE = 64
+_CACHED_WORDS = 690_000
+_LONGEST_CACHED_WORD = 64
 
 # A plain word is Latin-1 letters, perhaps followed by ASCII signs.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
 # Spacing, case and signs, for finding out whether a tokenizer may be given a text word by word.
-_PROBE = " ".join([" It's One,  TWO\tand 3 4\r\n- e ́x\v\f!", _LETTERS, *(f"Ab{sign}" for sign in string.punctuation)])
+_PROBE = f" It's One,  TWO\tand 3 4\r\n- e \u0301x\v\f{_LETTERS}" + " Ab".join(string.punctuation)
 
 
 def id_count(ids: str) -> Column:
@@ -32,21 +32,18 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-class PieceCache(dict):
-    """The ids of pieces of text. It keeps the pieces that it meets first, which include all frequent ones."""
+class _WordCache(dict):
+    """The ids of words. It keeps the words that it meets first, which include all frequent ones."""
 
-    def __init__(self, encode: Callable[[str | bytes], bytes]):
+    def __init__(self, encode: Callable[[bytes], bytes]):
         self._encode = encode
 
-    def __missing__(self, piece: str | bytes) -> bytes:
-        ids = self._encode(piece)
-        if len(self) < _CACHED_PIECES and len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = ids
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode(word)
+        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
         return ids
 
-    def ids_of(self, pieces: Iterable[str | bytes]) -> bytes:
-        return b"".join(map(self.__getitem__, pieces))
-
 
 def text_encoder(definition: bytes) -> Callable[[str], bytes]:
     """Encodes as the ``tokenizers`` library does with this definition, without adding special tokens."""
@@ -81,8 +78,8 @@ def _word_encoder(tokenizer: Tokenizer, at_once: Callable[[str], bytes]) -> Call
             return words[stem.encode()] + words[plain[2].encode()]
         return id_bytes([token.id for token in tokenize(word if word.isascii() else word.translate(spelling))])
 
-    words = PieceCache(encode)
-    return lambda text: words.ids_of(text.encode().split())
+    words = _WordCache(encode)
+    return lambda text: b"".join(map(words.__getitem__, text.encode().split()))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[Callable[[str], bytes]]:

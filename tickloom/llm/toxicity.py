@@ -65,8 +65,8 @@ class ToxicityChain:
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with a probability ``p_<category>`` for each category, replacing any column of such a name.
 
-        The whole text is read, and a null or empty one has no cues. Repeated rows and rows without an id are scored like
-        any other, and an empty table gives no rows.
+        The whole text is read, and a null or empty one has no cues. Repeated rows and rows without an id are scored
+        like any other, and an empty table gives no rows.
         """
         probabilities = self._probabilities()
         return docs.withColumns({f"p_{name}": probabilities[place] for place, name in enumerate(self.categories)})
