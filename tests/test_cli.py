@@ -75,7 +75,7 @@ def test_views_monitoring_and_repair_of_a_delivered_log(spark, tickloom, tmp_pat
 def test_the_streamed_log_feeds_the_views_and_the_tables_feed_the_reads(spark, tickloom, tmp_path):
     add_file(tmp_path / "given", "trade_log", TRADES)
     tickloom("republish --log ~/given --topic ~/topic")
-    tickloom("stream --topic ~/topic --raw ~/raw --bars ~/bars --log ~/log --progress ~/p1 --until-done --from-earliest")
+    tickloom("stream --topic ~/topic --raw ~/raw --bars ~/bars --log ~/log --progress ~/p --until-done --from-earliest")
     tickloom("live sliding-bars --log ~/log --target ~/sliding --progress ~/p2 --until-done")
     tickloom("analytics --topic ~/topic --target ~/moving --progress ~/p3 --until-done")
     tickloom("live-dashboard --raw ~/raw --bars ~/bars --target ~/dashboard --seconds 1 --times 2")

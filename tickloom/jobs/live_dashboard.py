@@ -29,7 +29,7 @@ class Refresh:
         self.totals = raw.spark.read.parquet(log.locate(folder))
 
     def figures(self) -> DataFrame:
-        """Per non-empty symbol of the raw table: row counts, the rows changed in this refresh, and the latest values."""
+        """Per non-empty symbol of the raw table: row counts, the rows changed in this refresh, and latest values."""
         last_trade = F.col("trade.event_time").alias("last_event_time"), F.col("trade.price").alias("last_price")
         shown = self.totals.where((F.col("symbol") != "") & (F.col("raw_rows") > 0))
         return shown.select("symbol", "raw_rows", "bar_rows", "changed_rows", *last_trade, "bar.*")

@@ -137,7 +137,7 @@ BAR_REVISION_AUDIT_SQL = """
 
 
 def topic_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the bars whose price change is distorted because the topic does not keep trades in order."""
+    """Per symbol, the bars of usable prices whose change is distorted because the topic does not keep their order."""
     return quality.topic_order(priced_trades(decode_trades(read_payloads(spark, data_dir, "trade_records"))))
 
 

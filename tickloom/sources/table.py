@@ -1,9 +1,9 @@
 """Parquet tables with declared columns, an optional key and all-or-nothing writes.
 
-``write`` adds a batch as it is, without a shuffle or a look at stored data, and ``read`` settles repeated keys. Whenever
-a date has eight folders of one tier, the writer folds them into one of the next tier. So the folders of a date, and the
-times that a row is rewritten, grow only with the logarithm of its writes. ``merge`` and ``compact`` rewrite whole dates
-in order, and such dates are then read by a plain scan.
+``write`` adds a batch as it is, without a shuffle or a look at stored data, and ``read`` settles repeated keys.
+Whenever a date has eight folders of one tier, the writer folds them into one of the next tier. So the folders of a
+date, and the times that a row is rewritten, grow only with the logarithm of its writes. ``merge`` and ``compact``
+rewrite whole dates in order, and such dates are then read by a plain scan.
 """
 
 import json

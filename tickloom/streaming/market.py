@@ -119,7 +119,7 @@ def run_market_job(
     log_path: str | None = None,
     keep_days: int | None = None,
 ) -> tuple[Store, Store]:
-    """Keep both tables, and a trade log at ``log_path``, filled from one topic. Returns the tables when the run is over.
+    """Keep both tables, and a trade log at ``log_path``, filled from one topic. Returns the tables at the end.
 
     The streams save their progress separately. If one fails, the job ends with its error. ``watch`` is shown each
     stream every few seconds, and when it has ended. With ``keep_days``, the tables drop the dates that lie more than
