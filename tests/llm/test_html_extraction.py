@@ -27,6 +27,11 @@ PAGES = [
         <div>{LINKS}</div><div>All rights reserved</div>""",
         ["A plain headline here", ONE, "Short one.", TWO],
     ),
+    (
+        f"""<div><p>{prose(5, 18)}</p></div><div>{LINKS}</div><div><p>{ONE}<p>Two words<div>{prose(6, 9)}</div>
+        <p>{NOISE}<p>{TWO}</div><div><h3>3 replies</h3><div><p>Kim said<p>{prose(7, 30)}</div></div>""",
+        [ONE, "Two words", NOISE, TWO],
+    ),
     (f"<P>{NOISE}</P><ARTICLE><P>Only this</ARTICLE><DIV>{NOISE}</DIV>", ["Only this"]),
     ("<article>" + f"<p>{ONE}" * 3000 + "<p>The end<a href='cut off", [*[ONE] * 3000, "The end"]),
     (f"<nav>{LINKS}</nav>", []),
@@ -43,8 +48,8 @@ def tree(spark):
 def test_only_the_article_is_kept(spark, tree):
     rows = [(page_id, f"u{page_id}", html, 0) for page_id, (html, _) in enumerate(PAGES)]
     wanted = [(*row[:2], "\n\n".join(blocks)) for row, (_, blocks) in zip(rows, PAGES)]
-    pages = spark.createDataFrame([*rows, rows[2], (None, None, rows[2][2], None)], SCHEMA)
-    assert [*map(tuple, extract_main_text(pages, tree).collect())] == [*wanted, wanted[2], (None, None, "Only this")]
+    pages = spark.createDataFrame([*rows, rows[3], (None, None, rows[3][2], None)], SCHEMA)
+    assert [*map(tuple, extract_main_text(pages, tree).collect())] == [*wanted, wanted[3], (None, None, "Only this")]
 
 
 def test_a_tree_can_be_trained_on_own_labels(spark):

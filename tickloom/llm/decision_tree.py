@@ -29,6 +29,17 @@ class Tree:
         below, above = (cls.grow(rows[side], labels[side], depth - 1) for side in (low, ~low))
         return below if below == above else cls(verdict, feature, threshold, below, above)
 
+    @classmethod
+    def grow_by_category(cls, rows: np.ndarray, labels: np.ndarray, category: int, depth: int) -> "Tree":
+        """Part the rows by the values of one feature first, so that nothing learnt for one value affects another."""
+        values = np.unique(rows[:, category])
+        if len(values) < 2:
+            return cls.grow(rows, labels, depth)
+        threshold = float(values[:2].mean())
+        low = rows[:, category] <= threshold
+        below, above = (cls.grow_by_category(rows[side], labels[side], category, depth) for side in (low, ~low))
+        return cls(above.verdict, category, threshold, below, above)
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         verdicts = np.full(len(rows), self.verdict)
         if self.low and len(rows):

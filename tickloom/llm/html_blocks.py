@@ -4,13 +4,15 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 # Where a block lies, from the least to the most promising: in furniture that may hold articles of its own, such as
-# comments and teasers; in other furniture; beside the article; in no telling element; in the article's header or body.
-APART, FURNITURE, BESIDE, PLAIN, ARTICLE_HEADER, ARTICLE = range(6)
+# comments and teasers; in other furniture; beside a more promising part; in no telling element; in the page's main
+# part; in the article's header; in its body.
+APART, FURNITURE, BESIDE, PLAIN, MAIN, ARTICLE_HEADER, ARTICLE = range(7)
 # What kind of element holds it.
 OTHER, PARAGRAPH, HEADING, ITEM = range(4)
 
@@ -18,6 +20,7 @@ FEATURES = (
     "place",
     "link_density",
     "words",
+    "box_share",
     "is_heading",
     "is_paragraph",
     "is_item",
@@ -39,6 +42,8 @@ _KINDS = (
     | dict.fromkeys("form head header hgroup hr html legend main menu nav ol section summary".split(), OTHER)
     | dict.fromkeys("table tbody tfoot thead tr ul".split(), OTHER)
 )
+# Elements that divide a page into boxes. Lists, quotations and tables of data belong to the box around them.
+_BOXES = set("article aside body center div footer form header main nav section".split())
 # Start tags that end an open element besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -56,11 +61,11 @@ _APART_WORDS = set(
     "replies reply responses teaser".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies copyright foot "
-    "form legal login masthead menu modal navbar newsletter notice pager pagination popup promo search share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline consent cookie cookies copyright "
+    "foot form legal login masthead menu meta modal navbar newsletter notice pager pagination popup promo search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
-_ARTICLE_WORDS = set("article articlebody entry main post story".split())
+_MAIN_WORDS = set("article articlebody content entry main post story".split())
 # Class names that describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 _NO_PURPOSE = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 
@@ -80,6 +85,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Block(NamedTuple):
     place: int
     kind: int
+    box: int
     words: int
     linked_words: int
     text: str = ""
@@ -90,6 +96,7 @@ class _Element(NamedTuple):
 
     name: str
     holder: str
+    box: int
     place: int
     linked: bool
     unseen: bool
@@ -120,8 +127,8 @@ def flatten(html: str) -> list[Block]:
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open, self._depths = [_Element("", "html", PLAIN, False, False)], Counter()
-        self._parts, self._linked_words = [], 0
+        self._open, self._depths = [_Element("", "html", 0, PLAIN, False, False)], Counter()
+        self._parts, self._linked_words, self._boxes = [], 0, count(1)
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -134,7 +141,8 @@ class _Page:
         if words := "".join(self._parts).split():
             element = self._open[-1]
             linked = min(self._linked_words, len(words))
-            self.blocks.append(Block(element.place, _KINDS[element.holder], len(words), linked, " ".join(words)))
+            setting = element.place, _KINDS[element.holder], element.box
+            self.blocks.append(Block(*setting, len(words), linked, " ".join(words)))
         self._parts, self._linked_words = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -154,7 +162,8 @@ class _Page:
         unseen = name in _UNSEEN or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         place = _place(name, values, parent.place) if is_block or "-" in name else parent.place
         linked = parent.linked or (name == "a" and "href" in values)
-        self._open.append(_Element(name, name if is_block else parent.holder, place, linked, parent.unseen or unseen))
+        holder, box = name if is_block else parent.holder, next(self._boxes) if name in _BOXES else parent.box
+        self._open.append(_Element(name, holder, box, place, linked, parent.unseen or unseen))
         self._depths[name] += 1
 
     def close(self, name: str) -> None:
@@ -177,25 +186,29 @@ def _place(name: str, values: dict[str, str], around: int) -> int:
         hints = _NO_PURPOSE.sub("", " ".join(values.get(key, "") for key in keys))
         words.update(map(str.lower, _NAME_PART.findall(hints)))
     if name == "main":
-        return ARTICLE
+        return max(around, MAIN)
     if words & _APART_WORDS:
         return APART
     if words & _FURNITURE_WORDS:
         return FURNITURE
     if "header" in words:
-        return ARTICLE_HEADER if around in (ARTICLE, ARTICLE_HEADER) else FURNITURE
-    if name == "article" or (around == PLAIN and words & _ARTICLE_WORDS):
+        return ARTICLE_HEADER if around >= MAIN else FURNITURE
+    if name == "article":
         return ARTICLE
-    return around
+    return MAIN if around == PLAIN and words & _MAIN_WORDS else around
 
 
 def block_features(blocks: Sequence[Block]) -> np.ndarray:
-    """One row of ``FEATURES`` for each block of a page. The first and last block have an empty neighbour."""
-    place, kind, words, linked = np.array([block[:4] for block in blocks], float).reshape(-1, 4).T
-    if (place > PLAIN).any():
-        place[place == PLAIN] = BESIDE
+    """One row of ``FEATURES`` for each block of a page. The first and last block have an empty neighbour.
+
+    ``box_share`` is the unlinked words of a block's box against those of the fullest box that is not furniture.
+    """
+    place, kind, box, words, linked = np.array([block[:5] for block in blocks], np.int64).reshape(-1, 5).T
+    best = place.max(initial=0, where=place != ARTICLE_HEADER)
+    place[(place >= PLAIN) & (place <= MAIN) & (place < best)] = BESIDE
+    box_words = np.bincount(box, (words - linked) * (place >= PLAIN))
     around = np.zeros((2, len(blocks) + 2))
     around[:, 1:-1] = linked / words, words
-    own = [place, *around[:, 1:-1]]
+    own = [place, *around[:, 1:-1], box_words[box] / box_words.max(initial=1)]
     kinds = [kind == HEADING, kind == PARAGRAPH, kind == ITEM]
     return np.array([*own, *kinds, around[0, :-2], around[0, 2:], around[1, :-2], around[1, 2:]], float).T

@@ -1,7 +1,7 @@
 """A small labelled table of blocks, written by hand as outlines of common page layouts.
 
-Each line is a run of blocks in page order: whether they are main text, their place and kind, and for each block its
-number of words, followed by ``/`` and the linked ones if it has any.
+Each line is a run of blocks in page order: whether they are main text, a name for their box, their place and kind, and
+for each block its number of words, followed by ``/`` and the linked ones if it has any.
 """
 
 from collections.abc import Sequence
@@ -12,100 +12,127 @@ from tickloom.llm.html_blocks import Block
 
 _OUTLINES = {
     "news story": """
-        no  FURNITURE OTHER 3/3 8
-        no  APART ITEM 1/1 1/1 2/2 1/1 1/1
-        no  FURNITURE PARAGRAPH 34/2
-        yes ARTICLE HEADING 9
-        yes ARTICLE PARAGRAPH 48 62/3 5 1 71
-        no  FURNITURE OTHER 12
-        yes ARTICLE HEADING 3
-        yes ARTICLE PARAGRAPH 2 39/6 14 3
-        no  APART HEADING 2
-        no  APART PARAGRAPH 45 8 120
-        no  APART OTHER 11
+        no  masthead FURNITURE OTHER 3/3 8
+        no  menu     APART ITEM 1/1 1/1 2/2 1/1 1/1
+        no  cookies  FURNITURE PARAGRAPH 34/2
+        yes story    ARTICLE HEADING 9
+        yes story    ARTICLE PARAGRAPH 48 62/3 5 1 71
+        no  advert   FURNITURE OTHER 12
+        yes sequel   ARTICLE HEADING 3
+        yes sequel   ARTICLE PARAGRAPH 2 9/3 4 3
+        no  comments APART HEADING 2
+        no  comments APART PARAGRAPH 45 8 120
+        no  footer   APART OTHER 11
     """,
     "blog post with a header and link lists": """
-        no  PLAIN HEADING 2/2
-        no  PLAIN PARAGRAPH 7 41
-        yes ARTICLE_HEADER HEADING 6
-        no  ARTICLE_HEADER PARAGRAPH 7/2
-        no  ARTICLE_HEADER OTHER 4
-        yes ARTICLE PARAGRAPH 90/4 12/6 9/5
-        yes ARTICLE ITEM 4 7 2 11/2
-        no  ARTICLE PARAGRAPH 9/8
-        yes ARTICLE PARAGRAPH 55 1
-        no  ARTICLE ITEM 1/1 1/1 6/6 8/8
-        no  PLAIN HEADING 3
-        no  PLAIN PARAGRAPH 64 22 5
-        no  PLAIN OTHER 18 30/1
+        no  top      PLAIN HEADING 2/2
+        no  top      PLAIN PARAGRAPH 7 41
+        yes title    ARTICLE_HEADER HEADING 6
+        no  title    ARTICLE_HEADER PARAGRAPH 7/2 5
+        no  date     ARTICLE_HEADER OTHER 4
+        yes story    ARTICLE PARAGRAPH 90/4 12/6 9/5
+        yes story    ARTICLE ITEM 4 7 2 11/2
+        no  story    ARTICLE PARAGRAPH 9/8
+        yes story    ARTICLE PARAGRAPH 55 1
+        no  tags     ARTICLE ITEM 1/1 1/1 6/6 8/8
+        no  comments MAIN HEADING 3
+        no  comments MAIN PARAGRAPH 64 22 5
+        no  bottom   PLAIN OTHER 18 30/1
     """,
     "short notice": """
-        no  APART ITEM 1/1 2/2
-        no  PLAIN OTHER 9
-        yes ARTICLE HEADING 1
-        yes ARTICLE PARAGRAPH 4
-        no  PLAIN OTHER 14
+        no  menu     APART ITEM 1/1 2/2
+        no  slogan   PLAIN OTHER 9
+        yes story    ARTICLE HEADING 1
+        yes story    ARTICLE PARAGRAPH 4
+        no  bottom   PLAIN OTHER 14
     """,
     "manual page": """
-        no  FURNITURE ITEM 1/1 2/2 3
-        no  PLAIN ITEM 2/2 3/3 4
-        no  ARTICLE OTHER 5/4
-        yes ARTICLE_HEADER HEADING 2
-        yes ARTICLE OTHER 26 3 60/2
-        yes ARTICLE ITEM 1 1 2 1 16
-        yes ARTICLE HEADING 14
-        yes ARTICLE PARAGRAPH 300 6/1
-        no  ARTICLE OTHER 4/4
-        no  FURNITURE PARAGRAPH 6 52
-        no  FURNITURE HEADING 4
+        no  sidebar  FURNITURE ITEM 1/1 2/2 3
+        no  contents PLAIN ITEM 2/2 3/3 4
+        no  trail    ARTICLE OTHER 5/4
+        yes title    ARTICLE_HEADER HEADING 2
+        yes intro    ARTICLE OTHER 26 3 6/2
+        yes table    ARTICLE ITEM 1 1 2 1 16
+        yes details  ARTICLE HEADING 14
+        yes details  ARTICLE PARAGRAPH 300 6/1
+        no  pager    ARTICLE OTHER 4/4
+        no  feedback FURNITURE PARAGRAPH 6 52
+        no  feedback FURNITURE HEADING 4
     """,
     "story without telling elements": """
-        no  PLAIN OTHER 4
-        no  PLAIN ITEM 1/1 1/1 2/2 1/1
-        no  PLAIN OTHER 8
-        yes PLAIN HEADING 8
-        yes PLAIN PARAGRAPH 52 6 33/2 2 80/5
-        yes PLAIN HEADING 3
-        yes PLAIN PARAGRAPH 12 45/9 9
-        no  PLAIN HEADING 2
-        no  PLAIN ITEM 7/7 9/9 12/8
-        no  PLAIN PARAGRAPH 6
-        no  PLAIN PARAGRAPH 7/5
+        no  logo     PLAIN OTHER 4
+        no  menu     PLAIN ITEM 1/1 1/1 2/2 1/1
+        no  cookies  PLAIN PARAGRAPH 24/1
+        yes story    PLAIN HEADING 8
+        yes story    PLAIN PARAGRAPH 52 6 33/2 2 80/5
+        no  advert   PLAIN OTHER 11
+        yes story    PLAIN HEADING 3
+        yes story    PLAIN PARAGRAPH 12/5 45/9 1
+        no  related  PLAIN HEADING 2
+        no  related  PLAIN ITEM 7/7 9/9 12/8
+        no  bottom   PLAIN PARAGRAPH 6 7/5 15
     """,
-    "story in plain boxes": """
-        no  PLAIN OTHER 2/2 11/6 3
-        yes PLAIN HEADING 5
-        yes PLAIN OTHER 66 24/1 8 110/3 37 19
-        no  PLAIN OTHER 3/3 22/18
-        no  PLAIN HEADING 3
-        no  PLAIN OTHER 5/5 6/6 13 5
+    "story with unmarked comments": """
+        no  menu     PLAIN OTHER 6/6
+        yes title    PLAIN HEADING 6
+        yes story    PLAIN PARAGRAPH 27 7
+        no  advert   PLAIN OTHER 8
+        yes story    PLAIN PARAGRAPH 95 40
+        yes story    PLAIN ITEM 2 4 1 9/2 3
+        no  story    PLAIN ITEM 5/5 7/7
+        yes story    PLAIN PARAGRAPH 61/4 3 120
+        no  sharing  PLAIN OTHER 4/3
+        no  thread   PLAIN HEADING 2
+        no  first    PLAIN PARAGRAPH 4/1 48
+        no  second   PLAIN PARAGRAPH 3 9 1/1
+        no  third    PLAIN PARAGRAPH 5 70
+        no  bottom   PLAIN OTHER 21
+    """,
+    "story with a box for each paragraph": """
+        no  top      PLAIN OTHER 2/2 11/6 3
+        yes title    PLAIN HEADING 5
+        yes first    PLAIN OTHER 66
+        yes second   PLAIN OTHER 34/1
+        yes third    PLAIN OTHER 90/3
+        yes fourth   PLAIN OTHER 41
+        no  links    PLAIN OTHER 3/3 22/18
+        no  more     PLAIN HEADING 3
+        no  more     PLAIN OTHER 5/5 6/6 13 5
     """,
     "page laid out as a table": """
-        no  PLAIN ITEM 3 9/9
-        yes PLAIN HEADING 4
-        yes PLAIN ITEM 140/2
-        yes PLAIN PARAGRAPH 28
-        yes PLAIN ITEM 5 8 6
-        yes PLAIN PARAGRAPH 17 41
-        no  PLAIN PARAGRAPH 3/3 8/6
-        no  PLAIN ITEM 10/1
+        no  top      PLAIN OTHER 3
+        no  page     PLAIN ITEM 9/9
+        yes page     PLAIN HEADING 4
+        yes page     PLAIN ITEM 140/2
+        yes page     PLAIN PARAGRAPH 28
+        yes page     PLAIN ITEM 5 8 6
+        yes page     PLAIN PARAGRAPH 17 41
+        no  page     PLAIN PARAGRAPH 3/3 8/6
+        no  bottom   PLAIN OTHER 10/1
     """,
     "story between named boxes": """
-        no  FURNITURE HEADING 3
-        no  FURNITURE PARAGRAPH 27
-        yes PLAIN HEADING 7
-        yes PLAIN PARAGRAPH 21 4 58
-        no  FURNITURE OTHER 15 44
-        yes PLAIN HEADING 2
-        yes PLAIN PARAGRAPH 36 3 1 25
-        no  APART HEADING 1
-        no  APART PARAGRAPH 31 75 6
+        no  banner   FURNITURE HEADING 3
+        no  banner   FURNITURE PARAGRAPH 27
+        no  slogan   PLAIN PARAGRAPH 12
+        yes content  MAIN HEADING 7
+        yes story    MAIN PARAGRAPH 21 4 58
+        no  advert   FURNITURE OTHER 15 44
+        yes story    MAIN HEADING 2
+        yes story    MAIN PARAGRAPH 36 3 1 25/11
+        no  story    MAIN ITEM 6/6 9/7
+        no  plea     MAIN PARAGRAPH 14
+        no  comments APART HEADING 1
+        no  comments APART PARAGRAPH 31 75 6
     """,
-    "list of links": """
-        no  PLAIN HEADING 1
-        no  PLAIN ITEM 6/6 8/7
-        no  PLAIN HEADING 9/9 4
-        no  PLAIN PARAGRAPH 30/24 5/5 9
+    "report in sections": """
+        no  trail    MAIN OTHER 4/3
+        yes title    ARTICLE_HEADER HEADING 4
+        yes first    MAIN PARAGRAPH 45 9
+        yes second   MAIN HEADING 2
+        yes second   MAIN PARAGRAPH 80 5 52/3
+        yes third    MAIN HEADING 1
+        yes third    MAIN PARAGRAPH 6 50
+        no  pager    MAIN ITEM 1/1 1/1
     """,
 }
 
@@ -113,16 +140,20 @@ _OUTLINES = {
 def labelled_pages() -> list[tuple[Sequence[Block], Sequence[bool]]]:
     """Pages with their blocks and whether each is main text.
 
-    Every stretch of an outline that holds main text is a page too, so that blocks are seen with varied neighbours.
+    Every stretch of an outline with most of its main text is a page too, so that blocks have varied neighbours.
     """
     pages = []
     for outline in _OUTLINES.values():
-        runs = [_run(*line.split()) for line in outline.strip().splitlines()]
-        pages += [tuple(zip(*chain(*runs[start:end]))) for start, end in combinations(range(len(runs) + 1), 2)]
-    return [(blocks, labels) for blocks, labels in pages if any(labels)]
+        lines = [line.split() for line in outline.strip().splitlines()]
+        boxes = [line[1] for line in lines]
+        runs = [_run(label, boxes.index(box), *rest) for label, box, *rest in lines]
+        stretches = [list(chain(*runs[start:end])) for start, end in combinations(range(len(runs) + 1), 2)]
+        main_words = [sum(block.words * is_main for block, is_main in stretch) for stretch in stretches]
+        pages += [tuple(zip(*page)) for page, words in zip(stretches, main_words) if 3 * words > 2 * max(main_words)]
+    return pages
 
 
-def _run(label: str, place: str, kind: str, *sizes: str) -> list[tuple[Block, bool]]:
-    setting = getattr(html_blocks, place), getattr(html_blocks, kind)
+def _run(label: str, box: int, place: str, kind: str, *sizes: str) -> list[tuple[Block, bool]]:
+    setting = getattr(html_blocks, place), getattr(html_blocks, kind), box
     counts = (size.partition("/") for size in sizes)
     return [(Block(*setting, int(words), int(linked or 0)), label == "yes") for words, _, linked in counts]

@@ -1,7 +1,7 @@
 """The main text of web pages, by a decision tree over shallow features of their blocks.
 
 The features are those of Kohlschütter, Fankhauser and Nejdl (WSDM 2010), the word count and link density of a block
-and its two neighbours, and also what kind of element a block lies in.
+and its two neighbours, and also what kind of element a block lies in and how much of the page's text that holds.
 """
 
 from collections.abc import Iterator
@@ -63,12 +63,15 @@ def example_blocks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*rows)), [*FEATURES, "is_main"]))
 
 
-def train_tree(labelled: DataFrame, depth: int = 8, sample_size: int = 100_000) -> Tree:
-    """Learn ``is_main`` from at most ``sample_size`` blocks, chosen by their hashes. Rows with nulls are unused."""
+def train_tree(labelled: DataFrame, depth: int = 5, sample_size: int = 100_000) -> Tree:
+    """Learn ``is_main`` from at most ``sample_size`` blocks, chosen by their hashes. Rows with nulls are unused.
+
+    The tree first tells the blocks' places apart, and makes up to ``depth`` tests within each.
+    """
     complete = labelled.dropna(subset=[*FEATURES, "is_main"])
     sample = complete.orderBy(F.xxhash64(*complete.columns)).limit(sample_size).select(*FEATURES, "is_main")
     table = np.array(sample.collect(), float).reshape(-1, len(FEATURES) + 1)
-    return Tree.grow(table[:, :-1], table[:, -1] > 0, depth)
+    return Tree.grow_by_category(table[:, :-1], table[:, -1] > 0, FEATURES.index("place"), depth)
 
 
 def _inputs(pages: DataFrame) -> DataFrame:
