@@ -114,12 +114,14 @@ _OUTLINES = {
         no  banner   FURNITURE HEADING 3
         no  banner   FURNITURE PARAGRAPH 27
         no  slogan   PLAIN PARAGRAPH 12
+        no  trail    MAIN OTHER 3/3
         yes content  MAIN HEADING 7
         yes story    MAIN PARAGRAPH 21 4 58
         no  advert   FURNITURE OTHER 15 44
         yes story    MAIN HEADING 2
         yes story    MAIN PARAGRAPH 36 3 1 25/11
         no  story    MAIN ITEM 6/6 9/7
+        yes story    MAIN PARAGRAPH 14 30
         no  plea     MAIN PARAGRAPH 14
         no  comments APART HEADING 1
         no  comments APART PARAGRAPH 31 75 6
