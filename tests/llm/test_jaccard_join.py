@@ -45,10 +45,10 @@ def test_classes_and_links_are_those_of_all_pairs_even_in_tiny_tiles(spark):
     assert {(300, 300, 1), (301, 300, 2), (304, 303, 1), (305, 305, 0)} <= set(expected(rows))
 
 
-def test_one_unchanged_row_of_each_class_stays(spark):
+def test_one_unchanged_row_of_each_class_stays_also_where_crowds_meet_their_pivot_first(spark):
     rows = made_up_rows()
     docs = documents(spark, rows)
-    kept = drop_near_copies(docs).collect()
+    kept = drop_near_copies(docs, slice_nodes=4).collect()
     assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in expected(rows)})
     assert set(kept) <= set(docs.collect())
 

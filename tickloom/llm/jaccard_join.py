@@ -5,6 +5,9 @@ node, the pivot, so two nodes are candidates exactly if they have the same pivot
 are verified together, in tiles of bounded size, and a pair counts only in the first band that it shares. A tile reports
 each node's number of links and a spanning forest of them. Pairs are never rows, so a large group of near copies costs
 arithmetic in many tasks, but no quadratic output.
+
+Where only the classes are wanted, that arithmetic is spared too. A very large crowd is first compared with its pivot
+alone, and two nodes that are then known to be in the pivot's class need not be compared with each other.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,8 @@ from tickloom.operators.skew import lookup
 _PORTION_BYTES = 2**19
 # A tile compares two slices of a pivot's nodes, each with about so many bytes of text at most.
 _SLICE_BYTES = 2**22
+# Comparing a crowd with its pivot first pays from so many slices on.
+_CROWD_SLICES = 4
 
 
 def similarity_classes(
@@ -33,12 +38,14 @@ def similarity_classes(
     recall: float = 0.9999,
     max_hashes: int = 256,
     slice_nodes: int = 768,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``n`` lower-cased words have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the least id connected to it by links), ``n_links`` (the
     other rows linked to it, copies included) and the text's ``digest``. No link is false. A pair right at the threshold
-    is found with the chance ``recall``, and more similar ones with a far higher chance.
+    is found with the chance ``recall``, and more similar ones with a far higher chance. Without ``count_links`` the
+    classes are the same, and there is no ``n_links``.
 
     Words lie between white space. A text of fewer than ``n`` words is one n-gram, so null, empty and blank texts are
     linked to each other only. Texts of any length are compared whole. Repeated rows are copies of each other, rows
@@ -60,17 +67,30 @@ def similarity_classes(
         signed = work.store(sized.mapInArrow(sign, "doc_id bigint, digest binary, size int, bands array<bigint>"))
         nodes = work.store(_distinct_texts(signed))
         candidates = work.store(_candidates(nodes, banding, work))
-        tiles = _tiles(candidates, texts, slice_nodes).groupBy("pivot", "left", "right")
-        links = work.store(tiles.applyInArrow(verify, "node bigint, parent bigint, links bigint"))
+        around = candidates.select("node", "size", F.explode(F.array_distinct("pivots")).alias("pivot"))
+
+        def links_among(members: DataFrame) -> DataFrame:
+            tiles = _tiles(members, candidates, texts, slice_nodes).groupBy("pivot", "left", "right")
+            return work.store(tiles.applyInArrow(verify, "node bigint, parent bigint, links bigint"))
+
+        crowds = around.groupBy("pivot").count().where(F.col("count") > _CROWD_SLICES * slice_nodes)
+        if count_links or crowds.isEmpty():
+            links = links_among(around.withColumn("open", F.lit(True)))
+        else:
+            crowded = lookup(around, crowds, ["pivot"]).dropna()
+            stars = links_among(crowded.withColumn("open", F.col("node") == F.col("pivot")))
+            links = stars.union(links_among(work.store(_open_outside_class(around, stars))))
         classes = work.store(_classes(nodes, links))
         found = lookup(signed.select("doc_id", "digest"), classes, ["digest"])
         class_id, n_links = F.coalesce("class_id", "doc_id"), F.coalesce("n_links", F.lit(0))
-        return work.result(found.select("doc_id", class_id.alias("class_id"), n_links.alias("n_links"), "digest"))
+        found = found.select("doc_id", class_id.alias("class_id"), n_links.alias("n_links"), "digest")
+        return work.result(found if count_links else found.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, **options: object) -> DataFrame:
     """Of each class of ``similarity_classes`` the row with the least id, unchanged and with all its columns."""
-    return keep_rows(docs, similarity_classes(docs, **options).where(F.col("doc_id") == F.col("class_id")))
+    classes = similarity_classes(docs, count_links=False, **options)
+    return keep_rows(docs, classes.where(F.col("doc_id") == F.col("class_id")))
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
@@ -91,22 +111,36 @@ def _candidates(nodes: DataFrame, banding: Banding, work: Workspace) -> DataFram
     return by_band.withColumn("pivots", pivots).join(nodes.drop("bands"), "node")
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, slice_nodes: int) -> DataFrame:
-    """Each candidate with its text, once for every tile (pivot, left, right) that compares its slice."""
-    around = candidates.select("node", "size", F.explode(F.array_distinct("pivots")).alias("pivot"))
-    share = F.least(F.lit(1.0), F.greatest(F.col("size") / _SLICE_BYTES, F.lit(1 / slice_nodes)))
-    crowds = around.groupBy("pivot").agg(
-        F.ceil(F.sum(share.cast("decimal(10,9)"))).cast("bigint").alias("slices"), F.count("*").alias("members")
+def _open_outside_class(around: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as ``open`` the nodes that these links do not connect to their pivot."""
+    roots = component_roots(links.select("node", "parent"))
+    rooted = lookup(around, roots.toDF("pivot", "pivot_root"), ["pivot"]).join(roots, "node", "left")
+    is_open = F.coalesce("parent", "node") != F.coalesce("pivot_root", "pivot")
+    return rooted.select(*around.columns, is_open.alias("open"))
+
+
+def _tiles(around: DataFrame, candidates: DataFrame, texts: DataFrame, slice_nodes: int) -> DataFrame:
+    """Each node with its text, once for every tile (pivot, left, right) that compares its slice.
+
+    A pivot's ``open`` nodes fill its first slices and meet all others. The remaining slices do not meet each other.
+    """
+    is_open = F.col("open")
+    share = F.least(F.lit(1.0), F.greatest(F.col("size") / _SLICE_BYTES, F.lit(1 / slice_nodes))).cast("decimal(10,9)")
+    opened, closed = (F.ceil(F.sum(F.when(side, share).otherwise(0))).cast("bigint") for side in (is_open, ~is_open))
+    crowds = around.groupBy("pivot").agg(opened.alias("opened"), closed.alias("closed"), F.count("*").alias("members"))
+    around = lookup(around, crowds, ["pivot"]).where((F.col("members") > 1) & (F.col("opened") > 0))
+    opened, closed = F.col("opened"), F.col("closed")
+    place = F.struct(
+        "pivot",
+        F.when(is_open, block_of("node", opened)).otherwise(opened + block_of("node", closed)).alias("slice"),
+        F.when(is_open, opened + closed).otherwise(opened).alias("partners"),
     )
-    around = lookup(around, crowds, ["pivot"]).where(F.col("members") > 1)
-    places = around.groupBy("node").agg(F.collect_list(F.struct("pivot", "slices")).alias("places"))
+    places = around.groupBy("node").agg(F.collect_list(place).alias("places"))
 
     members = candidates.join(places, "node").join(texts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     members = members.select("node", "copies", "pivots", "text", F.inline("places"))
-    paired = members.select(
-        "*", block_of("node", F.col("slices")).alias("slice"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    )
-    return paired.withColumns({"left": F.least("slice", "col"), "right": F.greatest("slice", "col")})
+    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+    return paired.withColumns({"left": F.least("slice", "partner"), "right": F.greatest("slice", "partner")})
 
 
 def _verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
