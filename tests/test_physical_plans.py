@@ -49,7 +49,7 @@ def test_without_hot_keys_the_input_is_read_once_and_seldom_shuffled(plan_of, na
 
 def test_filtered_records_are_parsed_once_and_inside_the_jvm(plan_of):
     plan = plan_of("fractional_volume_bars")
-    assert plan.count("from_json(") == plan.count("RLIKE(") == 1
+    assert plan.count("from_json(") == plan.count('"timestamp": ?') == 1 and plan.count("RLIKE(") == 2
     assert "Python" not in plan
 
 

@@ -20,7 +20,6 @@ _PRIOR_SHARE = 0.3
 # A move enters averages at no more than so many times the median of the training moves or, if greater, of the
 # symbol's recent ones. A jump of as many times that again is taken for a stray price.
 _LARGE_FACTOR = 12
-_SMALLEST_MOVE = 1e-9
 # Quantiles are searched from e ** -20 to e ** 20, in steps of one percent.
 _STEPS_PER_E = 100
 _LAST_STEP = 20 * _STEPS_PER_E
@@ -47,34 +46,33 @@ def minute_features(trades: DataFrame) -> DataFrame:
 def train(minutes: DataFrame, until: str, model_path: str, coverage: float = 0.9) -> None:
     """Fit the model to the minutes whose next close precedes the ISO time ``until``, and save it to a new path."""
     known = minutes.where(F.col("next_start") < utc_time(until))
-    large_move = _LARGE_FACTOR * _quantile(known.where(F.col("next_move") > 0), F.col("next_move"), 0.5)
-    usual_move = max(known.agg(F.avg(F.least("next_move", F.lit(large_move)))).first()[0] or 0.0, _SMALLEST_MOVE)
-    multiple = _quantile(known, F.col("next_move") / _scale(usual_move, large_move), coverage)
-    model = {"usual_move": F.lit(usual_move), "large_move": F.lit(large_move), "multiple": F.lit(multiple)}
+    usual_move = _quantile(known.where(F.col("next_move") > 0), F.col("next_move"), 0.5)
+    multiple = _quantile(known, F.col("next_move") / _scale(usual_move), coverage)
+    model = {"usual_move": F.lit(usual_move), "multiple": F.lit(multiple)}
     minutes.sparkSession.range(1, numPartitions=1).withColumns(model).drop("id").write.parquet(model_path)
 
 
 def score(minutes: DataFrame, since: str, model_path: str) -> DataFrame:
     """The saved model's ``move_bound`` for the minutes from the ISO time ``since`` on."""
     model = minutes.sparkSession.read.parquet(model_path).first()
-    way_back = F.when(F.col("jump") > _LARGE_FACTOR * _clamp(model["large_move"]), F.col("jump")).otherwise(0.0)
-    bound = model["multiple"] * _scale(model["usual_move"], model["large_move"]) + way_back
+    way_back = F.when(F.col("jump") > _LARGE_FACTOR * _clamp(model["usual_move"]), F.col("jump")).otherwise(0.0)
+    bound = model["multiple"] * _scale(model["usual_move"]) + way_back
     later = minutes.where(F.col("minute_start") >= utc_time(since))
     return later.select("symbol", "minute_start", "next_move", bound.alias("move_bound"))
 
 
-def _clamp(large_move: float) -> Column:
-    """The usual move's share of the history counts as small moves, so that a few stray ones cannot be the median."""
+def _clamp(usual_move: float) -> Column:
+    """The prior minutes count as small moves here, so that a new symbol's few stray ones cannot be its median."""
     median = F.get("recent_moves", F.shiftright(F.size("recent_moves") - 1 - _PRIOR_MINUTES, 1))
-    return F.greatest(_LARGE_FACTOR * median, F.lit(large_move))
+    return _LARGE_FACTOR * F.greatest(median, F.lit(usual_move))
 
 
-def _scale(usual_move: float, large_move: float) -> Column:
-    clamp = _clamp(large_move)
+def _scale(usual_move: float) -> Column:
+    clamp = _clamp(usual_move)
     total = F.aggregate("recent_moves", F.lit(0.0), lambda so_far, move: so_far + F.least(move, clamp))
     recent = (total + _PRIOR_MINUTES * usual_move) / (F.size("recent_moves") + _PRIOR_MINUTES)
-    # A symbol that moves far beyond the others is unlike them, and is not drawn towards them.
-    return recent * F.pow(usual_move / recent, _PRIOR_SHARE * F.exp(-recent / large_move))
+    # A symbol that moves far more than the others is unlike them, and is not drawn towards them.
+    return recent * F.pow(usual_move / recent, _PRIOR_SHARE * F.exp(-recent / (_LARGE_FACTOR * usual_move)))
 
 
 def _quantile(rows: DataFrame, value: Column, level: float) -> float:
