@@ -122,7 +122,8 @@ _OUTLINES = {
         yes story    MAIN PARAGRAPH 36 3 1 25/11
         no  story    MAIN ITEM 6/6 9/7
         yes story    MAIN PARAGRAPH 14 30
-        no  plea     MAIN PARAGRAPH 14 3
+        no  plea     MAIN PARAGRAPH 14
+        no  stamp    MAIN OTHER 3
         no  comments APART HEADING 1
         no  comments APART PARAGRAPH 31 75 6
     """,

@@ -73,6 +73,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     address = Folder(spark, path).address()
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index")
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    # There is one row per file, and so per writing task.
     before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
     frames = index.join(shards.select("shard", before.alias("shard_start")), "shard")
 
