@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import SpanHasher, binary_column, flat_bytes, letter_codes, list_column, portions, run_starts
@@ -107,7 +107,7 @@ def train_chain(
         columns = [F.col(name).cast("int").alias(label) for name, label in zip(categories, labels)]
         rows = labelled.select(whole_text().alias("text"), *columns)
         sample = work.store(_with_features(_sample(rows, labels, sample_size)))
-        cues = _candidates(sample, labels, max_cues)
+        cues = _candidates(sample, labels, max_cues, work)
         table = _only_cues(sample, cues).toArrow()
     table = table.sort_by("draw")
     held = table["features"].combine_chunks()
@@ -193,25 +193,21 @@ def _only_cues(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     return sample.mapInArrow(select, sample.drop("repeats").schema)
 
 
-def _candidates(sample: DataFrame, labels: list[str], most: int) -> np.ndarray:
-    """For each label, the features whose texts are positive most surely more often than texts are in general."""
-    rates = sample.agg(*[F.avg(label) for label in labels]).first()
+def _candidates(sample: DataFrame, labels: list[str], most: int, work: Workspace) -> np.ndarray:
+    """For each label, the features whose texts are most surely positive more often than texts are in general."""
     held = sample.select(F.explode("features").alias("feature"), *labels)
-    tallies = [
-        F.struct(F.lit(label).alias("label"), F.lit(rate or 1.0).alias("rate"), F.sum(label), F.count(label))
-        .cast("struct<label: string, rate: double, positive: bigint, texts: bigint>")
-        for label, rate in zip(labels, rates)
-    ]
-    counts = held.groupBy("feature").agg(F.array(*tallies).alias("tallies")).select("feature", F.inline("tallies"))
-    positive, texts, rate = F.col("positive"), F.col("texts"), F.col("rate")
-    evidence = 2 * sum(
-        F.when(observed > 0, observed * F.log(F.try_divide(observed, texts * share))).otherwise(0)
-        for observed, share in ((positive, rate), (texts - positive, 1 - rate))
-    )
-    telling = counts.where(positive > texts * rate).withColumn("evidence", evidence)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("evidence"), "feature"))
-    ranked = telling.where(F.col("evidence") >= _CANDIDATE_EVIDENCE).select("feature", place.alias("place"))
-    return np.unique(np.array([row.feature for row in ranked.where(F.col("place") <= most).collect()], np.int64))
+    tallies = [F.struct(F.sum(label).alias("positive"), F.count(label).alias("texts")).alias(label) for label in labels]
+    counts = work.store(held.groupBy("feature").agg(*tallies))
+    found = []
+    for label, rate in zip(labels, sample.agg(*map(F.avg, labels)).first()):
+        positive, texts, rate = F.col(label)["positive"], F.col(label)["texts"], rate or 1.0
+        evidence = 2 * sum(
+            F.when(observed > 0, observed * F.log(F.try_divide(observed, texts * share))).otherwise(0)
+            for observed, share in ((positive, rate), (texts - positive, 1 - rate))
+        )
+        telling = counts.where((positive > texts * rate) & (evidence >= _CANDIDATE_EVIDENCE))
+        found += [row.feature for row in telling.orderBy(evidence.desc(), "feature").take(most)]
+    return np.unique(np.array(found, np.int64))
 
 
 def _fit_link(matches: _Matches, cue_count: int, earlier: np.ndarray, targets: np.ndarray) -> _Link:
