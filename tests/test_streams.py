@@ -318,14 +318,16 @@ def test_the_later_writer_wins_whether_it_streams_loads_or_republishes(spark, fe
 
     def streamed() -> float:
         market.start_raw_stream(feed.topic, raw, run).awaitTermination()
-        return raw.read().first().price
+        return raw.read().where("symbol = 'A'").first().price
 
     def loaded(write_id: int, price: float) -> float:
         loads.load_trades(raw, log(write_id, price))
-        return raw.read().first().price
+        return raw.read().where("symbol = 'A'").first().price
 
     feed.publish(("A", 1.0, 1, 0))
-    assert [streamed(), loaded(7, 2.0), loaded(6, 9.0), loaded(2**62, 2.5)] == [1.0, 2.0, 2.0, 2.5]
+    assert [streamed(), loaded(7, 2.0)] == [1.0, 2.0]
+    feed.publish(("OTHER", 1.0, 1, 0))
+    assert [streamed(), loaded(6, 9.0), loaded(2**62, 2.5)] == [2.0, 2.0, 2.5]
     feed.publish(("A", 3.0, 1, 0))
     assert streamed() == 3.0
     feed.topic.publish(logged_trade_records(log(1, 4.0)))

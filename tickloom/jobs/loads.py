@@ -96,8 +96,8 @@ def _raw_writes(raw: Table, trade_log: DataFrame) -> DataFrame:
 
 
 def _put_over(bars: Table, recomputed: DataFrame) -> int:
-    """Merge bars under a write number that no stored bar has, and return that number."""
-    write_id = (bars.read().agg(F.max("write_id")).collect()[0][0] or 0) + 1
+    """Merge bars under a write number that no earlier bar has, and return that number."""
+    write_id = bars.read().agg(F.greatest(F.max("write_id") + 1, F.unix_micros(F.now()))).first()[0]
     numbered = rows_for(bars, recomputed.withColumn("write_id", F.lit(write_id).cast("bigint")))
     bars.merge(materialize(numbered, "recomputed-bars"), source="repair")
     return write_id

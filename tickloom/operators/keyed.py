@@ -37,17 +37,17 @@ class Upsert:
         hot = HotKeys.of(writes, self.key)
         return writes.where(~hot.match()).unionByName(self.settle(writes.where(hot.match()))) if hot else writes
 
-    def settle_in_order(self, writes: DataFrame) -> DataFrame:
+    def settle_in_order(self, writes: DataFrame, **revised: Column) -> DataFrame:
         """One row per key, sorted by key across all tasks, from ``writes`` without hot keys.
 
         Settling and sorting share one shuffle. Its ranges keep a symbol's rows together, yet
-        spread a very busy symbol over many tasks.
+        spread a very busy symbol over many tasks. ``revised`` columns are set first, by windows over the key.
         """
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version or self.key))
         whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         combined = {name: self._aggregate(name).over(whole_key) for name in self.combine}
         age = F.row_number().over(newest_first)
-        ranked = writes.repartitionByRange(*self.key).withColumns(combined | {"_age": age})
+        ranked = writes.repartitionByRange(*self.key).withColumns(revised).withColumns(combined | {"_age": age})
         return ranked.where(F.col("_age") == 1).drop("_age").sortWithinPartitions(*self.key)
 
     def _aggregate(self, name: str) -> Column:

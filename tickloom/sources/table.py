@@ -12,7 +12,7 @@ from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ _LAYOUT_FILE = "_layout.json"
 _FOLDERS_PER_TIER = 8
 _DATE = "date"
 _NEWEST_FIRST = "_newest_first"
-_TURN = "_turn"
+_SOURCE, _TURN = "_source", "_turn"
 _TIER = "tier"
 _MERGED = "merged"
 
@@ -42,7 +42,7 @@ class Layout:
         combine: columns that hold the 'sum', 'min' or 'max' over a key's writes instead.
         time: the column whose date divides the table, and by which rows lie newest first.
         shared: whether several sources write to the table. Their versions cannot be compared, so they take turns:
-            whatever a source writes beats all that was written before another source last wrote.
+            a turn lasts until another source writes, and a later turn beats an earlier one.
     """
 
     columns: str
@@ -63,7 +63,7 @@ class Table:
             raise FileNotFoundError(f"there is no table at {path}")
         self.layout = layout = Layout(**json.loads(self.log.root.read(_LAYOUT_FILE)))
         self.schema = StructType.fromDDL(layout.columns)
-        self._stored = StructType(list(self.schema)).add(_TURN, "long") if layout.shared else self.schema
+        self._stored = StructType.fromDDL(layout.columns + f", {_SOURCE} string, {_TURN} bigint" * layout.shared)
         self._upsert = Upsert(layout.key, [_TURN] * layout.shared + layout.version, layout.combine)
 
     @classmethod
@@ -86,11 +86,11 @@ class Table:
         folders = (at or self.log.latest()).folders
         if since and self.layout.time:
             folders = [folder for folder in folders if _date_of(folder) >= since.isoformat()]
-        return self._read(folders).drop(_TURN)
+        return self._read(folders).drop(_SOURCE, _TURN)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the dates that ``rows`` touch."""
-        return self._read(self._folders_touched_by(rows)).drop(_TURN)
+        return self._read(self._folders_touched_by(rows)).drop(_SOURCE, _TURN)
 
     def has_grown_from(self, before: Snapshot, after: Snapshot) -> bool:
         """Whether ``changes`` can tell the difference: no date has gone, and all that was replaced is still there."""
@@ -118,11 +118,17 @@ class Table:
                 self._fold_full_tiers()
 
     def merge(self, rows: DataFrame, batch: Batch | None = None, source: str = "log") -> None:
-        """Upsert ``rows`` by rewriting the dates they touch, in order and with one row per key."""
+        """Upsert ``rows`` by rewriting the dates they touch, in order and with one row per key.
+
+        The source's stored rows of the same keys join its turn, so its greatest version wins whoever wrote in between.
+        """
         rows = self._checked(rows, source)
-        if not self.holds(batch):
-            folders = self._folders_touched_by(rows)
-            self.log.commit(self._rewritten(folders, rows), folders, batch, source)
+        if self.holds(batch):
+            return
+        folders = self._folders_touched_by(rows)
+        own = Window.partitionBy(*self._order(), _SOURCE)
+        revised = {_TURN: F.max(_TURN).over(own)} if self.layout.shared and folders else {}
+        self.log.commit(self._rewritten(folders, rows, **revised), folders, batch, source)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put ``rows`` in place of all stored ones."""
@@ -148,7 +154,7 @@ class Table:
             return
         is_old = F.col(self.layout.time) < utc_time(before)
         if archive:
-            archive.write(self._read(touched).drop(_TURN).where(is_old))
+            archive.write(self._read(touched).drop(_SOURCE, _TURN).where(is_old))
         self.log.commit(self._rewritten(straddling, self._scan([]), only=~is_old) if straddling else [], touched)
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -178,14 +184,16 @@ class Table:
             self.log.commit(self._store(rows, f"{_TIER}{tier + 1}"), full)
             self._fold_full_tiers(tier + 1)
 
-    def _rewritten(self, folders: list[str], rows: DataFrame, only: Column | str = "true") -> list[str]:
+    def _rewritten(
+        self, folders: list[str], rows: DataFrame, only: Column | str = "true", **revised: Column
+    ) -> list[str]:
         """New folders that hold the rows of ``folders`` and ``rows``, settled and in order."""
         added = [folder for folder in folders if folder.startswith(_TIER)]
         merged = self._scan([folder for folder in folders if folder.startswith(_MERGED)]).where(only)
         rows = (rows.unionByName(self._scan(added)) if added else rows).where(only)
         if self.layout.key:
             rows = self._with_order(self._upsert.settle_hot_keys(rows).unionByName(merged))
-            rows = replace(self._upsert, key=self._order()).settle_in_order(rows)
+            rows = replace(self._upsert, key=self._order()).settle_in_order(rows, **revised)
         else:
             rows = self._with_order(rows.unionByName(merged)).hint("rebalance", *self._order()[:1])
         return self._store(rows, _MERGED)
@@ -206,8 +214,10 @@ class Table:
     def _checked(self, rows: DataFrame, source: str | None) -> DataFrame:
         if _column_types(rows.schema) != _column_types(self.schema):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table's columns: {self.layout.columns}")
-        turn = [F.lit(self.log.latest().turn_of(source)).cast("bigint").alias(_TURN)] if self.layout.shared else []
-        return rows.select(*self.schema.names, *turn).dropna(subset=self.layout.key)
+        if self.layout.shared:
+            turn = self.log.latest().turn_of(source)
+            rows = rows.withColumns({_SOURCE: F.lit(source).cast("string"), _TURN: F.lit(turn).cast("bigint")})
+        return rows.select(*self._stored.names).dropna(subset=self.layout.key)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
