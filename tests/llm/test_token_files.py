@@ -2,6 +2,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,9 +23,10 @@ def test_texts_get_the_ids_of_the_library(name):
     parts = st.text(max_size=3) | st.sampled_from([*" \n\x1c\xa0'.,<ÉßÿΣ\u0301", "s", "ll", "The", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=500)
-    @given(st.lists(parts).map("".join))
-    def agrees(text):
-        assert id_list(encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+    @given(st.lists(st.lists(parts).map("".join), min_size=1, max_size=3))
+    def agrees(texts):
+        found = encode(pa.array(["sliced off", *texts])[1:]).to_pylist()
+        assert [*map(id_list, found)] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     agrees()
 

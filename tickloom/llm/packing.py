@@ -1,16 +1,16 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing."""
 
 import heapq
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import binary_column, offsets_of, ranges
+from tickloom.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
 from tickloom.llm.corpus import block_count, block_of, identified, texts_of
-from tickloom.llm.tokens import ID_TYPE, id_bytes, shared_encoder
+from tickloom.llm.tokens import ID_TYPE, Encoder, followed_by, id_bytes, shared_encoder
 
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -94,11 +94,11 @@ def differencing(sizes: Sequence[int], count: int) -> list[Window]:
     return partials[0][3] if partials else []
 
 
-def _pack_block(block: pa.Table, encode: Callable[[str], bytes], end: bytes, capacity: int) -> pa.Table:
+def _pack_block(block: pa.Table, encode: Encoder, end: bytes, capacity: int) -> pa.Table:
     first_sequence = block["block"][0].as_py() << 32
     block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    encoded = [encode(text) + end for text in block["text"].to_pylist()]
-    doc_tokens = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded])
+    ids, bounds = flat_bytes(followed_by(encode(block["text"].combine_chunks()), end))
+    doc_tokens = np.diff(bounds) // ID_TYPE.itemsize
     cuts = -(-doc_tokens // capacity)
     owners = np.repeat(np.arange(len(cuts)), cuts)
     starts = ranges(np.zeros_like(cuts), cuts) * capacity
@@ -119,6 +119,6 @@ def _pack_block(block: pa.Table, encode: Callable[[str], bytes], end: bytes, cap
             "doc_tokens": doc_tokens[owners],
             "sequence_id": sequence_ids,
             "offset": offsets,
-            "ids": binary_column(np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(lengths)),
+            "ids": binary_column(ids.view(ID_TYPE), offsets_of(lengths)),
         }
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import binary_column, offsets_of, portions
 from tickloom.llm.corpus import identified, texts_of
 from tickloom.llm.range_coder import CorruptBlock, decode_block, encode_block
-from tickloom.llm.tokens import ID_TYPE, id_bytes, shared_encoder
+from tickloom.llm.tokens import ID_TYPE, followed_by, id_bytes, shared_encoder
 from tickloom.session import task_count
 from tickloom.sources.files import Folder
 
@@ -33,7 +33,7 @@ _MAGIC = b"TOK1"
 _HEADER = "<4sIQI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _INDEX_SCHEMA = "shard bigint, position bigint, size bigint, start_in_shard bigint, n_tokens bigint"
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**23
 
 Document = tuple[int, bytes]
 
@@ -52,10 +52,9 @@ def write_token_files(
     address, end = Folder(docs.sparkSession, path).address(), id_bytes([end_id])
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = (
-            (doc_id, encoder.get()(text) + end)
+        documents = chain.from_iterable(
+            zip(rows["doc_id"].to_pylist(), followed_by(encoder.get()(rows["text"]), end).to_pylist())
             for rows in portions(batches, "text", _PORTION_BYTES)
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist())
         )
         if first := next(documents, None):
             blocks = _blocks(chain([first], documents), block_tokens)

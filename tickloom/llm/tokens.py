@@ -1,25 +1,31 @@
 """Token ids of whole texts. Columns hold ids as binary: little-endian unsigned 32-bit integers."""
 
-import re
 import string
 from collections.abc import Callable, Sequence
+from itertools import chain
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from tickloom.llm.arrays import binary_column
 from tickloom.llm.workspace import PerWorker
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 690_000
-_LONGEST_CACHED_WORD = 64
+# From a column of texts without nulls to the column of their ids.
+Encoder = Callable[[pa.Array], pa.Array]
 
-# A plain word is Latin-1 letters, perhaps followed by ASCII signs.
+_CACHE_BYTES = 2**25
+_WORDS_PER_CALL = 200
+
+# A plain word is these Latin-1 letters, perhaps followed by ASCII signs.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
 # Spacing, case and signs, for finding out whether a tokenizer may be given a text word by word.
 _PROBE = f" It's One,  TWO\tand 3 4\r\n- e \u0301x\v\f{_LETTERS}" + " Ab".join(string.punctuation)
 
@@ -32,55 +38,83 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-class _WordCache(dict):
-    """The ids of words. It keeps the words that it meets first, which include all frequent ones."""
+def followed_by(ids: pa.Array, more: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(ids, more, b"")
+
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[Encoder]:
+    return PerWorker(spark, tokenizer_path, text_encoder)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
 
+def text_encoder(definition: bytes) -> Encoder:
+    """Encodes as the ``tokenizers`` library does with this definition, without adding special tokens.
 
-def text_encoder(definition: bytes) -> Callable[[str], bytes]:
-    """Encodes as the ``tokenizers`` library does with this definition, without adding special tokens."""
+    A tokenizer that marks the ends of words, ignores white space and case, and parts letters from signs is far faster
+    word by word: it sees each distinct word once, and the letters of a plain word go straight to its model.
+    """
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def at_once(text: str) -> bytes:
-        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    def at_once(texts: pa.Array) -> pa.Array:
+        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([id_bytes(encoding.ids) for encoding in encoded], pa.binary())
 
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+    if not (from_letters := _letter_encoder(tokenizer)):
         return at_once
-    by_word = _word_encoder(tokenizer, at_once)
-    probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    stems, rests = _Remembering(from_letters), _Remembering(at_once)
+
+    def by_word(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        signs = pc.utf8_ltrim(coded.dictionary, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(signs, string.punctuation), "")
+        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(coded.dictionary, string.punctuation)), "")
+        ids = followed_by(stems(letters), rests(pc.if_else(is_plain, signs, coded.dictionary)))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([_PROBE, *added])
     return by_word if by_word(probe) == at_once(probe) else at_once
 
 
-def _word_encoder(tokenizer: Tokenizer, at_once: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """A far faster way for tokenizers that ignore white space and case, and that part letters from signs.
-
-    The tokenizer sees each distinct word once, and the letters of a plain word go straight to its model.
-    """
-    tokenize = tokenizer.model.tokenize
+def _letter_encoder(tokenizer: Tokenizer) -> Encoder | None:
+    """Encodes words of plain letters by the tokenizer's bare model, if that knows them all and marks word ends."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
     prepared = (tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(one)) for one in _LETTERS)
     spelling = {ord(letter): "".join(piece for piece, _ in pieces) for letter, pieces in zip(_LETTERS, prepared)}
-
-    def encode(raw: bytes) -> bytes:
-        word = raw.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return at_once(word)
-        if (stem := plain[1].lower()) != word:
-            return words[stem.encode()] + words[plain[2].encode()]
-        return id_bytes([token.id for token in tokenize(word if word.isascii() else word.translate(spelling))])
-
-    words = _WordCache(encode)
-    return lambda text: b"".join(map(words.__getitem__, text.encode().split()))
-
-
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[Callable[[str], bytes]]:
-    return PerWorker(spark, tokenizer_path, text_encoder)
+    if not all(spelt and spelt[-1] + suffix in vocabulary for spelt in spelling.values()):
+        return None
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+
+    def encode(words: pa.Array) -> pa.Array:
+        bounds = pa.array([*range(0, len(words), _WORDS_PER_CALL), len(words)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(bare.encode(line.translate(spelling)).ids for line in lines), ID_TYPE)
+        return binary_column(ids, np.flatnonzero(np.append(True, ends_word[ids])))
+
+    return encode
+
+
+class _Remembering:
+    """Encodes only words that are new. It keeps those that it meets first, which include all frequent ones."""
+
+    def __init__(self, encode: Encoder):
+        self._encode, self._words, self._ids = encode, pa.array([""]), pa.array([b""])
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        met = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        if self._words.nbytes + ids.nbytes < _CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places[coded.indices])
