@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import letter_codes, portions
@@ -112,10 +112,9 @@ def _radii(model: LanguageModel, rows: DataFrame, tolerance: float) -> tuple[tup
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """Each language's distinct texts with the least hashes. Only hashes are ranked, and only chosen texts moved."""
+    """Per language, the text of least hash in each of ``size`` slots. Only the chosen texts are ever shuffled."""
     drawn, key = rows.withColumn("draw", F.xxhash64("text")), ["lang", "draw"]
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select(*key).distinct().withColumn("place", place).where(F.col("place") <= size)
+    chosen = drawn.groupBy("lang", F.pmod("draw", F.lit(size))).agg(F.min("draw").alias("draw")).select(*key)
     return drawn.join(F.broadcast(chosen), key, "left_semi").dropDuplicates(key)
 
 
