@@ -110,10 +110,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (F.col("p_toxic") >= TOXIC_FROM).alias("toxic"), "p_toxic", "p_junk")
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
-    """A chain over the two categories that ``labels`` tells: junk (a ``quality`` of 0), and then toxic."""
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityChain:
+    """A chain over the two categories that ``labels`` tells: junk (a ``quality`` of 0), and then toxic.
+
+    At most ``sample_size`` labels are used, chosen by the hash of their id, so they are sent to the documents.
+    """
     categories = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    return train_chain(docs.select("doc_id", "text").join(categories, "doc_id"), ["junk", "toxic"])
+    sample = F.broadcast(categories.orderBy(F.xxhash64("doc_id"), "toxic", "junk").limit(sample_size))
+    return train_chain(docs.select("doc_id", "text").join(sample, "doc_id"), ["junk", "toxic"], sample_size)
 
 
 def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
