@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tickloom.llm.arrays import binary_column
+from tickloom.llm.arrays import binary_column, portions
 from tickloom.llm.workspace import PerWorker
 
 ID_TYPE = np.dtype("<u4")
 
-# From a column of texts without nulls to the column of their ids.
+# From a column of one or more texts, none of them null, to the column of their ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
 _CACHE_BYTES = 2**25
+_PORTION_BYTES = 3 * 2**20
 _WORDS_PER_CALL = 200
 
 # A plain word is these Latin-1 letters, perhaps followed by ASCII signs.
@@ -73,9 +74,15 @@ def text_encoder(definition: bytes) -> Encoder:
         ids = followed_by(stems(letters), rests(pc.if_else(is_plain, signs, coded.dictionary)))
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
+    def in_portions(texts: pa.Array) -> pa.Array:
+        parts = [by_word(part["text"]) for part in portions([pa.record_batch({"text": texts})], "text", _PORTION_BYTES)]
+        # Arrow's allocator would keep the memory of all the intermediate columns.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
+
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = pa.array([_PROBE, *added])
-    return by_word if by_word(probe) == at_once(probe) else at_once
+    return in_portions if by_word(probe) == at_once(probe) else at_once
 
 
 def _letter_encoder(tokenizer: Tokenizer) -> Encoder | None:
