@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, elapsed_seconds, epoch_ms, seconds
+from tickloom.functions.volumes import total_volume, wide_sum
 from tickloom.operators.bars import BAR_SECONDS
 from tickloom.operators.series import Series
 from tickloom.operators.trades import first_price, last_price, per_window
@@ -22,7 +23,7 @@ def candles(trades: DataFrame, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) ->
         F.min("price").alias("low_price"),
         last_price().alias("close_price"),
         F.sum("price").alias("price_sum"),
-        F.sum("volume").alias("total_volume"),
+        wide_sum("volume").alias("total_volume"),
         F.count("*").alias("trades"),
     )
     part_start = F.col("part_start")
@@ -36,7 +37,7 @@ def candles(trades: DataFrame, lengths: Sequence[int] = (MINUTE, HOUR, DAY)) ->
             F.min("low_price").alias("low_price"),
             F.max_by("close_price", part_start).alias("close_price"),
             (F.sum("price_sum") / F.sum("trades")).alias("avg_price"),
-            F.sum("total_volume").alias("total_volume"),
+            total_volume("total_volume").alias("total_volume"),
             F.sum("trades").alias("trades"),
         )
     )

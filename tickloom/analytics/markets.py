@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, seconds
+from tickloom.functions.volumes import narrowed, wide_sum
 from tickloom.operators.series import Running, Series
 from tickloom.operators.skew import lookup
 from tickloom.operators.trades import TRADE_ORDER, first_price, last_price, per_window, trade_series
@@ -70,7 +71,7 @@ def volume_spikes(trades: DataFrame, factor: int = 5, minutes: int = 60, fewest:
         raise ValueError(f"the baseline must be between a minute and a day long, not {minutes} minutes")
     start, volume = F.col("minute_start"), F.col("minute_volume")
     sized = trades.where(F.col("volume") > 0)
-    active = per_window(sized, MINUTE, "minute_start").agg(F.sum("volume").alias("minute_volume"))
+    active = per_window(sized, MINUTE, "minute_start").agg(wide_sum("volume").alias("minute_volume"))
     # A task gets one day of a symbol, with a copy of the last minutes of the day before.
     days = F.array_distinct(F.array(start.cast("date"), (start + seconds(minutes * MINUTE)).cast("date")))
     minute_no = (start - F.col("day").cast("timestamp_ntz")).cast("interval minute").cast("int")
@@ -80,9 +81,10 @@ def volume_spikes(trades: DataFrame, factor: int = 5, minutes: int = 60, fewest:
         {"baseline_minutes": F.count("*").over(baseline).cast("int"), "baseline_sum": F.sum(volume).over(baseline)}
     )
     count, total = F.col("baseline_minutes"), F.col("baseline_sum")
-    is_spike = (count >= fewest) & (volume.cast("decimal(19,0)") * count > total.cast("decimal(19,0)") * factor)
+    is_spike = (count >= fewest) & (volume * count > total * factor)
+    usual = (total.cast("double") / count).alias("baseline_volume")
     return measured.where((F.col("minute_no") >= 0) & is_spike).select(
-        "symbol", start, volume, count, (total / count).alias("baseline_volume")
+        "symbol", start, narrowed(volume).alias("minute_volume"), count, usual
     )
 
 
@@ -98,14 +100,14 @@ def order_flow(trades: DataFrame, length: int = MINUTE) -> DataFrame:
     sided = series.running(is_up=Running(F.when(price != before, price > before), "last")).rows
 
     def volume_where(side: Column) -> Column:
-        return F.sum(F.when(side & (F.col("volume") > 0), F.col("volume")).otherwise(0))
+        return wide_sum(F.when(side & (F.col("volume") > 0), F.col("volume")).otherwise(0))
 
     is_up = F.col("is_up")
     bought, sold = volume_where(is_up), volume_where(~is_up)
     flows = per_window(sided, length).agg(
-        bought.alias("buy_volume"),
-        sold.alias("sell_volume"),
-        volume_where(is_up.isNull()).alias("unsided_volume"),
-        F.try_divide(bought - sold, bought + sold).alias("imbalance"),
+        narrowed(bought).alias("buy_volume"),
+        narrowed(sold).alias("sell_volume"),
+        narrowed(volume_where(is_up.isNull())).alias("unsided_volume"),
+        F.try_divide((bought - sold).cast("double"), (bought + sold).cast("double")).alias("imbalance"),
     )
     return flows.select("symbol", "window_start", *flows.columns[2:])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import decimal_difference, finite_or_null, is_finite
 from tickloom.functions.times import elapsed_ms, floor_time, seconds
-from tickloom.functions.volumes import total_volume
+from tickloom.functions.volumes import narrowed, total_volume, wide_sum
 from tickloom.operators.bars import BAR_SECONDS, bar_start
 from tickloom.operators.feed import parse_messages
 from tickloom.operators.series import SLICE, Running, Series
@@ -22,7 +22,7 @@ def fractional_volume_bars(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("symbol", bar_start()).agg(
         F.count("*").alias("trades"),
         F.sum(size).alias("full_volume"),
-        F.sum("volume").alias("whole_volume"),
+        total_volume().alias("whole_volume"),
         F.count_if(size.isNotNull() & F.col("volume").isNull()).alias("lossy_trades"),
     )
 
@@ -117,7 +117,7 @@ def late_trades(trades: DataFrame, delays: Sequence[int] = (10, 60, 600), batch_
             F.lit(delay).alias("delay_seconds"),
             F.count("*").alias("trades"),
             F.count_if(is_late).alias("late_trades"),
-            F.coalesce(F.sum(F.when(is_late, F.col("volume"))), F.lit(0)).alias("late_volume"),
+            narrowed(F.coalesce(wide_sum(F.when(is_late, F.col("volume"))), F.lit(0))).alias("late_volume"),
         )
 
     per_symbol = timed.groupBy("symbol").agg(F.array(*map(losses, delays)).alias("losses"))
@@ -171,12 +171,13 @@ def reconcile_raw_and_bars(trades: DataFrame) -> DataFrame:
         F.count_if(is_kept).alias("raw_rows"),
         F.count_if(~is_kept & is_same).alias("resent_trades"),
         F.count_if(~is_same).alias("lost_trades"),
-        F.sum(volume).alias("bar_volume"),
-        F.sum(F.when(is_kept, volume).otherwise(0)).alias("raw_volume"),
+        wide_sum(volume).alias("bar_volume"),
+        wide_sum(F.when(is_kept, volume).otherwise(0)).alias("raw_volume"),
     )
-    totals = [F.sum(name).alias(name) for name in parts.columns[3:]]
+    counts = [F.sum(name).alias(name) for name in ("bar_trades", "raw_rows", "resent_trades", "lost_trades")]
+    volumes = [total_volume(name).alias(name) for name in ("bar_volume", "raw_volume")]
     differing = F.count_if(F.col("bar_volume") != F.col("raw_volume")).alias("differing_windows")
-    return parts.groupBy("symbol", "trade_date").agg(*totals, differing)
+    return parts.groupBy("symbol", "trade_date").agg(*counts, *volumes, differing)
 
 
 def _with_kept_trade(trades: DataFrame) -> DataFrame:

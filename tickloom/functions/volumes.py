@@ -1,4 +1,4 @@
-"""Adding up volumes. A single absurd size must not stop a stream, so sums are wide and only results are narrowed."""
+"""Adding up volumes. A single absurd size must not stop a job, so sums are wide and only results are narrowed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

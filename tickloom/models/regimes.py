@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, elapsed_seconds
+from tickloom.functions.volumes import total_volume, wide_sum
 from tickloom.operators.skew import lookup
 from tickloom.operators.trades import close_series
 from tickloom.session import task_count
@@ -82,7 +83,7 @@ def market_phases(trades: DataFrame, catalog: DataFrame, tolerance: float = 0.01
 
 def _symbol_minutes(trades: DataFrame) -> DataFrame:
     """Per symbol and minute with trades: its return, scaled to one minute as for a random walk, and its volume."""
-    volume = F.sum(F.greatest("volume", F.lit(0))).alias("volume")
+    volume = wide_sum(F.greatest("volume", F.lit(0))).alias("volume")
     closes = close_series(trades, MINUTE, volume).with_previous(close_before="close", start_before="window_start").rows
     log_return = F.log(F.col("close") / F.col("close_before"))
     minutes_taken = elapsed_seconds(F.col("start_before"), F.col("window_start")) / MINUTE
@@ -102,7 +103,7 @@ def _market_minutes(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     markets = lookup(minutes, habits, ["symbol"]).groupBy(F.struct("market").alias("market_key"), "minute_start")
     return markets.agg(
         F.coalesce(F.avg("step"), F.lit(0.0)).alias("market_return"),
-        F.sum("volume").alias("total_volume"),
+        total_volume().alias("total_volume"),
         ((F.coalesce(F.sum(F.abs(move)), F.lit(0.0)) + _USUAL_SYMBOLS) / movers).alias("relative_move"),
         F.exp(F.sum(F.log1p("volume") - F.col("level")) / (F.count("*") + _USUAL_SYMBOLS)).alias("relative_volume"),
         (F.coalesce(F.sum(move), F.lit(0.0)) / F.sqrt(movers)).alias("push"),
