@@ -57,3 +57,10 @@ def test_kept_rows_are_unchanged_and_come_once(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_copies(documents(spark, [])).isEmpty()
+
+
+def test_copies_meet_although_each_fills_a_batch_of_its_own(spark, setting):
+    setting("spark.sql.execution.arrow.maxBytesPerBatch", 1000)
+    docs = documents(spark, [(doc_id, "long " * 2000) for doc_id in range(7)])
+    groups = exact_copies(docs, table_bytes=4000).select("doc_id", "keep_id", "group_size")
+    assert sorted(map(tuple, groups.collect())) == [(doc_id, 6, 7) for doc_id in range(7)]

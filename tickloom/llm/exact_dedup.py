@@ -85,7 +85,7 @@ def _resolve(spill: DataFrame, work: Workspace, level: int, table_bytes: int) ->
     overfull = work.store(loads.where(F.col("weight") > table_bytes))
 
     def fold_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in batches:
+        for records in _tablefuls(batches, table_bytes):
             yield from _fold(records, level + 1, table_bytes)
 
     if excess := _weight(overfull):
@@ -111,6 +111,19 @@ def _in_tables(leaders: DataFrame) -> DataFrame:
     return leaders.groupBy("bucket").applyInArrow(judge, _VERDICT_SCHEMA)
 
 
+def _tablefuls(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they fill a table. Copies that each fill a batch would otherwise never be folded."""
+    held, size, count = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        size, count = size + batch.nbytes, count + len(batch)
+        if size >= table_bytes and count >= _LEAST_RECORDS:
+            yield pa.concat_batches(held)
+            held, size, count = [], 0, 0
+    if count:
+        yield pa.concat_batches(held)
+
+
 def _fold(records: pa.RecordBatch, level: int, table_bytes: int) -> Iterator[pa.RecordBatch]:
     """Pass records through tables, one table's worth at a time. Of equal ones only the leader keeps its content."""
     sizes = pc.binary_length(records["content"]).to_numpy().astype(np.int64)
