@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.sources.files import Folder
 from tickloom.sources.scratch import scratch_folder
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python workers hold on to memory, outside the heap, for the largest batch that they met.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 Built = TypeVar("Built")
 
@@ -40,12 +44,14 @@ class Workspace:
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         settings = self._spark.conf
-        before = settings.get(_FREE_SHUFFLES_SETTING)
-        settings.set(_FREE_SHUFFLES_SETTING, "true")
+        before = {name: settings.get(name) for name in _STEP_SETTINGS}
         try:
+            for name, value in _STEP_SETTINGS.items():
+                settings.set(name, value)
             rows.write.parquet(path)
         finally:
-            settings.set(_FREE_SHUFFLES_SETTING, before)
+            for name, value in before.items():
+                settings.set(name, value)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
