@@ -5,15 +5,19 @@ long histories into slices of about equal row count and partitions by key and sl
 needs from the others, a running total or a few neighbouring rows, is worked out on the side from
 the long histories alone. Short histories stay in one piece and cost nothing extra.
 
+Spark sizes a shuffle's tasks by its settings and by compressed bytes, which say little about the memory
+that sorting takes. So large input is dealt to a number of tasks that grows with its rows.
+
 The cuts come from a sample, but they decide only where work is done, never what the result is.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from math import ceil
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -21,8 +25,11 @@ from tickloom.operators.skew import HotKeys, sample_by_hash
 from tickloom.sources.scratch import materialize
 
 SLICE = "slice_no"
+# Overrides the number of rows that a task sorts on average.
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
 
 _BORROWED = "_borrowed"
+_TASK_ROWS = 500_000
 # Slices are dealt to tasks by chance, so they are kept well below what one task may get.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
@@ -70,6 +77,7 @@ class Running:
 class Series:
     """``rows`` as one ordered series per ``key``, each row labelled with its slice.
 
+    ``tasks``, if set, is the number of tasks that the slices are dealt to.
     ``stored``, if set, is the hot keys' share of ``rows``, derived from a stored copy instead of the input.
     """
 
@@ -77,6 +85,7 @@ class Series:
     key: list[str]
     order: list[str]
     hot: HotKeys
+    tasks: int | None = None
     stored: DataFrame | None = None
 
     @classmethod
@@ -88,9 +97,11 @@ class Series:
         """
         key, order = list(key), list(order)
         positions = (rows if like is None else like).select(*key, *order)
-        hot = HotKeys.of(positions, key, order)
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+        hot = HotKeys.of(positions, key, order, most_cold=task_rows)
         cuts = _cuts(positions, hot, order) if hot else []
-        return cls(_with_slices(rows, cuts, positions.schema), key, order, hot)
+        tasks = _tasks(rows.sparkSession, hot.total / task_rows)
+        return cls(_with_slices(rows, cuts, positions.schema), key, order, hot, tasks)
 
     @property
     def partition(self) -> list[str]:
@@ -106,6 +117,12 @@ class Series:
     def hot_share(self) -> DataFrame:
         return self.rows.where(self.hot.match()) if self.stored is None else self.stored
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Spread rows of this series over its tasks, each slice whole. A window within slices then needs no shuffle."""
+        # Without hot keys the slice is a constant, which Spark drops from a window's key but not from this one.
+        columns = self.partition if self.hot else self.key
+        return rows.repartition(self.tasks, *columns) if self.tasks and columns else rows
+
     def storing_hot_rows(self) -> "Series":
         """Store the hot keys' rows now. Every step needs them on the side, so this pays from the second step on."""
         if not self.hot or self.stored is not None:
@@ -157,7 +174,7 @@ class Series:
 
         def add_columns(rows: DataFrame) -> DataFrame:
             rows = reduce(DataFrame.unionByName, borrowed, rows.withColumn(_BORROWED, F.lit(False)))
-            return rows.withColumns(columns).where(~F.col(_BORROWED)).drop(_BORROWED)
+            return self.deal(rows).withColumns(columns).where(~F.col(_BORROWED)).drop(_BORROWED)
 
         return self.changed(add_columns)
 
@@ -209,6 +226,14 @@ class Series:
         )
 
 
+def _tasks(spark: SparkSession, needed: float) -> int | None:
+    """At least ``needed`` tasks, equally many for each core; None if Spark would start enough by itself."""
+    cores = spark.sparkContext.defaultParallelism
+    if needed <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return None
+    return cores * ceil(needed / cores)
+
+
 def _cuts(positions: DataFrame, hot: HotKeys, order: list[str]) -> list[str]:
     """Evenly spaced positions in each hot series, ascending and as JSON. Their number is capped as for hot keys."""
     slice_rows = max(1.0, hot.limit / _SLICES_PER_TASK)

@@ -29,20 +29,24 @@ _LONGEST_NAME = 64
 class HotKeys:
     """The values of ``key`` with more than about ``limit`` rows, known by their hashes or ``names``.
 
-    They come from a sample, so use them to decide where work is done, never what its result is.
+    ``total`` is about the number of rows of all keys together, or 0 if they are too few for any key to be hot.
+    All come from a sample, so use them to decide where work is done, never what its result is.
     """
 
     key: Sequence[str]
     hashes: list[int]
     limit: float
     names: list[str | None]
+    total: float
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str] = ()) -> "HotKeys":
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str] = (), most_cold: int = _MOST_COLD_ROWS
+    ) -> "HotKeys":
         """Find them now, in one pass. Rows that agree in the key and the ``identity`` columns, if any, count once."""
         spark = rows.sparkSession
         chosen = spark.conf.get(HOT_ROWS_SETTING, None)
-        least, most = (int(chosen), int(chosen)) if chosen else (_LEAST_HOT_ROWS, _MOST_COLD_ROWS)
+        least, most = (int(chosen), int(chosen)) if chosen else (min(_LEAST_HOT_ROWS, most_cold), most_cold)
         rate = min(1.0, _SAMPLED_ROWS / least)
         row_id = F.xxhash64(*key, *identity) if identity else F.monotonically_increasing_id()
         name = F.lit(None).cast("string")
@@ -59,7 +63,7 @@ class HotKeys:
         total = sizes.pop((None, None), 0)
         limit = max(least, min(total / spark.sparkContext.defaultParallelism, most), total / _MOST_HOT_KEYS)
         hot = [entry for entry, size in sizes.items() if size > limit]
-        return cls(key, [key_hash for key_hash, _ in hot], limit, [name for _, name in hot])
+        return cls(key, [key_hash for key_hash, _ in hot], limit, [name for _, name in hot], total)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
