@@ -65,3 +65,8 @@ def test_screening_a_long_log_takes_more_tasks_by_default(spark):
 def test_betas_screen_their_trades_in_small_tasks(spark, long_capture, small_tasks, screened):
     assert_matches_sql(markets.market_betas(spark, long_capture), markets.MARKET_BETAS_SQL, long_capture)
     assert largest_task(*screened) < 2.5 * TASK_ROWS
+
+
+def test_the_index_screens_its_trades_in_small_tasks(spark, long_capture, small_tasks, screened):
+    assert_matches_sql(markets.market_index(spark, long_capture), markets.MARKET_INDEX_SQL, long_capture)
+    assert largest_task(*screened) < 2.5 * TASK_ROWS
