@@ -1,24 +1,26 @@
 """A longer log is sorted by more tasks instead of larger ones, with the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
-from tickloom.analytics import indexes
+from tickloom.analytics import averages, indexes
 from tickloom.analytics.quality import with_outliers
 from tickloom.operators.series import TASK_ROWS_SETTING
-from tickloom.plans import markets
+from tickloom.plans import indicators, markets, quality
 from tickloom.sources.captures import capture_path
 
 TASK_ROWS = 1_000
 
 
-def made_up_trades(spark: SparkSession, count: int, busy_every: int = 5) -> DataFrame:
+def made_up_trades(spark: SparkSession, count: int) -> DataFrame:
     """A day's trades, made up for the tests: those of one busy symbol among those of 101 others."""
     return spark.range(count).selectExpr(
         "id AS write_id",
-        f"if(id % {busy_every} = 0, 'BUSY', 'S' || id % 101) AS symbol",
+        "if(id % 5 = 0, 'BUSY', 'S' || id % 101) AS symbol",
         "timestampadd(SECOND, pmod(hash(id), 86400), TIMESTAMP_NTZ '2024-03-06 12:00:00') AS event_time",
         "if(id % 97 = 0, 900D, 100D + pmod(hash(id, 1), 11)) AS price",
         "nullif(id % 7, 3) - 1 AS volume",
@@ -45,6 +47,15 @@ def small_tasks(setting) -> None:
     setting(TASK_ROWS_SETTING, TASK_ROWS)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def screened(monkeypatch) -> list[DataFrame]:
     """Gathers the screened trades from which hourly closes are taken."""
@@ -70,3 +81,37 @@ def test_betas_screen_their_trades_in_small_tasks(spark, long_capture, small_tas
 def test_the_index_screens_its_trades_in_small_tasks(spark, long_capture, small_tasks, screened):
     assert_matches_sql(markets.market_index(spark, long_capture), markets.MARKET_INDEX_SQL, long_capture)
     assert largest_task(*screened) < 2.5 * TASK_ROWS
+
+
+def test_running_volumes_are_summed_in_small_tasks(spark, long_capture, small_tasks):
+    volumes = indicators.cumulative_volume(spark, long_capture)
+    assert_matches_sql(volumes, indicators.CUMULATIVE_VOLUME_SQL, long_capture)
+    assert largest_task(volumes) < 2.5 * TASK_ROWS
+
+
+def test_running_volumes_share_one_shuffle_and_one_sort(spark, small_tasks, plan_of):
+    trades = made_up_trades(spark, 20 * TASK_ROWS).where("symbol <> 'BUSY'")
+    assert re.findall(r"- (Sort|Exchange) ", plan_of(averages.cumulative_volume(trades))) == ["Sort", "Exchange"]
+
+
+def test_steps_that_follow_each_other_deal_their_rows_once(spark, small_tasks, plan_of):
+    smoothed = averages.exponential_average(made_up_trades(spark, 20 * TASK_ROWS).where("symbol <> 'BUSY'"))
+    assert plan_of(smoothed).count("- Exchange ") == 1
+    assert largest_task(smoothed) < 2.5 * TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    "plans, name",
+    [
+        (indicators, "cumulative_volume"),
+        (indicators, "trade_ema"),
+        (indicators, "daily_vwap_twap"),
+        (indicators, "daily_volatility_drawdown"),
+        (quality, "feed_connection_health"),
+    ],
+)
+def test_odd_rows_give_the_same_results_in_tiny_tasks(spark, odd_capture, setting, plan_of, plans, name):
+    setting(TASK_ROWS_SETTING, 100)
+    result = getattr(plans, name)(spark, odd_capture)
+    assert "REPARTITION_BY_NUM" in plan_of(result)
+    assert_matches_sql(result, getattr(plans, f"{name.upper()}_SQL"), odd_capture)

@@ -20,7 +20,8 @@ def weighted_prices(trades: DataFrame) -> DataFrame:
     next_time = F.lead(time).over(Window.partitionBy(*_DAY, SLICE).orderBy(*TRADE_ORDER))
     volume = F.when(F.col("volume") > 0, F.col("volume").cast("double"))
     slices = (
-        series.rows.withColumn("micros", epoch_micros(F.col("event_time")))
+        series.deal(series.rows)
+        .withColumn("micros", epoch_micros(F.col("event_time")))
         .withColumn("held", next_time - time)
         .groupBy(*_DAY, SLICE)
         .agg(
@@ -59,7 +60,7 @@ def volatility_and_drawdown(trades: DataFrame) -> DataFrame:
     series = trade_series(trades.select("symbol", *TRADE_ORDER, "price", trade_date()))
     in_slice = Window.partitionBy(*_DAY, SLICE).orderBy(*TRADE_ORDER)
     price = F.col("price")
-    marked = series.rows.withColumn("minute", floor_time("event_time", MINUTE)).withColumns(
+    marked = series.deal(series.rows).withColumn("minute", floor_time("event_time", MINUTE)).withColumns(
         {
             "fall": 1 - price / F.max(price).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
             "close": F.when(~F.lead("minute").over(in_slice).eqNullSafe(F.col("minute")), price),

@@ -78,7 +78,8 @@ def connection_health(messages: DataFrame) -> DataFrame:
         "trades": F.coalesce(F.sum("size"), F.lit(0)),
     }
     slices = (
-        series.rows.withColumn("silence", elapsed_ms(F.lag("received_at").over(series.window), F.col("received_at")))
+        series.deal(series.rows)
+        .withColumn("silence", elapsed_ms(F.lag("received_at").over(series.window), F.col("received_at")))
         .groupBy(*series.partition)
         .agg(
             F.min("received_at").alias("first_seen"),

@@ -42,7 +42,7 @@ def band_changes(series: Series, leaves: Leaves) -> DataFrame:
         return (_follow(slices, point.names, leaves) for slices in whole_groups(batches))
 
     schema = StructType(list(point)).add("previous", point)
-    return scan_batches(rows, series.partition, series.order, follow, schema)
+    return scan_batches(series.deal(rows), series.partition, series.order, follow, schema)
 
 
 def _beside(series: Series, rows: DataFrame, per_slice: DataFrame) -> DataFrame:

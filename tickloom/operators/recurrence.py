@@ -39,7 +39,7 @@ def solve(series: Series, steps: Mapping[str, Step], columns: Sequence[str] = ()
     names = list(steps)
     terms = [step.add.cast("double").alias(name) for name, step in steps.items()]
     terms += [step.keep.cast("double").alias(_keep(name)) for name, step in steps.items()]
-    series = series.changed(lambda rows: rows.select(*series.partition, *series.order, *columns, *terms))
+    series = series.changed(lambda rows: series.deal(rows.select(*series.partition, *series.order, *columns, *terms)))
     rows = series.rows
     if series.hot:
         is_first = F.row_number().over(series.window) == 1

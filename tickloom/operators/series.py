@@ -145,15 +145,17 @@ class Series:
 
     def running(self, **totals: Running) -> "Series":
         """Add aggregates over each row's whole past."""
+        # A column that restarts a total never falls, so it can lead the others' order, and one sort serves them all.
+        restarts = _restarts(totals)
         local = {
             name: total.in_order(total.value).over(
                 Window.partitionBy(*self.partition, *total.restarts)
-                .orderBy(*self.order)
+                .orderBy(*[column for column in restarts if column != total.restart_on], *self.order)
                 .rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
             )
             for name, total in totals.items()
         }
-        series = self.with_columns(**local)
+        series = self.changed(self.deal).with_columns(**local)
         if not self.hot:
             return series
         whole = {}
@@ -198,7 +200,7 @@ class Series:
 
     def _totals_so_far(self, totals: Mapping[str, Running]) -> DataFrame:
         """The running aggregates at the end of each slice of the hot keys."""
-        restarts = sorted({name for total in totals.values() for name in total.restarts})
+        restarts = _restarts(totals)
         parts = self.hot_share.groupBy(*self.partition, *restarts)
         parts = parts.agg(*[total.in_any_order(self.order).alias(name) for name, total in totals.items()])
         so_far = [
@@ -226,6 +228,10 @@ class Series:
         )
 
 
+def _restarts(totals: Mapping[str, Running]) -> list[str]:
+    return sorted({name for total in totals.values() for name in total.restarts})
+
+
 def _tasks(spark: SparkSession, needed: float) -> int | None:
     """At least ``needed`` tasks, equally many for each core; None if Spark would start enough by itself."""
     cores = spark.sparkContext.defaultParallelism
