@@ -3,17 +3,20 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tickloom.analytics import averages, indexes
 from tickloom.analytics.quality import with_outliers
+from tickloom.operators import series
 from tickloom.operators.series import TASK_ROWS_SETTING
 from tickloom.plans import indicators, markets, quality
-from tickloom.sources.captures import capture_path
+from tickloom.sources.captures import capture_path, read_capture
+from tickloom.sources.scratch import materialize
 
 TASK_ROWS = 1_000
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def made_up_trades(spark: SparkSession, count: int) -> DataFrame:
@@ -42,6 +45,14 @@ def long_capture(spark, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def many_files_capture(spark, tmp_path_factory) -> str:
+    folder, trades = str(tmp_path_factory.mktemp("many")), made_up_trades(spark, 40 * TASK_ROWS)
+    trades.write.option("maxRecordsPerFile", TASK_ROWS // 4).parquet(capture_path(folder, "trade_log"))
+    trades.selectExpr("symbol", "'M' AS market").distinct().write.parquet(capture_path(folder, "symbol_catalog"))
+    return folder
+
+
 @pytest.fixture
 def small_tasks(setting) -> None:
     setting(TASK_ROWS_SETTING, TASK_ROWS)
@@ -83,6 +94,33 @@ def test_the_index_screens_its_trades_in_small_tasks(spark, long_capture, small_
     assert largest_task(*screened) < 2.5 * TASK_ROWS
 
 
+@pytest.mark.parametrize(
+    "plans, name", [(markets, "market_index"), (markets, "market_betas"), (quality, "bad_tick_screen")]
+)
+def test_screening_reads_the_log_in_small_tasks(spark, many_files_capture, small_tasks, monkeypatch, plans, name):
+    write, largest_scans = DataFrameWriter.parquet, []
+
+    def watched_write(writer: DataFrameWriter, path: str) -> None:
+        largest_scans.append(largest_task(read_capture(spark, many_files_capture, "trade_log")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    # The first write runs the screening, whether it stores a step or the result.
+    result = materialize(getattr(plans, name)(spark, many_files_capture), "result")
+    assert_matches_sql(result, getattr(plans, f"{name.upper()}_SQL"), many_files_capture)
+    assert largest_scans[0] < 2.5 * TASK_ROWS
+    assert spark.conf.get(SCAN_TASKS_SETTING, None) is None
+
+
+@pytest.mark.parametrize("chosen, used", [(3, 20), (50, 50)])
+def test_chosen_scan_tasks_are_never_lowered_and_outlast_a_failure(spark, small_tasks, setting, chosen, used):
+    setting(SCAN_TASKS_SETTING, chosen)
+    with pytest.raises(RuntimeError, match="disk full"), series.small_scans(spark.range(40 * TASK_ROWS)):
+        assert spark.conf.get(SCAN_TASKS_SETTING) == str(used)
+        raise RuntimeError("disk full")
+    assert spark.conf.get(SCAN_TASKS_SETTING) == str(chosen)
+
+
 def test_running_volumes_are_summed_in_small_tasks(spark, long_capture, small_tasks):
     volumes = indicators.cumulative_volume(spark, long_capture)
     assert_matches_sql(volumes, indicators.CUMULATIVE_VOLUME_SQL, long_capture)

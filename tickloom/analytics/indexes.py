@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.quality import with_outliers
 from tickloom.functions.times import HOUR, seconds
-from tickloom.operators.series import Series
+from tickloom.operators.series import Series, small_scans
 from tickloom.operators.skew import lookup
 from tickloom.operators.trades import TRADE_ORDER, per_window
 from tickloom.sources.scratch import materialize
@@ -24,8 +24,10 @@ def member_returns(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     is_stray = F.col("local_median").isNotNull()
     close = F.max_by("price", F.when(~is_stray, F.struct(*TRADE_ORDER))).alias("close")
-    closes = per_window(with_outliers(trades), HOUR).agg(close, F.some(is_stray).alias("had_stray"))
-    series = Series.of(materialize(closes.dropna(subset="close"), "hourly-closes"), ["symbol"], ["window_start"])
+    with small_scans(trades):
+        closes = per_window(with_outliers(trades), HOUR).agg(close, F.some(is_stray).alias("had_stray"))
+        closes = materialize(closes.dropna(subset="close"), "hourly-closes")
+    series = Series.of(closes, ["symbol"], ["window_start"])
     steps = series.with_previous(close_before="close", start_before="window_start").rows
     returns = steps.where(F.col("start_before") + seconds(HOUR) == F.col("window_start")).select(
         "symbol",

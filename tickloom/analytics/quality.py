@@ -10,7 +10,7 @@ from tickloom.functions.times import elapsed_ms, floor_time, seconds
 from tickloom.functions.volumes import narrowed, total_volume, wide_sum
 from tickloom.operators.bars import BAR_SECONDS, bar_start
 from tickloom.operators.feed import parse_messages
-from tickloom.operators.series import SLICE, Running, Series
+from tickloom.operators.series import SLICE, Running, Series, small_scans
 from tickloom.operators.skew import HotKeys, lookup
 from tickloom.operators.trades import first_price, has_usable_price, last_price, per_window, trade_date, trade_series
 from tickloom.sources.scratch import materialize
@@ -131,7 +131,9 @@ def bad_ticks(trades: DataFrame, reach: int = 5, fewest: int = 5, factor: float
     price = F.col("price")
     reason = F.when(price.isNull(), "missing").when(~is_finite(price), "not_finite").otherwise("not_positive")
     unusable = trades.where(price.isNull() | ~has_usable_price()).withColumn("reason", reason)
-    screened = with_outliers(trades.where(has_usable_price()), reach, fewest, factor).dropna(subset="local_median")
+    usable = trades.where(has_usable_price())
+    with small_scans(usable):
+        screened = materialize(with_outliers(usable, reach, fewest, factor).dropna(subset="local_median"), "outliers")
     outliers = screened.select(*trades.columns, F.lit("outlier").alias("reason"), "local_median")
     return outliers.unionByName(unusable, allowMissingColumns=True)
 

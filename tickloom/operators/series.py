@@ -11,7 +11,8 @@ that sorting takes. So large input is dealt to a number of tasks that grows with
 The cuts come from a sample, but they decide only where work is done, never what the result is.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil
@@ -30,6 +31,9 @@ TASK_ROWS_SETTING = "spark.tickloom.taskRows"
 
 _BORROWED = "_borrowed"
 _TASK_ROWS = 500_000
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+# A task that scans holds its rows once, and one that sorts may hold them twice.
+_SORTS_PER_SCAN = 2
 # Slices are dealt to tasks by chance, so they are kept well below what one task may get.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
@@ -97,7 +101,7 @@ class Series:
         """
         key, order = list(key), list(order)
         positions = (rows if like is None else like).select(*key, *order)
-        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+        task_rows = _task_rows(rows.sparkSession)
         hot = HotKeys.of(positions, key, order, most_cold=task_rows)
         cuts = _cuts(positions, hot, order) if hot else []
         tasks = _tasks(rows.sparkSession, hot.total / task_rows)
@@ -228,6 +232,33 @@ class Series:
         )
 
 
+@contextmanager
+def small_scans(rows: DataFrame) -> Iterator[None]:
+    """Count ``rows`` now, and have the jobs that run within the block read them in tasks sized by that count.
+
+    A task that scans holds all its rows to find the slices' edges, and also to shuffle them once they go to more than
+    200 tasks. Spark takes the size of such tasks only from the session, and cannot split a Parquet row group.
+    """
+    spark = rows.sparkSession
+    needed = ceil(rows.count() / (_SORTS_PER_SCAN * _task_rows(spark)))
+    chosen = spark.conf.get(_SCAN_TASKS_SETTING, None)
+    if needed <= int(chosen or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(_SCAN_TASKS_SETTING, needed)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SCAN_TASKS_SETTING)
+        else:
+            spark.conf.set(_SCAN_TASKS_SETTING, chosen)
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
 def _restarts(totals: Mapping[str, Running]) -> list[str]:
     return sorted({name for total in totals.values() for name in total.restarts})
 
